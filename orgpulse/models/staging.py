@@ -1,12 +1,15 @@
 """Staging: one classified row per event, the two dimensions, and each event's organization."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.functions import events as rules
 from orgpulse.functions.events import EXTRACTED_AT
-from orgpulse.functions.times import date_of
+from orgpulse.functions.times import date_of, moment
 from orgpulse.operators.keys import first_per_key
+from orgpulse.periods import days_after, midnight
 
 EVENT_VERSION = ("uuid", "event", "distinct_id", "timestamp")
 STAGED_COLUMNS = (
@@ -28,6 +31,11 @@ def delivery_precedence() -> list[Column]:
     ]
 
 
+def extracted_by(day: date) -> Column:
+    """Whether a raw delivery had been extracted by the end of ``day``."""
+    return F.col(EXTRACTED_AT) < moment(midnight(days_after(day, 1)))
+
+
 def live_deliveries(deliveries: DataFrame, *extra: str) -> DataFrame:
     """The deliveries that are not soft-deleted, cut down to the columns that staging needs."""
     return deliveries.where(~rules.is_flagged()).select(*EVENT_VERSION, EXTRACTED_AT, *extra)

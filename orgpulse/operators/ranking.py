@@ -49,9 +49,11 @@ def with_running_total(
     )
 
 
-def with_position(rows: DataFrame, output: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Number all rows from 1 in ``order``."""
-    numbered = with_running_total(rows, [], order, F.lit(1))
+def with_position(
+    rows: DataFrame, output: str, order: Sequence[ColumnOrName], group: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each ``group``, by default all rows, from 1 in ``order``."""
+    numbered = with_running_total(rows, group, order, F.lit(1))
     return numbered.withColumnRenamed("running_total", output).drop("group_total")
 
 

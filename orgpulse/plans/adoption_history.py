@@ -3,14 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import moment
 from orgpulse.models.adoption import adoption_scorecard, org_adoption
 from orgpulse.models.daily_activity import daily_counts, dated_since
-from orgpulse.models.staging import map_events, stage_events
-from orgpulse.periods import RECENT_DAYS, days_after, days_before, midnight, run_time
+from orgpulse.models.staging import extracted_by, map_events, stage_events
+from orgpulse.periods import RECENT_DAYS, days_before, run_time
 from orgpulse.workspace import Workspace
 
 WEEKLY_RUNS = 5
@@ -18,7 +16,7 @@ WEEKLY_RUNS = 5
 
 def adoption_as_known_on(work: Workspace, day: date) -> DataFrame:
     """The scorecard of a run on ``day``, from the deliveries extracted by the end of that day."""
-    known = work.deliveries().where(F.col(EXTRACTED_AT) < moment(midnight(days_after(day, 1))))
+    known = work.deliveries().where(extracted_by(day))
     recent = map_events(stage_events(known), work.users()).where(dated_since(day, RECENT_DAYS))
     scored = work.with_context(org_adoption(recent, daily_counts(recent)))
     return adoption_scorecard(scored.withColumn("_loaded_at", moment(run_time(day))))

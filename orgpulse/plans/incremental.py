@@ -140,3 +140,17 @@ def org_daily_incremental(
         merge_new_deliveries(work, cutoff)
         refresh_daily_activity(work)
     return work.daily_activity()
+
+
+def org_daily_backfill(
+    spark: SparkSession, source_dir: str, first: date, last: date, **options
+) -> DataFrame:
+    """Rebuild the core mart from ``first`` through ``last`` with all deliveries, and return it.
+
+    Stored staged events are brought up to date first. The mart's other dates stay untouched.
+    """
+    work = Workspace(spark, source_dir, **options)
+    if work.tables.staged_events.exists():
+        merge_new_deliveries(work)
+    backfill(work, first, last)
+    return work.daily_activity()

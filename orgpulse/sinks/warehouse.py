@@ -32,6 +32,7 @@ class Warehouse:
         self.adoption = table("fct_customer_ai_adoption_30d", ["org_id"])
         self.readiness = table("fct_reference_readiness_30d", ["org_id"])
         self.user_sketches = by_date("org_daily_user_sketches", _ORG_DAY, "org_id")
+        self.churn_model = table("churn_model", ["term"])
 
         # Inputs that arrive on top of the source tables.
         self.feed_events = table("feed_events", _LINE)
