@@ -1,8 +1,8 @@
 """Strict reading of JSON objects with Spark's built-in parser.
 
-Left alone, ``from_json`` accepts single quotes and ignores whatever follows the first value,
-while ``parse_json`` refuses repeated keys. Here a text counts only if it is exactly one
-standard JSON object, and a repeated key takes its last value.
+Left alone, ``from_json`` accepts single quotes, ignores whatever follows the first value and
+reads ``7`` and ``"7"`` alike, while ``parse_json`` refuses repeated keys. Here a text counts only
+if it is exactly one standard JSON object, and a repeated key takes its last value.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-# A string token without its opening quote. It never backtracks, so long texts take linear time.
+# A string token, and all of it but the opening quote. It never backtracks on long texts.
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 _TYPES_BY_FIRST_CHARACTER = {
@@ -27,15 +27,15 @@ _TYPES_BY_FIRST_CHARACTER = {
 }
 
 
-def with_json_object(rows: DataFrame, output: str, text: Column, layout: str) -> DataFrame:
-    """Add ``output``: ``text`` read as ``layout``, or null unless it is one strict JSON object.
+def with_json_object(rows: DataFrame, source: str, layout: str, output: str) -> DataFrame:
+    """Add ``output``: the text ``source`` read as ``layout``, or null unless it is an object.
 
     ``layout`` is a struct or map of strings; values of other types come as their JSON text.
     No trailing content is valid both inside an object and inside a one-element array, so the
     text is tried in both places.
     """
-    in_object = F.concat(F.lit('{"content":'), text, F.lit("}"))
-    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    in_object = F.concat(F.lit('{"content":'), source, F.lit("}"))
+    in_array = F.concat(F.lit("["), source, F.lit("]"))
     attempt = F.from_json(in_object, f"content {layout}, unreadable string", _STRICT)
     is_strict = F.col("_attempt.unreadable").isNull() & (F.json_array_length(in_array) == 1)
     return (
@@ -45,51 +45,69 @@ def with_json_object(rows: DataFrame, output: str, text: Column, layout: str) ->
     )
 
 
-def with_json_members(rows: DataFrame, output: str, text: Column) -> DataFrame:
-    """Add ``output``: the object's top-level members in order, as ``(key, type, value)``.
+def with_json_values(rows: DataFrame, source: str, **json_types: str) -> DataFrame:
+    """Add a text column for each named top-level key of the object in ``source``.
 
-    It is null unless ``text`` is one strict JSON object. Every string is marked before it is
-    parsed, which tells ``"7"`` from ``7`` afterwards. ``value`` is the text of a string, number
-    or boolean, and null for the other types.
+    It holds the key's value if that is of the given type, ``"string"`` or ``"number"``.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
-    parsed = with_json_object(
-        rows.withColumn("_marked", marked), output, F.col("_marked"), "map<string,string>"
+    fields = ", ".join(f"`{_STRING_MARK}{key}`: string" for key in json_types)
+
+    def value(key: str, json_type: str) -> Column:
+        marked = F.col("_object")[_STRING_MARK + key]
+        text = _unmarked(marked) if json_type == "string" else marked
+        return F.when(_type_of(marked) == json_type, text)
+
+    return (
+        _with_marked_object(rows, source, f"struct<{fields}>")
+        .withColumns({key: value(key, json_type) for key, json_type in json_types.items()})
+        .drop("_object")
+    )
+
+
+def explode_json_keys(rows: DataFrame, source: str) -> DataFrame:
+    """Repeat each row for every top-level ``json_key`` in ``source``, with its ``json_type``.
+
+    A row without keys stays once, with nulls; ``is_object`` tells whether it held an empty
+    object. ``is_first`` marks one result row of each input row.
+    """
+    members = F.posexplode_outer(_last_of_each_key(F.col("_object"))).alias("_index", "_member")
+    key = F.col("_member.key")
+    return (
+        _with_marked_object(rows, source, "map<string,string>")
+        .withColumn("is_object", F.col("_object").isNotNull())
+        .select(*rows.columns, "is_object", members)
+        .select(
+            *rows.columns,
+            "is_object",
+            (key.isNull() | (F.col("_index") == 0)).alias("is_first"),
+            _unmarked(key).alias("json_key"),
+            F.when(key.isNotNull(), _type_of(F.col("_member.value"))).alias("json_type"),
+        )
     )
-    return parsed.withColumn(output, F.transform(F.map_entries(output), _unmark)).drop("_marked")
 
 
-def member(members: Column, key: str) -> Column:
-    """The last member named ``key``, or null."""
-    return F.try_element_at(F.filter(members, lambda each: each["key"] == key), F.lit(-1))
+def _with_marked_object(rows: DataFrame, source: str, layout: str) -> DataFrame:
+    """Add ``_object``, in which every key and string starts with a mark that no other value has."""
+    marked = F.regexp_replace(source, _STRING_TOKEN, f'"{_STRING_MARK}$1')
+    parsed = with_json_object(rows.withColumn("_marked", marked), "_marked", layout, "_object")
+    return parsed.drop("_marked")
 
 
-def value_of_type(found: Column, json_type: str) -> Column:
-    """The value of a member, or null if it has another type."""
-    return F.when(found["type"] == json_type, found["value"])
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
 
 
-def last_of_each_key(members: Column) -> Column:
-    """``members`` without those that a later member of the same key overrides."""
-    keys = members["key"]
+def _type_of(marked: Column) -> Column:
+    types = [(marked.startswith(first), name) for first, name in _TYPES_BY_FIRST_CHARACTER.items()]
+    return first_match([(marked.isNull(), "null"), *types], "number")
 
-    def is_last(each: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(keys), each["key"]) == F.size(keys) - index
+
+def _last_of_each_key(parsed: Column) -> Column:
+    """The entries of a parsed map, without those that a later entry of the same key overrides."""
+    keys, entries = F.map_keys(parsed), F.map_entries(parsed)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
 
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
-
-
-def _unmark(entry: Column) -> Column:
-    text = entry["value"]
-    after_mark = F.lit(len(_STRING_MARK) + 1)
-    types = [(text.startswith(first), name) for first, name in _TYPES_BY_FIRST_CHARACTER.items()]
-    values = [
-        (text.startswith(_STRING_MARK), F.substr(text, after_mark)),
-        (text.startswith("{") | text.startswith("["), None),
-    ]
-    return F.struct(
-        F.substr(entry["key"], after_mark).alias("key"),
-        first_match([(text.isNull(), "null"), *types], "number").alias("type"),
-        first_match(values, text).alias("value"),
-    )
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)

@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import sum_if
-from orgpulse.learning.logistic import INTERCEPT, Weights, count_outcomes, fit_weights, probability
+from orgpulse.functions.scores import paid_arr
+from orgpulse.learning.logistic import (
+    INTERCEPT,
+    Weights,
+    count_outcomes,
+    fit_weights,
+    probability,
+    weights_table,
+)
+from orgpulse.models.daily_activity import GRAIN
 from orgpulse.periods import RECENT_DAYS, days_after, days_before
 from orgpulse.sinks.scratch import materialize
+from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 
 FEATURES = ("log_days", "log_days_lately", "log_days_before", "log_events", "days_since_active")
@@ -53,20 +63,17 @@ def fit_churn(cases: DataFrame) -> Weights:
     return {INTERCEPT: math.log((churned + 1) / (stayed + 1))}
 
 
-def train_churn_model(work: Workspace, scoring_date: date) -> None:
-    """Store a model of the latest cases whose outcome was settled before ``scoring_date``."""
+def train_churn_model(model: Table, org_days: DataFrame, scoring_date: date) -> None:
+    """Store the weights for the latest cases whose outcome was settled before ``scoring_date``."""
     cut = days_before(scoring_date, RECENT_DAYS + 1)
-    weights = fit_churn(churn_cases(work.org_days(), cut))
-    row = work.spark.range(1).select(*(F.lit(w).alias(term) for term, w in weights.items()))
-    work.tables.churn_model.replace(
-        row.unpivot([], list(weights), "term", "weight"), notes={"trained_on": cut.isoformat()}
-    )
+    weights = fit_churn(churn_cases(org_days, cut))
+    model.replace(weights_table(model.spark, weights), notes={"trained_on": cut.isoformat()})
 
 
-def score_churn(work: Workspace, cut: date) -> DataFrame:
+def score_churn(model: Table, org_days: DataFrame, cut: date) -> DataFrame:
     """The cases of ``cut`` with the ``churn_probability`` that the stored model gives them."""
-    weights = dict(work.tables.churn_model.read().take(len(FEATURES) + 1))
-    return churn_cases(work.org_days(), cut).withColumn("churn_probability", probability(weights))
+    weights = dict(model.read().take(len(FEATURES) + 1))
+    return churn_cases(org_days, cut).withColumn("churn_probability", probability(weights))
 
 
 def churn_risk_model(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -75,6 +82,34 @@ def churn_risk_model(spark: SparkSession, source_dir: str, **options) -> DataFra
     Neither the model nor the scores use anything that happened since, so this is a fair trial.
     """
     work = Workspace(spark, source_dir, **options)
+    model, org_days = work.tables.churn_model, _daily_volumes(work)
     cut = days_before(work.today, RECENT_DAYS)
-    train_churn_model(work, cut)
-    return score_churn(work, cut).select("org_id", "active_days", "churned", "churn_probability")
+    train_churn_model(model, org_days, cut)
+    scores = score_churn(model, org_days, cut)
+    return scores.select("org_id", "active_days", "churned", "churn_probability")
+
+
+def churn_watchlist(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Today's churn probability of each active organization, and the ARR that it puts at stake.
+
+    It scores with the stored model, which is trained first if the target has none.
+    """
+    work = Workspace(spark, source_dir, **options)
+    model, org_days = work.tables.churn_model, _daily_volumes(work)
+    if not model.exists():
+        train_churn_model(model, org_days, work.today)
+    arr = F.col("current_arr")
+    return work.with_context(score_churn(model, org_days, work.today)).select(
+        "org_id",
+        "org_name",
+        arr.alias("arr"),
+        "active_days",
+        "days_since_active",
+        "churn_probability",
+        (F.col("churn_probability") * paid_arr(arr)).alias("arr_at_stake"),
+    )
+
+
+def _daily_volumes(work: Workspace) -> DataFrame:
+    """The mart's event counts, computed once for both training and scoring."""
+    return materialize(work.org_days().select(*GRAIN, "total_event_count"))

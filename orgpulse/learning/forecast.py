@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import sum_if
+from orgpulse.functions.times import week_start
 from orgpulse.periods import complete_weeks, days_after, days_before
 from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
@@ -72,9 +73,8 @@ def _states(org_days: DataFrame, origins: list[date]) -> DataFrame:
         total_weight = (1 - F.pow(F.lit(decay), weeks_known)) / (1 - decay)
         return F.pow(F.try_divide(weighted, total_weight), 2)
 
-    monday = F.date_sub("activity_date", F.weekday("activity_date"))
     return (
-        org_days.groupBy("org_id", monday.alias("week_start"))
+        org_days.groupBy("org_id", week_start("activity_date").alias("week_start"))
         .agg(F.sum("total_event_count").alias("events"))
         .withColumn("origin", F.explode(F.lit(origins)))
         .withColumn("week", (F.datediff("week_start", "origin") / 7).cast("int"))

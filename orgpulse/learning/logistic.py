@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
@@ -27,7 +28,13 @@ def fit_weights(cases: DataFrame, features: Sequence[str], outcome: str, **setti
         F.col(outcome).cast("double").alias("label"),
     )
     model = LogisticRegression(family="binomial", **settings).fit(labelled)
-    return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+    return dict(zip([INTERCEPT, *features], [model.intercept, *map(float, model.coefficients)]))
+
+
+def weights_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The weights as rows of ``term`` and ``weight``."""
+    terms, values = pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())
+    return spark.createDataFrame(pa.table({"term": terms, "weight": values}))
 
 
 def probability(weights: Weights) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import or_zero
-from orgpulse.learning.logistic import count_outcomes, fit_weights
+from orgpulse.learning.logistic import count_outcomes, fit_weights, weights_table
 from orgpulse.periods import QUARTER_DAYS
 from orgpulse.reports.revenue import revenue_outcomes
 from orgpulse.sinks.scratch import materialize
@@ -14,8 +14,6 @@ FEATURES = ("usage", "engagement", "ai_share", "size")
 # The ARR at which the size feature is 0.
 TYPICAL_ARR = 100_000
 
-_RESULT = "term string, weight double, case_count bigint, loss_count bigint"
-
 
 def loss_cases(outcomes: DataFrame) -> DataFrame:
     """Each paying customer's features, and whether it ``lost`` revenue afterwards."""
@@ -39,8 +37,9 @@ def loss_weights(cases: DataFrame) -> DataFrame:
     if lost and kept:
         exactly = {"standardization": False, "tol": 1e-14, "maxIter": 500}
         weights = fit_weights(cases, FEATURES, "lost", regParam=1 / (lost + kept), **exactly)
-    rows = [(term, weight, lost + kept, lost) for term, weight in weights.items()]
-    return cases.sparkSession.createDataFrame(rows, _RESULT)
+    return weights_table(cases.sparkSession, weights).withColumns(
+        {"case_count": F.lit(lost + kept).cast("long"), "loss_count": F.lit(lost).cast("long")}
+    )
 
 
 def arr_loss_weights(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -6,24 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.functions import scores
-from orgpulse.functions.basics import exact_ratio, rounded
-from orgpulse.functions.events import AI, in_category
+from orgpulse.functions.basics import exact_ratio, rounded, sum_if
 
 
-def org_adoption(mapped: DataFrame, org_days: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Score every organization that has an AI event among the given mapped events.
+def ai_usage(mapped: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """AI events, users and features, and ``all_events``, of each organization with an AI event.
 
-    ``org_days`` are the mart rows of the same dates; they give the totals, so only AI events are
-    read. ``per`` names further columns of both to score by. The tier goes by the unrounded
-    score. The score is not capped, so many features can take it past 100.
+    ``per`` names further columns to count by. Events are first counted per feature and,
+    separately, per AI user, which spreads a large customer over many tasks.
     """
-    key = ["org_id", *per]
-    totals = org_days.groupBy(*key).agg(F.sum("total_event_count").alias("all_events"))
+    key, feature = ["org_id", *per], F.col("ai_feature_category")
+    per_feature, per_user = [*key, "ai_feature_category"], [*key, "ai_user"]
+    tallies = (
+        mapped.withColumn("ai_user", F.when(feature.isNotNull(), F.col("distinct_id")))
+        .groupingSets([per_feature, per_user], *per_feature, "ai_user")
+        .agg(F.count("*").alias("events"), (F.grouping("ai_user") == 1).alias("is_per_feature"))
+    )
+    usage = tallies.groupBy(*key).agg(
+        sum_if(F.col("is_per_feature"), "events").alias("all_events"),
+        sum_if(feature.isNotNull(), "events").alias("ai_event_count"),
+        F.count("ai_user").alias("unique_ai_users"),
+        F.count(feature).alias("distinct_ai_features"),
+        F.array_join(F.sort_array(F.collect_list(feature)), ", ").alias("ai_features_used"),
+    )
+    return usage.where(F.col("ai_event_count") > 0)
+
+
+def with_mart_totals(usage: DataFrame, org_days: DataFrame) -> DataFrame:
+    """Take ``all_events`` from mart rows, so that ``usage`` needs to count only AI events."""
+    totals = org_days.groupBy("org_id").agg(F.sum("total_event_count").alias("all_events"))
+    return usage.drop("all_events").join(totals, "org_id", "left")
+
+
+def score_adoption(usage: DataFrame) -> DataFrame:
+    """Add the AI share, the adoption score and the tier.
+
+    The tier goes by the unrounded score. The score is not capped, so many features can take it
+    past 100.
+    """
+    share = exact_ratio(100 * F.col("ai_event_count"), "all_events")
     score = scores.unrounded_adoption_score(F.col("ai_tickets_pct"), F.col("distinct_ai_features"))
     return (
-        _ai_usage(mapped, key)
-        .join(totals, key, "left")
-        .withColumn("ai_tickets_pct", exact_ratio(100 * F.col("ai_event_count"), "all_events"))
+        usage.withColumn("ai_tickets_pct", share)
         .withColumn("effective_adoption_score", rounded(score, 1))
         .withColumn("adoption_tier", scores.adoption_tier(score))
     )
@@ -45,20 +69,3 @@ def adoption_scorecard(adoption: DataFrame) -> DataFrame:
         "adoption_tier",
         "_loaded_at",
     )
-
-
-def _ai_usage(mapped: DataFrame, key: Sequence[str]) -> DataFrame:
-    """AI events are counted per feature and per sender first, which spreads a large customer."""
-    feature = F.col("ai_feature_category")
-    per_feature, per_sender = [*key, "ai_feature_category"], [*key, "distinct_id"]
-    tallies = (
-        mapped.where(in_category(AI))
-        .groupingSets([per_feature, per_sender], *per_feature, "distinct_id")
-        .agg(F.count("*").alias("events"))
-    )
-    return tallies.groupBy(*key).agg(
-        F.count(feature).alias("distinct_ai_features"),
-        F.sum(F.when(feature.isNotNull(), F.col("events"))).alias("ai_event_count"),
-        F.count("distinct_id").alias("unique_ai_users"),
-        F.array_join(F.sort_array(F.collect_list(feature)), ", ").alias("ai_features_used"),
-    )

@@ -63,15 +63,14 @@ def stage_events(deliveries: DataFrame) -> DataFrame:
 
 
 def stage_with_properties(deliveries: DataFrame, wanted_names: Column) -> DataFrame:
-    """The staged events whose name meets ``wanted_names``, with their JSON ``properties``.
+    """The staged events, with the JSON ``properties`` of those whose name meets ``wanted_names``.
 
-    All deliveries compete, since a correction can rename an event, but only the wanted ones
-    carry their properties through the shuffle.
+    All deliveries must compete, since a correction can rename an event, but only the wanted ones
+    carry their bulky properties through the shuffle.
     """
     slim = deliveries.withColumn("properties", F.when(wanted_names, F.col("properties")))
     order = [*delivery_precedence(), F.asc_nulls_last("properties")]
-    winners = first_per_key(live_deliveries(slim, "properties"), ["uuid"], order)
-    return classify(winners.where(wanted_names))
+    return classify(first_per_key(live_deliveries(slim, "properties"), ["uuid"], order))
 
 
 def stage_users(directory: DataFrame) -> DataFrame:
@@ -105,8 +104,11 @@ def with_org(
     )
 
 
-def map_events(staged: DataFrame, users: DataFrame) -> DataFrame:
-    """The staged events that belong to an organization, with AI events marked by feature."""
+def map_events(staged: DataFrame, users: DataFrame, *extra: str) -> DataFrame:
+    """The staged events that belong to an organization, with AI events marked by feature.
+
+    ``extra`` names further columns to keep.
+    """
     is_ai = rules.in_category(rules.AI)
     return (
         with_org(staged, users)
@@ -122,5 +124,6 @@ def map_events(staged: DataFrame, users: DataFrame) -> DataFrame:
             "event_category",
             is_ai.cast("int").alias("is_ai_event"),
             F.when(is_ai, rules.feature_of(F.col("event"))).alias("ai_feature_category"),
+            *extra,
         )
     )

@@ -3,90 +3,106 @@
 Plain iteration would need a pass for each step of the longest likely walk. Walks spend nearly
 all their steps in a few busy states, though. Those form a core of fixed size whose equations
 are solved directly, as a small matrix. The long tail of rare states stays in Spark and is
-iterated against the core, which takes few passes because walks seldom enter it.
+iterated against the core, which takes few passes because walks soon leave it.
 """
 
-from dataclasses import dataclass
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgpulse.functions.basics import or_zero
 from orgpulse.sinks.scratch import materialize
 
+# The core's matrix takes 32 MB at this size.
 CORE_STATES = 2048
-TOLERANCE = 1e-11
+TOLERANCE = 1e-10
 
 _OUTCOMES = ("success", "failure")
 
 
-def success_probability(
-    states: DataFrame, moves: DataFrame, core_states: int = CORE_STATES
-) -> DataFrame:
+def success_probability(steps: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
     """Each ``state`` with its ``success`` chance over walks of any length.
 
-    ``states`` has ``state``, its ``visits``, and its chances of immediate ``success`` and
-    ``failure``. ``moves`` has ``state``, ``next_state`` and ``chance``. Every walk must end. The
-    chances of both outcomes grow from zero, so what they lack of 1 bounds the error.
+    ``steps`` says how many ``times`` a walk went from ``state`` to ``next_state``. That is null
+    where the walk ended, and ``succeeded`` then tells how. Every walk must end. The chances of
+    success and of failure both grow from zero, so what they lack of 1 bounds the error.
     """
-    busiest = states.orderBy(F.desc("visits"), "state").select("state").limit(core_states)
-    names = busiest.toArrow()["state"]
-    core = states.sparkSession.createDataFrame(
-        pa.table({"state": names, "row": np.arange(len(names))})
+    # Steps that stay in their state only delay the outcome.
+    leaving = steps.where(~F.col("state").eqNullSafe(F.col("next_state")))
+    totals = leaving.groupBy("state").agg(F.sum("times").alias("total"))
+    busiest = totals.orderBy(F.desc("total"), "state").limit(core_states).toArrow()["state"]
+    moves = materialize(_moves(leaving.join(totals, "state"), busiest))
+    core = _Core(busiest, moves.where(F.col("row").isNotNull()))
+    from_tail = moves.where(F.col("row").isNull())
+
+    tail = from_tail.select("state", *_OUTCOMES).limit(0)
+    undecided, undecided_before = 1 - F.col("success") - F.col("failure"), math.inf
+    settled = from_tail.isEmpty()
+    while not settled:
+        tail = materialize(_one_step(from_tail, "state", core.solve(tail).unionByName(tail)))
+        worst, total = tail.agg(F.max(undecided), F.sum(undecided)).first()
+        # Rounding noise can keep the bound above the tolerance; a pass then gains nothing.
+        settled, undecided_before = worst <= TOLERANCE or total >= undecided_before, total
+    return core.solve(tail).unionByName(tail).select("state", "success")
+
+
+def _moves(steps: DataFrame, core_names: pa.ChunkedArray) -> DataFrame:
+    """Each step's ``chance``, and its ``row`` and ``column`` if it starts or ends in the core."""
+    numbered = pa.table({"state": core_names, "row": np.arange(len(core_names))})
+    core = steps.sparkSession.createDataFrame(numbered)
+    ends, succeeded = F.col("next_state").isNull(), F.col("succeeded")
+    return (
+        steps.join(core, "state", "left")
+        .join(core.toDF("next_state", "column"), "next_state", "left")
+        .select(
+            "state",
+            "next_state",
+            "row",
+            "column",
+            (F.col("times") / F.col("total")).alias("chance"),
+            (ends & succeeded).cast("double").alias("success"),
+            (ends & ~succeeded).cast("double").alias("failure"),
+        )
     )
-    states = states.join(core, "state", "left")
-    moves = moves.join(core, "state", "left").join(
-        core.toDF("next_state", "column"), "next_state", "left"
-    )
-    from_core, into_core = F.col("row").isNotNull(), F.col("column").isNotNull()
-    solver = _Core(names, _expected_visits(moves.where(from_core & into_core), len(names)))
 
-    tail = states.where(~from_core).select("state", *_OUTCOMES)
-    while True:
-        leaving = _one_step(states.where(from_core), moves.where(from_core & ~into_core), tail)
-        outcomes = solver.solve(leaving).unionByName(tail)
-        if outcomes.where(F.col("success") + F.col("failure") < 1 - TOLERANCE).isEmpty():
-            return outcomes.select("state", "success")
-        stepped = _one_step(states.where(~from_core), moves.where(~from_core), outcomes)
-        tail = materialize(stepped.select("state", *_OUTCOMES))
+
+def _one_step(moves: DataFrame, origin: str, known: DataFrame) -> DataFrame:
+    """The outcomes of each ``origin`` of moves, given those ``known`` for where they lead."""
+    later = known.select(
+        F.col("state").alias("next_state"), *(F.col(o).alias(f"later_{o}") for o in _OUTCOMES)
+    )
+    totals = [F.sum(F.col("chance") * F.coalesce(f"later_{o}", o)).alias(o) for o in _OUTCOMES]
+    return moves.join(later, "next_state", "left").groupBy(origin).agg(*totals)
 
 
-@dataclass(frozen=True)
 class _Core:
-    names: pa.ChunkedArray
-    expected_visits: np.ndarray
-
-    def solve(self, leaving: DataFrame) -> DataFrame:
-        """The core's outcomes, given what each of its states gains from steps that leave it."""
-        gains = leaving.select("row", *_OUTCOMES).toArrow().sort_by("row")
-        solved = {name: self.expected_visits @ gains[name].to_numpy() for name in _OUTCOMES}
-        return leaving.sparkSession.createDataFrame(pa.table({"state": self.names, **solved}))
-
-
-def _expected_visits(inner_moves: DataFrame, size: int) -> np.ndarray:
-    """How often a walk from each core state visits each other one before it leaves the core."""
-    cells = inner_moves.select("row", "column", "chance").toArrow()
-    chances = np.zeros((size, size))
-    chances[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["chance"].to_numpy()
-    # Inversion leaves noise where no path exists, and "never" has to stay exactly zero.
-    reachable = (chances > 0) | np.eye(size, dtype=bool)
-    while True:
-        paths = reachable.astype(np.float32)
-        further = paths @ paths > 0
-        if (further == reachable).all():
-            return np.linalg.inv(np.eye(size) - chances) * reachable
-        reachable = further
-
-
-def _one_step(states: DataFrame, moves: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each state's immediate outcomes plus those of the states that it moves to."""
-    onward = (
-        moves.join(outcomes.withColumnRenamed("state", "next_state"), "next_state")
-        .groupBy("state")
-        .agg(*(F.sum(F.col("chance") * F.col(name)).alias(f"later_{name}") for name in _OUTCOMES))
-    )
-    return states.join(onward, "state", "left").withColumns(
-        {name: F.col(name) + or_zero(f"later_{name}") for name in _OUTCOMES}
-    )
+    """The equations of the busiest states, built from the moves that start in them."""
+
+    def __init__(self, names: pa.ChunkedArray, moves: DataFrame):
+        self._names, size = names, len(names)
+        self._leaving = moves.where(F.col("column").isNull())
+        inner = moves.where(F.col("column").isNotNull()).select("row", "column", "chance").toArrow()
+        chances = np.zeros((size, size))
+        chances[inner["row"].to_numpy(), inner["column"].to_numpy()] = inner["chance"].to_numpy()
+        self._linked = chances > 0
+        self._expected_visits = np.linalg.inv(np.eye(size) - chances)
+
+    def solve(self, tail: DataFrame) -> DataFrame:
+        """The outcomes of the core's states, given those of the tail."""
+        gains = _one_step(self._leaving, "row", tail).toArrow()
+        solved = {"state": self._names}
+        for outcome in _OUTCOMES:
+            gain = np.zeros(len(self._names))
+            gain[gains["row"].to_numpy()] = gains[outcome].to_numpy()
+            # Inversion leaves noise where no path exists, and "never" must stay exactly zero.
+            solved[outcome] = np.where(self._can_reach(gain > 0), self._expected_visits @ gain, 0)
+        return tail.sparkSession.createDataFrame(pa.table(solved))
+
+    def _can_reach(self, goals: np.ndarray) -> np.ndarray:
+        reached, newest = goals, goals
+        while newest.any():
+            newest = self._linked[:, newest].any(axis=1) & ~reached
+            reached = reached | newest
+        return reached

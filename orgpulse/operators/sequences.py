@@ -10,10 +10,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgpulse.functions.times import date_of, interval, time_slot
+from orgpulse.functions.times import interval, time_slot
+from orgpulse.sinks.scratch import materialize
 
 # A funnel's slot is this many time limits long, so one event in this many is handled twice.
 _LIMITS_PER_FUNNEL_SLOT = 8
+_AS_OF_SLOT = timedelta(hours=1)
 
 
 def with_session_start(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
@@ -128,33 +130,39 @@ def with_followed_within(
     )
 
 
-def with_change_as_of(events: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Add to each event its key's newest ``change`` at or before its ``timestamp``, or null.
+def count_by_change(events: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Count each key's ``events`` by its newest ``change`` at or before their ``timestamp``.
 
     ``changes`` has the key and a struct ``change`` that starts with ``changed_at``; its further
-    fields break ties. A join finds the change in force when the event's day began, and a window
-    over that day alone applies the day's own changes.
+    fields break ties. A result row covers events of one hour, the first of them at ``timestamp``,
+    and its change is null if there was none yet. Only in an hour in which the key changes are
+    its events taken one by one.
     """
-    dated = changes.select(
-        key,
-        "change",
-        F.col("change.changed_at").alias("timestamp"),
-        date_of("change.changed_at").alias("_day"),
+    at, hour = F.col("timestamp"), [key, "slot"]
+    changes = with_slot(changes.withColumn("timestamp", F.col("change.changed_at")), _AS_OF_SLOT)
+    changing_hours = changes.select(*hour).distinct().withColumn("is_changing", F.lit(True))
+    counts = (
+        with_slot(events, _AS_OF_SLOT)
+        .join(changing_hours, hour, "left")
+        .groupBy(*hour, F.when(F.col("is_changing"), at).alias("instant"))
+        .agg(F.min(at).alias("timestamp"), F.count("*").alias("events"))
     )
-    closing = (
-        dated.groupBy(F.col(key).alias("_key"), F.col("_day").alias("_after"))
-        .agg(F.max("change").alias("change"))
-        .withColumn("_through", F.lead("_after").over(Window.partitionBy("_key").orderBy("_after")))
+    timeline = materialize(counts.drop("instant").unionByName(changes, allowMissingColumns=True))
+
+    earlier = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    of_changing_keys = timeline.join(changes.select(key).distinct(), key)
+    openings = (
+        of_changing_keys.groupBy(*hour)
+        .agg(F.max("change").alias("closing"))
+        .select(*hour, F.max("closing").over(earlier).alias("opening"))
     )
-    day = F.col("_day")
-    in_force = (day > F.col("_after")) & (day <= F.coalesce("_through", day))
-    opened = events.withColumns({"_day": date_of("timestamp"), "_is_event": F.lit(True)}).join(
-        closing, (F.col(key) == F.col("_key")) & in_force, "left"
-    )
-    so_far = Window.partitionBy(key, "_day").orderBy("timestamp")
-    return (
-        opened.unionByName(dated, allowMissingColumns=True)
-        .withColumn("change", F.max("change").over(so_far))
-        .where("_is_event")
-        .select(*events.columns, "change")
+    resolved = (
+        of_changing_keys.withColumn(
+            "change", F.max("change").over(Window.partitionBy(*hour).orderBy(at))
+        )
+        .where(F.col("events").isNotNull())
+        .join(openings, hour)
+        .select(key, at, "events", F.coalesce("change", "opening").alias("change"))
     )
+    unchanged = timeline.join(changes.select(key).distinct(), key, "anti")
+    return resolved.unionByName(unchanged.select(*resolved.columns))

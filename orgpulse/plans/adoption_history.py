@@ -1,25 +1,57 @@
 """Replaying past weekly runs of the adoption scorecard, each on the data it had at the time."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from orgpulse.functions.times import moment
-from orgpulse.models.adoption import adoption_scorecard, org_adoption
-from orgpulse.models.daily_activity import daily_counts, dated_since
-from orgpulse.models.staging import extracted_by, map_events, stage_events
+from orgpulse.functions.basics import first_match
+from orgpulse.functions.times import date_of, moment
+from orgpulse.models import staging
+from orgpulse.models.adoption import adoption_scorecard, ai_usage, score_adoption
+from orgpulse.models.daily_activity import dated_since
+from orgpulse.operators.keys import first_per_key
 from orgpulse.periods import RECENT_DAYS, days_before, run_time
+from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
 
 WEEKLY_RUNS = 5
 
 
-def adoption_as_known_on(work: Workspace, day: date) -> DataFrame:
-    """The scorecard of a run on ``day``, from the deliveries extracted by the end of that day."""
-    known = work.deliveries().where(extracted_by(day))
-    recent = map_events(stage_events(known), work.users()).where(dated_since(day, RECENT_DAYS))
-    scored = work.with_context(org_adoption(recent, daily_counts(recent)))
-    return adoption_scorecard(scored.withColumn("_loaded_at", moment(run_time(day))))
+def recent_events_as_known(deliveries: DataFrame, run_days: Sequence[date]) -> DataFrame:
+    """For each ``run_day``, in ascending order, the recent staged events that a run then saw.
+
+    The raw events are read once for all runs. Of the deliveries that became known before the
+    same run only the best matters, and it holds until a later run learns of another.
+    """
+    known_from, run_day = F.col("known_from"), F.col("run_day")
+    first_run = first_match([(staging.extracted_by(day), day) for day in run_days], None)
+    known = staging.live_deliveries(deliveries).where(staging.extracted_by(run_days[-1]))
+    versions = first_per_key(
+        known.withColumn("known_from", first_run),
+        ["uuid", "known_from"],
+        staging.delivery_precedence(),
+    )
+    counts_or_replaces = dated_since(run_days[0], RECENT_DAYS) | (known_from > run_days[0])
+    replaced_on = F.lead(known_from).over(Window.partitionBy("uuid").orderBy(known_from))
+    return (
+        staging.classify(versions)
+        .where(counts_or_replaces)
+        .withColumn("known_through", F.coalesce(F.date_sub(replaced_on, 1), F.lit(run_days[-1])))
+        .withColumn("run_day", F.explode(F.lit(list(run_days))))
+        .where(run_day.between(known_from, F.col("known_through")))
+        .where(F.col("activity_date") >= F.date_sub(run_day, RECENT_DAYS))
+    )
+
+
+def past_scorecards(work: Workspace, run_days: Sequence[date]) -> DataFrame:
+    """The scorecard rows of the runs on ``run_days``; ``_loaded_at`` tells them apart."""
+    recent = recent_events_as_known(work.deliveries(), run_days)
+    usage = ai_usage(staging.map_events(recent, work.users(), "run_day"), per=["run_day"])
+    stamps = [(F.col("run_day") == day, moment(run_time(day))) for day in run_days]
+    scored = work.with_context(score_adoption(usage))
+    return adoption_scorecard(scored.withColumn("_loaded_at", first_match(stamps, None)))
 
 
 def ai_adoption_weekly_upsert(
@@ -30,7 +62,8 @@ def ai_adoption_weekly_upsert(
     An organization keeps the row of the last run that scored it; ``_loaded_at`` shows its age.
     """
     work = Workspace(spark, source_dir, **options)
-    for weeks_ago in reversed(range(runs)):
-        day = days_before(work.today, 7 * weeks_ago)
-        work.tables.adoption.upsert(adoption_as_known_on(work, day))
+    run_days = [days_before(work.today, 7 * weeks_ago) for weeks_ago in reversed(range(runs))]
+    scorecards = materialize(past_scorecards(work, run_days))
+    for day in run_days:
+        work.tables.adoption.upsert(scorecards.where(date_of("_loaded_at") == day))
     return work.tables.adoption.read()

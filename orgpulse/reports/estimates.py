@@ -8,8 +8,8 @@ from orgpulse.functions.times import date_of, month_start, week_start
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.workspace import Workspace
 
-# 2^14 buckets give a standard error of 0.8%; a sketch of few users takes only a few bytes.
-USER_SKETCH_BITS = 14
+# 2^16 buckets give a standard error of 0.4%; a sketch of few users takes only a few bytes.
+USER_SKETCH_BITS = 16
 
 ENGAGEMENT_PERCENTILES = [50, 90, 99]
 # A quantile's rank is off by at most one row in this many.

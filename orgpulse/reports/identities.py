@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions import events as rules
 from orgpulse.functions.basics import first_match, normalized, or_zero
-from orgpulse.functions.json_objects import member, value_of_type, with_json_members
+from orgpulse.functions.json_objects import with_json_values
 from orgpulse.models.staging import stage_with_properties
 from orgpulse.operators.components import connected_components
 from orgpulse.sinks.scratch import materialize
@@ -48,25 +48,25 @@ def unresolved_identities(spark: SparkSession, source_dir: str, **options) -> Da
     return unresolved_senders(work.staged_events(), work.users())
 
 
-def identity_links(deliveries: DataFrame) -> DataFrame:
-    """The pairs of ids that link events declare to be the same person."""
+def identity_links(link_events: DataFrame) -> DataFrame:
+    """The pairs of ids that the ``properties`` of link events declare to be the same person."""
 
     def is_personal(name: str) -> Column:
         return (F.col(name) != "") & ~rules.is_system_sender(F.col(name))
 
-    events = stage_with_properties(deliveries, F.col("event") == LINK_EVENT)
-    previous = value_of_type(member(F.col("members"), "previous_id"), "string")
-    return (
-        with_json_members(events, "members", F.col("properties"))
-        .select("distinct_id", previous.alias("previous_id"))
-        .transform(materialize)
-        .where(is_personal("distinct_id") & is_personal("previous_id"))
-    )
+    read = with_json_values(link_events, "properties", previous_id="string")
+    # Stored first, or every condition of the filter would parse the JSON anew.
+    pairs = materialize(read.select("distinct_id", "previous_id"))
+    return pairs.where(is_personal("distinct_id") & is_personal("previous_id"))
 
 
-def stitch(links: DataFrame, staged: DataFrame, users: DataFrame) -> DataFrame:
+def stitch(staged: DataFrame, users: DataFrame) -> DataFrame:
+    """Each linked id with its group, from staged events of which only links have ``properties``."""
+    counts = materialize(
+        staged.groupBy("distinct_id", "properties").agg(F.count("*").alias("events"))
+    )
     members = materialize(
-        connected_components(links)
+        connected_components(identity_links(counts.where(F.col("properties").isNotNull())))
         .withColumnRenamed("node", "distinct_id")
         .join(users, F.col("distinct_id") == F.col("user_id"), "left")
     )
@@ -77,11 +77,18 @@ def stitch(links: DataFrame, staged: DataFrame, users: DataFrame) -> DataFrame:
         F.count("user_id").alias("known_users"),
         F.when(lowest_org == highest_org, lowest_org).alias("org_id"),
     )
-    sent = staged.groupBy("distinct_id").agg(F.count("*").alias("events"))
+    sent = counts.groupBy("distinct_id").agg(F.sum("events").alias("events"))
     return (
         members.join(groups, "component")
         .join(sent, "distinct_id", "left")
-        .select("distinct_id", *groups.columns[1:], or_zero("events").alias("event_count"))
+        .select(
+            "distinct_id",
+            "identity_id",
+            "group_size",
+            "known_users",
+            "org_id",
+            or_zero("events").alias("event_count"),
+        )
     )
 
 
@@ -92,4 +99,5 @@ def identity_stitching(spark: SparkSession, source_dir: str, **options) -> DataF
     only if its known users agree on one.
     """
     work = Workspace(spark, source_dir, **options)
-    return stitch(identity_links(work.deliveries()), work.staged_events(), work.users())
+    staged = stage_with_properties(work.deliveries(), F.col("event") == LINK_EVENT)
+    return stitch(staged, work.users())

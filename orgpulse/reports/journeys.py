@@ -84,36 +84,31 @@ def ai_reply_funnel(spark: SparkSession, source_dir: str, **options) -> DataFram
 
 
 def ai_paths(user_events: DataFrame) -> DataFrame:
-    """Sessions are read as a Markov chain over the names of events other than AI events."""
-    following = F.col("next_event")
+    """Each action's chance of leading to AI use, next or eventually, and of ending the session.
+
+    Sessions are read as walks over event names that end at an AI event or with the session.
+    """
+    following, reaches_ai = F.col("next_event"), F.col("succeeded")
     steps = materialize(
         session_transitions(user_events, "distinct_id", SESSION_GAP)
-        .groupBy("event", following)
+        .groupBy(F.col("event").alias("state"), following)
         .agg(F.count("*").alias("times"))
-        .where(event_category(F.col("event")) != AI)
-        .withColumnRenamed("event", "state")
-    )
-    reaches_ai = event_category(following) == AI
-    states = materialize(
-        steps.groupBy("state").agg(
-            F.sum("times").alias("visits"),
-            (sum_if(reaches_ai, "times") / F.sum("times")).alias("success"),
-            (sum_if(following.isNull(), "times") / F.sum("times")).alias("failure"),
-        )
+        .where(event_category(F.col("state")) != AI)
+        .withColumn("succeeded", event_category(following) == AI)
+        .withColumn("next_state", F.when(~reaches_ai, following))
     )
-    moves = (
-        steps.where(following.isNotNull() & ~reaches_ai)
-        .join(states, "state")
-        .select("state", following.alias("next_state"), F.expr("times / visits").alias("chance"))
+    actions = steps.groupBy("state").agg(
+        F.sum("times").alias("occurrences"),
+        (sum_if(reaches_ai, "times") / F.sum("times")).alias("direct_share"),
+        (sum_if(following.isNull(), "times") / F.sum("times")).alias("exit_share"),
     )
-    eventual = success_probability(states, moves).toDF("state", "eventual")
-    direct, exits = F.col("success"), F.col("failure")
-    return states.join(eventual, "state").select(
+    within_bounds = F.greatest("direct_share", F.least("success", 1 - F.col("exit_share")))
+    return actions.join(success_probability(steps), "state").select(
         F.col("state").alias("event"),
-        F.col("visits").alias("occurrences"),
-        direct.alias("direct_share"),
-        exits.alias("exit_share"),
-        F.greatest(direct, F.least("eventual", 1 - exits)).alias("ai_probability"),
+        "occurrences",
+        "direct_share",
+        "exit_share",
+        within_bounds.alias("ai_probability"),
     )
 
 

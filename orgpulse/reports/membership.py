@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import sum_if
 from orgpulse.functions.events import is_system_sender, is_user_level
+from orgpulse.functions.times import date_of
 from orgpulse.models.change_logs import apply_changes, current_rows
 from orgpulse.models.daily_activity import GRAIN, dated_since
 from orgpulse.models.staging import stage_users, with_org
-from orgpulse.operators.sequences import with_change_as_of
+from orgpulse.operators.sequences import count_by_change
 from orgpulse.periods import RECENT_DAYS
 from orgpulse.workspace import Workspace
 
@@ -79,20 +80,18 @@ def activity_as_of(staged: DataFrame, first_users: DataFrame, updates: DataFrame
         F.col("id").alias("distinct_id"),
         F.struct("changed_at", "change_id", joined).alias("change"),
     )
-    timed = staged.where(F.col("timestamp").isNotNull())
-    events = with_org(
-        timed.select("distinct_id", "timestamp", "activity_date"), first_users, output="first_org"
-    )
     change, first_org = F.col("change"), F.col("first_org")
     return (
-        with_change_as_of(events, moves, "distinct_id")
+        count_by_change(staged, moves, "distinct_id")
+        .transform(with_org, first_users, output="first_org")
+        .withColumn("activity_date", date_of("timestamp"))
         .withColumn("org_id", F.when(change.isNull(), first_org).otherwise(change["org_id"]))
         .where(F.col("org_id").isNotNull())
         .groupBy(*GRAIN)
         .agg(
-            F.count("*").alias("event_count"),
+            F.sum("events").alias("event_count"),
             F.count_distinct("distinct_id").alias("unique_user_count"),
-            F.count_if(~first_org.eqNullSafe(F.col("org_id"))).alias("reattributed_events"),
+            sum_if(~first_org.eqNullSafe(F.col("org_id")), "events").alias("reattributed_events"),
         )
     )
 

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import first_match
 from orgpulse.functions.events import is_suggestion
-from orgpulse.functions.json_objects import (
-    last_of_each_key,
-    member,
-    value_of_type,
-    with_json_members,
-)
+from orgpulse.functions.json_objects import explode_json_keys, with_json_values
 from orgpulse.models.staging import stage_with_properties
 from orgpulse.operators.ranking import distribution, percentile_of
 from orgpulse.sinks.scratch import materialize
@@ -20,26 +15,17 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 
 def property_profile(events: DataFrame) -> DataFrame:
-    """Count keys and types per category. Each event's first row also counts the event itself."""
-    members = F.col("members")
-    keyless = [(F.col("properties").isNull(), "missing"), (members.isNull(), "invalid")]
+    """Count the events of each category by property key and value type."""
+    keyless = first_match([(F.col("is_missing"), "missing"), (F.col("is_object"), "empty")], "invalid")
     counts = materialize(
-        with_json_members(events, "members", F.col("properties"))
-        .withColumn("without_keys", first_match(keyless, "empty"))
-        .select(
-            "event_category",
-            "without_keys",
-            F.posexplode_outer(last_of_each_key(members)).alias("position", "member"),
-        )
+        events.withColumn("is_missing", F.col("properties").isNull())
+        .transform(explode_json_keys, "properties")
         .groupBy(
             "event_category",
-            F.col("member.key").alias("property_key"),
-            F.coalesce("member.type", "without_keys").alias("value_type"),
-        )
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("first_rows"),
+            F.col("json_key").alias("property_key"),
+            F.coalesce("json_type", keyless).alias("value_type"),
         )
+        .agg(F.count("*").alias("event_count"), F.count_if("is_first").alias("first_rows"))
     )
     totals = counts.groupBy("event_category").agg(F.sum("first_rows").alias("events"))
     return (
@@ -59,19 +45,11 @@ def event_property_profile(spark: SparkSession, source_dir: str, **options) -> D
 
 
 def latency_percentiles(suggestions: DataFrame) -> DataFrame:
-    members = F.col("members")
-    number = value_of_type(member(members, "latency_ms"), "number")
-    timings = (
-        with_json_members(suggestions, "members", F.col("properties"))
-        .select(
-            "event",
-            value_of_type(member(members, "model"), "string").alias("model"),
-            number.alias("number"),
-        )
-        .withColumn("latency", F.regexp_extract("number", r"^\d+$", 0).try_cast("long"))
-    )
+    """Count the suggestions per name and model, and read percentiles off their distribution."""
+    whole_number = F.regexp_extract("latency_ms", r"^\d+$", 0).try_cast("long")
+    timings = with_json_values(suggestions, "properties", model="string", latency_ms="number")
     return (
-        distribution(timings, ["event", "model"], "latency")
+        distribution(timings.withColumn("latency", whole_number), ["event", "model"], "latency")
         .groupBy("event", "model")
         .agg(
             F.sum("copies").alias("event_count"),
@@ -87,4 +65,5 @@ def ai_response_latency(spark: SparkSession, source_dir: str, **options) -> Data
     A suggestion is timed only if its ``latency_ms`` is a JSON integer of 0 or more.
     """
     deliveries = Workspace(spark, source_dir, **options).deliveries()
-    return latency_percentiles(stage_with_properties(deliveries, is_suggestion(F.col("event"))))
+    suggested = is_suggestion(F.col("event"))
+    return latency_percentiles(stage_with_properties(deliveries, suggested).where(suggested))

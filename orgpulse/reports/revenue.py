@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.scores import paid_arr
 from orgpulse.models.accounts import main_accounts, with_organization
-from orgpulse.models.adoption import org_adoption
+from orgpulse.models.adoption import ai_usage, score_adoption
 from orgpulse.models.change_logs import apply_changes, current_rows
 from orgpulse.models.daily_activity import dated_since, dated_through
 from orgpulse.models.readiness import org_health
@@ -105,25 +105,24 @@ def ai_expansion_targets(spark: SparkSession, source_dir: str, **options) -> Dat
     return expansion_targets(work.adoption(), work.main_accounts())
 
 
-def tier_moves(
-    mapped: DataFrame, org_days: DataFrame, accounts: DataFrame, earlier: date, later: date
-) -> DataFrame:
-    """Both dates are scored in one pass: a row goes to each date whose window holds it."""
-    score_date = F.col("score_date")
+def tier_moves(mapped: DataFrame, accounts: DataFrame, earlier: date, later: date) -> DataFrame:
+    """Count organizations and their ARR by their adoption tiers on two dates.
 
-    def in_windows(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(dated_through(earlier, RECENT_DAYS) | dated_through(later, RECENT_DAYS))
-            .withColumn("score_date", F.explode(F.lit([earlier, later])))
-            .where(F.datediff(score_date, "activity_date").between(0, RECENT_DAYS))
-        )
+    Both dates are scored in one pass: an event goes to each date whose window holds it.
+    """
+    score_date = F.col("score_date")
+    in_windows = (
+        mapped.where(dated_through(earlier, RECENT_DAYS) | dated_through(later, RECENT_DAYS))
+        .withColumn("score_date", F.explode(F.lit([earlier, later])))
+        .where(F.datediff(score_date, "activity_date").between(0, RECENT_DAYS))
+    )
 
     def as_of(day: date, name: str) -> Column:
         return F.max(F.when(score_date == day, F.col(name)))
 
     score = "effective_adoption_score"
     return (
-        org_adoption(in_windows(mapped), in_windows(org_days), per=["score_date"])
+        score_adoption(ai_usage(in_windows, per=["score_date"]))
         .groupBy("org_id")
         .agg(
             F.coalesce(as_of(earlier, "adoption_tier"), F.lit("None")).alias("from_tier"),
@@ -144,9 +143,7 @@ def adoption_tier_moves(spark: SparkSession, source_dir: str, **options) -> Data
     """How organizations and their ARR moved between AI adoption tiers over the last 30 days."""
     work = Workspace(spark, source_dir, **options)
     earlier = days_before(work.today, RECENT_DAYS)
-    return tier_moves(
-        work.mapped_events(), work.org_days(), work.main_accounts(), earlier, work.today
-    )
+    return tier_moves(work.mapped_events(), work.main_accounts(), earlier, work.today)
 
 
 def revenue_outcomes(work: Workspace) -> DataFrame:

@@ -39,3 +39,7 @@ class Folder:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run")
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder, which this application has just made, removed when it ends."""
+        self._fs.deleteOnExit(self._root)

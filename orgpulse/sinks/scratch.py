@@ -5,28 +5,36 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orgpulse.sinks.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/orgpulse-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/orgpulse-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a new scratch table that lasts until the application ends.
+
+    Unlike a cache, the table outlives executors. Unlike a checkpoint, it tells Spark its true
+    size, so that later joins broadcast it if, and only if, it is small.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path, mode="errorifexists")
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The shared folder, which becomes the session's checkpoint folder if it has none."""
+    """The configured folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="orgpulse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orgpulse-"))
+    return context.getCheckpointDir()

@@ -27,7 +27,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     object), ``no_uuid``, ``bad_time`` and ``loaded``. ``delivery`` is a raw event as a struct.
     """
     fields = F.col("fields")
-    read = with_json_object(lines, "fields", F.col("line"), _LINE_LAYOUT).withColumns(
+    read = with_json_object(lines, "line", _LINE_LAYOUT, "fields").withColumns(
         {
             **{name: fields[name] for name in _TEXT_FIELDS},
             "timestamp": _utc_time(fields["timestamp"]),

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgpulse.functions.events import is_user_level
+from orgpulse.functions.events import AI, in_category, is_user_level
 from orgpulse.functions.times import moment
 from orgpulse.models import accounts, change_logs, staging
 from orgpulse.models import daily_activity as mart
-from orgpulse.models.adoption import adoption_scorecard, org_adoption
+from orgpulse.models.adoption import adoption_scorecard, ai_usage, score_adoption, with_mart_totals
 from orgpulse.models.readiness import org_health, readiness_scorecard
 from orgpulse.periods import (
     DEFAULT_HISTORY_START,
@@ -112,9 +112,14 @@ class Workspace:
 
     def adoption(self) -> DataFrame:
         """The adoption scorecard as of today."""
-        recent = mart.dated_since(self.today, RECENT_DAYS)
-        scored = org_adoption(self.mapped_events().where(recent), self.org_days().where(recent))
-        return adoption_scorecard(self.with_context(scored))
+        window = mart.dated_since(self.today, RECENT_DAYS)
+        recent = self.mapped_events().where(window)
+        if self.tables.daily_activity.exists():
+            ai_only = ai_usage(recent.where(in_category(AI)))
+            usage = with_mart_totals(ai_only, self.org_days().where(window))
+        else:
+            usage = ai_usage(recent)
+        return adoption_scorecard(self.with_context(score_adoption(usage)))
 
     def health(self) -> DataFrame:
         """Today's health scores with their inputs and components."""
