@@ -16,6 +16,10 @@ def interval(length: timedelta) -> Column:
     return F.make_dt_interval(days=F.lit(length.days), secs=F.lit(length.seconds))
 
 
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    return (column(later) - column(earlier)).cast("decimal(20,6)").cast("double")
+
+
 def date_of(timestamp: ColumnOrName) -> Column:
     return column(timestamp).cast("date")
 

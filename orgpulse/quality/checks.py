@@ -31,6 +31,11 @@ class Suite:
     row_checks: Sequence[RowCheck]
 
 
+def rule(name: str, column: str, must_hold: Column) -> RowCheck:
+    """Any other condition; ``column`` is the one that it is reported under."""
+    return RowCheck(name, column, ~must_hold)
+
+
 def not_null(column: str) -> RowCheck:
     return RowCheck("not_null", column, F.col(column).isNull())
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.models.daily_activity import GRAIN
+from orgpulse.models.readiness import with_seats
 from orgpulse.periods import days_before
 from orgpulse.quality import suites
-from orgpulse.quality.checks import REPORT_COLUMNS, evaluate_all, failing_rows
+from orgpulse.quality.checks import REPORT_COLUMNS, evaluate, evaluate_all, failing_rows
 from orgpulse.workspace import Workspace
 
 
@@ -30,6 +31,17 @@ def dq_scorecard_report(spark: SparkSession, source_dir: str, **options) -> Data
     return evaluate_all(suites.scorecard_checks(work)).select(*REPORT_COLUMNS)
 
 
+def dq_business_rules(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Whether the core mart's rows make sense: counts that fit together, and plausible context.
+
+    Failures of the counts point to a faulty build. Those of dates and revenue point to wrong
+    clocks and to CRM records that need a look.
+    """
+    work = Workspace(spark, source_dir, **options)
+    rows = with_seats(work.daily_activity(), work.users())
+    return evaluate(suites.business_rules_suite(), rows).select(*REPORT_COLUMNS)
+
+
 def dq_failing_rows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store and return the rows behind failed row checks, so that they can be traced.
 

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orgpulse.functions.events import CATEGORIES, SYSTEM_LEVEL, USER_LEVEL
-from orgpulse.functions.scores import ADOPTION_TIERS, LOWEST_ADOPTION_TIER
+from orgpulse.functions.scores import ADOPTION_TIERS, LOWEST_ADOPTION_TIER, is_paying
+from orgpulse.functions.times import date_of
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.periods import days_before
-from orgpulse.quality.checks import Suite, accepted_range, accepted_values, not_null
+from orgpulse.quality.checks import Suite, accepted_range, accepted_values, not_null, rule
 from orgpulse.workspace import Workspace
 
 # What is still plausible for one organization-day, and for a score.
@@ -48,6 +50,25 @@ def daily_activity_suite(today: date) -> Suite:
     return Suite("fct_org_daily_activity", GRAIN, checks)
 
 
+def business_rules_suite() -> Suite:
+    """What must hold between the columns of a mart row, and its organization's ``seats``."""
+    total, users, arr = F.col("total_event_count"), F.col("unique_user_count"), F.col("current_arr")
+    categorized = sum(map(F.col, ["issue_events", "ai_events", "frontend_events", "kb_events"]))
+    created = date_of("org_created_date")
+    checks = [
+        rule("covers_categories", "total_event_count", categorized <= total),
+        rule("within_total", "top_event_count", F.col("top_event_count") <= total),
+        rule("within_total", "unique_user_count", users.between(1, total)),
+        # The organization's system counts as one more user.
+        rule("within_seats", "unique_user_count", users <= F.col("seats") + 1),
+        rule("after_creation", "activity_date", F.col("activity_date") >= created),
+        rule("not_negative", "current_arr", arr >= 0),
+        rule("within_revenue", "current_arr", arr <= F.col("annualrevenue")),
+        rule("follows_arr", "is_paying_customer", F.col("is_paying_customer") == is_paying(arr)),
+    ]
+    return Suite("fct_org_daily_activity", GRAIN, checks)
+
+
 def adoption_suite() -> Suite:
     checks = [
         not_null("org_id"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orgpulse.functions.basics import or_zero, sum_if
+from orgpulse.functions.basics import first_match, or_zero, sum_if
 from orgpulse.functions.events import AI, in_category
 from orgpulse.functions.times import week_start
 from orgpulse.models.daily_activity import GRAIN, dated_since
@@ -15,6 +15,7 @@ from orgpulse.workspace import Workspace
 CONCENTRATION_PERCENT = 80
 # The rolling counts, and the number of days that each spans.
 ROLLING_SPANS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
+USER_STATES = ("new", "retained", "returned", "lapsed")
 
 
 def concentration(user_events: DataFrame) -> DataFrame:
@@ -128,3 +129,40 @@ def user_retention_cohorts(spark: SparkSession, source_dir: str, **options) -> D
     """Weekly retention of users by their first week, split by whether they used AI in it."""
     work = Workspace(spark, source_dir, **options)
     return retention_cohorts(work.user_events(), *complete_weeks(work.history_start, work.today))
+
+
+def growth_accounting(
+    user_events: DataFrame, accounts: DataFrame, first_week: date, last_week: date
+) -> DataFrame:
+    """Count each week's users by their state. An active week also tells if the next one lapses."""
+    week, state = F.col("week_start"), F.col("state")
+    in_order = Window.partitionBy("distinct_id").orderBy(week)
+    previous, next_week = F.lag(week).over(in_order), F.date_add(week, 7)
+    arrivals = [(previous.isNull(), "new"), (previous == F.date_sub(week, 7), "retained")]
+    lapse = F.struct(next_week.alias("week_start"), F.lit("lapsed").alias("state"))
+    return (
+        user_events.where(F.col("activity_date").between(first_week, days_after(last_week, 6)))
+        .select("org_id", "distinct_id", week_start("activity_date").alias("week_start"))
+        .distinct()
+        .withColumn("state", first_match(arrivals, "returned"))
+        .withColumn("stays", F.lead(week).over(in_order).eqNullSafe(next_week))
+        .select("org_id", F.inline(F.array(F.struct(week, state), F.when(~F.col("stays"), lapse))))
+        .where(week <= last_week)
+        .join(accounts, "org_id", "left")
+        .groupBy(week, "account_segment")
+        .agg(
+            F.count_if(state != "lapsed").alias("active_users"),
+            *(F.count_if(state == name).alias(f"{name}_users") for name in USER_STATES),
+        )
+    )
+
+
+def user_growth_accounting(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Explain each segment's weekly active users as new, retained and returned ones.
+
+    ``lapsed_users`` were active the week before but are not now, so the change in active users
+    is the new and returned ones less the lapsed.
+    """
+    work = Workspace(spark, source_dir, **options)
+    weeks = complete_weeks(work.history_start, work.today)
+    return growth_accounting(work.user_events(), work.main_accounts(), *weeks)

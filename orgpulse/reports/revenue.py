@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orgpulse.functions.basics import sum_if
 from orgpulse.functions.scores import paid_arr
 from orgpulse.models.accounts import main_accounts, with_organization
 from orgpulse.models.adoption import ai_usage, score_adoption
@@ -14,6 +15,7 @@ from orgpulse.models.readiness import org_health
 from orgpulse.operators.keys import join_null_safe
 from orgpulse.operators.ranking import distribution, median_of
 from orgpulse.periods import QUARTER_DAYS, RECENT_DAYS, days_before
+from orgpulse.sources.tables import Sources
 from orgpulse.workspace import Workspace
 
 STRONG_ADOPTION_TIERS = ("Champion", "Adopter")
@@ -146,19 +148,59 @@ def adoption_tier_moves(spark: SparkSession, source_dir: str, **options) -> Data
     return tier_moves(work.mapped_events(), work.main_accounts(), earlier, work.today)
 
 
+def main_accounts_then_and_now(sources: Sources) -> tuple[DataFrame, DataFrame]:
+    """The main accounts in the CRM's snapshot, and after its change log."""
+    snapshot = sources.read("crm_accounts")
+    merged = current_rows(apply_changes(snapshot, sources.read("account_updates")))
+    return main_accounts(snapshot), main_accounts(merged)
+
+
+def revenue_bridge(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Sum the movements of ARR between two states of the main accounts, by segment."""
+
+    def side(main: DataFrame, name: str) -> DataFrame:
+        return main.select("org_id", F.struct("account_segment", "current_arr").alias(name))
+
+    opening, closing = paid_arr(F.col("old.current_arr")), paid_arr(F.col("new.current_arr"))
+    stays = (opening > 0) & (closing > 0)
+    return (
+        side(then, "old")
+        .join(side(now, "new"), "org_id", "full")
+        .where((opening > 0) | (closing > 0))
+        .groupBy(F.coalesce("old", "new")["account_segment"].alias("account_segment"))
+        .agg(
+            F.sum(opening).alias("opening_arr"),
+            sum_if(opening == 0, closing).alias("new_arr"),
+            sum_if(stays & (closing > opening), closing - opening).alias("expansion_arr"),
+            sum_if(stays & (closing < opening), opening - closing).alias("contraction_arr"),
+            sum_if(closing == 0, opening).alias("churned_arr"),
+            F.sum(closing).alias("closing_arr"),
+        )
+    )
+
+
+def arr_bridge(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Walk each segment's ARR from the CRM's snapshot to the end of its change log.
+
+    Opening ARR plus new business and expansion, less contraction and churn, is closing ARR. A
+    customer stays in the segment that it started in.
+    """
+    sources = Workspace(spark, source_dir, **options).sources
+    return revenue_bridge(*main_accounts_then_and_now(sources))
+
+
 def revenue_outcomes(work: Workspace) -> DataFrame:
     """The paying customers' health 30 days ago, with their ``arr`` then and ``later_arr`` now.
 
     The CRM snapshot gives the former and its change log the latter, which is 0 if nothing is paid.
     """
-    snapshot = work.sources.read("crm_accounts")
-    merged = current_rows(apply_changes(snapshot, work.sources.read("account_updates")))
-    then = main_accounts(snapshot).where("is_paying_customer")
+    then, now = main_accounts_then_and_now(work.sources)
+    paying = then.where("is_paying_customer").select("org_id", F.col("current_arr").alias("arr"))
     window = dated_through(days_before(work.today, RECENT_DAYS), QUARTER_DAYS)
     return (
         org_health(work.org_days().where(window), work.users())
-        .join(then.select("org_id", F.col("current_arr").alias("arr")), "org_id")
-        .join(main_accounts(merged).select("org_id", "current_arr"), "org_id", "left")
+        .join(paying, "org_id")
+        .join(now.select("org_id", "current_arr"), "org_id", "left")
         .withColumn("later_arr", paid_arr(F.col("current_arr")))
         .drop("current_arr")
     )

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Spark cannot merge into plain Parquet, nor overwrite a folder that it is reading, and a stopped
-overwrite leaves half a table. So every write goes to a folder of its own, and a small commit
-file then says which folders make up the table::
+overwrite leaves half a table. So Spark writes each change to a folder of its own, and a small
+commit file then says which folders make up the table::
 
     fct_org_daily_activity/
         _commits/0000000002.json
@@ -10,14 +10,14 @@ file then says which folders make up the table::
         write=v2-91ab.../activity_date=2025-06-30/part-....parquet
 
 A commit also carries the job's notes, such as how far it has read, so data and progress cannot
-disagree. Nothing is ever deleted. One job at a time may write a table.
+disagree. Replaced folders are left to the storage's retention. One job at a time may write a table.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,28 +38,28 @@ class Commit:
     """One state of a table. Version 0 is the state before the first write."""
 
     version: int = 0
-    schema: dict = field(default_factory=dict)
+    schema: str = ""
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by a date column and sorted within each date.
-
-    Every write takes ``notes`` to record with it, on top of the earlier ones. With
-    ``check_key``, the new files are tested before they are committed.
-    """
-
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    partition_by: str | None = None
-    cluster_by: Sequence[str] = ()
+    """A stored table, optionally partitioned by a date column and sorted within each date."""
 
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.key = spark, path, key
+        self.partition_by, self.cluster_by = partition_by, cluster_by
+        self.name = path.rsplit("/", 1)[-1]
+        # Commit files and written folders never change, so neither is read or listed twice.
+        self._commit_at = lru_cache(maxsize=4)(self._read_commit)
+        self._open = lru_cache(maxsize=2)(self._open_folders)
 
     def version(self) -> int:
         commits = self._folder.names("_commits")
@@ -69,11 +69,11 @@ class Table:
         return self.version() > 0
 
     def notes(self) -> dict:
-        return self._commit().notes
+        return dict(self._latest().notes)
 
     def read(self, dates: Dates | None = None, version: int | None = None) -> DataFrame:
         """The table, or some dates of it. The result stays valid whatever is written later."""
-        commit = self._commit(version)
+        commit = self._latest() if version is None else self._commit_at(version)
         chosen = [f for f in commit.folders if dates is None or _date_of_folder(f) in dates]
         return self._scan(commit.schema, chosen)
 
@@ -83,12 +83,12 @@ class Table:
 
     def read_added_since(self, version: int) -> DataFrame:
         """The current rows that were written after ``version``."""
-        commit = self._commit()
-        return self._scan(commit.schema, set(commit.folders) - set(self._commit(version).folders))
+        now, then = self._latest(), self._commit_at(version)
+        return self._scan(now.schema, set(now.folders) - set(then.folders))
 
     def dates_changed_since(self, version: int) -> set[str | None]:
         """The dates that were added, rewritten or removed after ``version``."""
-        changed = set(self._commit().folders) ^ set(self._commit(version).folders)
+        changed = set(self._latest().folders) ^ set(self._commit_at(version).folders)
         return {_date_of_folder(folder) for folder in changed}
 
     def dates_of(self, rows: DataFrame) -> set[str | None]:
@@ -97,8 +97,8 @@ class Table:
         return {day for (day,) in dates.select(F.col(self.partition_by).cast("string")).collect()}
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes, which the storage's retention may remove."""
-        used = set(self._commit().folders)
+        """Folders of replaced or stopped writes; ask while no job is using the table."""
+        used = set(self._latest().folders)
         written = [f for write in self._folder.names() for f in self._leaves(write) or [write]]
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
@@ -109,11 +109,14 @@ class Table:
         notes: dict | None = None,
         check_key: bool = False,
     ) -> None:
-        """Drop the stored rows of ``dates``, by default all stored rows, and add ``rows``."""
-        base = self._commit()
+        """Drop the stored rows of ``dates``, by default all stored rows, and add ``rows``.
+
+        ``notes`` are recorded on top of the earlier ones. With ``check_key``, the new files are
+        tested first, and a repeated or null key leaves the table as it was.
+        """
+        base, schema = self._latest(), rows.schema.json()
         version = base.version + 1
-        schema = rows.schema.jsonValue()
-        added = self._write(rows, f"write=v{version}-{uuid.uuid4().hex}")
+        added = self.write_uncommitted(rows, version)
         if check_key:
             require_key(self._scan(schema, added), self.key, self.name)
         kept = [] if dates is None else [f for f in base.folders if _date_of_folder(f) not in dates]
@@ -143,38 +146,44 @@ class Table:
             rows = rows.unionByName(_conform(kept, rows.schema))
         self.replace(rows, notes=notes, check_key=True)
 
+    def write_uncommitted(self, rows: DataFrame, version: int) -> list[str]:
+        """Write ``rows`` to new folders and name them. No reader sees them until a commit does."""
+        write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
+        if self.partition_by:
+            # Rebalancing gives a small date one file and splits a large date over many tasks.
+            by_date = rows.hint("rebalance", self.partition_by)
+            rows = by_date.sortWithinPartitions(self.partition_by, *self.cluster_by)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        return self._leaves(write)
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _commit(self, version: int | None = None) -> Commit:
-        version = self.version() if version is None else version
+    def _latest(self) -> Commit:
+        return self._commit_at(self.version())
+
+    def _read_commit(self, version: int) -> Commit:
         if version == 0:
             return Commit()
         return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
 
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
-        if self.partition_by:
-            # Rebalancing gives a small date one file and splits a large date over many tasks.
-            by_date = rows.hint("rebalance", self.partition_by)
-            rows = by_date.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        return self._leaves(write)
-
     def _leaves(self, write: str) -> list[str]:
         if self.partition_by:
             return [f"{write}/{name}" for name in self._folder.names(write)]
         return [write]
 
-    def _scan(self, schema_json: dict, folders: Collection[str]) -> DataFrame:
+    def _scan(self, schema_json: str, folders: Iterable[str]) -> DataFrame:
         if not schema_json:
             raise FileNotFoundError(f"{self.path} has not been built yet")
-        schema = StructType.fromJson(schema_json)
+        return self._open(schema_json, tuple(sorted(folders)))
+
+    def _open_folders(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(schema_json))
         if not folders:
             return _conform(self.spark.range(0).select().limit(0), schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(*schema.names)
 
 
 def _commit_file(version: int) -> str:

@@ -60,5 +60,11 @@ class Warehouse:
     def all_tables(self) -> list[Table]:
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
+    def create_views(self) -> None:
+        """Make the present state of each stored table a temporary view, for use in SQL."""
+        for table in self.all_tables():
+            if table.exists():
+                table.read().createOrReplaceTempView(table.name)
+
     def stream_checkpoint(self, stream_name: str) -> str:
         return f"{self.folder}/stream_checkpoints/{stream_name}"
