@@ -18,6 +18,7 @@ _READERS = {int: int, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     arguments = _parser().parse_args(argv)
     spark = local_session(arguments.cores) if arguments.cores else cluster_session()
     if arguments.job == _UNUSED_FOLDERS:
@@ -70,7 +71,12 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     add("--source", required=True, help="folder of the source tables")
     add("--target", help="folder of the stored tables; by default a new scratch folder")
     add("--output", help="new folder for the result as Parquet; by default its start is shown")
-    add("--today", type=date.fromisoformat, default=datetime.now(UTC).date(), help="date of the run")
+    add(
+        "--today",
+        type=date.fromisoformat,
+        default=datetime.now(UTC).date(),
+        help="date of the run; by default the current UTC date",
+    )
     add(
         "--history-start",
         type=date.fromisoformat,

@@ -76,6 +76,7 @@ def health_score(
     support: Column | Decimal = SUPPORT_POINTS,
     renewal: Column | Decimal = RENEWAL_POINTS,
 ) -> Column:
+    """The sum of the four components."""
     return rounded(usage + engagement + support + renewal, 1)
 
 
@@ -85,6 +86,7 @@ def retention_risk(health: Column) -> Column:
 
 
 def readiness_score(health: Column, arr: Column, tenure_months: Column) -> Column:
+    """Weighted health plus size, tenure and willingness; an unknown input earns the least."""
     sizes = [(arr > exceeded, points) for exceeded, points in SIZE_POINTS.items()]
     size = first_match(sizes, LEAST_SIZE_POINTS)
     is_long = tenure_months > LONG_TENURE_MONTHS

@@ -29,7 +29,7 @@ from orgpulse.workspace import Workspace
 FEATURES = ("log_days", "log_days_lately", "log_days_before", "log_events", "days_since_active")
 LATELY_DAYS = 14
 # Churn is rare and the features overlap, so the weights are held back a little.
-REGULARISATION = 0.02
+PENALTY = 10.0
 
 
 def churn_cases(org_days: DataFrame, cut: date) -> DataFrame:
@@ -59,7 +59,7 @@ def fit_churn(cases: DataFrame) -> Weights:
     cases = materialize(cases)
     churned, stayed = count_outcomes(cases, "churned")
     if churned and stayed:
-        return fit_weights(cases, FEATURES, "churned", regParam=REGULARISATION)
+        return fit_weights(cases, FEATURES, "churned", PENALTY)
     return {INTERCEPT: math.log((churned + 1) / (stayed + 1))}
 
 

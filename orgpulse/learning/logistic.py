@@ -1,10 +1,14 @@
-"""Logistic regression over named feature columns, with the model as a plain set of weights."""
+"""Logistic regression over a few named columns, with the model as a plain set of weights.
+
+It uses Newton's method, where each step is one aggregation over the cases. With few features
+that takes about six passes and ends at full precision; MLlib's L-BFGS needs several times as
+many and stops some digits short.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,23 +16,44 @@ INTERCEPT = "intercept"
 
 Weights = dict[str, float]
 
+_MOST_PASSES = 100
+# The error that a Newton step leaves is about the square of its length.
+_LAST_STEP = 1e-6
+# A loss that rises by less than this factor has only been summed in another order.
+_NOISE = 1 + 1e-9
+
 
 def count_outcomes(cases: DataFrame, outcome: str) -> tuple[int, int]:
     """How many cases have the boolean ``outcome``, and how many do not."""
     return tuple(cases.agg(F.count_if(outcome), F.count_if(~F.col(outcome))).first())
 
 
-def fit_weights(cases: DataFrame, features: Sequence[str], outcome: str, **settings) -> Weights:
+def fit_weights(cases: DataFrame, features: Sequence[str], outcome: str, penalty: float) -> Weights:
     """Fit the chance of ``outcome``, which some cases must have and some must lack.
 
-    ``settings`` are those of Spark's ``LogisticRegression``.
+    The weights minimise the summed log loss plus ``penalty`` times half the sum of the squared
+    feature weights. The intercept is not penalised.
     """
-    labelled = cases.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col(outcome).cast("double").alias("label"),
-    )
-    model = LogisticRegression(family="binomial", **settings).fit(labelled)
-    return dict(zip([INTERCEPT, *features], [model.intercept, *map(float, model.coefficients)]))
+    terms = [INTERCEPT, *features]
+    ridge = np.diag([0.0, *[penalty] * len(features)])
+    weights, step, least_loss = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
+    for _ in range(_MOST_PASSES):
+        trial = weights + step
+        loss, gradient, hessian = _log_loss(cases, outcome, dict(zip(terms, trial.tolist())))
+        loss += trial @ ridge @ trial / 2
+        if loss > least_loss * _NOISE:
+            step /= 2
+            continue
+        weights, least_loss = trial, loss
+        step = -np.linalg.solve(hessian + ridge, gradient + ridge @ weights)
+        if np.abs(step).max() < _LAST_STEP:
+            return dict(zip(terms, (weights + step).tolist()))
+    raise RuntimeError(f"the weights for {outcome} did not settle in {_MOST_PASSES} passes")
+
+
+def probability(weights: Weights) -> Column:
+    """The fitted chance, for rows that have a column for every feature."""
+    return 1 / (1 + F.exp(-_log_odds(weights)))
 
 
 def weights_table(spark: SparkSession, weights: Weights) -> DataFrame:
@@ -37,7 +62,28 @@ def weights_table(spark: SparkSession, weights: Weights) -> DataFrame:
     return spark.createDataFrame(pa.table({"term": terms, "weight": values}))
 
 
-def probability(weights: Weights) -> Column:
-    """The fitted chance, for rows that have a column for every feature."""
-    terms = (F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT)
-    return 1 / (1 + F.exp(-sum(terms, F.lit(weights[INTERCEPT]))))
+def _input(term: str) -> Column:
+    return F.lit(1.0) if term == INTERCEPT else F.col(term)
+
+
+def _log_odds(weights: Weights) -> Column:
+    return sum(_input(term) * weight for term, weight in weights.items())
+
+
+def _log_loss(cases: DataFrame, outcome: str, weights: Weights) -> list[np.ndarray]:
+    """The summed log loss at ``weights``, its gradient and its matrix of second derivatives."""
+    chance, against = F.col("_chance"), F.col("_log_odds_against")
+    error, variance = chance - F.col(outcome).cast("double"), chance * (1 - chance)
+    inputs = [_input(term) for term in weights]
+    scored = cases.withColumns(
+        {
+            "_chance": probability(weights),
+            "_log_odds_against": F.when(F.col(outcome), -1).otherwise(1) * _log_odds(weights),
+        }
+    )
+    sums = scored.agg(
+        F.sum(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))),
+        F.array(*(F.sum(error * x) for x in inputs)),
+        F.array(*(F.array(*(F.sum(variance * x * y) for y in inputs)) for x in inputs)),
+    )
+    return [np.array(part) for part in sums.first()]

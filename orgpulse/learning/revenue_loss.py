@@ -27,16 +27,10 @@ def loss_cases(outcomes: DataFrame) -> DataFrame:
 
 
 def loss_weights(cases: DataFrame) -> DataFrame:
-    """The weights that minimise the summed log loss plus half the squared feature weights.
-
-    Spark averages the loss over the cases, so the penalty is divided by their number too.
-    """
+    """The weights that minimise the summed log loss plus half the squared feature weights."""
     cases = materialize(cases)
     lost, kept = count_outcomes(cases, "lost")
-    weights = {}
-    if lost and kept:
-        exactly = {"standardization": False, "tol": 1e-14, "maxIter": 500}
-        weights = fit_weights(cases, FEATURES, "lost", regParam=1 / (lost + kept), **exactly)
+    weights = fit_weights(cases, FEATURES, "lost", penalty=1.0) if lost and kept else {}
     return weights_table(cases.sparkSession, weights).withColumns(
         {"case_count": F.lit(lost + kept).cast("long"), "loss_count": F.lit(lost).cast("long")}
     )

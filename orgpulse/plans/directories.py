@@ -17,7 +17,9 @@ _REPORTED = {"account_id": "account_id", "current_arr": "arr", "account_segment"
 
 def merge_change_log(directory: Table, snapshot: DataFrame, changes: DataFrame) -> None:
     """Apply ``changes`` to a stored directory, which starts as a copy of ``snapshot``."""
-    directory.replace(apply_changes(directory.read_or(lambda: snapshot), changes), check_key=True)
+    if not directory.exists():
+        directory.replace(snapshot.unionByName(changes.limit(0), allowMissingColumns=True))
+    directory.replace(apply_changes(directory.read(), changes), check_key=True)
 
 
 def users_merge(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -16,8 +16,9 @@ from orgpulse.workspace import Workspace
 def daily_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Rebuild staging, both dimensions and the core mart, check them, and report each model.
 
-    Sources that do not match their schemas stop the run. Failed checks do not: they are counted
-    in the result and stored in detail as ``daily_check_results``.
+    The tables go to ``target_dir``, stamped and checked as of ``today``. Sources that do not match
+    their schemas stop the run. Failed checks do not: they are counted in the result and stored in
+    detail as ``daily_check_results``.
     """
     work = Workspace(spark, source_dir, **options)
     work.sources.validate()

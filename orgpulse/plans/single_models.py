@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.models import staging
+from orgpulse.periods import QUARTER_DAYS
 from orgpulse.plans.incremental import end_of_extraction
 from orgpulse.workspace import Workspace
 
@@ -25,6 +26,7 @@ def build_organizations(work: Workspace, check_key: bool = True) -> None:
 
 
 def build_daily_activity(work: Workspace, check_key: bool = True, **notes) -> None:
+    """Replace the core mart, noting which version of the staged events it reflects."""
     notes["source_version"] = work.tables.staged_events.version()
     rows = work.mart_rows(work.staged_events())
     work.tables.daily_activity.replace(rows, notes=notes, check_key=check_key)
@@ -35,8 +37,8 @@ def build_adoption(work: Workspace, **notes) -> None:
     work.tables.adoption.upsert(work.adoption(), notes=notes)
 
 
-def build_readiness(work: Workspace, **notes) -> None:
-    work.tables.readiness.replace(work.readiness(), notes=notes, check_key=True)
+def build_readiness(work: Workspace, window_days: int = QUARTER_DAYS, **notes) -> None:
+    work.tables.readiness.replace(work.readiness(window_days), notes=notes, check_key=True)
 
 
 def stg_product_events(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -78,17 +80,20 @@ def fct_org_daily_activity(spark: SparkSession, source_dir: str, **options) -> D
 
 
 def fct_customer_ai_adoption_30d(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Score the last 30 days' AI adoption and upsert it into the stored scorecard."""
+    """Score the AI adoption since 30 days before ``today``, and upsert it into the scorecard."""
     work = Workspace(spark, source_dir, **options)
     build_adoption(work)
     return work.tables.adoption.read()
 
 
-def fct_reference_readiness_30d(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store the health and readiness scorecard and return it, readiest first.
+def fct_reference_readiness_30d(
+    spark: SparkSession, source_dir: str, window_days: int = QUARTER_DAYS, **options
+) -> DataFrame:
+    """Store the health and readiness scorecard as of ``today`` and return it, readiest first.
 
-    Despite its name it looks back 90 days; only its usage bands are those of a 30-day month.
+    Despite its name it looks back 90 days by default; only its usage bands are those of a 30-day
+    month.
     """
     work = Workspace(spark, source_dir, **options)
-    build_readiness(work)
+    build_readiness(work, window_days)
     return work.tables.readiness.read().orderBy(F.desc("reference_readiness_score"), "org_id")

@@ -15,7 +15,8 @@ outcomes(check_name, column_name, failures) AS (
     UNION ALL
     SELECT 'within_seats', 'unique_user_count', count(*)
     FROM mart
-    WHERE unique_user_count > (SELECT count(*) + 1 FROM product_users WHERE organization_id = org_id)
+    WHERE unique_user_count
+        > (SELECT count(*) + 1 FROM product_users WHERE organization_id = org_id)
     UNION ALL
     SELECT 'after_creation', 'activity_date', count(*)
     FROM mart WHERE activity_date < CAST(org_created_date AS DATE)

@@ -21,6 +21,7 @@ SCORE_RANGE = (0, 100)
 
 
 def staged_events_suite() -> Suite:
+    """Every event is staged once, with a name, a date, and a known source and category."""
     checks = [
         not_null("uuid"),
         not_null("event"),
@@ -40,6 +41,7 @@ def organizations_suite() -> Suite:
 
 
 def daily_activity_suite(today: date) -> Suite:
+    """One row per organization and day, dated within the last year, with plausible counts."""
     required = [*GRAIN, "total_event_count", "unique_user_count", "avg_events_per_user"]
     checks = [
         *map(not_null, required),
@@ -70,6 +72,7 @@ def business_rules_suite() -> Suite:
 
 
 def adoption_suite() -> Suite:
+    """One row per organization, with a score in range and a known tier."""
     checks = [
         not_null("org_id"),
         not_null("effective_adoption_score"),
@@ -80,6 +83,7 @@ def adoption_suite() -> Suite:
 
 
 def readiness_suite() -> Suite:
+    """One row per organization, with both scores in range."""
     checks = [
         not_null("org_id"),
         accepted_range("health_score", *SCORE_RANGE),
@@ -89,6 +93,7 @@ def readiness_suite() -> Suite:
 
 
 def staging_checks(work: Workspace) -> list[tuple[Suite, DataFrame]]:
+    """The staging suites, each with the rows that it checks."""
     return [
         (staged_events_suite(), work.staged_events()),
         (users_suite(), work.users()),

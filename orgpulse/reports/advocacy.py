@@ -18,6 +18,7 @@ NOT_READY = "Not Ready"
 def shortlist(
     readiness: DataFrame, adoption: DataFrame, main_accounts: DataFrame, length: int
 ) -> DataFrame:
+    """The ``length`` best candidates of each industry, with their adoption tier."""
     candidates = readiness.where(_is_candidate()).join(
         main_accounts.select("org_id", "industry"), "org_id"
     )
@@ -47,6 +48,7 @@ def reference_shortlist(
 
 
 def reference_tiers(readiness: DataFrame) -> DataFrame:
+    """The rows of the readiness scorecard with their ``reference_tier``."""
     score = F.col("reference_readiness_score")
     tiers = [
         (~_is_candidate(), NOT_READY),

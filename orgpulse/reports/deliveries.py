@@ -13,7 +13,11 @@ from orgpulse.workspace import Workspace
 
 
 def reconcile(deliveries: DataFrame, staged: DataFrame, users: DataFrame) -> DataFrame:
-    """Raw rows and winners are counted apart; whatever is neither flagged nor a winner lost."""
+    """Count each extraction date's raw rows by what became of them.
+
+    Raw rows and winners are counted apart; whatever is neither flagged nor a winner was
+    superseded.
+    """
     day = date_of(EXTRACTED_AT).alias("extraction_date")
     raw = deliveries.groupBy(day).agg(
         F.count("*").alias("raw_rows"), F.count_if(is_flagged()).alias("flagged_rows")
@@ -44,7 +48,10 @@ def event_reconciliation(spark: SparkSession, source_dir: str, **options) -> Dat
 
 
 def version_audit(deliveries: DataFrame) -> DataFrame:
-    """A cheap count finds the few events worth auditing; only those get distinct counts."""
+    """One row per event with several deliveries or a flagged one.
+
+    A cheap count finds those few events; only their versions and dates are then told apart.
+    """
     last_flagged, last_live = (
         F.max(F.when(condition, F.col(EXTRACTED_AT))) for condition in (is_flagged(), ~is_flagged())
     )
@@ -60,9 +67,9 @@ def version_audit(deliveries: DataFrame) -> DataFrame:
     )
     versions = (
         live_deliveries(deliveries)
-        .join(audited, "uuid", "semi")
         .select(*EVENT_VERSION)
         .distinct()
+        .join(audited, "uuid", "semi")
         .groupBy("uuid")
         .agg(
             F.count("*").alias("versions"),
@@ -85,6 +92,7 @@ def event_version_audit(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def arrival_lags(staged: DataFrame) -> DataFrame:
+    """Count the dated events by the days from their date to their extraction."""
     lags = (
         staged.where(F.col("activity_date").isNotNull())
         .groupBy(F.datediff(date_of(EXTRACTED_AT), "activity_date").alias("lag_days"))

@@ -19,7 +19,10 @@ USER_STATES = ("new", "retained", "returned", "lapsed")
 
 
 def concentration(user_events: DataFrame) -> DataFrame:
-    """Users with equal counts form one level, so the running sum never passes over all users."""
+    """How each organization's events are spread over its users.
+
+    Users with equal counts form one level, so the running sum never passes over all users.
+    """
     each, users = F.col("events_each"), F.col("users")
     levels = (
         user_events.groupBy("org_id", "distinct_id")
@@ -97,6 +100,7 @@ def org_rolling_active_users(spark: SparkSession, source_dir: str, **options) ->
 
 
 def retention_cohorts(user_events: DataFrame, first_week: date, last_week: date) -> DataFrame:
+    """One row per cohort and week since its start, up to the Monday ``last_week``."""
     cohort = ["cohort_week", "used_ai_first_week"]
     from_first_week = Window.partitionBy("distinct_id").orderBy("week")
 

@@ -50,6 +50,7 @@ def approx_active_users(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def engagement_quantiles(org_days: DataFrame, main_accounts: DataFrame) -> DataFrame:
+    """Percentiles of ``avg_events_per_user`` per month and segment, from a quantile sketch."""
     fractions = [percent / 100 for percent in ENGAGEMENT_PERCENTILES]
     quantiles = F.percentile_approx("avg_events_per_user", fractions, QUANTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(ENGAGEMENT_PERCENTILES), quantiles)
@@ -70,7 +71,7 @@ def approx_engagement_quantiles(spark: SparkSession, source_dir: str, **options)
 
 
 def heavy_senders(deliveries: DataFrame) -> DataFrame:
-    """One pass with a frequent-items sketch per week; only the sketches are shuffled."""
+    """Each week's heaviest senders, from a frequent-items sketch; only sketches are shuffled."""
     most_possible = int(1 / HEAVY_SHARE) + 1
     sender = F.col("distinct_id")
     top = F.call_function("approx_top_k", sender, F.lit(most_possible), F.lit(TRACKED_SENDERS))

@@ -17,6 +17,7 @@ LEAST_SHARED_USERS = 5
 
 
 def catalog(staged: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per event name, with its counts and its category by the usual and strict rules."""
     names = (
         with_org(staged, users)
         .groupBy("event", "event_category")
@@ -33,7 +34,10 @@ def catalog(staged: DataFrame, users: DataFrame) -> DataFrame:
         "event_category",
         strict.alias("strict_category"),
         (strict != F.col("event_category")).alias("category_differs"),
-        *names.columns[2:],
+        "event_count",
+        "org_count",
+        "first_date",
+        "last_date",
     )
 
 
@@ -48,7 +52,10 @@ def event_catalog(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 
 def event_ranks(mapped: DataFrame) -> DataFrame:
-    """Ranks are found among a day's distinct counts, which are few however many names it has."""
+    """The count and rank of each event name within its organization-day.
+
+    Ranks are found among a day's distinct counts, which are few however many names it has.
+    """
     counts = (
         mapped.where(F.col("event").isNotNull())
         .groupBy(*GRAIN, "event")
@@ -73,8 +80,10 @@ def org_daily_event_ranks(spark: SparkSession, source_dir: str, **options) -> Da
 
 
 def category_breakdown(mapped: DataFrame, main_accounts: DataFrame) -> DataFrame:
-    """A sender has one organization, and that has one segment. Distinct counts are therefore
-    taken once per organization, per category and overall, and from there on they add up.
+    """Events, organizations and senders per category, segment and month, in one table.
+
+    A sender has one organization, and that has one segment. Distinct counts are therefore taken
+    once per organization, per category and overall, and from there on they add up.
     """
     org_month = ["month_start", "org_id"]
     per_org = (
@@ -108,6 +117,7 @@ def feature_breakdown(spark: SparkSession, source_dir: str, **options) -> DataFr
 
 
 def monthly_feature_adoption(mapped: DataFrame) -> DataFrame:
+    """One row per month and AI feature, with its new and returning organizations."""
     month, feature = F.col("month_start"), F.col("ai_feature_category")
     ai_sender = F.when(feature.isNotNull(), F.col("distinct_id"))
     per_org = materialize(
@@ -140,6 +150,7 @@ def ai_feature_adoption(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def affinities(user_events: DataFrame, least_users: int = LEAST_SHARED_USERS) -> DataFrame:
+    """The pairs of event names with ``least_users`` or more users in common, and their overlap."""
     named = user_events.where(F.col("event").isNotNull())
     uses = materialize(named.select("distinct_id", "event").distinct().toDF("owner", "item"))
     all_users = uses.agg(F.count_distinct("owner")).scalar()

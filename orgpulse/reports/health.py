@@ -29,6 +29,7 @@ IMMINENT_RENEWAL_POINTS = Decimal("5.0")
 
 
 def score_components(health: DataFrame) -> DataFrame:
+    """The inputs and components of each health score, and the way to the next usage band."""
     days = F.col("active_days")
     bands_ahead = [(days < least, least - days) for least in sorted(scores.USAGE_POINTS)]
     return health.select(
@@ -54,7 +55,10 @@ def health_score_drivers(spark: SparkSession, source_dir: str, **options) -> Dat
 
 
 def weekly_health(org_days: DataFrame, users: DataFrame, mondays: list[date]) -> DataFrame:
-    """All Mondays are scored in one pass: a mart row goes to each whose window holds it."""
+    """Each organization's health on each of ``mondays``, and the change from the week before.
+
+    All are scored in one pass: a mart row goes to every Monday whose window holds it.
+    """
     day, score_date = F.col("activity_date"), F.col("score_date")
     windows = (
         org_days.where(day.between(days_before(min(mondays), QUARTER_DAYS), max(mondays)))
@@ -92,6 +96,7 @@ def health_score_history(
 def revised_scores(
     readiness: DataFrame, mapped: DataFrame, users: DataFrame, organizations: DataFrame, today: date
 ) -> DataFrame:
+    """The scorecard's scores beside those under the revised rules."""
     people_only = mapped.withColumn("distinct_id", F.when(is_user_level(), F.col("distinct_id")))
     month = daily_counts(people_only.where(dated_through(today, RECENT_DAYS)))
     revised = org_health(month, users).select("org_id", F.col("health_score").alias("revised"))
@@ -133,6 +138,7 @@ def readiness_rule_sensitivity(spark: SparkSession, source_dir: str, **options)
 def measured_health(
     health: DataFrame, mapped: DataFrame, organizations: DataFrame, today: date
 ) -> DataFrame:
+    """Health scores whose support and renewal points come from events and creation dates."""
     name, good, bad = F.col("event"), F.col("good_outcomes"), F.col("bad_outcomes")
     outcomes = (
         mapped.where(dated_since(today, QUARTER_DAYS))

@@ -15,7 +15,10 @@ LINK_EVENT = "identity:linked"
 
 
 def unresolved_senders(staged: DataFrame, users: DataFrame) -> DataFrame:
-    """Events are counted per sender first, so each sender meets the directory as a single row."""
+    """The senders without an organization, each with a ``reason``.
+
+    Events are counted per sender first, so each sender meets the directory as a single row.
+    """
     sender = F.col("distinct_id")
     senders = (
         staged.where(rules.is_user_level())
@@ -38,7 +41,8 @@ def unresolved_senders(staged: DataFrame, users: DataFrame) -> DataFrame:
         senders.join(users, sender == F.col("user_id"), "left")
         .where(F.col("organization_id").isNull())
         .join(users.select(F.col("user_id").alias("near_id")), tidied == F.col("near_id"), "left")
-        .select(sender, first_match(reasons, "unknown").alias("reason"), *senders.columns[1:])
+        .withColumn("reason", first_match(reasons, "unknown"))
+        .select(sender, "reason", "event_count", "ai_events", "first_date", "last_date")
     )
 
 

@@ -29,6 +29,7 @@ FUNNEL_STEPS = {
 
 
 def sessions(user_events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One row per user and session; a pause of more than ``gap`` starts the next one."""
     user = ["distinct_id", "org_id"]
     category_bit = first_match([(in_category(c), 1 << n) for n, c in enumerate(CATEGORIES)], 0)
     per_slot = [
@@ -66,6 +67,7 @@ def user_sessions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 
 def reply_funnel(user_events: DataFrame) -> DataFrame:
+    """Count each organization's users by the furthest step of the funnel that they reached."""
     depths = funnel_depth(user_events, ["org_id", "distinct_id"], list(FUNNEL_STEPS), FUNNEL_LIMIT)
     reached = [
         F.count_if(F.col("depth") >= depth).alias(name)

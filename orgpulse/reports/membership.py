@@ -17,6 +17,7 @@ from orgpulse.workspace import Workspace
 
 
 def seat_usage(staged: DataFrame, directory: DataFrame, today: date) -> DataFrame:
+    """Count each organization's users by recent activity and deactivation."""
     recent = staged.where(is_user_level() & dated_since(today, RECENT_DAYS))
     active = F.col("distinct_id").isNotNull()
     deactivated = F.col("is_deactivated").eqNullSafe(True)
@@ -42,7 +43,10 @@ def org_seat_usage(spark: SparkSession, source_dir: str, **options) -> DataFrame
 
 
 def restatement(staged: DataFrame, old_users: DataFrame, new_users: DataFrame) -> DataFrame:
-    """Events are counted once per sender and day; that count is credited under each directory."""
+    """The organization-days whose counts differ between two user directories.
+
+    Events are counted once per sender and day; that count is credited under each directory.
+    """
     sender_days = staged.groupBy("distinct_id", "activity_date").agg(F.count("*").alias("events"))
     is_old, is_new = F.col("side") == 0, F.col("side") == 1
     return (

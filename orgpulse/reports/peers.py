@@ -16,6 +16,7 @@ from orgpulse.workspace import Workspace
 
 
 def benchmarks(org_days: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each organization's usage over the given mart rows, ranked exactly within its segment."""
     segment = ["account_segment"]
     usage = materialize(
         org_days.groupBy("org_id")
@@ -75,6 +76,7 @@ def family_links(organizations: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def families(organizations: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each organization with the id, size and ARR of its family."""
     related = connected_components(family_links(organizations, accounts))
     members = materialize(
         organizations.select(F.col("organization_id").alias("org_id"))

@@ -16,14 +16,14 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 def property_profile(events: DataFrame) -> DataFrame:
     """Count the events of each category by property key and value type."""
-    keyless = first_match([(F.col("is_missing"), "missing"), (F.col("is_object"), "empty")], "invalid")
+    keyless = [(F.col("is_missing"), "missing"), (F.col("is_object"), "empty")]
     counts = materialize(
         events.withColumn("is_missing", F.col("properties").isNull())
         .transform(explode_json_keys, "properties")
         .groupBy(
             "event_category",
             F.col("json_key").alias("property_key"),
-            F.coalesce("json_type", keyless).alias("value_type"),
+            F.coalesce("json_type", first_match(keyless, "invalid")).alias("value_type"),
         )
         .agg(F.count("*").alias("event_count"), F.count_if("is_first").alias("first_rows"))
     )

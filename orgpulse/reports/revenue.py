@@ -22,6 +22,7 @@ STRONG_ADOPTION_TIERS = ("Champion", "Adopter")
 
 
 def revenue_by_risk(accounts: DataFrame, health: DataFrame) -> DataFrame:
+    """Total the paying customers' ARR by segment and retention risk."""
     risk = F.coalesce("retention_risk", F.lit("Unscored")).alias("retention_risk")
     segment_arr = F.sum("total_arr").over(Window.partitionBy("account_segment"))
     return (
@@ -53,6 +54,7 @@ def arr_at_risk(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 def dormant_customers(
     accounts: DataFrame, organizations: DataFrame, org_days: DataFrame, today: date
 ) -> DataFrame:
+    """The paying customers whose last activity up to today, if any, is over 30 days old."""
     day, last_active = F.col("activity_date"), F.col("last_active_date")
     activity = org_days.groupBy("org_id").agg(
         F.max(F.when(day <= today, day)).alias("last_active_date"),
@@ -82,6 +84,7 @@ def dormant_paying_customers(spark: SparkSession, source_dir: str, **options) ->
 
 
 def expansion_targets(adoption: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The paying organizations in the strong adoption tiers, with their segment's median ARR."""
     paying = accounts.where("is_paying_customer")
     medians = (
         distribution(paying, ["account_segment"], "current_arr")
@@ -207,6 +210,7 @@ def revenue_outcomes(work: Workspace) -> DataFrame:
 
 
 def outcomes_by_risk(outcomes: DataFrame) -> DataFrame:
+    """Count and total the customers of each retention risk by how their ARR moved."""
     arr, later = F.col("arr"), F.col("later_arr")
     return outcomes.groupBy("retention_risk").agg(
         F.count("*").alias("org_count"),

@@ -31,6 +31,7 @@ def fill_gaps(series: DataFrame, period: str, last: date, step_days: int) -> Dat
 
 
 def weekly_trend(org_days: DataFrame, first_week: date, last_week: date) -> DataFrame:
+    """The weekly series of each organization, between the Mondays of the first and last week."""
     weeks = (
         org_days.where(F.col("activity_date").between(first_week, days_after(last_week, 6)))
         .groupBy("org_id", week_start("activity_date").alias("week_start"))
@@ -58,6 +59,7 @@ def org_weekly_trend(spark: SparkSession, source_dir: str, **options) -> DataFra
 
 
 def volume_anomalies(org_days: DataFrame, history_start: date, today: date) -> DataFrame:
+    """The organization-days whose 7-day volume lies far from its baseline."""
     days = org_days.where(F.col("activity_date").between(history_start, today)).select(
         "org_id", F.col("activity_date").alias("check_date"), "total_event_count"
     )
@@ -93,6 +95,7 @@ def org_volume_anomalies(spark: SparkSession, source_dir: str, **options) -> Dat
 def time_to_value(
     mapped: DataFrame, organizations: DataFrame, history_start: date, today: date
 ) -> DataFrame:
+    """One row per organization created within the history, with the days to its first steps."""
     newcomers = organizations.select(
         F.col("organization_id").alias("org_id"), date_of("created_at").alias("created_date")
     ).where(F.col("created_date").between(history_start, today))

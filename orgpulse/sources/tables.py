@@ -39,7 +39,8 @@ class Sources:
             raise SourceSchemaError("; ".join(problems))
 
     def _mismatches(self, table: str) -> Iterable[str]:
-        stored = dict(self.spark.read.parquet(self._path(table)).dtypes)
+        columns = self.spark.read.parquet(self._path(table)).dtypes
+        stored = {name.lower(): data_type.lower() for name, data_type in columns}
         for field in SCHEMAS[table]:
             declared = field.dataType.simpleString()
             if field.name not in stored:

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orgpulse.functions.basics import sum_if
 from orgpulse.functions.events import EXTRACTED_AT, is_flagged
 from orgpulse.functions.times import date_of, hour_start, interval, moment
 from orgpulse.models.staging import live_deliveries, with_org
@@ -26,14 +27,17 @@ def sync_quality(deliveries: DataFrame, users: DataFrame) -> DataFrame:
         "null_time_rows": happened.isNull(),
         "late_rows": extracted - happened > interval(LATE_AFTER),
         "future_rows": happened > extracted,
-        "unresolved_rows": F.col("org_id").isNull(),
     }
+    per_sender = deliveries.groupBy(hour_start(extracted).alias("sync_hour"), "distinct_id").agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(defect).alias(name) for name, defect in defects.items()),
+    )
     return (
-        with_org(deliveries, users)
-        .groupBy(hour_start(extracted).alias("sync_hour"))
+        with_org(per_sender, users, spread_by="sync_hour")
+        .groupBy("sync_hour")
         .agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(defect).alias(name) for name, defect in defects.items()),
+            *(F.sum(name).alias(name) for name in ["row_count", *defects]),
+            sum_if(F.col("org_id").isNull(), "row_count").alias("unresolved_rows"),
         )
     )
 
@@ -53,6 +57,19 @@ def stream_quality_monitor(
     return totals.read()
 
 
+def daily_spans(deliveries: DataFrame, users: DataFrame, first_day: date) -> DataFrame:
+    """The first and last time of each sender's day, under the sender's organization."""
+    at = F.col("timestamp")
+    sender_days = (
+        live_deliveries(deliveries)
+        .where(at >= moment(midnight(first_day)))
+        .groupBy("distinct_id", date_of(at).alias("day"))
+        .agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"))
+    )
+    mapped = with_org(sender_days, users, spread_by="day").where(F.col("org_id").isNotNull())
+    return mapped.select("org_id", "first_at", "last_at")
+
+
 def merge_spans(spans: DataFrame, today: date) -> DataFrame:
     """Join each organization's spans of activity wherever no silence lies between them.
 
@@ -93,18 +110,13 @@ def stream_org_silence_alerts(
     """
     work = Workspace(spark, source_dir, **options)
     spans, alerts = work.tables.active_spans, work.tables.silence_alerts
-    at, as_of = F.col("timestamp"), {"today": work.today.isoformat()}
+    as_of = {"today": work.today.isoformat()}
 
     def refresh_alerts() -> None:
         alerts.replace(silences(spans.read(), work.today), notes=as_of)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        watched = live_deliveries(batch).where(at >= moment(midnight(work.history_start)))
-        signs = (
-            with_org(watched, work.users())
-            .where(F.col("org_id").isNotNull())
-            .select("org_id", at.alias("first_at"), at.alias("last_at"))
-        )
+        signs = daily_spans(batch, work.users(), work.history_start)
         known = signs.unionByName(spans.read()) if spans.exists() else signs
         spans.replace(merge_spans(known, work.today))
         refresh_alerts()

@@ -27,6 +27,7 @@ def distinct_timed_events(deliveries: DataFrame) -> DataFrame:
 
 
 def hourly_usage(mapped: DataFrame) -> DataFrame:
+    """Count all events, and those of systems, per organization, hour and category."""
     hour = hour_start("timestamp").alias("hour_start")
     return mapped.groupBy("org_id", "activity_date", hour, "event_category").agg(
         F.count("*").alias("event_count"), F.count_if(~rules.is_user_level()).alias("system_events")

@@ -121,14 +121,14 @@ class Workspace:
             usage = ai_usage(recent)
         return adoption_scorecard(self.with_context(score_adoption(usage)))
 
-    def health(self) -> DataFrame:
+    def health(self, window_days: int = QUARTER_DAYS) -> DataFrame:
         """Today's health scores with their inputs and components."""
-        window = mart.dated_since(self.today, QUARTER_DAYS)
+        window = mart.dated_since(self.today, window_days)
         return org_health(self.org_days().where(window), self.users())
 
-    def readiness(self) -> DataFrame:
+    def readiness(self, window_days: int = QUARTER_DAYS) -> DataFrame:
         """The readiness scorecard as of today."""
-        return readiness_scorecard(self.with_context(self.health()), self.today)
+        return readiness_scorecard(self.with_context(self.health(window_days)), self.today)
 
     def _merged_or_source(self, merged: Table, source: str) -> DataFrame:
         if merged.exists():

@@ -27,7 +27,7 @@ def sample_sources(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def large_sources(data_dir) -> str:
-    """Enough organizations to judge estimates and models by."""
+    """Enough organizations to test estimates and models on."""
     return str(data_dir / "sf0.1")
 
 

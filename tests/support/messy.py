@@ -5,7 +5,7 @@ All ids, names and broken texts here are made up for the tests.
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from tests.support.rows import account, at, change, delivery, organization, user
 
@@ -129,7 +129,8 @@ def _deliveries(rng: random.Random, user_ids: list[str], bursts: int) -> list[di
 def _redelivery(rng: random.Random, original: dict, other: dict) -> dict:
     """A copy in which up to two fields are null or come from another row."""
     fields = ["event", "distinct_id", "timestamp", "properties", "_airbyte_meta"]
-    changed = {name: rng.choice([other[name], None]) for name in rng.sample(fields, rng.randrange(3))}
+    chosen = rng.sample(fields, rng.randrange(3))
+    changed = {name: rng.choice([other[name], None]) for name in chosen}
     extracted = rng.choice([original, other])["_airbyte_extracted_at"]
     return original | changed | {"_airbyte_extracted_at": extracted}
 
