@@ -36,13 +36,25 @@ def result_of(frame: DataFrame) -> Result:
     return Result(frame.dtypes, rows_of(frame))
 
 
+def sql_result(source_dir: str, statement: str) -> Result:
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            path = Path(source_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        relation = database.sql(statement)
+        kinds = (str(kind).lower() for kind in relation.types)
+        columns = list(zip(relation.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
+        return Result(columns, relation.fetchall())
+
+
 def defined_result(source_dir: str, name: str) -> Result:
-    return _run(source_dir, definition(name))
+    return sql_result(source_dir, definition(name))
 
 
 def sql_rows(source_dir: str, uses: str, statement: str) -> list[tuple]:
     """The rows of a statement over the source tables and the definitions that it ``uses``."""
-    return _run(source_dir, with_dependencies(f"-- uses: {uses}\n{statement}")).rows
+    return sql_result(source_dir, with_dependencies(f"-- uses: {uses}\n{statement}")).rows
 
 
 def assert_same(actual: Result, expected: Result) -> None:
@@ -66,15 +78,3 @@ def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
-
-
-def _run(source_dir: str, statement: str) -> Result:
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(source_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        relation = database.sql(statement)
-        kinds = (str(kind).lower() for kind in relation.types)
-        columns = list(zip(relation.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
-        return Result(columns, relation.fetchall())
