@@ -42,8 +42,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
     )
-    leaders = materialize(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
-    return _follow(leaders, "component", leaders)
+    leaders = ends.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    return materialize(_follow(leaders, "component", leaders))
 
 
 def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Working with keys: the best rows per key, null-safe joins and the test of a key."""
+"""Working with keys: the best rows per key, null-safe joins, comparisons and the key test."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgpulse.functions.basics import first_match
+
 
 class KeyViolation(ValueError):
     """Rows that should be identified by a key repeat it or lack it."""
@@ -35,6 +37,39 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def side_by_side(
+    old: DataFrame, new: DataFrame, key: Sequence[str], columns: Iterable[str]
+) -> DataFrame:
+    """Every key of two states of a table, with its ``columns`` as the structs ``old`` and ``new``.
+
+    A struct is null where that state lacks the key. Null is a key value like any other.
+    """
+    packed_key, values = F.struct(*key).alias("_key"), F.struct(*columns)
+    return (
+        old.select(packed_key, values.alias("old"))
+        .join(new.select(packed_key, values.alias("new")), "_key", "full")
+        .select("_key.*", "old", "new")
+    )
+
+
+def differences(paired: DataFrame, reported: Mapping[str, str]) -> DataFrame:
+    """The rows of ``side_by_side`` that differ, with their ``change_type``.
+
+    Each ``reported`` column comes as ``old_<name>`` and ``new_<name>`` under the name it maps to.
+    """
+    kinds = [(F.col("old").isNull(), "inserted"), (F.col("new").isNull(), "deleted")]
+    values = {
+        f"{age}_{name}": F.col(age)[column]
+        for column, name in reported.items()
+        for age in ("old", "new")
+    }
+    return (
+        paired.where(~F.col("old").eqNullSafe(F.col("new")))
+        .withColumns({"change_type": first_match(kinds, "updated"), **values})
+        .drop("old", "new")
+    )
+
+
 def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Fail unless ``key`` is unique and its leading column is never null."""
     copies = rows.groupBy(*key).agg(F.count("*").alias("rows"))

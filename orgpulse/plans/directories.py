@@ -7,7 +7,8 @@ from orgpulse.functions.basics import first_match, or_zero
 from orgpulse.models.accounts import ACCOUNT_COLUMNS, with_account
 from orgpulse.models.change_logs import apply_changes, without_deleted
 from orgpulse.models.daily_activity import ACCOUNT_CONTEXT, MART_COLUMNS
-from orgpulse.plans.single_models import build_daily_activity
+from orgpulse.operators.keys import differences, side_by_side
+from orgpulse.plans.builds import build_daily_activity
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 
@@ -54,23 +55,8 @@ def refresh_account_columns(mart: Table, main_accounts: DataFrame) -> None:
 
 def main_account_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The organizations whose main account appears, vanishes, is another one or is edited."""
-
-    def side(main: DataFrame, name: str) -> DataFrame:
-        return main.select("org_id", F.struct(*ACCOUNT_COLUMNS.values()).alias(name))
-
-    return (
-        side(old, "old")
-        .join(side(new, "new"), "org_id", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            "org_id",
-            *(
-                F.col(age)[column].alias(f"{age}_{name}")
-                for column, name in _REPORTED.items()
-                for age in ("old", "new")
-            ),
-        )
-    )
+    paired = side_by_side(old, new, ["org_id"], ACCOUNT_COLUMNS.values())
+    return differences(paired, _REPORTED).drop("change_type")
 
 
 def account_context_refresh(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.functions.basics import first_match, sum_if
+from orgpulse.functions.basics import sum_if
 from orgpulse.functions.events import EXTRACTED_AT, is_flagged
 from orgpulse.models.daily_activity import GRAIN
-from orgpulse.plans.incremental import merge_deliveries, refresh_daily_activity
-from orgpulse.plans.runs import ensure_daily_tables
+from orgpulse.operators.keys import differences, side_by_side
+from orgpulse.plans.builds import ensure_daily_tables, refresh_stored_dimensions
+from orgpulse.plans.incremental import merge_new_feed_events, refresh_daily_activity
 from orgpulse.sinks.scratch import materialize
 from orgpulse.sources.feed import LOADED, loaded_events, parse_lines, rejected_lines
 from orgpulse.workspace import Workspace
@@ -74,39 +75,20 @@ def event_feed_file_audit(spark: SparkSession, source_dir: str, **options) -> Da
     return file_audit(parse_lines(sources.read("event_feed_lines")), sources.read("product_events"))
 
 
-def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The organization-days that appear, vanish or change their event, user or AI count."""
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*GRAIN).alias("day"), F.struct(*_WATCHED).alias(name))
-
-    kinds = [(F.col("old").isNull(), "inserted"), (F.col("new").isNull(), "deleted")]
-    return (
-        side(old, "old")
-        .join(side(new, "new"), "day", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            "day.*",
-            first_match(kinds, "updated").alias("change_type"),
-            *(
-                F.col(age)[column].alias(f"{age}_{name}")
-                for column, name in _WATCHED.items()
-                for age in ("old", "new")
-            ),
-        )
-    )
-
-
 def event_feed_to_daily_mart(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Take the landed lines into staging and the core mart, and report the changed days.
 
+    Those are the organization-days that appear, vanish or change their event, user or AI count.
     The daily tables are built first if this is a new target.
     """
     work = Workspace(spark, source_dir, **options)
+    refresh_stored_dimensions(work)
     ensure_daily_tables(work)
     mart = work.tables.daily_activity
     version_before = mart.version()
-    merge_deliveries(work.tables.staged_events, loaded_events(load_feed(work)))
+    load_feed(work)
+    merge_new_feed_events(work)
     refresh_daily_activity(work)
     dates = mart.dates_changed_since(version_before)
-    return mart_changes(mart.read(dates, version_before), mart.read(dates))
+    paired = side_by_side(mart.read(dates, version_before), mart.read(dates), GRAIN, _WATCHED)
+    return differences(paired, _WATCHED)

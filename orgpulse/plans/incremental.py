@@ -4,7 +4,7 @@ Moves in the user directory change the past too. They take a full build, or a ba
 """
 
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import moment
 from orgpulse.models.staging import STAGED_COLUMNS, delivery_precedence, stage_events
 from orgpulse.periods import days_before, each_day, midnight
+from orgpulse.plans.builds import end_of_extraction, refresh_stored_dimensions
 from orgpulse.sinks.scratch import materialize
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
@@ -57,12 +58,6 @@ def _stored_rivals(staged: Table, arriving: DataFrame) -> DataFrame:
     return staged.read(dates).join(arriving, "uuid", "semi")
 
 
-def end_of_extraction(deliveries: DataFrame) -> str | None:
-    """The first instant after all the deliveries were extracted, as ISO text."""
-    (newest,) = deliveries.agg(F.max(EXTRACTED_AT)).first()
-    return None if newest is None else (newest + timedelta(microseconds=1)).isoformat()
-
-
 def merge_new_deliveries(work: Workspace, before: datetime | None = None) -> None:
     """Merge the raw rows extracted since the last load, up to ``before`` if that is given.
 
@@ -81,6 +76,14 @@ def merge_new_deliveries(work: Workspace, before: datetime | None = None) -> Non
     merge_deliveries(staged, load, watermark=end)
 
 
+def merge_new_feed_events(work: Workspace) -> None:
+    """Merge the events that were loaded from the feed since this was last done, as one load."""
+    staged, feed = work.tables.staged_events, work.tables.feed_events
+    merged, loaded = staged.notes().get("feed_version", 0), feed.version()
+    if loaded > merged:
+        merge_deliveries(staged, feed.read_added_since(merged), feed_version=loaded)
+
+
 def follow_changes(source: Table, target: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``target`` level with ``source`` by deriving only the dates that have changed.
 
@@ -99,15 +102,6 @@ def refresh_daily_activity(work: Workspace) -> None:
     follow_changes(work.tables.staged_events, work.tables.daily_activity, work.mart_rows)
 
 
-def backfill(work: Workspace, first: date, last: date) -> None:
-    """Rebuild the mart's dates from ``first`` through ``last`` and leave all others as they are."""
-    if first > last:
-        raise ValueError(f"the range from {first} through {last} holds no date")
-    staged = work.staged_events().where(F.col("activity_date").between(first, last))
-    dates = {day.isoformat() for day in each_day(first, last)}
-    work.tables.daily_activity.replace(work.mart_rows(staged), dates, check_key=True)
-
-
 def load_cutoffs(today: date, days: int) -> list[datetime | None]:
     """Where the loads end if each of the last ``days`` extraction days is a load of its own."""
     return [*map(midnight, each_day(days_before(today, days - 1), today)), None]
@@ -119,12 +113,13 @@ def stg_events_incremental(
     """Merge newly extracted deliveries into the staged events, and return the table.
 
     Each of the last ``catch_up_days`` extraction days is a load of its own, after one load for
-    everything older. Loads that are merged already are skipped. ``load_no`` tells which load
-    brought an event's winning delivery.
+    everything older, and new events from the feed come last. Loads that are merged already are
+    skipped. ``load_no`` tells which load brought an event's winning delivery.
     """
     work = Workspace(spark, source_dir, **options)
     for cutoff in load_cutoffs(work.today, catch_up_days):
         merge_new_deliveries(work, cutoff)
+    merge_new_feed_events(work)
     return work.staged_events().select(*STAGED_COLUMNS, "load_no")
 
 
@@ -136,9 +131,12 @@ def org_daily_incremental(
     The loads are those of ``stg_events_incremental``. After each, the mart equals a full build.
     """
     work = Workspace(spark, source_dir, **options)
+    refresh_stored_dimensions(work)
     for cutoff in load_cutoffs(work.today, catch_up_days):
         merge_new_deliveries(work, cutoff)
         refresh_daily_activity(work)
+    merge_new_feed_events(work)
+    refresh_daily_activity(work)
     return work.daily_activity()
 
 
@@ -147,10 +145,20 @@ def org_daily_backfill(
 ) -> DataFrame:
     """Rebuild the core mart from ``first`` through ``last`` with all deliveries, and return it.
 
-    Stored staged events are brought up to date first. The mart's other dates stay untouched.
+    The stored models that it reads are brought up to date first. The mart's other dates stay
+    untouched, however stale.
     """
+    if first > last:
+        raise ValueError(f"the range from {first} through {last} holds no date")
     work = Workspace(spark, source_dir, **options)
+    mart = work.tables.daily_activity
+    if not mart.exists():
+        raise FileNotFoundError(f"{mart.path} must be built before it can be backfilled")
+    refresh_stored_dimensions(work)
     if work.tables.staged_events.exists():
         merge_new_deliveries(work)
-    backfill(work, first, last)
-    return work.daily_activity()
+        merge_new_feed_events(work)
+
+    rows = work.mart_rows(work.staged_events().where(F.col("activity_date").between(first, last)))
+    mart.replace(rows, {day.isoformat() for day in each_day(first, last)}, check_key=True)
+    return mart.read()

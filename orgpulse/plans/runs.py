@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import or_zero
 from orgpulse.operators.ranking import with_position
-from orgpulse.plans import single_models
+from orgpulse.plans import builds
 from orgpulse.quality import suites
 from orgpulse.quality.checks import evaluate_all, summarize
 from orgpulse.workspace import Workspace
@@ -22,27 +22,19 @@ def daily_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """
     work = Workspace(spark, source_dir, **options)
     work.sources.validate()
-    single_models.build_staged_events(work)
-    single_models.build_users(work, check_key=False)
-    single_models.build_organizations(work, check_key=False)
-    single_models.build_daily_activity(work, check_key=False)
+    builds.build_staged_events(work)
+    builds.build_users(work, check_key=False)
+    builds.build_organizations(work, check_key=False)
+    builds.build_daily_activity(work, check_key=False)
     outcomes = evaluate_all([*suites.staging_checks(work), *suites.mart_checks(work)])
     work.tables.daily_checks.replace(outcomes)
     return summarize(work.tables.daily_checks.read())
 
 
-def ensure_daily_tables(work: Workspace) -> None:
-    """Build the staged events and the core mart in a target that does not have them yet."""
-    if not work.tables.staged_events.exists():
-        single_models.build_staged_events(work)
-    if not work.tables.daily_activity.exists():
-        single_models.build_daily_activity(work)
-
-
 def refresh_scorecards(work: Workspace) -> None:
     """Run only the weekly models, and store the outcome of their checks."""
-    single_models.build_adoption(work)
-    single_models.build_readiness(work)
+    builds.build_adoption(work)
+    builds.build_readiness(work)
     work.tables.weekly_checks.replace(evaluate_all(suites.scorecard_checks(work)))
 
 
@@ -52,7 +44,7 @@ def weekly_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     The stored daily tables are only read; they are built first if this is a new target.
     """
     work = Workspace(spark, source_dir, **options)
-    ensure_daily_tables(work)
+    builds.ensure_daily_tables(work)
     refresh_scorecards(work)
     adoption = work.tables.adoption.read().select(
         "org_id", "ai_tickets_pct", "effective_adoption_score", "adoption_tier"
@@ -77,15 +69,12 @@ def full_build(work: Workspace, build_id: str | None = None) -> DataFrame:
     build_id = build_id or work.today.isoformat()
     tables = work.tables
     steps = [
-        (tables.staged_events, single_models.build_staged_events, F.count("*")),
-        (
-            tables.daily_activity,
-            single_models.build_daily_activity,
-            or_zero(F.sum("total_event_count")),
-        ),
-        (tables.adoption, single_models.build_adoption, or_zero(F.sum("ai_event_count"))),
-        (tables.readiness, single_models.build_readiness, F.lit(None).cast("long")),
+        (tables.staged_events, builds.build_staged_events, F.count("*")),
+        (tables.daily_activity, builds.build_daily_activity, or_zero(F.sum("total_event_count"))),
+        (tables.adoption, builds.build_adoption, or_zero(F.sum("ai_event_count"))),
+        (tables.readiness, builds.build_readiness, F.lit(None).cast("long")),
     ]
+    builds.refresh_stored_dimensions(work)
     reusing, report = True, []
     for table, build, event_count in steps:
         reusing = reusing and table.notes().get("build_id") == build_id

@@ -3,62 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.models import staging
+from orgpulse.models.staging import STAGED_COLUMNS
 from orgpulse.periods import QUARTER_DAYS
-from orgpulse.plans.incremental import end_of_extraction
+from orgpulse.plans import builds
 from orgpulse.workspace import Workspace
 
 
-def build_staged_events(work: Workspace, **notes) -> None:
-    """Replace the staged events. They count as load 1, from which daily refreshes carry on."""
-    watermark = end_of_extraction(work.sources.read("product_events"))
-    rows = staging.stage_events(work.deliveries()).withColumn("load_no", F.lit(1))
-    work.tables.staged_events.replace(rows, notes={"load_no": 1, "watermark": watermark, **notes})
-
-
-def build_users(work: Workspace, check_key: bool = True) -> None:
-    work.tables.users.replace(staging.stage_users(work.user_directory()), check_key=check_key)
-
-
-def build_organizations(work: Workspace, check_key: bool = True) -> None:
-    rows = staging.stage_organizations(work.sources.read("product_orgs"))
-    work.tables.organizations.replace(rows, check_key=check_key)
-
-
-def build_daily_activity(work: Workspace, check_key: bool = True, **notes) -> None:
-    """Replace the core mart, noting which version of the staged events it reflects."""
-    notes["source_version"] = work.tables.staged_events.version()
-    rows = work.mart_rows(work.staged_events())
-    work.tables.daily_activity.replace(rows, notes=notes, check_key=check_key)
-
-
-def build_adoption(work: Workspace, **notes) -> None:
-    """Upsert today's scores. Organizations without recent AI use keep their last row."""
-    work.tables.adoption.upsert(work.adoption(), notes=notes)
-
-
-def build_readiness(work: Workspace, window_days: int = QUARTER_DAYS, **notes) -> None:
-    work.tables.readiness.replace(work.readiness(window_days), notes=notes, check_key=True)
-
-
 def stg_product_events(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the staged events: no soft deletes, each event's newest delivery, classified."""
     work = Workspace(spark, source_dir, **options)
-    build_staged_events(work)
-    return work.staged_events().select(*staging.STAGED_COLUMNS)
+    builds.build_staged_events(work)
+    return work.staged_events().select(*STAGED_COLUMNS)
 
 
 def stg_users(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the dimension that ties users to organizations; a repeated or null id fails."""
     work = Workspace(spark, source_dir, **options)
-    build_users(work)
+    builds.build_users(work)
     return work.users()
 
 
 def dim_organizations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the organization dimension; a repeated or null id fails."""
     work = Workspace(spark, source_dir, **options)
-    build_organizations(work)
+    builds.build_organizations(work)
     return work.organizations()
 
 
@@ -75,14 +43,14 @@ def account_per_org(spark: SparkSession, source_dir: str, **options) -> DataFram
 def fct_org_daily_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the core mart, one row per organization and day, and return it newest first."""
     work = Workspace(spark, source_dir, **options)
-    build_daily_activity(work)
+    builds.build_daily_activity(work)
     return work.daily_activity().orderBy(F.desc("activity_date"), "org_id")
 
 
 def fct_customer_ai_adoption_30d(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Score the AI adoption since 30 days before ``today``, and upsert it into the scorecard."""
     work = Workspace(spark, source_dir, **options)
-    build_adoption(work)
+    builds.build_adoption(work)
     return work.tables.adoption.read()
 
 
@@ -95,5 +63,5 @@ def fct_reference_readiness_30d(
     month.
     """
     work = Workspace(spark, source_dir, **options)
-    build_readiness(work, window_days)
+    builds.build_readiness(work, window_days)
     return work.tables.readiness.read().orderBy(F.desc("reference_readiness_score"), "org_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.functions.basics import first_match
+from orgpulse.functions.basics import first_match, sum_if
 from orgpulse.functions.events import is_suggestion
 from orgpulse.functions.json_objects import explode_json_keys, with_json_values
 from orgpulse.models.staging import stage_with_properties
@@ -15,23 +15,31 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 
 def property_profile(events: DataFrame) -> DataFrame:
-    """Count the events of each category by property key and value type."""
+    """Count the events of each category by property key and value type.
+
+    Parsing costs several times as much as grouping, so equal texts are parsed only once.
+    """
     keyless = [(F.col("is_missing"), "missing"), (F.col("is_object"), "empty")]
     counts = materialize(
-        events.withColumn("is_missing", F.col("properties").isNull())
+        events.groupBy("event_category", "properties")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("is_missing", F.col("properties").isNull())
         .transform(explode_json_keys, "properties")
         .groupBy(
             "event_category",
             F.col("json_key").alias("property_key"),
             F.coalesce("json_type", first_match(keyless, "invalid")).alias("value_type"),
         )
-        .agg(F.count("*").alias("event_count"), F.count_if("is_first").alias("first_rows"))
+        .agg(
+            F.sum("copies").alias("event_count"),
+            sum_if(F.col("is_first"), "copies").alias("counted_once"),
+        )
     )
-    totals = counts.groupBy("event_category").agg(F.sum("first_rows").alias("events"))
+    totals = counts.groupBy("event_category").agg(F.sum("counted_once").alias("events"))
     return (
         counts.join(totals, "event_category")
         .withColumn("share_of_category", F.col("event_count") / F.col("events"))
-        .drop("first_rows", "events")
+        .drop("counted_once", "events")
     )
 
 

@@ -12,7 +12,7 @@ from orgpulse.models.adoption import ai_usage, score_adoption
 from orgpulse.models.change_logs import apply_changes, current_rows
 from orgpulse.models.daily_activity import dated_since, dated_through
 from orgpulse.models.readiness import org_health
-from orgpulse.operators.keys import join_null_safe
+from orgpulse.operators.keys import join_null_safe, side_by_side
 from orgpulse.operators.ranking import distribution, median_of
 from orgpulse.periods import QUARTER_DAYS, RECENT_DAYS, days_before
 from orgpulse.sources.tables import Sources
@@ -160,15 +160,10 @@ def main_accounts_then_and_now(sources: Sources) -> tuple[DataFrame, DataFrame]:
 
 def revenue_bridge(then: DataFrame, now: DataFrame) -> DataFrame:
     """Sum the movements of ARR between two states of the main accounts, by segment."""
-
-    def side(main: DataFrame, name: str) -> DataFrame:
-        return main.select("org_id", F.struct("account_segment", "current_arr").alias(name))
-
     opening, closing = paid_arr(F.col("old.current_arr")), paid_arr(F.col("new.current_arr"))
     stays = (opening > 0) & (closing > 0)
     return (
-        side(then, "old")
-        .join(side(now, "new"), "org_id", "full")
+        side_by_side(then, now, ["org_id"], ["account_segment", "current_arr"])
         .where((opening > 0) | (closing > 0))
         .groupBy(F.coalesce("old", "new")["account_segment"].alias("account_segment"))
         .agg(

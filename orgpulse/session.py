@@ -1,5 +1,7 @@
 """Spark session settings. Results do not depend on them; only speed does."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,11 +16,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it writes.
+_CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.defaultJavaOptions": f"-XX:+UseParallelGC {_CHEAP_PROCESSES}",
     "spark.sql.artifact.isolation.enabled": "false",
     # A small mart still has a file per date: keep all cores writing, and list without a job.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from orgpulse.models.daily_activity import GRAIN
+from orgpulse.models.staging import EVENT_VERSION
 from orgpulse.sinks.table import Table
 
-_ORG_DAY = ("org_id", "activity_date")
 _CHECK = ("model", "check_name", "column_name")
 _LINE = ("file_name", "line_id")
-_EVENT_VERSION = ("uuid", "event", "distinct_id", "timestamp")
 
 
 class Warehouse:
@@ -21,17 +21,17 @@ class Warehouse:
         def table(name: str, key: Sequence[str]) -> Table:
             return Table(spark, f"{self.folder}/{name}", key)
 
-        def by_date(name: str, key: Sequence[str], cluster_by: str) -> Table:
-            return Table(spark, f"{self.folder}/{name}", key, "activity_date", [cluster_by])
+        def by_date(name: str, key: Sequence[str], *cluster_by: str) -> Table:
+            return Table(spark, f"{self.folder}/{name}", key, "activity_date", cluster_by)
 
         # The models.
-        self.staged_events = by_date("stg_product_events", ["uuid"], "distinct_id")
+        self.staged_events = by_date("stg_product_events", ["uuid"])
         self.users = table("stg_users", ["user_id"])
         self.organizations = table("dim_organizations", ["organization_id"])
-        self.daily_activity = by_date("fct_org_daily_activity", _ORG_DAY, "org_id")
+        self.daily_activity = by_date("fct_org_daily_activity", GRAIN, "org_id")
         self.adoption = table("fct_customer_ai_adoption_30d", ["org_id"])
         self.readiness = table("fct_reference_readiness_30d", ["org_id"])
-        self.user_sketches = by_date("org_daily_user_sketches", _ORG_DAY, "org_id")
+        self.user_sketches = by_date("org_daily_user_sketches", GRAIN, "org_id")
         self.churn_model = table("churn_model", ["term"])
 
         # Inputs that arrive on top of the source tables.
@@ -46,15 +46,15 @@ class Warehouse:
         self.failing_rows = table("failing_rows", [*_CHECK, "row_id", "activity_date"])
 
         # Results of the streams, and what the streams remember between batches.
-        self.live_daily_activity = by_date("live_daily_activity", _ORG_DAY, "org_id")
+        self.live_daily_activity = by_date("live_daily_activity", GRAIN, "org_id")
         self.hourly_usage = by_date(
-            "hourly_usage", [*_ORG_DAY, "hour_start", "event_category"], "org_id"
+            "hourly_usage", [*GRAIN, "hour_start", "event_category"], "org_id"
         )
         self.sync_quality = table("sync_quality", ["sync_hour"])
         self.ai_acceptance = table("ai_acceptance", ["activity_date", "ai_feature"])
         self.silence_alerts = table("silence_alerts", ["org_id", "silent_since"])
-        self.seen_events = by_date("seen_events", _EVENT_VERSION, "distinct_id")
-        self.seen_ai_events = by_date("seen_ai_events", _EVENT_VERSION, "distinct_id")
+        self.seen_events = by_date("seen_events", EVENT_VERSION)
+        self.seen_ai_events = by_date("seen_ai_events", EVENT_VERSION)
         self.active_spans = table("active_spans", ["org_id", "first_at"])
 
     def all_tables(self) -> list[Table]:

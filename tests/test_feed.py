@@ -5,9 +5,11 @@ import json
 import pytest
 
 from orgpulse.plans.feed import event_feed_load, event_feed_to_daily_mart
+from orgpulse.plans.incremental import org_daily_incremental
 from orgpulse.plans.runs import daily_run
 from orgpulse.sources.feed import loaded_events, parse_lines
 from orgpulse.sources.schemas import SCHEMAS
+from orgpulse.streaming.feed import stream_feed_load
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_same, by_key, result_of, rows_of
 from tests.support.rows import at, delivery, source_frame, write_sources
@@ -60,13 +62,13 @@ def test_fields_load_as_text_and_times_as_utc(parse):
         Event="another field",
     )
     loaded = loaded_events(parse([text[:-1] + ',"event":null,"properties":{"a":[1]}}']))
-    assert rows_of(loaded, "uuid", "event", "distinct_id", "properties", "team_id", "timestamp") == [
-        ("7", None, ' "é"\n', '{"a":[1]}', "true", at("2025-07-01 01:05:12.5"))
-    ]
+    (row,) = rows_of(loaded, "uuid", "event", "distinct_id", "properties", "team_id", "timestamp")
+    assert row == ("7", None, ' "é"\n', '{"a":[1]}', "true", at("2025-07-01 01:05:12.5"))
 
 
 def test_only_real_changes_flag_a_line(parse):
-    unflagged = [None, {}, {"changes": None}, {"changes": []}, '{"changes":[1]}', [{"changes": [1]}]]
+    unflagged = [None, {}, {"changes": None}, {"changes": []}]
+    unflagged += ['{"changes":[1]}', [{"changes": [1]}]]
     flagged = [{"changes": value} for value in ([{"field": "x"}], [None], "", "[]", {}, 0, False)]
     loaded = loaded_events(parse(line(_airbyte_meta=meta) for meta in unflagged + flagged))
     changes = by_key(loaded, "line_id", "_airbyte_meta.changes")
@@ -100,3 +102,11 @@ def test_the_feed_moves_an_event_once_and_a_full_build_agrees(spark, tmp_path, t
     assert rows_of(event_feed_to_daily_mart(spark, source_dir, target_dir=target)) == []
     daily_run(spark, source_dir, target_dir=target)
     assert_same(result_of(mart.read()), refreshed)
+
+
+def test_lines_that_the_stream_loaded_reach_the_mart_at_the_next_refresh(spark, tmp_path, target):
+    lines = numbered([line(uuid="v", distinct_id="org-b")])
+    source_dir = write_sources(tmp_path, product_events=[delivery("u")], event_feed_lines=lines)
+    stream_feed_load(spark, source_dir, target_dir=target)
+    mart = org_daily_incremental(spark, source_dir, catch_up_days=0, target_dir=target)
+    assert by_key(mart, "org_id", "total_event_count") == {"a": 1, "b": 1}

@@ -10,7 +10,7 @@ from orgpulse.plans.runs import daily_run
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, by_key, rows_of
 from tests.support.messy import messy_tables
-from tests.support.rows import at, delivery, land, source_frame, write_sources
+from tests.support.rows import at, delivery, land, organization, source_frame, user, write_sources
 from tests.support.stops import stopping
 
 FIRST_LOAD = [
@@ -66,9 +66,12 @@ def test_a_stopped_load_can_be_run_again(work, table):
     assert_as_defined(refresh(work), work.sources.folder, "fct_org_daily_activity")
 
 
-def test_refreshes_carry_on_from_a_full_daily_run(work):
-    daily_run(work.spark, work.sources.folder, target_dir=work.tables.folder).collect()
-    land(work.sources.folder, "product_events", [delivery("newest", extracted="2025-07-01")])
+def test_refreshes_carry_on_from_a_full_daily_run_and_know_new_users(work):
+    daily_run(work.spark, work.sources.folder, target_dir=work.tables.folder)
+    newest = delivery("newest", sender="newcomer", extracted="2025-07-01")
+    land(work.sources.folder, "product_events", [newest])
+    land(work.sources.folder, "product_users", [user("newcomer", "c")])
+    land(work.sources.folder, "product_orgs", [organization("c", name="New")])
     assert_as_defined(refresh(work), work.sources.folder, "fct_org_daily_activity")
     assert work.tables.daily_activity.dates_changed_since(2) == {"2025-06-20"}
 
@@ -102,6 +105,9 @@ def test_backfill_rebuilds_its_range_and_leaves_the_rest_stale(work):
     }
 
 
-def test_backfill_refuses_a_reversed_range(spark, empty_sources):
+def test_backfill_refuses_a_reversed_range_and_a_missing_mart(spark, empty_sources):
+    first, last = date(2025, 6, 1), date(2025, 6, 2)
     with pytest.raises(ValueError, match="holds no date"):
-        incremental.org_daily_backfill(spark, empty_sources, date(2025, 6, 2), date(2025, 6, 1))
+        incremental.org_daily_backfill(spark, empty_sources, last, first)
+    with pytest.raises(FileNotFoundError, match="must be built"):
+        incremental.org_daily_backfill(spark, empty_sources, first, last)

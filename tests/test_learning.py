@@ -109,7 +109,8 @@ def test_segments_are_settled_and_explain_most_of_the_spread(spark, request, sou
         FROM daily_measures WHERE activity_date >= DATE '2025-04-01' GROUP BY org_id ORDER BY org_id
     """
     profiles, labels = np.array([row[1:6] for row in rows]), np.array([row[6] for row in rows])
-    assert profiles[:, :4] == pytest.approx(np.array(sql_rows(source_dir, "daily_measures", statement)))
+    expected = np.array(sql_rows(source_dir, "daily_measures", statement))
+    assert profiles[:, :4] == pytest.approx(expected)
     assert profiles.sum(axis=1) == pytest.approx(1)
 
     sizes = [(labels == label).sum() for label in range(1, 6)]

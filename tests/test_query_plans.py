@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.catalog import jobs
 from orgpulse.models.staging import with_org
-from orgpulse.plans.runs import ensure_daily_tables
+from orgpulse.plans.builds import ensure_daily_tables
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, by_key
 from tests.support.rows import frame

@@ -58,7 +58,8 @@ def test_first_matching_pattern_gives_the_category(spark):
         "knowledge_base:read": (KNOWLEDGE_BASE, KNOWLEDGE_BASE),
         "knowledge-base:read": (KNOWLEDGE_BASE, OTHER),
         "knowledge🔍base:read": (KNOWLEDGE_BASE, OTHER),
-        **dict.fromkeys(["knowledgebase:x", "AI_x", "bonsai", " issue:x", "", None], (OTHER, OTHER)),
+        "knowledgebase:read": (OTHER, OTHER),
+        **dict.fromkeys(["AI_x", "bonsai", " issue:x", "", None], (OTHER, OTHER)),
     }
     name = F.col("name")
     names = frame(spark, "name string", [[each] for each in usual_and_strict]).withColumns(

@@ -55,7 +55,8 @@ def test_an_acceptance_after_midnight_serves_suggestions_in_other_batches(spark,
     source_dir = write_sources(tmp_path)
 
     def after(*events):
-        land(source_dir, "product_events", [delivery(time, name, "u", time) for name, time in events])
+        deliveries = [delivery(time, name, "u", time) for name, time in events]
+        land(source_dir, "product_events", deliveries)
         rates = stream_ai_acceptance(spark, source_dir, target_dir=target)
         return rows_of(rates, "activity_date", "suggestions", "accepted_suggestions")
 
