@@ -9,7 +9,7 @@ from orgpulse.functions import events as rules
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import date_of, moment
 from orgpulse.operators.keys import first_per_key
-from orgpulse.periods import days_after, midnight
+from orgpulse.periods import end_of
 
 EVENT_VERSION = ("uuid", "event", "distinct_id", "timestamp")
 STAGED_COLUMNS = (
@@ -33,7 +33,7 @@ def delivery_precedence() -> list[Column]:
 
 def extracted_by(day: date) -> Column:
     """Whether a raw delivery had been extracted by the end of ``day``."""
-    return F.col(EXTRACTED_AT) < moment(midnight(days_after(day, 1)))
+    return F.col(EXTRACTED_AT) <= moment(end_of(day))
 
 
 def live_deliveries(deliveries: DataFrame, *extra: str) -> DataFrame:

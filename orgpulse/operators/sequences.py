@@ -148,21 +148,24 @@ def count_by_change(events: DataFrame, changes: DataFrame, key: str) -> DataFram
         .agg(F.min(at).alias("timestamp"), F.count("*").alias("events"))
     )
     timeline = materialize(counts.drop("instant").unionByName(changes, allowMissingColumns=True))
+    changing_keys = changes.select(key).distinct()
+    changed = _carry_changes_forward(timeline.join(changing_keys, key), key)
+    return changed.unionByName(timeline.join(changing_keys, key, "anti").select(*changed.columns))
 
+
+def _carry_changes_forward(timeline: DataFrame, key: str) -> DataFrame:
+    """Give the rows that count ``events`` the last change in their slot, or else before it."""
+    slot = [key, "slot"]
     earlier = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    of_changing_keys = timeline.join(changes.select(key).distinct(), key)
     openings = (
-        of_changing_keys.groupBy(*hour)
+        timeline.groupBy(*slot)
         .agg(F.max("change").alias("closing"))
-        .select(*hour, F.max("closing").over(earlier).alias("opening"))
+        .select(*slot, F.max("closing").over(earlier).alias("opening"))
     )
-    resolved = (
-        of_changing_keys.withColumn(
-            "change", F.max("change").over(Window.partitionBy(*hour).orderBy(at))
-        )
+    so_far = Window.partitionBy(*slot).orderBy("timestamp")
+    return (
+        timeline.withColumn("change", F.max("change").over(so_far))
         .where(F.col("events").isNotNull())
-        .join(openings, hour)
-        .select(key, at, "events", F.coalesce("change", "opening").alias("change"))
+        .join(openings, slot)
+        .select(key, "timestamp", "events", F.coalesce("change", "opening").alias("change"))
     )
-    unchanged = timeline.join(changes.select(key).distinct(), key, "anti")
-    return resolved.unionByName(unchanged.select(*resolved.columns))

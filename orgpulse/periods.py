@@ -27,6 +27,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 
 
+def end_of(day: date) -> datetime:
+    """The last instant of ``day``."""
+    return datetime.combine(day, time.max)
+
+
 def run_time(today: date) -> datetime:
     """The ``_loaded_at`` stamp of a run on ``today``."""
     return datetime.combine(today, RUN_TIME_OF_DAY)

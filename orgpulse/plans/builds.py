@@ -3,7 +3,7 @@
 ``notes`` are recorded in the table's commit.
 """
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +14,17 @@ from orgpulse.periods import QUARTER_DAYS
 from orgpulse.workspace import Workspace
 
 
-def end_of_extraction(deliveries: DataFrame) -> str | None:
-    """The first instant after all the deliveries were extracted, as ISO text."""
+def newest_extraction(deliveries: DataFrame) -> datetime:
+    """When the last of the deliveries was extracted; the earliest time if there are none."""
     (newest,) = deliveries.agg(F.max(EXTRACTED_AT)).first()
-    return None if newest is None else (newest + timedelta(microseconds=1)).isoformat()
+    return newest or datetime.min
 
 
 def build_staged_events(work: Workspace, **notes) -> None:
     """Replace the staged events. They count as load 1, from which daily refreshes carry on."""
     progress = {
         "load_no": 1,
-        "watermark": end_of_extraction(work.sources.read("product_events")),
+        "watermark": newest_extraction(work.sources.read("product_events")).isoformat(),
         "feed_version": work.tables.feed_events.version(),
     }
     rows = staging.stage_events(work.deliveries()).withColumn("load_no", F.lit(1))

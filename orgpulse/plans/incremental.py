@@ -5,6 +5,8 @@ Moves in the user directory change the past too. They take a full build, or a ba
 
 from collections.abc import Callable
 from datetime import date, datetime
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import moment
 from orgpulse.models.staging import STAGED_COLUMNS, delivery_precedence, stage_events
-from orgpulse.periods import days_before, each_day, midnight
-from orgpulse.plans.builds import end_of_extraction, refresh_stored_dimensions
+from orgpulse.periods import days_before, each_day, end_of
+from orgpulse.plans.builds import newest_extraction, refresh_stored_dimensions
 from orgpulse.sinks.scratch import materialize
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
@@ -21,6 +23,13 @@ from orgpulse.workspace import Workspace
 CATCH_UP_DAYS = 3
 
 
+class Load(NamedTuple):
+    """The raw rows that were extracted after the previous load, up to ``end``."""
+
+    deliveries: DataFrame
+    end: datetime
+
+
 def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> None:
     """Merge raw deliveries into the staged table by uuid, as its next load.
 
@@ -58,22 +67,32 @@ def _stored_rivals(staged: Table, arriving: DataFrame) -> DataFrame:
     return staged.read(dates).join(arriving, "uuid", "semi")
 
 
-def merge_new_deliveries(work: Workspace, before: datetime | None = None) -> None:
-    """Merge the raw rows extracted since the last load, up to ``before`` if that is given.
+def pending_loads(work: Workspace, catch_up_days: int = 0) -> list[Load]:
+    """The raw rows extracted since the watermark, which says how far they have been merged.
 
-    The watermark is committed together with the rows, so a stopped load starts over and a
-    finished one is not repeated.
+    Each of the last ``catch_up_days`` extraction days is a load of its own, after one load for
+    everything older. No load ends later than the newest row, so a slow sync loses nothing.
     """
-    staged, load = work.tables.staged_events, work.sources.read("product_events")
-    start = staged.notes().get("watermark")
-    if start:
-        load = load.where(F.col(EXTRACTED_AT) >= moment(datetime.fromisoformat(start)))
-    end = before.isoformat() if before else end_of_extraction(load)
-    if start and (end is None or end <= start):
-        return
-    if end:
-        load = load.where(F.col(EXTRACTED_AT) < moment(datetime.fromisoformat(end)))
-    merge_deliveries(staged, load, watermark=end)
+    noted = work.tables.staged_events.notes().get("watermark")
+    watermark = datetime.fromisoformat(noted) if noted else None
+    raw = work.sources.read("product_events")
+
+    def extracted_after(start: datetime | None) -> DataFrame:
+        return raw.where(F.col(EXTRACTED_AT) > moment(start)) if start else raw
+
+    newest = newest_extraction(extracted_after(watermark))
+    day_ends = (end_of(days_before(work.today, age)) for age in range(catch_up_days, 0, -1))
+    all_ends = [*(end for end in day_ends if end < newest), newest]
+    ends = [end for end in all_ends if watermark is None or end > watermark]
+    return [
+        Load(extracted_after(start).where(F.col(EXTRACTED_AT) <= moment(end)), end)
+        for start, end in pairwise([watermark, *ends])
+    ]
+
+
+def merge_load(staged: Table, load: Load) -> None:
+    """Merge a load and move the watermark in one commit, so that a stopped load starts over."""
+    merge_deliveries(staged, load.deliveries, watermark=load.end.isoformat())
 
 
 def merge_new_feed_events(work: Workspace) -> None:
@@ -84,6 +103,13 @@ def merge_new_feed_events(work: Workspace) -> None:
         merge_deliveries(staged, feed.read_added_since(merged), feed_version=loaded)
 
 
+def refresh_staged_events(work: Workspace, catch_up_days: int = 0) -> None:
+    """Merge everything new, from the raw events and then from the feed."""
+    for load in pending_loads(work, catch_up_days):
+        merge_load(work.tables.staged_events, load)
+    merge_new_feed_events(work)
+
+
 def follow_changes(source: Table, target: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``target`` level with ``source`` by deriving only the dates that have changed.
 
@@ -102,11 +128,6 @@ def refresh_daily_activity(work: Workspace) -> None:
     follow_changes(work.tables.staged_events, work.tables.daily_activity, work.mart_rows)
 
 
-def load_cutoffs(today: date, days: int) -> list[datetime | None]:
-    """Where the loads end if each of the last ``days`` extraction days is a load of its own."""
-    return [*map(midnight, each_day(days_before(today, days - 1), today)), None]
-
-
 def stg_events_incremental(
     spark: SparkSession, source_dir: str, catch_up_days: int = CATCH_UP_DAYS, **options
 ) -> DataFrame:
@@ -117,9 +138,7 @@ def stg_events_incremental(
     skipped. ``load_no`` tells which load brought an event's winning delivery.
     """
     work = Workspace(spark, source_dir, **options)
-    for cutoff in load_cutoffs(work.today, catch_up_days):
-        merge_new_deliveries(work, cutoff)
-    merge_new_feed_events(work)
+    refresh_staged_events(work, catch_up_days)
     return work.staged_events().select(*STAGED_COLUMNS, "load_no")
 
 
@@ -132,8 +151,8 @@ def org_daily_incremental(
     """
     work = Workspace(spark, source_dir, **options)
     refresh_stored_dimensions(work)
-    for cutoff in load_cutoffs(work.today, catch_up_days):
-        merge_new_deliveries(work, cutoff)
+    for load in pending_loads(work, catch_up_days):
+        merge_load(work.tables.staged_events, load)
         refresh_daily_activity(work)
     merge_new_feed_events(work)
     refresh_daily_activity(work)
@@ -156,8 +175,7 @@ def org_daily_backfill(
         raise FileNotFoundError(f"{mart.path} must be built before it can be backfilled")
     refresh_stored_dimensions(work)
     if work.tables.staged_events.exists():
-        merge_new_deliveries(work)
-        merge_new_feed_events(work)
+        refresh_staged_events(work)
 
     rows = work.mart_rows(work.staged_events().where(F.col("activity_date").between(first, last)))
     mart.replace(rows, {day.isoformat() for day in each_day(first, last)}, check_key=True)

@@ -9,7 +9,7 @@ SELECT
 FROM (
     SELECT *, "timestamp" + INTERVAL 30 MINUTE AS deadline
     FROM user_events
-    WHERE event = 'issue:viewed'
+    WHERE event = 'issue:viewed' AND "timestamp" IS NOT NULL
 ) v
 LEFT JOIN (FROM user_events WHERE event = 'ai_reply:suggested') s
     ON s.distinct_id = v.distinct_id AND s."timestamp" > v."timestamp" AND s."timestamp" <= deadline

@@ -1,31 +1,23 @@
 -- uses: event_properties, sender_orgs
-WITH steps AS (
+WITH issues AS (
     SELECT
         org_id,
-        content ->> 'issue_no' AS issue_no,
-        event,
-        epoch_us("timestamp") - min(epoch_us("timestamp")) FILTER (event = 'issue:opened')
-            OVER (PARTITION BY org_id, issue_no) AS micros
+        epoch_us(min("timestamp") FILTER (event = 'issue:opened')) AS opened,
+        epoch_us(min("timestamp") FILTER (event = 'issue:replied')) AS replied,
+        epoch_us(min("timestamp") FILTER (event = 'issue:resolved')) AS resolved
     FROM event_properties
     JOIN sender_orgs USING (distinct_id)
     WHERE activity_date BETWEEN DATE '2025-06-30' - 30 AND DATE '2025-06-30'
         AND json_type(content, '$.issue_no') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-),
-issues AS (
-    SELECT
-        org_id,
-        min(micros) FILTER (event = 'issue:replied') / 60e6 AS to_reply,
-        min(micros) FILTER (event = 'issue:resolved') / 60e6 AS to_resolve
-    FROM steps
-    WHERE micros >= 0
-    GROUP BY org_id, issue_no
+    GROUP BY org_id, content ->> 'issue_no'
 )
 SELECT
     org_id,
     count(*) AS opened_issues,
-    count(to_reply) AS answered_issues,
-    count(to_resolve) AS resolved_issues,
-    avg(to_reply) AS mean_minutes_to_reply,
-    avg(to_resolve) AS mean_minutes_to_resolve
+    count(replied) AS answered_issues,
+    count(resolved) AS resolved_issues,
+    avg(if(replied < opened, 0, replied - opened)) / 60e6 AS mean_minutes_to_reply,
+    avg(if(resolved < opened, 0, resolved - opened)) / 60e6 AS mean_minutes_to_resolve
 FROM issues
+WHERE opened IS NOT NULL
 GROUP BY org_id

@@ -8,7 +8,6 @@ from orgpulse.functions.times import seconds_between
 from orgpulse.models.daily_activity import dated_through
 from orgpulse.models.staging import map_events, stage_with_properties
 from orgpulse.periods import RECENT_DAYS
-from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
 
 OPENED, REPLIED, RESOLVED = "issue:opened", "issue:replied", "issue:resolved"
@@ -17,23 +16,26 @@ OPENED, REPLIED, RESOLVED = "issue:opened", "issue:replied", "issue:resolved"
 def support_load(issue_events: DataFrame) -> DataFrame:
     """Count each organization's opened issues, and time their first reply and resolution.
 
-    An issue is an ``issue_no`` within an organization. It starts when it is first opened; what
-    bears its number before that is ignored.
+    An issue is an ``issue_no`` within an organization. Clocks differ between senders, so a step
+    that seems to come before the opening counts as immediate.
     """
-    issue, name, at = ["org_id", "issue_no"], F.col("event"), F.col("timestamp")
-    numbered = materialize(
-        with_json_values(issue_events, "properties", issue_no="number").select(*issue, name, at)
-    )
-    openings = numbered.where(name == OPENED).groupBy(*issue).agg(F.min(at).alias("opened_at"))
+
+    def first(step: str) -> Column:
+        return F.min(F.when(F.col("event") == step, F.col("timestamp")))
 
     def minutes_to(step: str) -> Column:
-        return F.min(F.when(name == step, seconds_between("opened_at", at))) / 60
+        minutes = seconds_between(first(OPENED), first(step)) / 60
+        return F.when(minutes < 0, 0.0).otherwise(minutes)
 
     return (
-        numbered.join(openings, issue)
-        .where(at >= F.col("opened_at"))
-        .groupBy(*issue)
-        .agg(minutes_to(REPLIED).alias("to_reply"), minutes_to(RESOLVED).alias("to_resolve"))
+        with_json_values(issue_events, "properties", issue_no="number")
+        .groupBy("org_id", "issue_no")
+        .agg(
+            (F.col("issue_no").isNotNull() & first(OPENED).isNotNull()).alias("is_opened"),
+            minutes_to(REPLIED).alias("to_reply"),
+            minutes_to(RESOLVED).alias("to_resolve"),
+        )
+        .where("is_opened")
         .groupBy("org_id")
         .agg(
             F.count("*").alias("opened_issues"),
@@ -46,7 +48,7 @@ def support_load(issue_events: DataFrame) -> DataFrame:
 
 
 def org_support_load(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """The issues that each organization opened in the last 30 days, and how fast it was."""
+    """The issues that each organization opened in the last 30 days, and its response times."""
     work = Workspace(spark, source_dir, **options)
     is_step = F.col("event").isin(OPENED, REPLIED, RESOLVED)
     staged = stage_with_properties(work.deliveries(), is_step)

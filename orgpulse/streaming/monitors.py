@@ -104,9 +104,10 @@ def stream_org_silence_alerts(
 ) -> DataFrame:
     """Keep a table of the times that an organization was silent for over a week.
 
-    It watches from the start of the history to the end of today. Every unflagged delivery is a
-    sign of life. Only the spans between silences are remembered, a few rows per organization,
-    and a late event can still shorten, split or withdraw an alert.
+    It watches from the start of the history to the end of ``today``, so it is started anew each
+    day. Every unflagged delivery is a sign of life. Only the spans between silences are
+    remembered, a few rows per organization, and a late event can still shorten, split or withdraw
+    an alert.
     """
     work = Workspace(spark, source_dir, **options)
     spans, alerts = work.tables.active_spans, work.tables.silence_alerts

@@ -1,6 +1,6 @@
 """Daily refreshes and backfills end up where a full build would."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -76,6 +76,22 @@ def test_refreshes_carry_on_from_a_full_daily_run_and_know_new_users(work):
     assert work.tables.daily_activity.dates_changed_since(2) == {"2025-06-20"}
 
 
+def test_a_run_ahead_of_the_sync_does_not_skip_what_lands_later(spark, tmp_path, target):
+    source_dir = write_sources(tmp_path, product_events=FIRST_LOAD)
+    options = {"target_dir": target, "today": date(2025, 7, 20)}
+    incremental.stg_events_incremental(spark, source_dir, **options)
+    land(source_dir, "product_events", SECOND_LOAD)
+    staged = incremental.stg_events_incremental(spark, source_dir, **options)
+    assert_as_defined(staged.drop("load_no"), source_dir, "stg_product_events")
+
+
+def test_the_calendars_first_and_last_instants_are_merged(spark, tmp_path):
+    events = [delivery(end, happened=end, extracted=end) for end in (datetime.min, datetime.max)]
+    source_dir = write_sources(tmp_path, product_events=events)
+    staged = incremental.stg_events_incremental(spark, source_dir, catch_up_days=1)
+    assert by_key(staged, "activity_date", "load_no") == {date.min: 1, date.max: 2}
+
+
 def test_merging_in_any_order_and_twice_equals_staging_at_once(spark, tmp_path):
     events = messy_tables(seed=2, bursts=60)["product_events"]
     work = Workspace(spark, write_sources(tmp_path, product_events=events))
