@@ -90,7 +90,9 @@ def funnel_depth(
     attempts = (
         events.where(F.col("event").isin(*steps) & at.isNotNull())
         .withColumn("step", F.array_position(F.lit(list(steps)), F.col("event")))
-        .select(*key, at, step, F.explode(slots).alias("slot"))
+        .select(*key, at, step)
+        .distinct()
+        .withColumn("slot", F.explode(slots))
         .withColumn("started", F.when(step == 1, at))
     )
     # Later steps sort first at equal times, so a step never builds on a simultaneous one.
