@@ -2,10 +2,11 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orgpulse.catalog import Job, jobs, own_parameters
 from orgpulse.periods import DEFAULT_HISTORY_START
@@ -15,11 +16,19 @@ from orgpulse.streaming.runner import Pace
 
 _UNUSED_FOLDERS = "unused_folders"
 _READERS = {int: int, date: date.fromisoformat}
+# The columns in which results report on checks, and what a failure looks like in each.
+_FAILURE_SIGNS = {
+    "passed": "not passed",
+    "failed_checks": "failed_checks > 0",
+    "is_fresh": "not is_fresh",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or write its result."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orgpulse").setLevel(logging.INFO)
     spark = local_session(arguments.cores) if arguments.cores else cluster_session()
     if arguments.job == _UNUSED_FOLDERS:
         for table in Warehouse(spark, arguments.target).all_tables():
@@ -47,6 +56,13 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=40)
+    if arguments.strict and _reports_failed_checks(result):
+        raise SystemExit(f"{arguments.job} reports failed checks")
+
+
+def _reports_failed_checks(result: DataFrame) -> bool:
+    signs = [sign for column, sign in _FAILURE_SIGNS.items() if column in result.columns]
+    return any(not result.where(sign).isEmpty() for sign in signs)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in jobs().items():
         _add_job_arguments(add_command(name, inspect.getdoc(job)), job)
-    listing = add_command(_UNUSED_FOLDERS, "List the folders of a target that no table uses.")
+    listing = add_command(_UNUSED_FOLDERS, "Between runs, list the folders that no table uses.")
     listing.add_argument("--target", required=True, help="folder of the stored tables")
     return parser
 
@@ -71,6 +87,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     add("--source", required=True, help="folder of the source tables")
     add("--target", help="folder of the stored tables; by default a new scratch folder")
     add("--output", help="new folder for the result as Parquet; by default its start is shown")
+    add("--strict", action="store_true", help="exit with an error if the result has failed checks")
     add(
         "--today",
         type=date.fromisoformat,

@@ -87,9 +87,10 @@ def with_org(
 ) -> DataFrame:
     """Add the organization of each row's ``distinct_id``: the one it names, else its user's.
 
-    System and null senders are the busiest and need no lookup. They join on a key that matches
-    nobody and varies with ``spread_by``, which spreads them over all tasks. No later step can
-    reuse that key's partitioning, so Spark stays free to split the partition of a hot user.
+    System and null senders are the busiest and need no lookup, so they are salted: they join on a
+    key that matches nobody and varies with the column ``spread_by``. A hot user is left to
+    adaptive skew splitting, which applies because no later step reuses this key's partitioning.
+    Spark broadcasts the users instead if their size allows.
     """
     sender = F.col("distinct_id")
     people = users.where(~rules.is_system_sender(F.col("user_id"))).select(

@@ -40,6 +40,9 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run")
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder, which this application has just made, removed when it ends."""
-        self._fs.deleteOnExit(self._root)
+    def make_temporary_subfolder(self) -> str:
+        """Make a new, empty subfolder that is removed when the application ends."""
+        made = self._new_path(self._root, f"orgpulse-temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        return made.toString()

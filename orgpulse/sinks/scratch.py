@@ -22,9 +22,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so that later joins broadcast it if, and only if, it is small.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path, mode="errorifexists")
-    Folder(spark, path).remove_at_exit()
+    path = f"{Folder(spark, _shared_folder(spark)).make_temporary_subfolder()}/rows"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

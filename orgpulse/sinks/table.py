@@ -14,6 +14,7 @@ disagree. Replaced folders are left to the storage's retention. One job at a tim
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -32,6 +33,8 @@ Dates = Collection[str | None]
 
 _NULL_DATE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -122,6 +125,7 @@ class Table:
         kept = [] if dates is None else [f for f in base.folders if _date_of_folder(f) not in dates]
         commit = Commit(version, schema, kept + added, base.notes | (notes or {}))
         self._folder.publish_text(_commit_file(version), json.dumps(asdict(commit)))
+        logger.info("%s v%d: %d new folders, %d kept", self.name, version, len(added), len(kept))
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         self.replace(rows, dates=(), notes=notes)

@@ -27,7 +27,8 @@ class Sources:
         # A file stream refuses a single file, but takes a pattern that matches a file or folder.
         pattern = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[table]).options(**reader_options)
-        return reader.parquet(pattern)
+        # By default, Spark skips files that are dated a week before the newest one.
+        return reader.option("maxFileAge", "36500d").parquet(pattern)
 
     def validate(self, tables: Iterable[str] = MART_SOURCES) -> None:
         """Fail unless the stored columns match the declared ones; extra columns are fine.

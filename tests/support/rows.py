@@ -70,12 +70,13 @@ def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     return source_dir
 
 
-def land(source_dir: str, table: str, rows: Iterable[dict]) -> None:
-    """Add one more file to a source table."""
+def land(source_dir: str, table: str, rows: Iterable[dict]) -> Path:
+    """Add one more file to a source table. A running stream sees it only once it is whole."""
     folder = Path(source_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(_arrow(rows, SCHEMAS[table]), folder / f"part-{number}.parquet")
+    pq.write_table(_arrow(rows, SCHEMAS[table]), folder / "_landing")
+    return (folder / "_landing").rename(folder / f"part-{number}.parquet")
 
 
 def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:

@@ -39,6 +39,12 @@ def test_a_stream_shows_its_result(folders, capsys):
     assert "2025-06-20 11:00:00" in capsys.readouterr().out
 
 
+def test_strict_runs_fail_only_on_failed_checks(folders):
+    main(["dq_freshness", *folders, "--strict", "--today", "2025-06-03"])
+    with pytest.raises(SystemExit, match="dq_freshness reports failed checks"):
+        main(["dq_freshness", *folders, "--strict", "--today", "2025-06-04"])
+
+
 def test_a_missing_range_is_refused(folders, capsys):
     with pytest.raises(SystemExit):
         main(["org_daily_backfill", *folders])

@@ -1,11 +1,14 @@
 """Streams reach the same result whatever the order, the batches and the restarts."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from time import sleep
 
 import pytest
 
 from orgpulse.catalog import jobs
-from orgpulse.streaming.monitors import stream_org_silence_alerts
+from orgpulse.streaming.monitors import stream_org_silence_alerts, stream_quality_monitor
 from orgpulse.streaming.runner import Pace
 from orgpulse.streaming.usage import stream_ai_acceptance
 from tests.support.compare import assert_as_defined, rows_of
@@ -83,3 +86,30 @@ def test_late_rows_split_and_withdraw_alerts_and_quiet_days_open_them(spark, tmp
     assert after("06-10", "06-24") == []
     assert after(today=date(2025, 7, 1)) == [(last, None, 8)]
     assert after(today=date(2025, 7, 20)) == [(last, at("2025-07-20"), 26)]
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path, target):
+    source_dir = write_sources(tmp_path, product_events=[delivery(1)])
+    stream_quality_monitor(spark, source_dir, target_dir=target)
+    os.utime(land(source_dir, "product_events", [delivery(2)]), (1, 1))
+    totals = stream_quality_monitor(spark, source_dir, target_dir=target)
+    assert rows_of(totals, "row_count") == [(2,)]
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path, target):
+    source_dir = write_sources(tmp_path, product_events=[delivery(1)])
+    pace = Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_quality_monitor, spark, source_dir, pace, target_dir=target)
+        while not (spark.streams.active or running.done()):
+            sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(source_dir, "product_events", [delivery(2)])
+            # The trigger that is under way may have looked for files before this one landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "row_count") == [(2,)]
