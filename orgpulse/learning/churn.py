@@ -20,7 +20,7 @@ from orgpulse.learning.logistic import (
     probability,
     weights_table,
 )
-from orgpulse.models.daily_activity import GRAIN
+from orgpulse.models.daily_activity import GRAIN, dated_since
 from orgpulse.periods import RECENT_DAYS, days_after, days_before
 from orgpulse.sinks.scratch import materialize
 from orgpulse.sinks.table import Table
@@ -28,6 +28,7 @@ from orgpulse.workspace import Workspace
 
 FEATURES = ("log_days", "log_days_lately", "log_days_before", "log_events", "days_since_active")
 LATELY_DAYS = 14
+FEATURE_DAYS = 2 * RECENT_DAYS
 # Churn is rare and the features overlap, so the weights are held back a little.
 PENALTY = 10.0
 
@@ -37,7 +38,7 @@ def churn_cases(org_days: DataFrame, cut: date) -> DataFrame:
     day = F.col("activity_date")
     age = F.datediff(F.lit(cut), day)
     in_last_month = age.between(0, RECENT_DAYS - 1)
-    first, last = days_before(cut, 2 * RECENT_DAYS - 1), days_after(cut, RECENT_DAYS)
+    first, last = days_before(cut, FEATURE_DAYS - 1), days_after(cut, RECENT_DAYS)
     return (
         org_days.where(day.between(first, last))
         .groupBy("org_id")
@@ -111,5 +112,6 @@ def churn_watchlist(spark: SparkSession, source_dir: str, **options) -> DataFram
 
 
 def _daily_volumes(work: Workspace) -> DataFrame:
-    """The mart's event counts, computed once for both training and scoring."""
-    return materialize(work.org_days().select(*GRAIN, "total_event_count"))
+    """The mart's event counts as far back as any case reaches, computed once for all cases."""
+    needed = work.org_days().where(dated_since(work.today, 2 * RECENT_DAYS + FEATURE_DAYS))
+    return materialize(needed.select(*GRAIN, "total_event_count"))

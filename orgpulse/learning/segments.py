@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.functions.events import CATEGORIES, in_category
-from orgpulse.models.daily_activity import dated_since
+from orgpulse.functions.events import CATEGORIES, OTHER
+from orgpulse.models.daily_activity import CATEGORY_COUNTS, dated_since
 from orgpulse.periods import QUARTER_DAYS
 from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
@@ -15,12 +15,16 @@ SEGMENTS = 5
 SHARES = {category: f"{short}_share" for category, short in CATEGORIES.items()}
 
 _MOST_STARTS = 20
+_POINTS_PER_TASK = 100_000
 
 
-def usage_profiles(mapped: DataFrame) -> DataFrame:
-    """The share of each category among each organization's events."""
-    shares = [(F.count_if(in_category(c)) / F.count("*")).alias(name) for c, name in SHARES.items()]
-    return mapped.groupBy("org_id").agg(*shares)
+def usage_profiles(org_days: DataFrame) -> DataFrame:
+    """The share of each category among each organization's events in the given mart rows."""
+    total = F.sum("total_event_count")
+    events = {category: F.sum(name) for category, name in CATEGORY_COUNTS.items()}
+    events[OTHER] = total - sum(events.values())
+    shares = [(events[category] / total).alias(name) for category, name in SHARES.items()]
+    return org_days.groupBy("org_id").agg(*shares)
 
 
 def with_segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -33,7 +37,7 @@ def with_segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if possible < 2:
         return profiles.withColumn("segment", F.lit(1))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES.values())))
-    model = _fit_without_empty_cluster(points, possible)
+    model = _fit_without_empty_cluster(_in_fixed_order(points), possible)
     sizes = model.summary.clusterSizes
     largest_first = sorted(range(possible), key=lambda cluster: -sizes[cluster])
     segment = F.array_position(F.lit(largest_first), F.col("prediction")).cast("int")
@@ -45,10 +49,16 @@ def org_usage_segments(
 ) -> DataFrame:
     """Cluster the organizations into usage profiles by their feature mix of the last 90 days."""
     work = Workspace(spark, source_dir, **options)
-    recent = work.mapped_events().where(dated_since(work.today, QUARTER_DAYS))
+    recent = work.org_days().where(dated_since(work.today, QUARTER_DAYS))
     return with_segment(usage_profiles(recent), segments)
 
 
+def _in_fixed_order(points: DataFrame) -> DataFrame:
+    """K-means draws its start by position, so positions must not depend on files or cluster."""
+    tasks = points.count() // _POINTS_PER_TASK + 2
+    return points.repartition(tasks, "org_id").sortWithinPartitions("org_id")
+
+
 def _fit_without_empty_cluster(points: DataFrame, clusters: int) -> KMeansModel:
     """An unlucky start can leave a cluster without members; then the next seed is tried."""
     for seed in range(_MOST_STARTS):

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import exact_ratio, sum_if
-from orgpulse.functions.events import CATEGORIES, in_category
+from orgpulse.functions.events import CATEGORIES, OTHER, in_category
 from orgpulse.periods import days_before
 
 GRAIN = ("org_id", "activity_date")
-BASIC_COUNTS = ("total_event_count", "unique_user_count", "avg_events_per_user", "ai_events")
+# The categories that have a column of their own; the rest of a day's total is "Other".
+CATEGORY_COUNTS = {name: f"{short}_events" for name, short in CATEGORIES.items() if name != OTHER}
+BASIC_COUNTS = (
+    "total_event_count",
+    "unique_user_count",
+    "avg_events_per_user",
+    *CATEGORY_COUNTS.values(),
+)
 MEASURES = (
     "total_event_count",
     "unique_user_count",
@@ -19,10 +26,7 @@ MEASURES = (
     "top_event_type",
     "top_event_count",
     "avg_events_per_user",
-    "issue_events",
-    "ai_events",
-    "frontend_events",
-    "kb_events",
+    *CATEGORY_COUNTS.values(),
     "feature_categories_used",
 )
 ACCOUNT_CONTEXT = (
@@ -67,6 +71,7 @@ def daily_measures(mapped: DataFrame) -> DataFrame:
     tallies = mapped.groupingSets([per_name, per_sender], *per_name, "distinct_id").agg(
         F.count("*").alias("events")
     )
+    # A name's tally has a category and no sender; a sender's tally has nothing but the sender.
     count_columns = {category: f"{short}_events" for category, short in CATEGORIES.items()}
     days = tallies.groupBy(*GRAIN).agg(
         sum_if(F.col("event_category").isNotNull(), "events").alias("total_event_count"),
@@ -92,7 +97,7 @@ def daily_counts(mapped: DataFrame) -> DataFrame:
     counts = mapped.groupBy(*GRAIN).agg(
         F.count("*").alias("total_event_count"),
         F.count_distinct("distinct_id").alias("unique_user_count"),
-        F.sum("is_ai_event").alias("ai_events"),
+        *(F.count_if(in_category(c)).alias(name) for c, name in CATEGORY_COUNTS.items()),
     )
     return counts.withColumn("avg_events_per_user", _events_per_user())
 

@@ -42,7 +42,7 @@ def event_feed_load(spark: SparkSession, source_dir: str, **options) -> DataFram
 def file_audit(parsed: DataFrame, known_events: DataFrame) -> DataFrame:
     """Count each file's lines by outcome, and its distinct events by whether they are known."""
     uuid = F.col("uuid")
-    per_event = (
+    per_event = materialize(
         parsed.select("file_name", "delivery.*")
         .groupBy("file_name", "uuid")
         .agg(
@@ -52,9 +52,10 @@ def file_audit(parsed: DataFrame, known_events: DataFrame) -> DataFrame:
             F.max(EXTRACTED_AT).alias("last"),
         )
     )
-    known = known_events.select(uuid).distinct().withColumn("known", F.lit(True))
+    # If the feed is small, Spark applies the semi join while it scans the known events.
+    known = known_events.select(uuid).distinct().join(per_event, "uuid", "semi")
     return (
-        per_event.join(known, "uuid", "left")
+        per_event.join(known.withColumn("known", F.lit(True)), "uuid", "left")
         .groupBy("file_name")
         .agg(
             F.sum("lines").alias("line_count"),

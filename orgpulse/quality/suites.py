@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orgpulse.functions.events import CATEGORIES, SYSTEM_LEVEL, USER_LEVEL
 from orgpulse.functions.scores import ADOPTION_TIERS, LOWEST_ADOPTION_TIER, is_paying
 from orgpulse.functions.times import date_of
-from orgpulse.models.daily_activity import GRAIN
+from orgpulse.models.daily_activity import CATEGORY_COUNTS, GRAIN
 from orgpulse.periods import days_before
 from orgpulse.quality.checks import Suite, accepted_range, accepted_values, not_null, rule
 from orgpulse.workspace import Workspace
@@ -55,7 +55,7 @@ def daily_activity_suite(today: date) -> Suite:
 def business_rules_suite() -> Suite:
     """What must hold between the columns of a mart row, and its organization's ``seats``."""
     total, users, arr = F.col("total_event_count"), F.col("unique_user_count"), F.col("current_arr")
-    categorized = sum(map(F.col, ["issue_events", "ai_events", "frontend_events", "kb_events"]))
+    categorized = sum(map(F.col, CATEGORY_COUNTS.values()))
     created = date_of("org_created_date")
     checks = [
         rule("covers_categories", "total_event_count", categorized <= total),

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import first_match
-from orgpulse.functions.events import AI, KNOWLEDGE_BASE, in_category
 from orgpulse.functions.times import date_of, date_series, week_start
-from orgpulse.models.daily_activity import GRAIN
 from orgpulse.periods import complete_weeks, days_after, days_before
 from orgpulse.workspace import Workspace
 
@@ -93,20 +91,13 @@ def org_volume_anomalies(spark: SparkSession, source_dir: str, **options) -> Dat
 
 
 def time_to_value(
-    mapped: DataFrame, organizations: DataFrame, history_start: date, today: date
+    org_days: DataFrame, organizations: DataFrame, history_start: date, today: date
 ) -> DataFrame:
     """One row per organization created within the history, with the days to its first steps."""
     newcomers = organizations.select(
         F.col("organization_id").alias("org_id"), date_of("created_at").alias("created_date")
     ).where(F.col("created_date").between(history_start, today))
-    days = (
-        mapped.where(F.col("activity_date").between(history_start, today))
-        .groupBy(*GRAIN)
-        .agg(
-            F.bool_or(in_category(AI)).alias("used_ai"),
-            F.bool_or(in_category(KNOWLEDGE_BASE)).alias("used_kb"),
-        )
-    )
+    days = org_days.where(F.col("activity_date").between(history_start, today))
     since_creation = F.datediff("activity_date", "created_date")
     age = F.when(since_creation >= 0, since_creation)
     return (
@@ -114,8 +105,8 @@ def time_to_value(
         .groupBy("org_id", "created_date")
         .agg(
             F.min(age).alias("days_to_first_event"),
-            F.min(F.when(F.col("used_ai"), age)).alias("days_to_first_ai"),
-            F.min(F.when(F.col("used_kb"), age)).alias("days_to_first_kb"),
+            F.min(F.when(F.col("ai_events") > 0, age)).alias("days_to_first_ai"),
+            F.min(F.when(F.col("kb_events") > 0, age)).alias("days_to_first_kb"),
             F.count_if(age < ONBOARDING_DAYS).alias("active_days_first_30"),
         )
     )
@@ -127,4 +118,4 @@ def org_time_to_value(spark: SparkSession, source_dir: str, **options) -> DataFr
     It covers organizations created since the history starts, whose first steps are on record.
     """
     work = Workspace(spark, source_dir, **options)
-    return time_to_value(work.mapped_events(), work.organizations(), work.history_start, work.today)
+    return time_to_value(work.org_days(), work.organizations(), work.history_start, work.today)

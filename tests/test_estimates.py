@@ -6,8 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from orgpulse.plans.incremental import stg_events_incremental
 from orgpulse.reports import estimates
+from orgpulse.sinks.warehouse import Warehouse
 from tests.support.compare import by_key, rows_of, sql_rows
+from tests.support.rows import delivery, land, user, write_sources
 
 
 @pytest.fixture(params=["empty_sources", "messy_sources", "large_sources"])
@@ -30,6 +33,16 @@ def test_active_users_are_within_two_percent(spark, source_dir):
     }
 
 
+def test_only_changed_dates_are_sketched_again(spark, tmp_path, target):
+    source_dir = write_sources(tmp_path, product_users=[user("u", "a")])
+    for sender, day in [("org-a", "2025-06-01"), ("u", "2025-06-02")]:
+        land(source_dir, "product_events", [delivery(day, "x", sender, day, day)])
+        stg_events_incremental(spark, source_dir, target_dir=target)
+        monthly = estimates.approx_active_users(spark, source_dir, target_dir=target)
+    assert by_key(monthly, "org_id", "active_users") == {"a": 2, None: 2}
+    assert Warehouse(spark, target).user_sketches.dates_changed_since(1) == {"2025-06-02"}
+
+
 def test_sketches_of_many_users_merge_without_double_counting(spark):
     mapped = spark.range(300_000).select(
         F.lit("a").alias("org_id"),

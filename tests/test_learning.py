@@ -122,6 +122,13 @@ def test_segments_are_settled_and_explain_most_of_the_spread(spark, request, sou
     assert to_own.sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_do_not_depend_on_the_order_of_rows(spark):
+    shares = np.random.default_rng(1).dirichlet(np.ones(5), size=200).tolist()
+    profiles = [(str(number), *row) for number, row in enumerate(shares)]
+    forwards, backwards = frame(spark, PROFILES, profiles), frame(spark, PROFILES, profiles[::-1])
+    assert_same(*(result_of(segments.with_segment(rows)) for rows in (forwards, backwards)))
+
+
 @pytest.mark.parametrize("different", [1, 3, 5, 6])
 def test_few_profiles_use_as_many_segments_as_they_can(spark, different):
     shares = [0.0] * 40 + [0.1**n for n in range(different - 1)]
