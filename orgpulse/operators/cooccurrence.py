@@ -1,18 +1,23 @@
 """Exact counts of the owners that items share, for the pairs that share enough of them.
 
-Pairing all the items of each owner would let one indiscriminate owner cost the square of the
-catalogue. Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids that without losing
-a pair: two items with ``n`` owners in common still meet after each sets aside its ``n - 1``
-broadest owners. Only the remaining owners propose candidates, and those set aside are then
-looked up for the candidates alone.
+Listing the pairs of each owner's items would cost the square of what the owner holds. Two things
+avoid that without losing a pair:
+
+- Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Two items with ``n`` owners in common
+  still meet after each sets aside its ``n - 1`` broadest owners. Only the remaining owners propose
+  candidates, and those set aside are then looked up for the candidates alone.
+- Bit masks. An owner's items are packed into a few masks, and each item adds up the masks of its
+  owners bit by bit. A pair becomes a row only once it is counted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.operators.keys import top_per_key
+from orgpulse.operators.ranking import with_position
 from orgpulse.sinks.scratch import materialize
 
+_ITEMS_PER_MASK = 32
 _ITEMS_PER_TILE = 256
 
 
@@ -27,47 +32,73 @@ def frequent_pairs(holdings: DataFrame, least_owners: int) -> DataFrame:
     breadths = frequent.groupBy("owner").agg(F.count("*").alias("breadth"))
     frequent = materialize(frequent.join(breadths, "owner"))
 
-    # The owners set aside are kept as an array, which has ``least_owners - 1`` entries.
-    broadest = top_per_key(frequent, ["item"], [F.desc("breadth"), "owner"], least_owners - 1, "n")
-    items = materialize(
-        broadest.groupBy("item", "owners").agg(F.collect_list("owner").alias("set_aside"))
-    )
-    set_aside = items.select("item", F.explode("set_aside").alias("owner"))
-    candidates = _count_candidates(frequent.join(set_aside, ["owner", "item"], "anti"))
+    items = materialize(_numbered_items(frequent, set_aside=least_owners - 1))
+    proposing = frequent.join(items, "item").where(~F.array_contains("set_aside", F.col("owner")))
+    candidates = _count_candidates(proposing.select("owner", "breadth", "number"))
     for side in "ab":
-        candidates = candidates.join(
-            items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}"
-        )
+        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        candidates = candidates.join(described, f"number_{side}")
+
+    set_aside = items.select(F.explode("set_aside").alias("owner")).distinct()
+    pairs = _add_set_aside_owners(candidates, frequent.join(set_aside, "owner", "semi"))
+    return _in_item_order(pairs.where(F.col("owners_both") >= least_owners))
+
+
+def _numbered_items(holdings: DataFrame, set_aside: int) -> DataFrame:
+    """Each item with the few owners that it has ``set_aside``, and a ``number``.
+
+    The most common items come first, so most of what anyone holds falls into the same few masks.
+    """
+    broadest = top_per_key(holdings, ["item"], [F.desc("breadth"), "owner"], set_aside, "place")
+    items = broadest.groupBy("item", "owners").agg(F.collect_list("owner").alias("set_aside"))
+    return with_position(items, "number", [F.desc("owners"), "item"])
+
+
+def _count_candidates(holdings: DataFrame) -> DataFrame:
+    """The ``proposers`` of each ``number_a < number_b``. A broad owner is cut into tiles."""
+    number, tiles = F.col("number"), F.ceil(F.col("breadth") / _ITEMS_PER_TILE)
+    mask_start = number - number % _ITEMS_PER_MASK
+    own_bit = F.pow(F.lit(2), number % _ITEMS_PER_MASK).cast("long")
+    masks = (
+        holdings.groupBy("owner", "breadth", mask_start.alias("start"))
+        .agg(F.bit_or(own_bit).alias("mask"))
+        .select("owner", "start", "mask", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+    )
+    sums = F.array(*(F.sum(F.getbit("mask", F.lit(bit))) for bit in range(_ITEMS_PER_MASK)))
+    return (
+        holdings.withColumn("tile", F.pmod(F.xxhash64(number), tiles))
+        .join(masks, ["owner", "tile"])
+        .where(mask_start <= F.col("start"))
+        .groupBy(number.alias("number_a"), "start")
+        .agg(sums.alias("sums"))
+        .select("number_a", "start", F.posexplode("sums").alias("bit", "proposers"))
+        .select("number_a", (F.col("start") + F.col("bit")).alias("number_b"), "proposers")
+        .where((F.col("proposers") > 0) & (F.col("number_a") < F.col("number_b")))
+    )
 
+
+def _add_set_aside_owners(candidates: DataFrame, their_holdings: DataFrame) -> DataFrame:
+    """Complete each candidate's count with the set-aside owners that hold both its items."""
     lookups = candidates.withColumn("owner", F.explode(F.array_union("set_aside_a", "set_aside_b")))
-    their_items = frequent.join(set_aside.select("owner").distinct(), "owner", "semi")
     for side in "ab":
-        held = their_items.select(
+        held = their_holdings.select(
             "owner", F.col("item").alias(f"item_{side}"), F.lit(True).alias(f"holds_{side}")
         )
         lookups = lookups.join(held, ["owner", f"item_{side}"], "left")
     both = F.max("proposers") + F.count_if(F.col("holds_a") & F.col("holds_b"))
-    return (
-        lookups.groupBy("item_a", "item_b", "owners_a", "owners_b")
-        .agg(both.alias("owners_both"))
-        .where(F.col("owners_both") >= least_owners)
-    )
+    pair = ["item_a", "item_b", "owners_a", "owners_b"]
+    return lookups.groupBy(*pair).agg(both.alias("owners_both"))
 
 
-def _count_candidates(holdings: DataFrame) -> DataFrame:
-    """Count the owners that propose each pair. A broad owner's work is cut into tiles."""
-    tiles = F.ceil(F.col("breadth") / _ITEMS_PER_TILE)
-    first = holdings.select(
-        "owner", F.col("item").alias("item_a"), F.pmod(F.xxhash64("item"), tiles).alias("tile")
-    )
-    second = holdings.select(
-        "owner",
-        F.col("item").alias("item_b"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-    )
-    return (
-        first.join(second, ["owner", "tile"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("proposers"))
+def _in_item_order(pairs: DataFrame) -> DataFrame:
+    def side(name: str) -> Column:
+        return F.struct(F.col(f"item_{name}").alias("item"), F.col(f"owners_{name}").alias("count"))
+
+    first, second = F.least(side("a"), side("b")), F.greatest(side("a"), side("b"))
+    return pairs.select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        first["count"].alias("owners_a"),
+        second["count"].alias("owners_b"),
+        "owners_both",
     )

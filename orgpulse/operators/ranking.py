@@ -14,22 +14,24 @@ from orgpulse.functions.basics import ColumnOrName
 from orgpulse.sinks.scratch import materialize
 
 
+def with_range(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut ``order`` into ranges of a task's size, and add each row's ascending ``_range``.
+
+    The ranges come from a sample, so they are fixed in storage before anything reads them twice.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], weight: Column
 ) -> DataFrame:
     """Add ``running_total``, the group's ``weight`` up to and including the row, and
     ``group_total``. ``order`` must leave no ties within a group; null is a group like any other.
     """
-    # The ranges come from a sample, so they are fixed in storage before two branches read them.
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {
-                "_group": F.struct(F.lit(0).alias("_all"), *group),
-                "_range": F.spark_partition_id(),
-                "_weight": weight,
-            }
-        )
-    )
+    # As a struct, a group can be joined on even if it is null or has no columns.
+    packed_group = F.struct(F.lit(0).alias("_all"), *group)
+    weighted = rows.withColumns({"_group": packed_group, "_weight": weight})
+    ranged = with_range(weighted, [*group, *order])
     ranges = Window.partitionBy("_group")
     offsets = (
         ranged.groupBy("_group", "_range")

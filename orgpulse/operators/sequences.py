@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgpulse.functions.times import interval, time_slot
+from orgpulse.operators.ranking import with_range
 from orgpulse.sinks.scratch import materialize
 
 # A funnel's slot is this many time limits long, so one event in this many is handled twice.
 _LIMITS_PER_FUNNEL_SLOT = 8
 _AS_OF_SLOT = timedelta(hours=1)
+_MOST_RANGES = 2**31
 
 
 def with_session_start(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
@@ -54,10 +56,15 @@ def session_transitions(events: DataFrame, key: str, gap: timedelta) -> DataFram
     """One ``(event, next_event)`` row per named event; ``next_event`` is null at a session's end.
 
     Events go by ``timestamp``, then ``uuid``. Nameless events keep a session alive but are
-    otherwise skipped.
+    otherwise skipped. A stuck clock can put any number of events into one slot, so slots are
+    also cut wherever a range of that order ends.
     """
-    slotted = with_slot(events.select(key, "timestamp", "uuid", "event"), gap)
-    slotted = slotted.repartition(key, "slot")
+    order = [key, "timestamp", "uuid"]
+    slotted = (
+        with_range(with_slot(events.select(*order, "event"), gap), order)
+        .withColumn("slot", F.col("slot") * _MOST_RANGES + F.col("_range"))
+        .repartition(key, "slot")
+    )
     name = F.col("event")
 
     in_slot = Window.partitionBy(key, "slot").orderBy(name.isNull(), "timestamp", "uuid")

@@ -24,8 +24,17 @@ GROUPS = {
 
 @pytest.fixture(scope="module")
 def values(spark):
+    """Rows in a session that keeps small ranges apart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     pairs = [(group, value) for group, members in GROUPS.items() for value in members]
-    return frame(spark, "id int, g string, value int", [(n, *p) for n, p in enumerate(pairs)])
+    return frame(session, "id int, g string, value int", [(n, *p) for n, p in enumerate(pairs)])
+
+
+def test_ranges_ascend_with_the_order(values):
+    ranges = by_key(ranking.with_range(values, ["id"]), "id", "_range")
+    in_order = [ranges[number] for number in sorted(ranges)]
+    assert in_order == sorted(in_order) and len(set(in_order)) == 8
 
 
 def test_positions_run_on_across_ranges(values):
@@ -64,6 +73,7 @@ def test_top_rows_of_each_key(values):
     ]
 
 
-def test_null_keys_match_in_a_null_safe_join(spark, values):
-    joined = join_null_safe(values, frame(spark, "g string, label int", [(None, 1)]), ["g"])
+def test_null_keys_match_in_a_null_safe_join(values):
+    labels = frame(values.sparkSession, "g string, label int", [(None, 1)])
+    joined = join_null_safe(values, labels, ["g"])
     assert rows_of(joined, "g", "label") == [(None, 1)] * len(GROUPS[None])

@@ -14,6 +14,7 @@ from tests.support.compare import by_key, rows_of
 from tests.support.rows import frame
 
 LIMIT = timedelta(minutes=30)
+COLUMNS = "timestamp timestamp_ntz, uuid int, key int, event string"
 
 
 class Event(NamedTuple):
@@ -43,7 +44,7 @@ HISTORIES = {
 def events(spark):
     rows = [event for history in HISTORIES.values() for event in history] + [(None, -1, -1, "a")]
     RNG.shuffle(rows)
-    return frame(spark, "timestamp timestamp_ntz, uuid int, key int, event string", rows)
+    return frame(spark, COLUMNS, rows)
 
 
 def test_transitions_cross_slots_but_not_sessions(events):
@@ -60,6 +61,16 @@ def test_transitions_cross_slots_but_not_sessions(events):
     assert Counter(rows_of(sequences.session_transitions(events, "key", LIMIT))) == expected
 
 
+def test_a_flood_at_one_instant_keeps_its_order_across_ranges(spark):
+    rng = random.Random(6)
+    names = rng.choices(["a", "b", "c", None], k=60_000)
+    flood = [Event(datetime(2025, 6, 1), number, 1, name) for number, name in enumerate(names)]
+    rng.shuffle(flood)
+    found = sequences.session_transitions(frame(spark, COLUMNS, flood), "key", LIMIT)
+    assert Counter(rows_of(found)) == Counter(pairwise([*filter(None, names), None]))
+    assert len(found.inputFiles()) > 1
+
+
 def test_funnel_depth_is_that_of_the_best_attempt(events):
     def depth(history, attempt):
         wanted = "abc-"[len(attempt)]
