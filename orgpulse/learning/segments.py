@@ -1,5 +1,7 @@
 """Usage segments: organizations clustered by the mix of feature categories that they use."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from orgpulse.workspace import Workspace
 SEGMENTS = 5
 SHARES = {category: f"{short}_share" for category, short in CATEGORIES.items()}
 
+_COMPARED_FITS = 3
 _MOST_STARTS = 20
 _POINTS_PER_TASK = 100_000
 
@@ -37,7 +40,7 @@ def with_segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if possible < 2:
         return profiles.withColumn("segment", F.lit(1))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES.values())))
-    model = _fit_without_empty_cluster(_in_fixed_order(points), possible)
+    model = _best_fit(_in_fixed_order(points), possible)
     sizes = model.summary.clusterSizes
     largest_first = sorted(range(possible), key=lambda cluster: -sizes[cluster])
     segment = F.array_position(F.lit(largest_first), F.col("prediction")).cast("int")
@@ -59,10 +62,16 @@ def _in_fixed_order(points: DataFrame) -> DataFrame:
     return points.repartition(tasks, "org_id").sortWithinPartitions("org_id")
 
 
-def _fit_without_empty_cluster(points: DataFrame, clusters: int) -> KMeansModel:
-    """An unlucky start can leave a cluster without members; then the next seed is tried."""
-    for seed in range(_MOST_STARTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=300).fit(points)
-        if all(model.summary.clusterSizes):
-            return model
-    raise RuntimeError(f"{_MOST_STARTS} starts of k-means all left a segment empty")
+def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """The tightest of a few fits, since k-means only finds a local optimum.
+
+    An unlucky start can leave a cluster without members; such a fit does not count.
+    """
+    fits = (
+        KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=300).fit(points)
+        for seed in range(_MOST_STARTS)
+    )
+    complete = list(islice((fit for fit in fits if all(fit.summary.clusterSizes)), _COMPARED_FITS))
+    if not complete:
+        raise RuntimeError(f"{_MOST_STARTS} starts of k-means all left a segment empty")
+    return min(complete, key=lambda fit: round(fit.summary.trainingCost, 6))
