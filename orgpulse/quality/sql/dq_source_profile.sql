@@ -20,7 +20,11 @@ texts(source_table, counted, content) AS (
     WHERE NOT counted OR t.id IS NOT NULL
 ),
 cells AS (
-    SELECT source_table, counted, column_name, content ->> column_name AS cell
+    SELECT
+        source_table,
+        counted,
+        column_name,
+        if(CAST(content -> column_name AS VARCHAR) = '-0.0', '0.0', content ->> column_name) AS cell
     FROM (SELECT *, unnest(json_keys(content)) AS column_name FROM texts)
 )
 SELECT

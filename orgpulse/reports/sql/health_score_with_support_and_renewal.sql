@@ -9,8 +9,8 @@ WITH outcomes AS (
     GROUP BY org_id
 ),
 anniversaries AS (
-    SELECT id, CAST(created_at + to_years(unnest(range(1, 100))) AS DATE) AS anniversary
-    FROM product_orgs
+    SELECT id, CAST(created_at + to_years(unnest(range(1, age + 2))) AS DATE) AS anniversary
+    FROM (SELECT *, greatest(2025 - year(created_at), 0) AS age FROM product_orgs)
 ),
 renewals AS (
     SELECT id AS org_id, CAST(min(anniversary) - DATE '2025-06-30' AS INT) AS days_to_renewal

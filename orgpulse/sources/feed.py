@@ -1,14 +1,11 @@
 """Turning landed JSON lines into raw events. A bad line gets a reason; it never fails the job."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import first_match
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.json_objects import with_json_object
-from orgpulse.functions.times import moment
 from orgpulse.sources.schemas import SCHEMAS
 
 LOADED = "loaded"
@@ -17,7 +14,8 @@ _EVENT_FIELDS = SCHEMAS["product_events"].fieldNames()
 _TEXT_FIELDS = ("uuid", "event", "distinct_id", "properties", "team_id")
 # Every field is first read as text, so that a value of the wrong type cannot spoil the others.
 _LINE_LAYOUT = f"struct<{', '.join(f'{name}: string' for name in _EVENT_FIELDS)}>"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
+_LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -65,8 +63,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _utc_time(text: Column) -> Column:
     """An ISO 8601 time with a zone offset as UTC; null if it names no real instant."""
-    instant = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+    local = F.regexp_extract(text, rf"\A({_LOCAL_TIME})(?:{_ZONE})\z", 1)
+    offset = F.when(text.endswith("Z"), "+00:00").otherwise(F.right(text, F.lit(len("+00:00"))))
+    return local.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
 
 
 def _changes(meta: Column) -> Column:

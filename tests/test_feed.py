@@ -66,6 +66,13 @@ def test_fields_load_as_text_and_times_as_utc(parse):
     assert row == ("7", None, ' "é"\n', '{"a":[1]}', "true", at("2025-07-01 01:05:12.5"))
 
 
+def test_any_offset_of_less_than_a_day_is_applied(parse):
+    zones = ["-00:00", "-00:30", "+05:45", "+23:59", "-23:59", "+24:00"]
+    loaded = loaded_events(parse(line(timestamp=f"2025-07-01T00:00:00{zone}") for zone in zones))
+    times = ["07-01 00:00", "07-01 00:30", "06-30 18:15", "06-30 00:01", "07-01 23:59"]
+    assert by_key(loaded, "line_id", "timestamp") == dict(enumerate(at(f"2025-{t}") for t in times))
+
+
 def test_only_real_changes_flag_a_line(parse):
     unflagged = [None, {}, {"changes": None}, {"changes": []}]
     unflagged += ['{"changes":[1]}', [{"changes": [1]}]]
