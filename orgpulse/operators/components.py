@@ -2,14 +2,15 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each
 pass merges every node into the neighbour with the smallest hash. The graph shrinks by a constant
-factor whatever its shape, so a chain needs only logarithmically many passes, and a hub is
-handled by aggregation and never as pairs of its neighbours.
+factor whatever its shape, so a chain needs only logarithmically many passes. A hub is handled by
+aggregation and salted joins, and never as pairs of its neighbours.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgpulse.sinks.scratch import materialize
+from orgpulse.operators.skew import join_spread
+from orgpulse.sinks.scratch import materialize, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,20 +18,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component``, which is an arbitrary node of the same component.
     """
-    links = materialize(links.toDF("a", "b"))
-    merges = []
-    while not merges or not links.isEmpty():
-        merges.append(_choose_leaders(links, seed=len(merges)))
-        contracted = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
-        links = materialize(
-            contracted.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _follow(earlier, "component", labels)
-    return labels
+    with scratch_scope() as keep:
+        links = materialize(links.toDF("a", "b"))
+        merges = []
+        while not merges or not links.isEmpty():
+            merges.append(_choose_leaders(links, seed=len(merges)))
+            contracted = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
+            links = materialize(
+                contracted.where(F.col("a") != F.col("b"))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                .distinct()
+            )
+        labels = merges.pop()
+        for step, earlier in enumerate(reversed(merges)):
+            labels = _follow(earlier, "component", materialize(labels) if step else labels)
+        return keep(labels)
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Like ``connected_components``, with each component named after its smallest node."""
+    labels = connected_components(links)
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = join_spread(labels, smallest, ["component"], by=["node"])
+    return named.select("node", F.col("smallest").alias("component"))
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -48,9 +58,6 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in the column ``name`` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
-    return (
-        rows.join(lookup, F.col(name) == F.col("_from"), "left")
-        .withColumn(name, F.coalesce("_to", name))
-        .drop("_from", "_to")
-    )
+    lookup = leaders.select(F.col("node").alias(name), F.col("component").alias("_leader"))
+    followed = join_spread(rows, lookup, [name], by=rows.columns, how="left")
+    return followed.withColumn(name, F.coalesce("_leader", name)).select(*rows.columns)

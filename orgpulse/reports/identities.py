@@ -8,6 +8,7 @@ from orgpulse.functions.basics import first_match, normalized, or_zero
 from orgpulse.functions.json_objects import with_json_values
 from orgpulse.models.staging import stage_with_properties
 from orgpulse.operators.components import connected_components
+from orgpulse.operators.skew import join_spread
 from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
 
@@ -83,7 +84,7 @@ def stitch(staged: DataFrame, users: DataFrame) -> DataFrame:
     )
     sent = counts.groupBy("distinct_id").agg(F.sum("events").alias("events"))
     return (
-        members.join(groups, "component")
+        join_spread(members, groups, ["component"], by=["distinct_id"])
         .join(sent, "distinct_id", "left")
         .select(
             "distinct_id",

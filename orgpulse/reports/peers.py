@@ -10,6 +10,7 @@ from orgpulse.models.daily_activity import dated_since
 from orgpulse.operators.components import connected_components
 from orgpulse.operators.keys import join_null_safe
 from orgpulse.operators.ranking import distribution, median_of, share_of_others_below
+from orgpulse.operators.skew import join_spread
 from orgpulse.periods import RECENT_DAYS
 from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
@@ -69,7 +70,7 @@ def family_links(organizations: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     firsts = traits.groupBy("kind", "value").agg(F.min("org_id").alias("first_org_id"))
     return (
-        traits.join(firsts, ["kind", "value"])
+        join_spread(traits, firsts, ["kind", "value"], by=["org_id"])
         .where(F.col("org_id") != F.col("first_org_id"))
         .select("org_id", "first_org_id")
     )
@@ -89,7 +90,8 @@ def families(organizations: DataFrame, accounts: DataFrame) -> DataFrame:
         F.count("*").alias("family_size"),
         F.sum(paid_arr(F.col("current_arr"))).alias("family_arr"),
     )
-    return members.join(totals, "component").drop("component", "current_arr")
+    totalled = join_spread(members, totals, ["component"], by=["org_id"])
+    return totalled.drop("component", "current_arr")
 
 
 def customer_families(spark: SparkSession, source_dir: str, **options) -> DataFrame:

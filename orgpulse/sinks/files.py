@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder for listing, and for reading and publishing small text files."""
+    """A folder for listing, and for reading and publishing small files."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -21,6 +22,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, child: str) -> bool:
+        return self._fs.exists(self._new_path(self._root, child))
+
     def read_text(self, child: str) -> str:
         stream = self._fs.open(self._new_path(self._root, child))
         try:
@@ -29,20 +33,32 @@ class Folder:
             stream.close()
 
     def publish_text(self, child: str, text: str) -> None:
+        self.publish_bytes(child, text.encode())
+
+    def publish_bytes(self, child: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; fail if it is already there."""
         final = self._new_path(self._root, child)
         draft = self._new_path(final.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run")
 
-    def make_temporary_subfolder(self) -> str:
-        """Make a new, empty subfolder that is removed when the application ends."""
-        made = self._new_path(self._root, f"orgpulse-temporary-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return made.toString()
+
+class TemporaryFolder(Folder):
+    """A new, empty subfolder of ``parent`` that is removed when the application ends, or before.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/orgpulse-temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgpulse.sinks.files import Folder
+from orgpulse.sinks.files import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_Owner = list[TemporaryFolder] | None
+_current_owner: ContextVar[_Owner] = ContextVar("scratch_owner", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -15,25 +22,65 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/orgpulse-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder that all executors reach, and that lasts until the application ends."""
+    return TemporaryFolder(spark, _shared_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a new scratch table that lasts until the application ends.
+    """Compute ``rows`` once, into a new scratch table.
 
     Unlike a cache, the table outlives executors. Unlike a checkpoint, it tells Spark its true
-    size, so that later joins broadcast it if, and only if, it is small.
+    size, so that later joins broadcast it if, and only if, it is small. It lasts until the
+    enclosing ``scratch_scope`` ends, or else the application.
     """
+    return _store(rows, _current_owner.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` makes within the block when the block ends.
+
+    Yields a function ``keep``, which materializes a result that is to outlast the block.
+    """
+    outer, own = _current_owner.get(), []
+    token = _current_owner.set(own)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _current_owner.reset(token)
+        for folder in own:
+            folder.remove()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in the block free its shuffle files, not leave them to garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def _store(rows: DataFrame, owner: _Owner) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{Folder(spark, _shared_folder(spark)).make_temporary_subfolder()}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = temporary_folder(spark)
+    if owner is not None:
+        owner.append(folder)
+    with freeing_shuffles(spark):
+        rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The configured folder. Only a local session may fall back on a temporary one."""
+    """The configured folder. Only a session in one process may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orgpulse-"))
     return context.getCheckpointDir()
