@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of all rows."""
+"""Joins of large tables, in which one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ROWS_PER_WAY = 128
+_BITMAP_WORDS = 1 << 21
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,16 +22,22 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def join_spread(
     rows: DataFrame, table: DataFrame, key: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_salted``, unless ``table`` is small enough for Spark to broadcast it."""
+    if fits_broadcast(table):
+        return rows.join(table, list(key), how)
+    return join_salted(rows, table, key, by, how)
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join of ``rows`` to ``table`` that spreads the hot keys of ``rows``.
 
-    A small table is left to Spark's broadcast. Otherwise the busiest keys, twice as many as there
-    are shuffle partitions, are salted by a hash of the columns ``by``, and their rows of ``table``
-    are repeated for each salt. Any other key can fill half of an average partition at most.
-    ``rows`` is read twice, so it should be cheap to compute.
+    The busiest keys, twice as many as there are shuffle partitions, are salted by a hash of the
+    columns ``by``, and their rows of ``table`` are repeated for each salt. Any other key can fill
+    half of an average partition at most. ``rows`` is read twice, so it should be cheap to compute.
     """
-    if fits_broadcast(table):
-        return rows.join(table, list(key), how)
     partitions = shuffle_partitions(rows.sparkSession)
     hashed_key = F.xxhash64(*key)
     ways = F.least(F.ceil(F.col("_rows") / _ROWS_PER_WAY), F.lit(partitions))
@@ -51,3 +58,17 @@ def join_spread(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     repeated = with_ways(table).withColumn("_salt", every_salt)
     return salted.drop("_ways").join(repeated.drop("_ways"), [*key, "_salt"], how).drop("_salt")
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spare a join the shuffle of most rows whose key ``table`` lacks; no matching row is lost.
+
+    The keys of ``table`` are broadcast as the non-zero words of a bitmap of fixed size. It rules
+    out less as it fills, and little beyond a few hundred million keys.
+    """
+    hashed = F.xxhash64(*key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(flag) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
