@@ -26,7 +26,7 @@ from orgpulse.llm.tasks import Columns, list_array, map_values, matrix_rows, who
 from orgpulse.llm.words import Words
 from orgpulse.operators.components import smallest_reachable
 from orgpulse.operators.keys import first_per_key
-from orgpulse.operators.skew import join_spread
+from orgpulse.operators.skew import join_salted, join_spread, possible_matches
 from orgpulse.sinks.scratch import materialize, scratch_scope
 
 _TEXTS_PER_SLICE = 256
@@ -134,7 +134,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         .where(F.col("texts") > 1)
         .drop("texts")
     )
-    members = join_spread(placed, pivots, ["bucket"], ["doc_id"])
+    sharing = possible_matches(placed, pivots, ["bucket"])
+    members = join_salted(sharing, pivots, ["bucket"], ["doc_id"])
     return members.where(F.col("doc_id") != F.col("pivot"))
 
 
@@ -145,11 +146,14 @@ def _compare_with_pivots(
     pairs = members.select("doc_id", "pivot").distinct()
     involved = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     wanted = materialize(originals.select("doc_id", "digest").join(involved, "doc_id"))
-    # Not an equality, which Spark would make a join key and so compute for every text.
-    their_texts = texts.join(wanted, "doc_id").where(F.startswith(_digest(), F.col("digest")))
+    their_texts = (
+        possible_matches(texts, wanted, ["doc_id"])
+        .withColumn("digest", _digest())
+        .join(wanted, ["doc_id", "digest"])
+    )
     sets = materialize(
         map_values(
-            first_per_key(their_texts, ["doc_id"], [F.col("digest")]),
+            first_per_key(their_texts, ["doc_id", "digest"], [F.col("digest")]),
             F.col("text"),
             similarity.elements,
             "own array<long>",
@@ -157,7 +161,7 @@ def _compare_with_pivots(
         )
     )
     return (
-        join_spread(pairs, sets.toDF("pivot", "pivots"), ["pivot"], ["doc_id"])
+        join_salted(pairs, sets.toDF("pivot", "pivots"), ["pivot"], ["doc_id"])
         .join(sets, "doc_id")
         .select(
             "doc_id",
@@ -196,7 +200,7 @@ def _links_between_classes(
         .drop("classes")
     )
     unsettled = materialize(
-        join_spread(labelled, mixed, ["bucket"], ["doc_id"])
+        join_salted(labelled, mixed, ["bucket"], ["doc_id"])
         .join(compared.drop("difference"), ["doc_id", "pivot"])
         .withColumn("is_minor", F.col("class_id") != F.col("largest"))
     )
@@ -238,7 +242,7 @@ def _deal_into_tiles(unsettled: DataFrame, threshold: float, tile_load: int) ->
         ),
     )
     return (
-        join_spread(unsettled, layouts, ["bucket"], ["doc_id"])
+        join_salted(unsettled, layouts, ["bucket"], ["doc_id"])
         .where(distance + (1 - threshold) + 10 * _ROUNDING >= F.col("nearest_minor"))
         .withColumn("block", block)
         .select("bucket", "doc_id", "pivot", "class_id", "block", tiles.alias("tiles"))
