@@ -1,10 +1,14 @@
 """Joins of large tables, in which one key may hold a large share of all rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgpulse.functions.basics import first_match
+from orgpulse.sinks.scratch import freeing_shuffles
+
 _ROWS_PER_WAY = 128
 _BITMAP_WORDS = 1 << 21
 
@@ -36,28 +40,14 @@ def join_salted(
 
     The busiest keys, twice as many as there are shuffle partitions, are salted by a hash of the
     columns ``by``, and their rows of ``table`` are repeated for each salt. Any other key can fill
-    half of an average partition at most. ``rows`` is read twice, so it should be cheap to compute.
+    half of an average partition at most. Finding the busiest keys takes a pass over ``rows``.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    hashed_key = F.xxhash64(*key)
-    ways = F.least(F.ceil(F.col("_rows") / _ROWS_PER_WAY), F.lit(partitions))
-    hot = (
-        rows.groupBy(hashed_key.alias("_hot"))
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > _ROWS_PER_WAY)
-        .orderBy(F.desc("_rows"), "_hot")
-        .limit(2 * partitions)
-        .select("_hot", ways.alias("_ways"))
-    )
-
-    def with_ways(side: DataFrame) -> DataFrame:
-        marked = side.join(F.broadcast(hot), hashed_key == F.col("_hot"), "left")
-        return marked.withColumn("_ways", F.coalesce("_ways", F.lit(1))).drop("_hot")
-
-    salted = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(*by), F.col("_ways")))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    repeated = with_ways(table).withColumn("_salt", every_salt)
-    return salted.drop("_ways").join(repeated.drop("_ways"), [*key, "_salt"], how).drop("_salt")
+    ways = _ways_per_key(rows, key)
+    if ways is None:
+        return rows.join(table, list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*by), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def possible_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -72,3 +62,18 @@ def possible_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> D
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(flag) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
+def _ways_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """Into how many parts each row's key is split, or None if no key needs it."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    hashed = f"xxhash64(`{'`, `'.join(key)}`)"
+    counts = rows.groupBy(F.expr(hashed)).count().where(F.col("count") > _ROWS_PER_WAY)
+    with freeing_shuffles(rows.sparkSession):
+        busiest = counts.orderBy(F.desc("count")).take(2 * partitions)
+    hashes_by_ways = defaultdict(list)
+    for key_hash, count in busiest:
+        ways = min(1 << (count // _ROWS_PER_WAY).bit_length(), partitions)
+        hashes_by_ways[ways].append(f"{key_hash}L")
+    cases = [(F.expr(f"{hashed} IN ({', '.join(keys)})"), n) for n, keys in hashes_by_ways.items()]
+    return first_match(cases, 1) if cases else None
