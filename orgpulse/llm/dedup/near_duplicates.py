@@ -144,7 +144,11 @@ def _compare_with_pivots(
 ) -> DataFrame:
     """Each distinct pair of a member and its pivot, with their sizes and their ``difference``."""
     pairs = members.select("doc_id", "pivot").distinct()
-    involved = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
+    involved = (
+        members.select(F.posexplode(F.array("doc_id", "pivot")).alias("side", "doc_id"))
+        .groupBy("doc_id")
+        .agg((F.min("side") == 0).alias("is_member"), (F.max("side") == 1).alias("is_pivot"))
+    )
     wanted = materialize(originals.select("doc_id", "digest").join(involved, "doc_id"))
     their_texts = (
         possible_matches(texts, wanted, ["doc_id"])
@@ -157,12 +161,13 @@ def _compare_with_pivots(
             F.col("text"),
             similarity.elements,
             "own array<long>",
-            ["doc_id"],
+            ["doc_id", "is_member", "is_pivot"],
         )
     )
+    pivot_sets = sets.where("is_pivot").select("doc_id", "own").toDF("pivot", "pivots")
     return (
-        join_salted(pairs, sets.toDF("pivot", "pivots"), ["pivot"], ["doc_id"])
-        .join(sets, "doc_id")
+        join_salted(pairs, pivot_sets, ["pivot"], ["doc_id"])
+        .join(sets.where("is_member"), "doc_id")
         .select(
             "doc_id",
             "pivot",
