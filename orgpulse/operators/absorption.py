@@ -1,108 +1,120 @@
 """The chance that a walk through a Markov chain ends in success, from every state.
 
-Plain iteration would need a pass for each step of the longest likely walk. Walks spend nearly
-all their steps in a few busy states, though. Those form a core of fixed size whose equations
-are solved directly, as a small matrix. The long tail of rare states stays in Spark and is
-iterated against the core, which takes few passes because walks soon leave it.
+The chances ``x`` solve ``x - P x = b``, where ``P`` holds the chances of the steps between states
+and ``b`` those of succeeding at once. Plain iteration would need a pass for each step of the
+longest likely walk. GMRES (Saad and Schultz, 1986) combines all its passes so far in the best way,
+so a slow cycle costs it only a pass or two more. Every vector is a column of a table in Spark; only
+inner products come back from a pass.
 """
 
-import math
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgpulse.sinks.scratch import materialize
+from orgpulse.functions.basics import or_zero, sum_if
+from orgpulse.operators.skew import join_spread
+from orgpulse.sinks.scratch import materialize, scratch_scope
+
+TOLERANCE = 1e-12
+MOST_PASSES = 400
+_PASSES_PER_RESTART = 80
 
-# The core's matrix takes 32 MB at this size.
-CORE_STATES = 2048
-TOLERANCE = 1e-10
 
-_OUTCOMES = ("success", "failure")
+class NotConverged(RuntimeError):
+    """The equations were not solved to the tolerance within the allowed passes."""
 
 
-def success_probability(steps: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
+def success_probability(steps: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
     """Each ``state`` with its ``success`` chance over walks of any length.
 
     ``steps`` says how many ``times`` a walk went from ``state`` to ``next_state``. That is null
-    where the walk ended, and ``succeeded`` then tells how. Every walk must end. The chances of
-    success and of failure both grow from zero, so what they lack of 1 bounds the error.
+    where the walk ended, and ``succeeded`` then tells how. Every walk must end. A state from which
+    no path leads to success gets exactly 0.
     """
+    with scratch_scope() as keep:
+        moves = _skip_forced_moves(_chances(steps))
+        wins = F.col("next_state").isNull() & F.col("succeeded")
+        states = moves.groupBy("state").agg(
+            F.lit(0.0).alias("success"), sum_if(wins, "chance").alias("residual")
+        )
+        (error,) = states.agg(F.sqrt(or_zero(F.sum(F.col("residual") ** 2)))).first()
+        allowed = TOLERANCE * error
+        for done in range(0, most_passes, _PASSES_PER_RESTART):
+            passes = min(_PASSES_PER_RESTART, most_passes - done)
+            states, error = _minimize_residual(states, moves, passes, allowed)
+            if error <= allowed:
+                return keep(states.select("state", "success"))
+        raise NotConverged(f"a residual of {error:.1e} is left after {most_passes} passes")
+
+
+def _chances(steps: DataFrame) -> DataFrame:
     # Steps that stay in their state only delay the outcome.
     leaving = steps.where(~F.col("state").eqNullSafe(F.col("next_state")))
     totals = leaving.groupBy("state").agg(F.sum("times").alias("total"))
-    busiest = totals.orderBy(F.desc("total"), "state").limit(core_states).toArrow()["state"]
-    moves = materialize(_moves(leaving.join(totals, "state"), busiest))
-    core = _Core(busiest, moves.where(F.col("row").isNotNull()))
-    from_tail = moves.where(F.col("row").isNull())
-
-    tail = from_tail.select("state", *_OUTCOMES).limit(0)
-    undecided, undecided_before = 1 - F.col("success") - F.col("failure"), math.inf
-    settled = from_tail.isEmpty()
-    while not settled:
-        tail = materialize(_one_step(from_tail, "state", core.solve(tail).unionByName(tail)))
-        worst, total = tail.agg(F.max(undecided), F.sum(undecided)).first()
-        # Rounding noise can keep the bound above the tolerance; a pass then gains nothing.
-        settled, undecided_before = worst <= TOLERANCE or total >= undecided_before, total
-    return core.solve(tail).unionByName(tail).select("state", "success")
-
-
-def _moves(steps: DataFrame, core_names: pa.ChunkedArray) -> DataFrame:
-    """Each step's ``chance``, and its ``row`` and ``column`` if it starts or ends in the core."""
-    numbered = pa.table({"state": core_names, "row": np.arange(len(core_names))})
-    core = steps.sparkSession.createDataFrame(numbered)
-    ends, succeeded = F.col("next_state").isNull(), F.col("succeeded")
-    return (
-        steps.join(core, "state", "left")
-        .join(core.toDF("next_state", "column"), "next_state", "left")
-        .select(
-            "state",
-            "next_state",
-            "row",
-            "column",
-            (F.col("times") / F.col("total")).alias("chance"),
-            (ends & succeeded).cast("double").alias("success"),
-            (ends & ~succeeded).cast("double").alias("failure"),
-        )
+    return join_spread(leaving, totals, ["state"], by=["next_state"]).select(
+        "state", "next_state", "succeeded", (F.col("times") / F.col("total")).alias("chance")
     )
 
 
-def _one_step(moves: DataFrame, origin: str, known: DataFrame) -> DataFrame:
-    """The outcomes of each ``origin`` of moves, given those ``known`` for where they lead."""
-    later = known.select(
-        F.col("state").alias("next_state"), *(F.col(o).alias(f"later_{o}") for o in _OUTCOMES)
+def _skip_forced_moves(moves: DataFrame) -> DataFrame:
+    """Lead moves past the states that have only one way on. Each pass halves a chain of those."""
+    while True:
+        moves = materialize(moves)
+        forced = moves.where(F.col("chance") == 1).select(
+            F.col("state").alias("next_state"), F.struct("next_state", "succeeded").alias("then")
+        )
+        joined = join_spread(moves, forced, ["next_state"], by=["state"], how="left")
+        if joined.where(F.col("then").isNotNull()).isEmpty():
+            return moves
+        onward = F.coalesce("then", F.struct("next_state", "succeeded")).alias("onward")
+        moves = joined.select("state", "chance", onward).select("state", "onward.*", "chance")
+
+
+def _minimize_residual(
+    states: DataFrame, moves: DataFrame, passes: int, allowed: float
+) -> tuple[DataFrame, float]:
+    """One cycle of GMRES: ``states`` with a better ``success``, and the norm of their ``residual``.
+
+    ``basis`` grows by one orthogonal vector per pass. ``images`` says how ``v - P v`` is made up of
+    the basis, for each of its vectors ``v`` but the newest.
+    """
+    rows = states.select("state", "success", F.array("residual").alias("basis"))
+    gram, images = np.zeros((passes, passes)), np.zeros((passes + 1, passes))
+    for newest in range(passes):
+        rows, size = materialize(_with_image(rows, moves, newest)), newest + 1
+        products = (_products(vector, size) for vector in (f"basis[{newest}]", "image"))
+        overlaps, parts = rows.agg(*products).first()
+        gram[newest, :size] = gram[:size, newest] = overlaps
+        lengths, start = np.sqrt(np.diag(gram)[:size]), np.eye(size)[0]
+        weights = np.linalg.lstsq(lengths[:, None] * images[:size, :newest], lengths * start)[0]
+        left = start - images[:size, :newest] @ weights
+        error = float(np.linalg.norm(lengths * left))
+        if error <= allowed or size == passes:
+            break
+        images[:size, newest] = np.linalg.solve(gram[:size, :size], parts)
+        images[size, newest] = lengths[newest]
+        fresh = (F.col("image") - _combined(images[:size, newest])) / float(lengths[newest])
+        rows = rows.select("state", "success", F.array_append("basis", fresh).alias("basis"))
+    better = (F.col("success") + _combined(np.append(weights, 0))).alias("success")
+    return rows.select("state", better, _combined(left).alias("residual")), error
+
+
+def _with_image(rows: DataFrame, moves: DataFrame, index: int) -> DataFrame:
+    vector = F.col("basis")[index]
+    values = rows.select(F.col("state").alias("next_state"), vector.alias("value"))
+    stepped = (
+        join_spread(moves, values, ["next_state"], by=["state"])
+        .groupBy("state")
+        .agg(F.sum(F.col("chance") * F.col("value")).alias("image"))
     )
-    totals = [F.sum(F.col("chance") * F.coalesce(f"later_{o}", o)).alias(o) for o in _OUTCOMES]
-    return moves.join(later, "next_state", "left").groupBy(origin).agg(*totals)
-
-
-class _Core:
-    """The equations of the busiest states, built from the moves that start in them."""
-
-    def __init__(self, names: pa.ChunkedArray, moves: DataFrame):
-        self._names, size = names, len(names)
-        self._leaving = moves.where(F.col("column").isNull())
-        inner = moves.where(F.col("column").isNotNull()).select("row", "column", "chance").toArrow()
-        chances = np.zeros((size, size))
-        chances[inner["row"].to_numpy(), inner["column"].to_numpy()] = inner["chance"].to_numpy()
-        self._linked = chances > 0
-        self._expected_visits = np.linalg.inv(np.eye(size) - chances)
-
-    def solve(self, tail: DataFrame) -> DataFrame:
-        """The outcomes of the core's states, given those of the tail."""
-        gains = _one_step(self._leaving, "row", tail).toArrow()
-        solved = {"state": self._names}
-        for outcome in _OUTCOMES:
-            gain = np.zeros(len(self._names))
-            gain[gains["row"].to_numpy()] = gains[outcome].to_numpy()
-            # Inversion leaves noise where no path exists, and "never" must stay exactly zero.
-            solved[outcome] = np.where(self._can_reach(gain > 0), self._expected_visits @ gain, 0)
-        return tail.sparkSession.createDataFrame(pa.table(solved))
-
-    def _can_reach(self, goals: np.ndarray) -> np.ndarray:
-        reached, newest = goals, goals
-        while newest.any():
-            newest = self._linked[:, newest].any(axis=1) & ~reached
-            reached = reached | newest
-        return reached
+    return rows.join(stepped, "state", "left").withColumn("image", vector - or_zero("image"))
+
+
+def _products(vector: str, size: int) -> Column:
+    """Aggregate: the inner products of a vector with the basis."""
+    return F.expr(f"array({', '.join(f'nvl(sum(basis[{n}] * {vector}), 0)' for n in range(size))})")
+
+
+def _combined(weights: np.ndarray) -> Column:
+    terms = F.zip_with("basis", F.lit(weights), lambda entry, weight: entry * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from orgpulse.operators.absorption import success_probability
+from orgpulse.operators.absorption import NotConverged, success_probability
 from orgpulse.operators.components import connected_components
 from orgpulse.operators.cooccurrence import frequent_pairs
 from orgpulse.reports.journeys import ai_path_probability
@@ -66,24 +66,35 @@ def solved_directly(steps):
     return dict(zip(states, np.linalg.solve(equations, successes)))
 
 
-@pytest.mark.parametrize("core_states", [5, 100])
-def test_success_chances_with_and_without_a_tail(spark, core_states):
+@pytest.mark.parametrize("rare_states", [12, 2500])
+def test_success_chances_take_a_few_dozen_passes_despite_slow_cycles(spark, rare_states):
     rng = random.Random(7)
-    busy, rare = [f"busy {n}" for n in range(4)], [f"rare {n}" for n in range(12)]
+    busy, rare = [f"busy {n}" for n in range(4)], [f"rare {n}" for n in range(rare_states)]
     steps = [(a, b, False, rng.randint(1, 5000)) for a in busy for b in busy]
     steps += [(a, None, won, rng.randint(400, 900)) for a in busy for won in (True, False)]
     for state in rare:
         steps += [(rng.choice(busy), state, False, 1), (state, rng.choice(busy), False, 1)]
     steps += [(rare[0], rare[0], False, 10**9), (rare[0], rare[1], False, 1)]
     steps += [(rare[1], "doomed", False, 1), ("doomed", "end", False, 1), ("end", None, False, 99)]
+    steps += [("ping", "pong", False, 20), ("pong", "ping", False, 19), ("pong", None, True, 1)]
+    for here, there in ("xy", "yz", "zx"):
+        steps += [(here, there, False, 500), (here, rng.choice(busy), False, 1)]
+    steps += [(f"link {n}", f"link {n + 1}" if n < 99 else "x", False, 1) for n in range(100)]
 
-    chances = success_probability(frame(spark, STEPS, steps), core_states)
+    chances = success_probability(frame(spark, STEPS, steps), most_passes=36)
 
     found = by_key(chances, "state", "success")
     assert found == pytest.approx(solved_directly(steps), abs=1e-9)
     assert found["doomed"] == found["end"] == 0
 
 
+def test_too_few_passes_are_an_error(spark):
+    steps = [(str(n), str((n + 1) % 9), False, 5) for n in range(9)]
+    steps += [(str(n), None, n == 0, 1) for n in range(9)]
+    with pytest.raises(NotConverged):
+        success_probability(frame(spark, STEPS, steps), most_passes=3)
+
+
 @pytest.mark.parametrize("sources", ["empty_sources", "messy_sources", "sample_sources"])
 def test_ai_paths_solve_the_equations_of_the_sessions(spark, request, sources):
     source_dir = request.getfixturevalue(sources)
