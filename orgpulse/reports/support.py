@@ -7,7 +7,9 @@ from orgpulse.functions.json_objects import with_json_values
 from orgpulse.functions.times import seconds_between
 from orgpulse.models.daily_activity import dated_through
 from orgpulse.models.staging import map_events, stage_with_properties
+from orgpulse.operators.skew import join_spread
 from orgpulse.periods import RECENT_DAYS
+from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
 
 OPENED, REPLIED, RESOLVED = "issue:opened", "issue:replied", "issue:resolved"
@@ -16,31 +18,34 @@ OPENED, REPLIED, RESOLVED = "issue:opened", "issue:replied", "issue:resolved"
 def support_load(issue_events: DataFrame) -> DataFrame:
     """Count each organization's opened issues, and time their first reply and resolution.
 
-    An issue is an ``issue_no`` within an organization. Clocks differ between senders, so a step
-    that seems to come before the opening counts as immediate.
+    An issue is an ``issue_no`` within an organization. Only a step at or after its first opening
+    can answer or resolve it; ``out_of_order_issues`` counts those that also have an earlier one.
     """
-
-    def first(step: str) -> Column:
-        return F.min(F.when(F.col("event") == step, F.col("timestamp")))
+    issue, at, opened = ["org_id", "issue_no"], F.col("timestamp"), F.col("opened_at")
+    steps = materialize(
+        with_json_values(issue_events, "properties", issue_no="number").select(*issue, "event", at)
+    ).where(F.col("issue_no").isNotNull())
+    first_opening = F.min(at).alias("opened_at")
+    openings = steps.where(F.col("event") == OPENED).groupBy(issue).agg(first_opening)
 
     def minutes_to(step: str) -> Column:
-        minutes = seconds_between(first(OPENED), first(step)) / 60
-        return F.when(minutes < 0, 0.0).otherwise(minutes)
+        counts = (F.col("event") == step) & (at >= opened)
+        return F.min(F.when(counts, seconds_between(opened, at))) / 60
 
     return (
-        with_json_values(issue_events, "properties", issue_no="number")
-        .groupBy("org_id", "issue_no")
+        join_spread(steps, openings, issue, by=["timestamp"])
+        .groupBy(issue)
         .agg(
-            (F.col("issue_no").isNotNull() & first(OPENED).isNotNull()).alias("is_opened"),
             minutes_to(REPLIED).alias("to_reply"),
             minutes_to(RESOLVED).alias("to_resolve"),
+            F.bool_or(at < opened).alias("is_out_of_order"),
         )
-        .where("is_opened")
         .groupBy("org_id")
         .agg(
             F.count("*").alias("opened_issues"),
             F.count("to_reply").alias("answered_issues"),
             F.count("to_resolve").alias("resolved_issues"),
+            F.count_if("is_out_of_order").alias("out_of_order_issues"),
             F.avg("to_reply").alias("mean_minutes_to_reply"),
             F.avg("to_resolve").alias("mean_minutes_to_resolve"),
         )
