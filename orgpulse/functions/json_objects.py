@@ -18,6 +18,12 @@ _STRICT = {
 # A string token, and all of it but the opening quote. It never backtracks on long texts.
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
+# Everything up to the next number outside of strings, and that number if it is a valid value.
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
+_NUMBER_MARK = "number-7f3c9e1ab54d:"
 _TYPES_BY_FIRST_CHARACTER = {
     _STRING_MARK: "string",
     "{": "object",
@@ -45,6 +51,20 @@ def with_json_object(rows: DataFrame, source: str, layout: str, output: str) ->
     )
 
 
+def protect_numbers(json_text: Column) -> Column:
+    """Wrap each number in a marked string, because the parser would make 1.5 of 1.50.
+
+    The text stays exactly as valid or invalid as it was.
+    """
+    return F.regexp_replace(json_text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(value: Column) -> Column:
+    """Undo ``protect_numbers`` in a parsed value: a number, or the text of an array or object."""
+    unwrapped = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"|^{_NUMBER_MARK}', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unwrapped).otherwise(value)
+
+
 def with_json_values(rows: DataFrame, source: str, **json_types: str) -> DataFrame:
     """Add a text column for each named top-level key of the object in ``source``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import first_match
 from orgpulse.functions.events import EXTRACTED_AT
-from orgpulse.functions.json_objects import with_json_object
+from orgpulse.functions.json_objects import protect_numbers, restore_numbers, with_json_object
 from orgpulse.sources.schemas import SCHEMAS
 
 LOADED = "loaded"
@@ -23,11 +23,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of ``blank``, ``malformed`` (not one strict JSON
     object), ``no_uuid``, ``bad_time`` and ``loaded``. ``delivery`` is a raw event as a struct.
+    A number in a text field keeps the very digits that it was written with.
     """
     fields = F.col("fields")
-    read = with_json_object(lines, "line", _LINE_LAYOUT, "fields").withColumns(
+    protected = lines.withColumn("json", protect_numbers(F.col("line")))
+    read = with_json_object(protected, "json", _LINE_LAYOUT, "fields").withColumns(
         {
-            **{name: fields[name] for name in _TEXT_FIELDS},
+            **{name: restore_numbers(fields[name]) for name in _TEXT_FIELDS},
             "timestamp": _utc_time(fields["timestamp"]),
             EXTRACTED_AT: _utc_time(fields[EXTRACTED_AT]),
             "_airbyte_meta": F.struct(_changes(fields["_airbyte_meta"]).alias("changes")),
@@ -75,4 +77,4 @@ def _changes(meta: Column) -> Column:
     is_empty_list = (text == "[]") & items.isNotNull()
     # ``meta`` reads the same whether the line held an object or a string that spells one.
     is_nested = F.get_json_object("line", "$._airbyte_meta.changes").isNotNull()
-    return F.when(text.isNotNull() & ~is_empty_list & is_nested, text)
+    return F.when(text.isNotNull() & ~is_empty_list & is_nested, restore_numbers(text))
