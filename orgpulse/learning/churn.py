@@ -28,6 +28,7 @@ from orgpulse.workspace import Workspace
 
 FEATURES = ("log_days", "log_days_lately", "log_days_before", "log_events", "days_since_active")
 LATELY_DAYS = 14
+MODEL_LIFE_DAYS = 7
 FEATURE_DAYS = 2 * RECENT_DAYS
 # Churn is rare and the features overlap, so the weights are held back a little.
 PENALTY = 10.0
@@ -68,7 +69,7 @@ def train_churn_model(model: Table, org_days: DataFrame, scoring_date: date) ->
     """Store the weights for the latest cases whose outcome was settled before ``scoring_date``."""
     cut = days_before(scoring_date, RECENT_DAYS + 1)
     weights = fit_churn(churn_cases(org_days, cut))
-    model.replace(weights_table(model.spark, weights), notes={"trained_on": cut.isoformat()})
+    model.replace(weights_table(model.spark, weights), notes={"made_for": str(scoring_date)})
 
 
 def score_churn(model: Table, org_days: DataFrame, cut: date) -> DataFrame:
@@ -81,9 +82,10 @@ def churn_risk_model(spark: SparkSession, source_dir: str, **options) -> DataFra
     """Train and store the churn model as of 30 days ago, and set its scores against the outcome.
 
     Neither the model nor the scores use anything that happened since, so this is a fair trial.
+    The model is stored apart from the one that the watchlist scores with.
     """
     work = Workspace(spark, source_dir, **options)
-    model, org_days = work.tables.churn_model, _daily_volumes(work)
+    model, org_days = work.tables.churn_trial_model, _daily_volumes(work)
     cut = days_before(work.today, RECENT_DAYS)
     train_churn_model(model, org_days, cut)
     scores = score_churn(model, org_days, cut)
@@ -93,11 +95,12 @@ def churn_risk_model(spark: SparkSession, source_dir: str, **options) -> DataFra
 def churn_watchlist(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Today's churn probability of each active organization, and the ARR that it puts at stake.
 
-    It scores with the stored model, which is trained first if the target has none.
+    It scores with the stored model, which is trained anew if it is missing or a week old.
     """
     work = Workspace(spark, source_dir, **options)
     model, org_days = work.tables.churn_model, _daily_volumes(work)
-    if not model.exists():
+    made_for = date.fromisoformat(model.notes().get("made_for", str(work.today)))
+    if not model.exists() or not 0 <= (work.today - made_for).days < MODEL_LIFE_DAYS:
         train_churn_model(model, org_days, work.today)
     arr = F.col("current_arr")
     return work.with_context(score_churn(model, org_days, work.today)).select(
