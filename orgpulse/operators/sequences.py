@@ -139,20 +139,26 @@ def with_followed_within(
     )
 
 
-def count_by_change(events: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def count_by_change(
+    events: DataFrame, changes: DataFrame, key: str, never_changes: Column | None = None
+) -> DataFrame:
     """Count each key's ``events`` by its newest ``change`` at or before their ``timestamp``.
 
     ``changes`` has the key and a struct ``change`` that starts with ``changed_at``; its further
     fields break ties. A result row covers events of one hour, the first of them at ``timestamp``,
     and its change is null if there was none yet. Only in an hour in which the key changes are
-    its events taken one by one.
+    its events taken one by one. Events that meet ``never_changes`` are spread over that lookup.
     """
     at, hour = F.col("timestamp"), [key, "slot"]
     changes = with_slot(changes.withColumn("timestamp", F.col("change.changed_at")), _AS_OF_SLOT)
     changing_hours = changes.select(*hour).distinct().withColumn("is_changing", F.lit(True))
+    salt = F.lit(0) if never_changes is None else F.when(never_changes, F.hash(at)).otherwise(0)
+    # Generated and not a literal, which Spark would fold away and so not shuffle by.
+    changing_hours = changing_hours.withColumn("salt", F.explode(F.lit([0])))
     counts = (
         with_slot(events, _AS_OF_SLOT)
-        .join(changing_hours, hour, "left")
+        .withColumn("salt", salt)
+        .join(changing_hours, [*hour, "salt"], "left")
         .groupBy(*hour, F.when(F.col("is_changing"), at).alias("instant"))
         .agg(F.min(at).alias("timestamp"), F.count("*").alias("events"))
     )

@@ -84,9 +84,9 @@ def activity_as_of(staged: DataFrame, first_users: DataFrame, updates: DataFrame
         F.col("id").alias("distinct_id"),
         F.struct("changed_at", "change_id", joined).alias("change"),
     )
-    change, first_org = F.col("change"), F.col("first_org")
+    sender, change, first_org = F.col("distinct_id"), F.col("change"), F.col("first_org")
     return (
-        count_by_change(staged, moves, "distinct_id")
+        count_by_change(staged, moves, "distinct_id", is_system_sender(sender) | sender.isNull())
         .transform(with_org, first_users, output="first_org")
         .withColumn("activity_date", date_of("timestamp"))
         .withColumn("org_id", F.when(change.isNull(), first_org).otherwise(change["org_id"]))
