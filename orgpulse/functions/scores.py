@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import first_match, rounded
 
-# Adoption score: points per percent of AI events and per AI feature, and a flat engagement part.
+# Adoption score: points per percent of AI events, per AI feature and per percent of engagement.
 POINTS_PER_AI_PERCENT = Decimal("0.4")
 POINTS_PER_AI_FEATURE = 3
-ADOPTION_BASE_POINTS = Decimal("25.5")
+POINTS_PER_ENGAGEMENT_PERCENT = Decimal("0.3")
+ASSUMED_ENGAGEMENT_PERCENT = 85
 # Adoption tiers, by the least unrounded score that earns them.
 ADOPTION_TIERS = {90: "Champion", 70: "Adopter", 50: "Growing"}
 LOWEST_ADOPTION_TIER = "At-Risk"
@@ -26,7 +27,7 @@ LEAST_USAGE_POINTS = Decimal("17.5")
 # Engagement points by the share of seats that an average active day must exceed.
 ENGAGEMENT_POINTS = {Decimal("0.75"): Decimal("33.3"), Decimal("0.5"): Decimal("28.0")}
 LEAST_ENGAGEMENT_POINTS = Decimal("22.8")
-# Support and renewal are the same for everyone, as no source measures them.
+# In the scorecard, support and renewal are the same for everyone.
 SUPPORT_POINTS = Decimal("17.0")
 RENEWAL_POINTS = Decimal("10.0")
 # Retention risk, by the least health score.
@@ -46,9 +47,11 @@ SHORT_TENURE_POINTS = Decimal("10.5")
 WILLINGNESS_POINTS = 5
 
 
-def unrounded_adoption_score(ai_percent: Column, ai_features: Column) -> Column:
+def unrounded_adoption_score(
+    ai_percent: Column, ai_features: Column, engagement: Column | int = ASSUMED_ENGAGEMENT_PERCENT
+) -> Column:
     variable = ai_percent * POINTS_PER_AI_PERCENT + ai_features * POINTS_PER_AI_FEATURE
-    return variable + ADOPTION_BASE_POINTS
+    return variable + engagement * POINTS_PER_ENGAGEMENT_PERCENT
 
 
 def adoption_tier(unrounded_score: Column) -> Column:

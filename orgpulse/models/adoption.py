@@ -32,12 +32,6 @@ def ai_usage(mapped: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return usage.where(F.col("ai_event_count") > 0)
 
 
-def with_mart_totals(usage: DataFrame, org_days: DataFrame) -> DataFrame:
-    """Take ``all_events`` from mart rows, so that ``usage`` needs to count only AI events."""
-    totals = org_days.groupBy("org_id").agg(F.sum("total_event_count").alias("all_events"))
-    return usage.drop("all_events").join(totals, "org_id", "left")
-
-
 def score_adoption(usage: DataFrame) -> DataFrame:
     """Add the AI share, the adoption score and the tier.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.operators.keys import first_per_key
+from orgpulse.operators.ranking import with_position
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -12,8 +13,12 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     Deleted ids stay as marked rows. The result can therefore take further logs in any order:
     an old change that turns up late neither undoes a newer one nor revives a deleted id.
     """
+    return newest_states(rows.unionByName(changes, allowMissingColumns=True))
+
+
+def newest_states(changes: DataFrame) -> DataFrame:
     newest_first = [F.desc_nulls_last("changed_at"), F.desc_nulls_last("change_id")]
-    return first_per_key(rows.unionByName(changes, allowMissingColumns=True), ["id"], newest_first)
+    return first_per_key(changes, ["id"], newest_first)
 
 
 def without_deleted(states: DataFrame) -> DataFrame:
@@ -23,3 +28,41 @@ def without_deleted(states: DataFrame) -> DataFrame:
 def current_rows(states: DataFrame) -> DataFrame:
     """The result of ``apply_changes`` in the layout of the table itself."""
     return without_deleted(states).drop("change_id", "changed_at", "is_deleted")
+
+
+def versions(changes: DataFrame) -> DataFrame:
+    """Each unbroken period in which an id existed with the same values, numbered in time order.
+
+    A row without ``changed_at`` is the state before all changes. Of the changes at one instant only
+    the last counts. Neighbours are found by position, so no task sorts all changes of a busy id.
+    """
+    values = current_rows(changes).drop("id").columns
+    content = F.when(~F.col("is_deleted").eqNullSafe(True), F.struct(*values))
+    states = first_per_key(changes, ["id", "changed_at"], [F.desc("change_id")]).select(
+        "id", F.col("changed_at").alias("valid_from"), content.alias("content")
+    )
+    turns = _with_neighbour(states, "content", -1).where(~F.expr("content <=> neighbour"))
+    periods = _with_neighbour(turns.drop("neighbour"), "valid_from", 1).dropna(subset="content")
+    return with_position(periods, "version_no", ["valid_from"], ["id"]).select(
+        "id",
+        "version_no",
+        "content.*",
+        "valid_from",
+        F.col("neighbour").alias("valid_to"),
+        F.col("neighbour").isNull().alias("is_current"),
+    )
+
+
+def overlapping_versions(history: DataFrame) -> DataFrame:
+    """The ``id`` and ``version_no`` of the versions that have not ended when the next begins."""
+    successors = history.select("id", F.col("version_no") - 1, "valid_from")
+    has_ended = F.coalesce(F.col("valid_to") <= F.col("next_from"), F.lit(False))
+    joined = history.join(successors.toDF("id", "version_no", "next_from"), ["id", "version_no"])
+    return joined.where(~has_ended).select("id", "version_no")
+
+
+def _with_neighbour(states: DataFrame, name: str, step: int) -> DataFrame:
+    """Add as ``neighbour`` the column ``name`` of the id's state ``step`` places later."""
+    placed = with_position(states, "place", ["valid_from"], ["id"])
+    shifted = placed.select("id", F.col("place") - step, name).toDF("id", "place", "neighbour")
+    return placed.join(shifted, ["id", "place"], "left").drop("place")

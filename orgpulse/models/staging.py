@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orgpulse.functions import events as rules
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import date_of, moment
-from orgpulse.operators.keys import first_per_key
+from orgpulse.operators.keys import differences, first_per_key, side_by_side
 from orgpulse.periods import end_of
 
 EVENT_VERSION = ("uuid", "event", "distinct_id", "timestamp")
@@ -77,6 +77,12 @@ def stage_users(directory: DataFrame) -> DataFrame:
     return directory.select(F.col("id").alias("user_id"), "organization_id")
 
 
+def moved_users(old: DataFrame, new: DataFrame) -> DataFrame:
+    """As ``distinct_id``, the users who joined, left or moved between two user dimensions."""
+    paired = side_by_side(old, new, ["user_id"], ["organization_id"])
+    return differences(paired, {}).select(F.col("user_id").alias("distinct_id"))
+
+
 def stage_organizations(organizations: DataFrame) -> DataFrame:
     identifier = F.col("id").alias("organization_id")
     return organizations.select(identifier, "name", "domain", "created_at")

@@ -22,13 +22,25 @@ def newest_extraction(deliveries: DataFrame) -> datetime:
 
 def build_staged_events(work: Workspace, **notes) -> None:
     """Replace the staged events. They count as load 1, from which daily refreshes carry on."""
+    # Listed first, so that a file which lands meanwhile is taken again and not missed.
+    files = work.sources.files("product_events")
     progress = {
         "load_no": 1,
-        "watermark": newest_extraction(work.sources.read("product_events")).isoformat(),
+        "watermark": newest_extraction(files.rows).isoformat(),
         "feed_version": work.tables.feed_events.version(),
     }
     rows = staging.stage_events(work.deliveries()).withColumn("load_no", F.lit(1))
     work.tables.staged_events.replace(rows, notes=progress | notes)
+    work.tables.staged_files.replace(files.listing)
+
+
+def copy_raw_events(work: Workspace) -> None:
+    """Give a new target its own copy of the raw events, which then stands in for their files."""
+    if work.tables.copied_files.exists():
+        raise FileExistsError(f"{work.tables.raw_events.path} holds a copy already")
+    files = work.sources.files("product_events")
+    work.tables.raw_events.replace(work.without_erased_events(files.rows))
+    work.tables.copied_files.replace(files.listing)
 
 
 def build_users(work: Workspace, check_key: bool = True) -> None:
@@ -40,17 +52,28 @@ def build_organizations(work: Workspace, check_key: bool = True) -> None:
     work.tables.organizations.replace(rows, check_key=check_key)
 
 
-def refresh_stored_dimensions(work: Workspace) -> None:
-    """Rebuild the dimensions that are stored, or the events of new users would find no owner."""
-    if work.tables.users.exists():
+def refresh_users(work: Workspace) -> None:
+    """Store the user dimension unless it is stored and unchanged, so that its version tells."""
+    stored, current = work.tables.users, staging.stage_users(work.user_directory())
+    if not stored.exists() or not staging.moved_users(stored.read(), current).isEmpty():
         build_users(work)
+
+
+def refresh_dimensions(work: Workspace) -> None:
+    """Bring the users up to date, and the organizations if they are stored."""
+    refresh_users(work)
     if work.tables.organizations.exists():
         build_organizations(work)
 
 
+def input_versions(work: Workspace) -> dict[str, int]:
+    staged, users = work.tables.staged_events, work.tables.users
+    return {"source_version": staged.version(), "users_version": users.version()}
+
+
 def build_daily_activity(work: Workspace, check_key: bool = True, **notes) -> None:
-    """Replace the core mart, noting which version of the staged events it reflects."""
-    notes["source_version"] = work.tables.staged_events.version()
+    """Replace the core mart, noting which versions of its inputs it reflects."""
+    notes |= input_versions(work)
     rows = work.mart_rows(work.staged_events())
     work.tables.daily_activity.replace(rows, notes=notes, check_key=check_key)
 
@@ -60,6 +83,7 @@ def ensure_daily_tables(work: Workspace) -> None:
     if not work.tables.staged_events.exists():
         build_staged_events(work)
     if not work.tables.daily_activity.exists():
+        refresh_users(work)
         build_daily_activity(work)
 
 

@@ -23,15 +23,28 @@ def merge_change_log(directory: Table, snapshot: DataFrame, changes: DataFrame)
     directory.replace(apply_changes(directory.read(), changes), check_key=True)
 
 
+def merge_user_changes(work: Workspace) -> None:
+    snapshot, changes = (
+        work.without_erased_users(work.sources.read(name), "id")
+        for name in ("product_users", "user_updates")
+    )
+    merge_change_log(work.tables.user_directory, snapshot, changes)
+
+
+def merge_account_changes(work: Workspace) -> None:
+    snapshot, changes = map(work.sources.read, ("crm_accounts", "account_updates"))
+    merge_change_log(work.tables.account_directory, snapshot, changes)
+
+
 def users_merge(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Merge the user change log into the stored directory, and return the remaining users.
 
     ``origin`` compares each with the source snapshot. The marts attribute events by the merged
-    directory from the next daily run on.
+    directory from their next build or refresh on.
     """
     work = Workspace(spark, source_dir, **options)
     snapshot = work.sources.read("product_users")
-    merge_change_log(work.tables.user_directory, snapshot, work.sources.read("user_updates"))
+    merge_user_changes(work)
     origins = [(F.col("change_id").isNull(), "unchanged"), (F.col("in_snapshot"), "updated")]
     return (
         without_deleted(work.tables.user_directory.read())
@@ -69,11 +82,7 @@ def account_context_refresh(spark: SparkSession, source_dir: str, **options) ->
     if not mart.exists():
         build_daily_activity(work)
     before = work.main_accounts()
-    merge_change_log(
-        work.tables.account_directory,
-        work.sources.read("crm_accounts"),
-        work.sources.read("account_updates"),
-    )
+    merge_account_changes(work)
     after = work.main_accounts()
     refresh_account_columns(mart, after)
     mart_rows = mart.read().groupBy("org_id").agg(F.count("*").alias("mart_rows"))

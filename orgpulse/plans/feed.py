@@ -7,7 +7,7 @@ from orgpulse.functions.basics import sum_if
 from orgpulse.functions.events import EXTRACTED_AT, is_flagged
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.operators.keys import differences, side_by_side
-from orgpulse.plans.builds import ensure_daily_tables, refresh_stored_dimensions
+from orgpulse.plans.builds import ensure_daily_tables, refresh_dimensions
 from orgpulse.plans.incremental import merge_new_feed_events, refresh_daily_activity
 from orgpulse.sinks.scratch import materialize
 from orgpulse.sources.feed import LOADED, loaded_events, parse_lines, rejected_lines
@@ -21,21 +21,45 @@ _WATCHED = {
 }
 
 
-def load_feed(work: Workspace) -> DataFrame:
-    """Store each landed line once, as a raw event or in quarantine; returns the parsed lines."""
-    parsed = materialize(parse_lines(work.sources.read("event_feed_lines")))
-    work.tables.feed_events.insert_missing(loaded_events(parsed))
-    work.tables.feed_quarantine.insert_missing(rejected_lines(parsed))
-    return parsed
+def store_new_lines(work: Workspace, lines: DataFrame) -> None:
+    """Parse the lines that are not stored yet, and store each as a raw event or in quarantine.
+
+    Going by what is stored makes this safe to repeat, whichever loader stored it. Only the stored
+    files that overlap the lines' range of file names and numbers are read to find out.
+    """
+    events, quarantine = work.tables.feed_events, work.tables.feed_quarantine
+    key = list(events.key)
+    if events.exists():
+        bounds = lines.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in key)).first()
+        stored = events.read().select(key).union(quarantine.read_or(lambda: lines.limit(0))[key])
+        for name in key:
+            stored = stored.where(F.col(name).between(*bounds[name]))
+        lines = lines.join(stored, key, "anti")
+    parsed = materialize(parse_lines(lines))
+    if not (quarantine.exists() and parsed.isEmpty()):
+        events.append(work.without_erased_events(loaded_events(parsed)))
+        quarantine.append(rejected_lines(parsed))
+
+
+def load_new_feed_files(work: Workspace) -> None:
+    """Store the lines of the source files that have not been read before."""
+    files = work.unread_files("event_feed_lines", work.tables.feed_files)
+    if files.count or not work.tables.feed_files.exists():
+        store_new_lines(work, files.rows)
+        work.tables.feed_files.append(files.listing)
 
 
 def event_feed_load(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Load the landed lines, and return each one's status and, if it was loaded, its event."""
-    parsed = load_feed(Workspace(spark, source_dir, **options))
+    """Load the new lines, and return each stored one's status and, if it was loaded, its event."""
+    work = Workspace(spark, source_dir, **options)
+    load_new_feed_files(work)
+    loaded = work.tables.feed_events.read().drop("file_name")
+    rejected = work.tables.feed_quarantine.read().select("line_id", F.col("reason").alias("status"))
     return (
-        parsed.select("line_id", "status", "delivery.*")
-        .withColumn("is_flagged", F.when(F.col("status") == LOADED, is_flagged()))
+        loaded.select("line_id", F.lit(LOADED).alias("status"), *loaded.drop("line_id").columns)
+        .withColumn("is_flagged", is_flagged())
         .drop("_airbyte_meta")
+        .unionByName(rejected, allowMissingColumns=True)
     )
 
 
@@ -83,13 +107,12 @@ def event_feed_to_daily_mart(spark: SparkSession, source_dir: str, **options) ->
     The daily tables are built first if this is a new target.
     """
     work = Workspace(spark, source_dir, **options)
-    refresh_stored_dimensions(work)
+    refresh_dimensions(work)
     ensure_daily_tables(work)
     mart = work.tables.daily_activity
     version_before = mart.version()
-    load_feed(work)
-    merge_new_feed_events(work)
-    refresh_daily_activity(work)
+    load_new_feed_files(work)
+    refresh_daily_activity(work, merge_new_feed_events(work))
     dates = mart.dates_changed_since(version_before)
     paired = side_by_side(mart.read(dates, version_before), mart.read(dates), GRAIN, _WATCHED)
     return differences(paired, _WATCHED)

@@ -1,10 +1,8 @@
-"""Daily refreshes that merge only new deliveries and recount only the dates they touch.
-
-Moves in the user directory change the past too. They take a full build, or a backfill.
-"""
+"""Daily refreshes that read only new files and recount only the organization-days they touch."""
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,9 +11,18 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import moment
-from orgpulse.models.staging import STAGED_COLUMNS, delivery_precedence, stage_events
+from orgpulse.models.daily_activity import GRAIN
+from orgpulse.models.staging import (
+    STAGED_COLUMNS,
+    delivery_precedence,
+    map_events,
+    moved_users,
+    stage_events,
+)
+from orgpulse.operators.keys import join_null_safe
+from orgpulse.operators.skew import fits_broadcast, possible_matches
 from orgpulse.periods import days_before, each_day, end_of
-from orgpulse.plans.builds import newest_extraction, refresh_stored_dimensions
+from orgpulse.plans.builds import input_versions, newest_extraction, refresh_dimensions
 from orgpulse.sinks.scratch import materialize
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
@@ -24,108 +31,165 @@ CATCH_UP_DAYS = 3
 
 
 class Load(NamedTuple):
-    """The raw rows that were extracted after the previous load, up to ``end``."""
+    """Raw rows that have not been merged yet, extracted up to ``end``."""
 
     deliveries: DataFrame
     end: datetime
 
 
-def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> None:
-    """Merge raw deliveries into the staged table by uuid, as its next load.
+class Change(NamedTuple):
+    """The staged events that came or went since a version of their table."""
+
+    events: DataFrame
+    since_version: int
+
+
+def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> Change | None:
+    """Merge raw deliveries into the staged table by uuid, as its next load; tell what changed.
 
     A delivery replaces the stored one only if it beats it, so the outcome does not depend on
     order or repetition. Winners are appended; only dates that lose a row are rewritten.
     """
+    version = staged.version()
     notes["load_no"] = staged.notes().get("load_no", 0) + 1
     arriving = stage_events(deliveries).withColumn("load_no", F.lit(notes["load_no"]))
-    if not staged.exists():
+    if not version:
         staged.replace(arriving, notes=notes)
-        return
+        return None
 
     arriving = materialize(arriving)
-    contenders = _stored_rivals(staged, arriving).unionByName(arriving)
     contest = Window.partitionBy("uuid").orderBy(*delivery_precedence(), "load_no")
-    losers = materialize(
-        contenders.withColumn("place", F.row_number().over(contest))
-        .where(F.col("place") > 1)
-        .select("uuid", "load_no", "activity_date")
+    is_new = F.col("load_no") == notes["load_no"]
+    changed = materialize(
+        _stored_rivals(staged, arriving)
+        .unionByName(arriving)
+        .withColumn("wins", F.row_number().over(contest) == 1)
+        .where(F.col("wins") == is_new)
+        .drop("wins")
     )
-    dates = staged.dates_of(losers.where(F.col("load_no") < notes["load_no"]))
-    survivors = staged.read(dates).unionByName(arriving).join(losers, ["uuid", "load_no"], "anti")
-    staged.replace(survivors.select(*arriving.columns), dates, notes)
+    dates = staged.dates_of(changed.where(~is_new))
+    staying = staged.read(dates).join(changed.where(~is_new), "uuid", "anti")
+    staged.replace(staying.unionByName(changed.where(is_new)), dates, notes)
+    staged.compact()
+    return Change(changed, version)
 
 
 def _stored_rivals(staged: Table, arriving: DataFrame) -> DataFrame:
     """The stored rows of the arriving uuids.
 
-    A correction may come from any date, so the whole table is searched, but by a hash of one
-    column. Whole rows are read only from the dates where that finds something.
+    A correction may come from any date, so the whole table is searched, but in one column and
+    where it lies. Whole rows are read only from the dates where that finds something.
     """
-    fingerprint = F.xxhash64("uuid").alias("fingerprint")
-    everything = staged.read().select(fingerprint, "activity_date")
-    dates = staged.dates_of(everything.join(arriving.select(fingerprint), "fingerprint", "semi"))
-    return staged.read(dates).join(arriving, "uuid", "semi")
 
+    def matching(stored: DataFrame) -> DataFrame:
+        if not fits_broadcast(arriving):
+            stored = possible_matches(stored, arriving, ["uuid"])
+        return stored.join(arriving, "uuid", "semi")
 
-def pending_loads(work: Workspace, catch_up_days: int = 0) -> list[Load]:
-    """The raw rows extracted since the watermark, which says how far they have been merged.
-
-    Each of the last ``catch_up_days`` extraction days is a load of its own, after one load for
-    everything older. No load ends later than the newest row, so a slow sync loses nothing.
-    """
-    noted = work.tables.staged_events.notes().get("watermark")
-    watermark = datetime.fromisoformat(noted) if noted else None
-    raw = work.sources.read("product_events")
-
-    def extracted_after(start: datetime | None) -> DataFrame:
-        return raw.where(F.col(EXTRACTED_AT) > moment(start)) if start else raw
+    return matching(staged.read(staged.dates_of(matching(staged.read()))))
 
-    newest = newest_extraction(extracted_after(watermark))
-    day_ends = (end_of(days_before(work.today, age)) for age in range(catch_up_days, 0, -1))
-    all_ends = [*(end for end in day_ends if end < newest), newest]
-    ends = [end for end in all_ends if watermark is None or end > watermark]
-    return [
-        Load(extracted_after(start).where(F.col(EXTRACTED_AT) <= moment(end)), end)
-        for start, end in pairwise([watermark, *ends])
-    ]
 
+def split_into_loads(
+    raw: DataFrame, watermark: datetime | None, today: date, catch_up_days: int
+) -> list[Load]:
+    """A load for each of the last ``catch_up_days`` extraction days, after one for all older rows.
 
-def merge_load(staged: Table, load: Load) -> None:
-    """Merge a load and move the watermark in one commit, so that a stopped load starts over."""
-    merge_deliveries(staged, load.deliveries, watermark=load.end.isoformat())
+    Days up to the ``watermark`` have had their load, so their rows join the first one. Every row is
+    in some load: the watermark only keeps the numbering of loads steady, and never rules a row out.
+    """
+    newest = max(newest_extraction(raw), watermark or datetime.min)
+    day_ends = (end_of(days_before(today, age)) for age in range(catch_up_days, 0, -1))
+    ends = [end for end in day_ends if (watermark or datetime.min) < end < newest]
+    loads = []
+    for start, end in pairwise([None, *ends, newest]):
+        later = raw.where(F.col(EXTRACTED_AT) > moment(start)) if start else raw
+        loads.append(Load(later.where(F.col(EXTRACTED_AT) <= moment(end)), end))
+    return loads
 
 
-def merge_new_feed_events(work: Workspace) -> None:
+def merge_new_feed_events(work: Workspace) -> Change | None:
     """Merge the events that were loaded from the feed since this was last done, as one load."""
     staged, feed = work.tables.staged_events, work.tables.feed_events
     merged, loaded = staged.notes().get("feed_version", 0), feed.version()
-    if loaded > merged:
-        merge_deliveries(staged, feed.read_added_since(merged), feed_version=loaded)
-
+    if loaded == merged:
+        return None
+    return merge_deliveries(staged, feed.read_added_since(merged), feed_version=loaded)
 
-def refresh_staged_events(work: Workspace, catch_up_days: int = 0) -> None:
-    """Merge everything new, from the raw events and then from the feed."""
-    for load in pending_loads(work, catch_up_days):
-        merge_load(work.tables.staged_events, load)
-    merge_new_feed_events(work)
 
+def refresh_staged_events(
+    work: Workspace,
+    catch_up_days: int = 0,
+    after_each_load: Callable[[Change | None], None] = lambda change: None,
+) -> None:
+    """Merge every row of every source file that is new, and then what is new from the feed.
 
-def follow_changes(source: Table, target: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring ``target`` level with ``source`` by deriving only the dates that have changed.
-
-    ``derive`` must work date by date. The target notes which version of the source it reflects,
-    so it also catches up after a stop between the two tables' writes.
+    Files are noted as read only after all their rows are merged, so a stopped run loses nothing.
     """
-    seen, current = target.notes().get("source_version"), source.version()
-    if seen != current:
-        dates = source.dates_changed_since(seen) if seen else None
-        rows = derive(source.read(dates))
-        target.replace(rows, dates, {"source_version": current}, check_key=True)
-
-
-def refresh_daily_activity(work: Workspace) -> None:
-    """Recount the mart's dates on which the stored staged events have changed."""
-    follow_changes(work.tables.staged_events, work.tables.daily_activity, work.mart_rows)
+    staged, read_files = work.tables.staged_events, work.tables.staged_files
+    files = work.unread_files("product_events", read_files)
+    if files.count or not staged.exists():
+        noted = staged.notes().get("watermark")
+        watermark = datetime.fromisoformat(noted) if noted else None
+        raw = work.without_erased_events(files.rows)
+        for deliveries, end in split_into_loads(raw, watermark, work.today, catch_up_days):
+            after_each_load(merge_deliveries(staged, deliveries, watermark=end.isoformat()))
+        read_files.append(files.listing)
+    after_each_load(merge_new_feed_events(work))
+
+
+def follow_changes(
+    work: Workspace,
+    target: Table,
+    count: Callable[[DataFrame], DataFrame],
+    change: Change | None = None,
+) -> None:
+    """Bring a table of organization-days level with the staged events and the user dimension.
+
+    ``count`` makes its rows from mapped events, and is given only those of the organization-days
+    that have changed; the other rows of their dates are carried over. The target notes which
+    versions it reflects. So without a ``change`` that starts there, as after a stop between the two
+    tables' writes, it works out what it has missed.
+    """
+    staged, current, seen = work.tables.staged_events, input_versions(work), target.notes()
+    if current.items() <= seen.items():
+        return
+    if any(version and not seen.get(name) for name, version in current.items()):
+        target.replace(count(work.mapped_events()), notes=current, check_key=True)
+        return
+    touched = materialize(_touched_days(work, seen, change).select(*GRAIN).distinct())
+    dates = target.dates_of(touched)
+    events = join_null_safe(map_events(staged.read(dates), work.users()), touched, GRAIN, "semi")
+    others = join_null_safe(target.read(dates), touched, GRAIN, "anti")
+    target.replace(count(events).unionByName(others), dates, current, check_key=True)
+
+
+def _touched_days(work: Workspace, seen: dict, change: Change | None) -> DataFrame:
+    """The events that have changed or moved since the ``seen`` versions, under both owners."""
+    staged, users = work.tables.staged_events, work.tables.users
+    if change and change.since_version == seen["source_version"]:
+        events = change.events
+    else:
+        dates = staged.dates_changed_since(seen["source_version"])
+        then, now = staged.read(dates, seen["source_version"]), staged.read(dates)
+        events = then.subtract(now).unionByName(now.subtract(then))
+    if seen["users_version"] == users.version():
+        return map_events(events, work.users())
+    former = users.read(version=seen["users_version"])
+    moved = materialize(moved_users(former, users.read()))
+    theirs = possible_matches(staged.read(), moved, ["distinct_id"]).join(moved, "distinct_id")
+    events = events.unionByName(theirs)
+    return map_events(events, former).unionByName(map_events(events, users.read()))
+
+
+def refresh_daily_activity(work: Workspace, change: Change | None = None) -> None:
+    """Recount the mart wherever the stored staged events or users have changed."""
+    follow_changes(work, work.tables.daily_activity, work.mart_rows_of_mapped, change)
+
+
+def refresh_daily_tables(work: Workspace, catch_up_days: int = 0) -> None:
+    """Bring the dimensions and staging up to date, and the mart along with each load."""
+    refresh_dimensions(work)
+    refresh_staged_events(work, catch_up_days, partial(refresh_daily_activity, work))
 
 
 def stg_events_incremental(
@@ -134,7 +198,7 @@ def stg_events_incremental(
     """Merge newly extracted deliveries into the staged events, and return the table.
 
     Each of the last ``catch_up_days`` extraction days is a load of its own, after one load for
-    everything older, and new events from the feed come last. Loads that are merged already are
+    everything older, and new events from the feed come last. Files that are merged already are
     skipped. ``load_no`` tells which load brought an event's winning delivery.
     """
     work = Workspace(spark, source_dir, **options)
@@ -145,17 +209,13 @@ def stg_events_incremental(
 def org_daily_incremental(
     spark: SparkSession, source_dir: str, catch_up_days: int = CATCH_UP_DAYS, **options
 ) -> DataFrame:
-    """Merge newly extracted deliveries and recount the dates they touch in the core mart.
+    """Merge newly extracted deliveries and recount the days they touch in the core mart.
 
-    The loads are those of ``stg_events_incremental``. After each, the mart equals a full build.
+    The loads are those of ``stg_events_incremental``. After each, the mart's counts equal those of
+    a full build; the past days of users who have moved are recounted too.
     """
     work = Workspace(spark, source_dir, **options)
-    refresh_stored_dimensions(work)
-    for load in pending_loads(work, catch_up_days):
-        merge_load(work.tables.staged_events, load)
-        refresh_daily_activity(work)
-    merge_new_feed_events(work)
-    refresh_daily_activity(work)
+    refresh_daily_tables(work, catch_up_days)
     return work.daily_activity()
 
 
@@ -173,7 +233,7 @@ def org_daily_backfill(
     mart = work.tables.daily_activity
     if not mart.exists():
         raise FileNotFoundError(f"{mart.path} must be built before it can be backfilled")
-    refresh_stored_dimensions(work)
+    refresh_dimensions(work)
     if work.tables.staged_events.exists():
         refresh_staged_events(work)
 

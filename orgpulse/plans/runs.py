@@ -26,9 +26,13 @@ def daily_run(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     builds.build_users(work, check_key=False)
     builds.build_organizations(work, check_key=False)
     builds.build_daily_activity(work, check_key=False)
+    check_daily_tables(work)
+    return summarize(work.tables.daily_checks.read())
+
+
+def check_daily_tables(work: Workspace) -> None:
     outcomes = evaluate_all([*suites.staging_checks(work), *suites.mart_checks(work)])
     work.tables.daily_checks.replace(outcomes)
-    return summarize(work.tables.daily_checks.read())
 
 
 def refresh_scorecards(work: Workspace) -> None:
@@ -74,7 +78,7 @@ def full_build(work: Workspace, build_id: str | None = None) -> DataFrame:
         (tables.adoption, builds.build_adoption, or_zero(F.sum("ai_event_count"))),
         (tables.readiness, builds.build_readiness, F.lit(None).cast("long")),
     ]
-    builds.refresh_stored_dimensions(work)
+    builds.refresh_dimensions(work)
     reusing, report = True, []
     for table, build, event_count in steps:
         reusing = reusing and table.notes().get("build_id") == build_id

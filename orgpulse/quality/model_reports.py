@@ -10,6 +10,7 @@ from orgpulse.models.readiness import with_seats
 from orgpulse.periods import days_before
 from orgpulse.quality import suites
 from orgpulse.quality.checks import REPORT_COLUMNS, evaluate, evaluate_all, failing_rows
+from orgpulse.reports.advocacy import reference_tiers
 from orgpulse.workspace import Workspace
 
 
@@ -31,6 +32,14 @@ def dq_scorecard_report(spark: SparkSession, source_dir: str, **options) -> Data
     return evaluate_all(suites.scorecard_checks(work)).select(*REPORT_COLUMNS)
 
 
+def dq_reference_tier_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """The outcome of every check on the tiered scorecard: its key and its tier labels."""
+    tiered = reference_tiers(Workspace(spark, source_dir, **options).readiness())
+    outcomes = evaluate(suites.reference_tier_suite(), tiered)
+    checked = F.col("row_count").alias("rows_checked")
+    return outcomes.select("model", "check_name", "column_name", checked, "failures", "passed")
+
+
 def dq_business_rules(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Whether the core mart's rows make sense: counts that fit together, and plausible context.
 

@@ -11,6 +11,7 @@ from orgpulse.functions.times import date_of
 from orgpulse.models.daily_activity import CATEGORY_COUNTS, GRAIN
 from orgpulse.periods import days_before
 from orgpulse.quality.checks import Suite, accepted_range, accepted_values, not_null, rule
+from orgpulse.reports.advocacy import REFERENCE_TIERS
 from orgpulse.workspace import Workspace
 
 # What is still plausible for one organization-day, and for a score.
@@ -92,6 +93,12 @@ def readiness_suite() -> Suite:
     return Suite("fct_reference_readiness_30d", ["org_id"], checks)
 
 
+def reference_tier_suite() -> Suite:
+    """One row per organization, with a known tier."""
+    checks = [not_null("org_id"), accepted_values("reference_tier", REFERENCE_TIERS)]
+    return Suite("reference_tier_assignment", ["org_id"], checks)
+
+
 def staging_checks(work: Workspace) -> list[tuple[Suite, DataFrame]]:
     """The staging suites, each with the rows that it checks."""
     return [

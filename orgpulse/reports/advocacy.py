@@ -12,7 +12,8 @@ SHORTLIST_LENGTH = 5
 # The tiers below Tier 1, by the least readiness score. Only a large account can reach 90, and a
 # smaller one needs either steady use or broad use to reach 80.
 LOWER_TIERS = {90: "Tier 2", 80: "Tier 3"}
-NOT_READY = "Not Ready"
+TOP_TIER, NOT_READY = "Tier 1", "Not Ready"
+REFERENCE_TIERS = (TOP_TIER, *LOWER_TIERS.values(), NOT_READY)
 
 
 def shortlist(
@@ -52,7 +53,7 @@ def reference_tiers(readiness: DataFrame) -> DataFrame:
     score = F.col("reference_readiness_score")
     tiers = [
         (~_is_candidate(), NOT_READY),
-        (F.col("case_study_ready"), "Tier 1"),
+        (F.col("case_study_ready"), TOP_TIER),
         *((score >= least, tier) for least, tier in LOWER_TIERS.items()),
     ]
     return readiness.drop("engagement_level", "_loaded_at").withColumn(

@@ -10,22 +10,20 @@ from orgpulse.functions import scores
 from orgpulse.functions.basics import first_match, rounded
 from orgpulse.functions.events import is_user_level
 from orgpulse.functions.times import date_of, month_boundaries
-from orgpulse.models.daily_activity import daily_counts, dated_since, dated_through
+from orgpulse.models.daily_activity import daily_counts, dated_through
 from orgpulse.models.readiness import org_health
 from orgpulse.periods import QUARTER_DAYS, RECENT_DAYS, days_before, monday_of
 from orgpulse.workspace import Workspace
 
 HISTORY_WEEKS = 9
 
-# Support outcomes stand in for sentiment: the events that count as a good and as a bad one.
-GOOD_SUPPORT_EVENTS = ("issue:resolved",)
-BAD_SUPPORT_EVENTS = ("issue:reopened", "sla:breached")
-FULL_SUPPORT_POINTS = 20
-# The scorecard's flat support points weigh as much as this many outcomes.
-ASSUMED_OUTCOMES = 10
+# Support points for each star of a survey's satisfaction scale.
+SATISFACTION_SCALE, POINTS_PER_STAR = (1, 5), 4
+# The scorecard's flat support points weigh as much as this many responses.
+ASSUMED_RESPONSES = 3
 # Renewal points by the least number of days that are left until the renewal.
-RENEWAL_BANDS = {91: scores.RENEWAL_POINTS, 31: Decimal("7.5")}
-IMMINENT_RENEWAL_POINTS = Decimal("5.0")
+RENEWAL_BANDS = {91: scores.RENEWAL_POINTS, 31: Decimal("7.5"), 0: Decimal("5.0")}
+LAPSED_POINTS = Decimal("0.0")
 
 
 def score_components(health: DataFrame) -> DataFrame:
@@ -135,40 +133,57 @@ def readiness_rule_sensitivity(spark: SparkSession, source_dir: str, **options)
     )
 
 
-def measured_health(
-    health: DataFrame, mapped: DataFrame, organizations: DataFrame, today: date
-) -> DataFrame:
-    """Health scores whose support and renewal points come from events and creation dates."""
-    name, good, bad = F.col("event"), F.col("good_outcomes"), F.col("bad_outcomes")
-    outcomes = (
-        mapped.where(dated_since(today, QUARTER_DAYS))
-        .where(name.isin(*GOOD_SUPPORT_EVENTS, *BAD_SUPPORT_EVENTS))
+def recent_ratings(surveys: DataFrame, today: date) -> DataFrame:
+    """Each organization's ``survey_responses`` of the last 90 days, and their total ``stars``."""
+    is_recent = date_of("responded_at").between(days_before(today, QUARTER_DAYS), today)
+    return (
+        surveys.where(is_recent & F.col("score").between(*SATISFACTION_SCALE))
+        .select("response_id", F.trim("organization_id").alias("org_id"), "score")
+        .distinct()
         .groupBy("org_id")
-        .agg(
-            F.count_if(name.isin(*GOOD_SUPPORT_EVENTS)).alias("good_outcomes"),
-            F.count_if(name.isin(*BAD_SUPPORT_EVENTS)).alias("bad_outcomes"),
-        )
+        .agg(F.count("*").alias("survey_responses"), F.sum("score").alias("stars"))
     )
-    renewals = organizations.select(
-        F.col("organization_id").alias("org_id"),
-        F.datediff(_next_anniversary(date_of("created_at"), today), F.lit(today)).alias("days"),
+
+
+def renewals(terms: DataFrame, main_accounts: DataFrame, today: date) -> DataFrame:
+    """The ``days_to_renewal`` of each organization's main account, terms signed ahead included."""
+    return (
+        terms.where(~F.col("is_cancelled").eqNullSafe(True))
+        .groupBy("account_id")
+        .agg(F.datediff(date_of(F.max("renews_at")), F.lit(today)).alias("days_to_renewal"))
+        .join(main_accounts.select("account_id", "org_id"), "account_id")
     )
-    points = FULL_SUPPORT_POINTS * good + ASSUMED_OUTCOMES * scores.SUPPORT_POINTS
-    support = rounded(points / (good + bad + ASSUMED_OUTCOMES), 1)
-    bands = [(F.col("days") >= least, worth) for least, worth in RENEWAL_BANDS.items()]
-    unknown = (F.col("days").isNull(), scores.RENEWAL_POINTS)
-    renewal = rounded(first_match([unknown, *bands], IMMINENT_RENEWAL_POINTS), 1)
+
+
+def health_score_with_support_and_renewal(
+    spark: SparkSession, source_dir: str, **options
+) -> DataFrame:
+    """The health score with its flat support and renewal points replaced by measured ones.
+
+    Support goes by the valid survey scores of the last 90 days, drawn towards the flat points where
+    there are few. Renewal goes by the time left until the main account's last uncancelled term
+    ends. A term that has run out earns nothing, and an unknown one the flat points.
+    """
+    work = Workspace(spark, source_dir, **options)
+    surveys, terms = map(work.sources.read, ("support_surveys", "account_terms"))
+    responses, days = F.col("survey_responses"), F.col("days_to_renewal")
+    points = POINTS_PER_STAR * F.col("stars") + ASSUMED_RESPONSES * scores.SUPPORT_POINTS
+    support = rounded(points / (responses + ASSUMED_RESPONSES), 1)
+    bands = [(days >= least, worth) for least, worth in RENEWAL_BANDS.items()]
+    unknown = (days.isNull(), scores.RENEWAL_POINTS)
+    renewal = rounded(first_match([unknown, *bands], LAPSED_POINTS), 1)
     usage, engagement = F.col("usage_component"), F.col("engagement_component")
     measured = scores.health_score(usage, engagement, support, renewal)
     return (
-        health.join(outcomes, "org_id", "left")
-        .fillna(0, ["good_outcomes", "bad_outcomes"])
-        .join(renewals, "org_id", "left")
+        work.health()
+        .join(recent_ratings(surveys, work.today), "org_id", "left")
+        .fillna(0, ["survey_responses", "stars"])
+        .join(renewals(terms, work.main_accounts(), work.today), "org_id", "left")
         .select(
             "org_id",
-            good,
-            bad,
-            F.col("days").alias("days_to_renewal"),
+            responses,
+            F.try_divide("stars", responses).alias("mean_satisfaction"),
+            days,
             usage,
             engagement,
             support.alias("support_component"),
@@ -178,22 +193,3 @@ def measured_health(
             F.col("health_score").alias("scorecard_health_score"),
         )
     )
-
-
-def health_score_with_support_and_renewal(
-    spark: SparkSession, source_dir: str, **options
-) -> DataFrame:
-    """The health score with its flat support and renewal points replaced by measured ones.
-
-    No source holds sentiment or renewal dates, so both are proxies. Support is the share of good
-    outcomes in the last 90 days, drawn towards the flat points where there are few. Renewal is
-    taken to be yearly, on the anniversary of the organization's creation.
-    """
-    work = Workspace(spark, source_dir, **options)
-    return measured_health(work.health(), work.mapped_events(), work.organizations(), work.today)
-
-
-def _next_anniversary(start: Column, today: date) -> Column:
-    years = F.greatest(today.year - F.year(start), F.lit(1))
-    candidate = F.add_months(start, 12 * years)
-    return F.when(candidate >= today, candidate).otherwise(F.add_months(start, 12 * (years + 1)))

@@ -47,18 +47,35 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run")
 
+    def rename(self, child: str, new_child: str) -> None:
+        """Give a subfolder a name that is still free."""
+        new = self._new_path(self._root, new_child)
+        if self._fs.exists(new) or not self._fs.rename(self._new_path(self._root, child), new):
+            raise OSError(f"{self.path}/{child} could not be renamed to {new_child}")
 
-class TemporaryFolder(Folder):
-    """A new, empty subfolder of ``parent`` that is removed when the application ends, or before.
 
-    It is the only kind of folder that the library ever removes.
+class OwnFolder(Folder):
+    """A subfolder of ``parent`` under a random name, so that all it will hold is this run's own.
+
+    It is the only kind of folder from which the library ever removes anything.
     """
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self, child: str = ".") -> None:
+        self._fs.delete(self._new_path(self._root, child), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed when the application ends, unless it is released before."""
+
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/orgpulse-temporary-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, "orgpulse-temporary-")
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
-    def remove(self) -> None:
-        self._fs.delete(self._root, True)
+    def release(self) -> None:
+        self.remove()
         self._fs.cancelDeleteOnExit(self._root)

@@ -50,7 +50,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _current_owner.reset(token)
         for folder in own:
-            folder.remove()
+            folder.release()
 
 
 @contextmanager

@@ -6,16 +6,19 @@ commit file then says which folders make up the table::
 
     fct_org_daily_activity/
         _commits/0000000002.json
-        write=v1-5c0f.../activity_date=2025-06-29/part-....parquet
-        write=v2-91ab.../activity_date=2025-06-30/part-....parquet
+        _data/write=v1-g0-5c0f.../activity_date=2025-06-29/part-....parquet
+        _data/write=v2-g0-91ab.../activity_date=2025-06-30/part-....parquet
 
 A commit also carries the job's notes, such as how far it has read, so data and progress cannot
-disagree. Replaced folders are left to the storage's retention. One job at a time may write a table.
+disagree. Replaced folders are left to the storage's retention. They lie in a hidden folder, so that
+a plain read of the table fails and does not mix versions; other tools read a published edition.
+One job at a time may write a table.
 """
 
 import json
 import logging
-import uuid
+from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, lru_cache
@@ -25,13 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orgpulse.operators.keys import join_null_safe, require_key
-from orgpulse.sinks.files import Folder
+from orgpulse.sinks.files import Folder, OwnFolder
 from orgpulse.sinks.scratch import materialize
 
 # Dates are handled as ISO text, as they stand in folder names; None is the null date.
 Dates = Collection[str | None]
 
 _NULL_DATE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Appended rows carry the version that brought them, which compaction would otherwise blur.
+_ADDED_IN = "_added_in"
+FOLDERS_PER_GENERATION = 6
+_REMEMBERED_WRITES = 16
 
 logger = logging.getLogger(__name__)
 
@@ -60,13 +67,24 @@ class Table:
         self.spark, self.path, self.key = spark, path, key
         self.partition_by, self.cluster_by = partition_by, cluster_by
         self.name = path.rsplit("/", 1)[-1]
+        self._known_version = 0
+        self._own_writes: deque[OwnFolder] = deque(maxlen=_REMEMBERED_WRITES)
         # Commit files and written folders never change, so neither is read or listed twice.
         self._commit_at = lru_cache(maxsize=4)(self._read_commit)
         self._open = lru_cache(maxsize=2)(self._open_folders)
 
     def version(self) -> int:
-        commits = self._folder.names("_commits")
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+        """The latest commit, found in doubling steps from the last one seen, with no listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_commit_file(version))
+
+        step = 1
+        while not is_missing(self._known_version + step):
+            self._known_version, step = self._known_version + step, 2 * step
+        untried = range(self._known_version + 1, self._known_version + step)
+        self._known_version += bisect_left(untried, True, key=is_missing)
+        return self._known_version
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -78,7 +96,7 @@ class Table:
         """The table, or some dates of it. The result stays valid whatever is written later."""
         commit = self._latest() if version is None else self._commit_at(version)
         chosen = [f for f in commit.folders if dates is None or _date_of_folder(f) in dates]
-        return self._scan(commit.schema, chosen)
+        return self._scan(commit.schema, chosen).drop(_ADDED_IN)
 
     def read_or(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table if it has been written, otherwise what ``compute`` gives."""
@@ -87,7 +105,10 @@ class Table:
     def read_added_since(self, version: int) -> DataFrame:
         """The current rows that were written after ``version``."""
         now, then = self._latest(), self._commit_at(version)
-        return self._scan(now.schema, set(now.folders) - set(then.folders))
+        rows = self._scan(now.schema, set(now.folders) - set(then.folders))
+        if _ADDED_IN in rows.columns:
+            return rows.where(F.col(_ADDED_IN) > version).drop(_ADDED_IN)
+        return rows
 
     def dates_changed_since(self, version: int) -> set[str | None]:
         """The dates that were added, rewritten or removed after ``version``."""
@@ -102,8 +123,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes; ask while no job is using the table."""
         used = set(self._latest().folders)
-        written = [f for write in self._folder.names() for f in self._leaves(write) or [write]]
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        written = [f for write in self._data.names() for f in self._leaves(write) or [write]]
+        return [f"{self._data.path}/{folder}" for folder in written if folder not in used]
 
     def replace(
         self,
@@ -123,12 +144,44 @@ class Table:
         if check_key:
             require_key(self._scan(schema, added), self.key, self.name)
         kept = [] if dates is None else [f for f in base.folders if _date_of_folder(f) not in dates]
-        commit = Commit(version, schema, kept + added, base.notes | (notes or {}))
-        self._folder.publish_text(_commit_file(version), json.dumps(asdict(commit)))
-        logger.info("%s v%d: %d new folders, %d kept", self.name, version, len(added), len(kept))
+        self._publish(Commit(version, schema, kept + added, base.notes | (notes or {})))
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
-        self.replace(rows, dates=(), notes=notes)
+        self.replace(rows.withColumn(_ADDED_IN, F.lit(self.version() + 1)), dates=(), notes=notes)
+        self.compact()
+
+    def compact(self) -> None:
+        """Merge the folders of a date wherever too many of one generation have gathered.
+
+        The merged folder is of the next generation, so a row is rewritten only logarithmically
+        often, and a date has only logarithmically many folders.
+        """
+        while True:
+            base = self._latest()
+            shelves = {f: (_generation(f), _date_of_folder(f)) for f in base.folders}
+            full = {s for s, n in Counter(shelves.values()).items() if n >= FOLDERS_PER_GENERATION}
+            if not full:
+                return
+            youngest = min(generation for generation, _ in full)
+            merged = {f for f, shelf in shelves.items() if shelf in full and shelf[0] == youngest}
+            rows = self._scan(base.schema, merged)
+            added = self.write_uncommitted(rows, base.version + 1, youngest + 1)
+            kept = [folder for folder in base.folders if folder not in merged]
+            self._publish(Commit(base.version + 1, base.schema, kept + added, base.notes))
+
+    def keep_only(self, keep: Callable[[DataFrame], DataFrame], dates: Dates | None = None) -> None:
+        """Rewrite ``dates``, by default the whole table, with the rows that ``keep`` leaves."""
+        base = self._latest()
+        chosen = [f for f in base.folders if dates is None or _date_of_folder(f) in dates]
+        rows = self._scan(base.schema, chosen)
+        self.replace(keep(rows).select(rows.columns), dates)
+
+    def remove_own_unused_folders(self) -> None:
+        """Remove what this very object has lately written and since replaced, and nothing else."""
+        used = set(self._latest().folders)
+        for made in self._own_writes:
+            for folder in set(self._leaves(made.name)) - used:
+                made.remove(folder.partition("/")[2] or ".")
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, looking only at their own dates."""
@@ -150,15 +203,27 @@ class Table:
             rows = rows.unionByName(_conform(kept, rows.schema))
         self.replace(rows, notes=notes, check_key=True)
 
-    def write_uncommitted(self, rows: DataFrame, version: int) -> list[str]:
+    def write_uncommitted(self, rows: DataFrame, version: int, generation: int = 0) -> list[str]:
         """Write ``rows`` to new folders and name them. No reader sees them until a commit does."""
-        write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
-        if self.partition_by:
-            # Rebalancing gives a small date one file and splits a large date over many tasks.
-            by_date = rows.hint("rebalance", self.partition_by)
-            rows = by_date.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        return self._leaves(write)
+        made = OwnFolder(self.spark, self._data.path, f"write=v{version}-g{generation}-")
+        self._own_writes.append(made)
+        self.arranged(rows).write.parquet(made.path, partitionBy=self.partition_by)
+        return self._leaves(made.name)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out so that a small date gets one file and a large one many tasks."""
+        if not self.partition_by:
+            return rows
+        by_date = rows.hint("rebalance", self.partition_by)
+        return by_date.sortWithinPartitions(self.partition_by, *self.cluster_by)
+
+    def _publish(self, commit: Commit) -> None:
+        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        logger.info("%s v%d has %d folders", self.name, commit.version, len(commit.folders))
+
+    @cached_property
+    def _data(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_data")
 
     @cached_property
     def _folder(self) -> Folder:
@@ -174,7 +239,7 @@ class Table:
 
     def _leaves(self, write: str) -> list[str]:
         if self.partition_by:
-            return [f"{write}/{name}" for name in self._folder.names(write)]
+            return [f"{write}/{name}" for name in self._data.names(write)]
         return [write]
 
     def _scan(self, schema_json: str, folders: Iterable[str]) -> DataFrame:
@@ -186,8 +251,8 @@ class Table:
         schema = StructType.fromJson(json.loads(schema_json))
         if not folders:
             return _conform(self.spark.range(0).select().limit(0), schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*(f"{self._data.path}/{f}" for f in folders)).select(*schema.names)
 
 
 def _commit_file(version: int) -> str:
@@ -195,8 +260,12 @@ def _commit_file(version: int) -> str:
 
 
 def _date_of_folder(folder: str) -> str | None:
-    text = folder.rsplit("=", 1)[1]
-    return None if text == _NULL_DATE_FOLDER else text
+    text = folder.partition("/")[2].partition("=")[2]
+    return None if text in ("", _NULL_DATE_FOLDER) else text
+
+
+def _generation(folder: str) -> int:
+    return int(folder.split("-")[1].removeprefix("g"))
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

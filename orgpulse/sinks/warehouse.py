@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.models.staging import EVENT_VERSION
 from orgpulse.sinks.table import Table
+from orgpulse.sources.tables import FILE_VERSION
 
 _CHECK = ("model", "check_name", "column_name")
 _LINE = ("file_name", "line_id")
@@ -17,6 +18,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder.rstrip("/")
+        self.published = f"{self.folder}/published"
 
         def table(name: str, key: Sequence[str]) -> Table:
             return Table(spark, f"{self.folder}/{name}", key)
@@ -33,12 +35,25 @@ class Warehouse:
         self.readiness = table("fct_reference_readiness_30d", ["org_id"])
         self.user_sketches = by_date("org_daily_user_sketches", GRAIN, "org_id")
         self.churn_model = table("churn_model", ["term"])
+        self.churn_trial_model = table("churn_trial_model", ["term"])
+        self.account_history = table("account_history", ["id", "version_no"])
 
         # Inputs that arrive on top of the source tables.
         self.feed_events = table("feed_events", _LINE)
         self.feed_quarantine = table("feed_quarantine", _LINE)
         self.user_directory = table("user_directory", ["id"])
         self.account_directory = table("account_directory", ["id"])
+        self.account_changes = table("account_changes", ["id", "change_id"])
+        self.raw_events = table("raw_events", [])
+
+        # The source files that have gone into the staged events, the raw copy and the feed tables.
+        self.staged_files = table("staged_files", FILE_VERSION)
+        self.copied_files = table("copied_files", FILE_VERSION)
+        self.feed_files = table("feed_files", FILE_VERSION)
+
+        # Who and what has been erased, and must not come back from the sources.
+        self.erasure_receipts = table("erasure_receipts", ["user_id"])
+        self.erased_events = table("erased_events", ["uuid"])
 
         # Outcomes of the data checks.
         self.daily_checks = table("daily_check_results", _CHECK)
@@ -60,6 +75,11 @@ class Warehouse:
     def all_tables(self) -> list[Table]:
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
+    def holding_events(self) -> list[Table]:
+        """The tables that have single events with their senders."""
+        remembered = [self.seen_events, self.seen_ai_events]
+        return [self.raw_events, self.feed_events, self.staged_events, *remembered]
+
     def create_views(self) -> None:
         """Make the present state of each stored table a temporary view, for use in SQL."""
         for table in self.all_tables():

@@ -53,6 +53,16 @@ SCHEMAS = {
     "user_updates": _change_log(_USERS),
     "account_updates": _change_log(_ACCOUNTS),
     "event_feed_lines": _schema(line_id=T.LongType(), file_name=_TEXT, line=_TEXT),
+    "support_surveys": _schema(
+        response_id=T.LongType(), organization_id=_TEXT, responded_at=_TIME, score=T.IntegerType()
+    ),
+    "account_terms": _schema(
+        term_id=T.LongType(),
+        account_id=_TEXT,
+        starts_at=_TIME,
+        renews_at=_TIME,
+        is_cancelled=T.BooleanType(),
+    ),
 }
 
 # The sources that the marts are built from.

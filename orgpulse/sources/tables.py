@@ -1,5 +1,6 @@
 """Reading the source folder, which holds one ``<table>.parquet`` file or folder per table."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -7,6 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orgpulse.sources.schemas import MART_SOURCES, SCHEMAS
 
+# What identifies a source file. One that is rewritten in place counts as new.
+FILE_VERSION = ("path", "length", "modificationTime")
+
+
+@dataclass(frozen=True)
+class SourceFiles:
+    """A fixed choice of a table's files: their ``listing`` and their ``rows``."""
+
+    listing: DataFrame
+    rows: DataFrame
+    count: int
+
 
 class SourceSchemaError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -22,6 +35,17 @@ class Sources:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
+    def files(self, table: str, but: DataFrame | None = None) -> SourceFiles:
+        """The table's files as of now, without those in the earlier listing ``but``."""
+        listing = self.spark.read.format("binaryFile").load(self._path(table)).select(*FILE_VERSION)
+        if but is not None:
+            listing = listing.join(but, list(FILE_VERSION), "anti")
+        # Spark holds this list on the driver for any read; here it also fixes what is read.
+        listed = listing.toArrow()
+        paths = [re.sub(r"([*?{}\[\]\\])", r"\\\1", path) for path in listed["path"].to_pylist()]
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
+        return SourceFiles(self.spark.createDataFrame(listed).coalesce(1), rows, len(paths))
+
     def stream(self, table: str, **reader_options: int) -> DataFrame:
         """The table's present and future files as a stream."""
         # A file stream refuses a single file, but takes a pattern that matches a file or folder.

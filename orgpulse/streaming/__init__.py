@@ -2,6 +2,6 @@
 
 Events arrive weeks late and none may be dropped, so no watermark could ever release state.
 What a stream must remember is therefore kept in tables of the target folder and not on the
-executors. Every batch either is harmless to repeat or is committed together with its number,
+executors. Every batch either is harmless to repeat or is committed together with its id,
 so a restart neither loses nor double-counts rows.
 """

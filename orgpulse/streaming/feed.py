@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.sinks.scratch import materialize
-from orgpulse.sources.feed import LOADED, loaded_events, parse_lines, rejected_lines
-from orgpulse.streaming.runner import Pace, has_batch, run_stream
+from orgpulse.plans.feed import store_new_lines
+from orgpulse.sources.feed import LOADED
+from orgpulse.streaming.runner import BatchId, Pace, run_stream
 from orgpulse.workspace import Workspace
 
 
@@ -25,17 +25,14 @@ def stream_feed_load(
 ) -> DataFrame:
     """Store every landed line exactly once, as a raw event or in quarantine, and sum up both.
 
-    The stream's checkpoint tells which lines are new, so batches are appended without a look at
-    the stored lines. It takes the place of the batch loader in a target, and does not follow it.
+    Lines that are stored already are skipped, so the stream may follow the batch loader in a
+    target, and may start over with a new checkpoint.
     """
     work = Workspace(spark, source_dir, **options)
     events, quarantine = work.tables.feed_events, work.tables.feed_quarantine
 
-    def on_batch(lines: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_lines(lines))
-        for table, rows in [(events, loaded_events(parsed)), (quarantine, rejected_lines(parsed))]:
-            if not has_batch(table, batch_id):
-                table.append(rows, {"batch_id": batch_id})
+    def on_batch(lines: DataFrame, _: BatchId) -> None:
+        store_new_lines(work, lines)
 
     run_stream(work, "feed_load", on_batch, pace, source="event_feed_lines", columns=["*"])
     return feed_summary(events.read(), quarantine.read())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orgpulse.models.daily_activity import daily_measures
-from orgpulse.models.staging import STAGED_COLUMNS, map_events
+from orgpulse.models.staging import STAGED_COLUMNS
 from orgpulse.plans.incremental import follow_changes, merge_deliveries
-from orgpulse.streaming.runner import Pace, run_stream
+from orgpulse.streaming.runner import BatchId, Pace, run_stream
 from orgpulse.workspace import Workspace
 
 
@@ -25,14 +25,13 @@ def stream_org_daily_activity(
     """Keep the staged events and the core mart's daily measures current.
 
     Distinct counts cannot be adjusted by adding and subtracting, so each batch recounts the
-    dates on which it changed a staged event. That also takes a corrected event out of its old day.
+    organization-days in which it changed a staged event, a corrected event's old day included.
     """
     work = Workspace(spark, source_dir, **options)
     staged, live = work.tables.staged_events, work.tables.live_daily_activity
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge_deliveries(staged, batch)
-        follow_changes(staged, live, lambda rows: daily_measures(map_events(rows, work.users())))
+    def on_batch(batch: DataFrame, _: BatchId) -> None:
+        follow_changes(work, live, daily_measures, merge_deliveries(staged, batch))
 
     run_stream(work, "live_daily_activity", on_batch, pace)
     return live.read()

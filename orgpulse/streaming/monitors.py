@@ -11,7 +11,7 @@ from orgpulse.functions.times import date_of, hour_start, interval, moment
 from orgpulse.models.staging import live_deliveries, with_org
 from orgpulse.operators.sequences import with_session_start
 from orgpulse.periods import days_after, midnight
-from orgpulse.streaming.runner import Pace, add_counts, has_batch, run_stream
+from orgpulse.streaming.runner import BatchId, Pace, add_counts, run_stream
 from orgpulse.workspace import Workspace
 
 LATE_AFTER = timedelta(hours=24)
@@ -49,9 +49,9 @@ def stream_quality_monitor(
     work = Workspace(spark, source_dir, **options)
     totals = work.tables.sync_quality
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if not has_batch(totals, batch_id):
-            add_counts(totals, sync_quality(batch, work.users()), {"batch_id": batch_id})
+    def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
+        if not batch_id.is_in(totals):
+            add_counts(totals, sync_quality(batch, work.users()), batch_id.notes())
 
     run_stream(work, "sync_quality", on_batch, pace)
     return totals.read()
@@ -116,7 +116,7 @@ def stream_org_silence_alerts(
     def refresh_alerts() -> None:
         alerts.replace(silences(spans.read(), work.today), notes=as_of)
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, _: BatchId) -> None:
         signs = daily_spans(batch, work.users(), work.history_start)
         known = signs.unionByName(spans.read()) if spans.exists() else signs
         spans.replace(merge_spans(known, work.today))

@@ -1,5 +1,6 @@
 """Running a source table as a stream, and the table updates that the streams share."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,15 +9,43 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.models.staging import EVENT_VERSION
+from orgpulse.sinks.files import Folder
+from orgpulse.sinks.scratch import scratch_scope
 from orgpulse.sinks.table import Dates, Table
 from orgpulse.workspace import Workspace
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 # The streams need neither the team nor the bulky JSON properties of an event.
 _DELIVERY_COLUMNS = (*EVENT_VERSION, EXTRACTED_AT, "_airbyte_meta")
 
 
+class ForeignStream(RuntimeError):
+    """A table of running totals was fed from another checkpoint, whose batches were different."""
+
+
+@dataclass(frozen=True)
+class BatchId:
+    """A batch's number means something only together with the id of its stream's checkpoint."""
+
+    stream_id: str
+    number: int
+
+    def notes(self) -> dict:
+        return {"stream_id": self.stream_id, "batch_id": self.number}
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table took this batch before the stream was stopped."""
+        noted = table.notes()
+        if noted.get("stream_id", self.stream_id) != self.stream_id:
+            raise ForeignStream(
+                f"{table.path} was counted under another checkpoint: "
+                "restore that checkpoint, or count into a new target"
+            )
+        return noted.get("batch_id", -1) >= self.number
+
+
+BatchHandler = Callable[[DataFrame, BatchId], object]
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
@@ -40,12 +69,23 @@ def run_stream(
     source: str = "product_events",
     columns: Sequence[str] = _DELIVERY_COLUMNS,
 ) -> None:
-    """Hand each new batch of ``source`` to ``on_batch``, resuming from the stream's checkpoint."""
+    """Hand each new batch of ``source`` to ``on_batch``, resuming from the stream's checkpoint.
+
+    The scratch tables of a batch are removed when it is done.
+    """
+    checkpoint = Folder(work.spark, work.tables.stream_checkpoint(name))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if source == "product_events":
+            batch = work.without_erased_events(batch)
+        with scratch_scope():
+            on_batch(batch, BatchId(json.loads(checkpoint.read_text("metadata"))["id"], number))
+
     query = (
         work.sources.stream(source, maxFilesPerTrigger=pace.files_per_batch)
         .select(*columns)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", work.tables.stream_checkpoint(name))
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**pace.trigger())
         .start()
     )
@@ -55,11 +95,6 @@ def run_stream(
         query.stop()
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table took this batch before the stream was stopped."""
-    return table.notes().get("batch_id", -1) >= batch_id
-
-
 def add_counts(table: Table, counts: DataFrame, notes: dict, dates: Dates | None = None) -> None:
     """Add ``counts``, which lie within ``dates``, to the table's running totals by its key."""
     if table.exists():

@@ -14,7 +14,7 @@ from orgpulse.functions import events as rules
 from orgpulse.functions.times import date_of, hour_start
 from orgpulse.models.staging import EVENT_VERSION, classify, live_deliveries, map_events
 from orgpulse.operators.sequences import with_followed_within
-from orgpulse.streaming.runner import Pace, add_counts, run_stream
+from orgpulse.streaming.runner import BatchId, Pace, add_counts, run_stream
 from orgpulse.workspace import Workspace
 
 ACCEPTANCE_LIMIT = timedelta(minutes=10)
@@ -41,7 +41,7 @@ def stream_hourly_usage(
     work = Workspace(spark, source_dir, **options)
     seen, hours = work.tables.seen_events, work.tables.hourly_usage
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, _: BatchId) -> None:
         seen.insert_missing(distinct_timed_events(batch))
         counted = hours.notes().get("source_version", 0)
         fresh = map_events(classify(seen.read_added_since(counted)), work.users())
@@ -89,7 +89,7 @@ def stream_ai_acceptance(
     from_person = ~rules.is_system_sender(F.col("distinct_id"))
     relevant = from_person & (rules.is_suggestion(name) | rules.is_acceptance(name))
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, _: BatchId) -> None:
         seen.insert_missing(distinct_timed_events(batch.where(relevant)))
         changed = seen.dates_changed_since(rates.notes().get("source_version", 0))
         outdated = changed | _shifted(changed, -1)

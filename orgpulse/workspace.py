@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orgpulse.functions.events import AI, in_category, is_user_level
+from orgpulse.functions.events import is_user_level
 from orgpulse.functions.times import moment
 from orgpulse.models import accounts, change_logs, staging
 from orgpulse.models import daily_activity as mart
-from orgpulse.models.adoption import adoption_scorecard, ai_usage, score_adoption, with_mart_totals
+from orgpulse.models.adoption import adoption_scorecard, ai_usage, score_adoption
 from orgpulse.models.readiness import org_health, readiness_scorecard
 from orgpulse.periods import (
     DEFAULT_HISTORY_START,
@@ -20,7 +21,7 @@ from orgpulse.periods import (
 from orgpulse.sinks.scratch import scratch_folder
 from orgpulse.sinks.table import Table
 from orgpulse.sinks.warehouse import Warehouse
-from orgpulse.sources.tables import Sources
+from orgpulse.sources.tables import SourceFiles, Sources
 
 
 class Workspace:
@@ -53,16 +54,37 @@ class Workspace:
         self.today = today
         self.history_start = history_start
 
+    def unread_files(self, source: str, read_before: Table) -> SourceFiles:
+        """The files of a source table that the given list does not have yet."""
+        return self.sources.files(source, read_before.read() if read_before.exists() else None)
+
     def deliveries(self) -> DataFrame:
-        """The raw events, together with those that were loaded from the feed."""
+        """All raw events: those of the source or of its stored copy, and those from the feed."""
         events = self.sources.read("product_events")
+        if self.tables.copied_files.exists():
+            newer = self.unread_files("product_events", self.tables.copied_files)
+            events = self.tables.raw_events.read().unionByName(newer.rows)
         if self.tables.feed_events.exists():
-            return events.unionByName(self.tables.feed_events.read().select(*events.columns))
-        return events
+            events = events.unionByName(self.tables.feed_events.read().select(*events.columns))
+        return self.without_erased_events(events)
+
+    def without_erased_users(self, rows: DataFrame, id_column: str) -> DataFrame:
+        if not self.tables.erasure_receipts.exists():
+            return rows
+        erased = self.tables.erasure_receipts.read().select(F.col("user_id").alias("_erased"))
+        return rows.join(erased, F.col(id_column) == F.col("_erased"), "anti")
+
+    def without_erased_events(self, deliveries: DataFrame) -> DataFrame:
+        """Drop what erased users sent, and every other version of the events that were theirs."""
+        if not self.tables.erasure_receipts.exists():
+            return deliveries
+        remaining = deliveries.join(self.tables.erased_events.read(), "uuid", "anti")
+        return self.without_erased_users(remaining, "distinct_id")
 
     def user_directory(self) -> DataFrame:
-        """The user directory, with the changes that have been merged so far."""
-        return self._merged_or_source(self.tables.user_directory, "product_users")
+        """The user directory, with the changes and erasures that have been applied so far."""
+        directory = self._merged_or_source(self.tables.user_directory, "product_users")
+        return self.without_erased_users(directory, "id")
 
     def accounts(self) -> DataFrame:
         """The CRM accounts, with the changes that have been merged so far."""
@@ -92,8 +114,10 @@ class Workspace:
 
     def mart_rows(self, staged: DataFrame) -> DataFrame:
         """The core mart's rows for the given staged events."""
-        measures = mart.daily_measures(staging.map_events(staged, self.users()))
-        return self.with_context(measures).select(*mart.MART_COLUMNS)
+        return self.mart_rows_of_mapped(staging.map_events(staged, self.users()))
+
+    def mart_rows_of_mapped(self, mapped: DataFrame) -> DataFrame:
+        return self.with_context(mart.daily_measures(mapped)).select(*mart.MART_COLUMNS)
 
     def daily_activity(self) -> DataFrame:
         return self.tables.daily_activity.read_or(lambda: self.mart_rows(self.staged_events()))
@@ -111,14 +135,15 @@ class Workspace:
         )
 
     def adoption(self) -> DataFrame:
-        """The adoption scorecard as of today."""
-        window = mart.dated_since(self.today, RECENT_DAYS)
-        recent = self.mapped_events().where(window)
-        if self.tables.daily_activity.exists():
-            ai_only = ai_usage(recent.where(in_category(AI)))
-            usage = with_mart_totals(ai_only, self.org_days().where(window))
-        else:
-            usage = ai_usage(recent)
+        """The adoption scorecard as of today.
+
+        AI events and all events are counted from the same rows. Totals from the stored mart would
+        be cheaper, but it may be a load or a move of users behind.
+        """
+        return self.adoption_of(self.mapped_events())
+
+    def adoption_of(self, mapped: DataFrame) -> DataFrame:
+        usage = ai_usage(mapped.where(mart.dated_since(self.today, RECENT_DAYS)))
         return adoption_scorecard(self.with_context(score_adoption(usage)))
 
     def health(self, window_days: int = QUARTER_DAYS) -> DataFrame:
@@ -128,7 +153,11 @@ class Workspace:
 
     def readiness(self, window_days: int = QUARTER_DAYS) -> DataFrame:
         """The readiness scorecard as of today."""
-        return readiness_scorecard(self.with_context(self.health(window_days)), self.today)
+        return self.readiness_of(self.org_days(), window_days)
+
+    def readiness_of(self, org_days: DataFrame, window_days: int = QUARTER_DAYS) -> DataFrame:
+        health = org_health(org_days.where(mart.dated_since(self.today, window_days)), self.users())
+        return readiness_scorecard(self.with_context(health), self.today)
 
     def _merged_or_source(self, merged: Table, source: str) -> DataFrame:
         if merged.exists():

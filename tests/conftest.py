@@ -44,3 +44,11 @@ def empty_sources(tmp_path_factory) -> str:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Take the ways that joins go when no side is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

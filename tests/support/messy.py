@@ -47,6 +47,28 @@ def messy_tables(seed: int, bursts: int = 700) -> dict[str, list[dict]]:
         "user_updates": _log(rng, lambda: _user(rng, rng.choice([*users, {"id": "nobody"}])["id"])),
         "account_updates": _log(rng, lambda: _account(rng, f"k{rng.randrange(24)}")),
         "event_feed_lines": _feed(rng, events),
+        "support_surveys": [_survey(rng, number) for number in range(150)] * 2,
+        "account_terms": [_term(rng, number) for number in range(60)],
+    }
+
+
+def _survey(rng: random.Random, number: int) -> dict:
+    times = [None, "2025-03-31 23:59", "2025-04-01", "2025-06-30 23:59", "2025-07-01"]
+    return {
+        "response_id": number,
+        "organization_id": rng.choice([*ORGS[:6], None, " a ", "gone"]),
+        "responded_at": at(rng.choice(times)),
+        "score": rng.choice([None, 0, 1, 3, 4, 5, 6]),
+    }
+
+
+def _term(rng: random.Random, number: int) -> dict:
+    days_left = rng.choice([None, -40, -1, 0, 30, 31, 90, 91])
+    return {
+        "term_id": number,
+        "account_id": rng.choice([None, *(f"{case}{n}" for case in "kK" for n in range(20))]),
+        "renews_at": None if days_left is None else at("2025-06-30") + timedelta(days=days_left),
+        "is_cancelled": rng.choice([None, False, False, True]),
     }
 
 

@@ -49,4 +49,5 @@ def test_only_jobs_with_tests_of_their_own_lack_a_definition():
         "org_daily_backfill",
         "org_usage_segments",
         "resumable_build",
+        "warehouse_catch_up",
     }

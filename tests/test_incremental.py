@@ -1,6 +1,8 @@
 """Daily refreshes and backfills end up where a full build would."""
 
+from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -85,6 +87,33 @@ def test_a_run_ahead_of_the_sync_does_not_skip_what_lands_later(spark, tmp_path,
     assert_as_defined(staged.drop("load_no"), source_dir, "stg_product_events")
 
 
+def test_rows_extracted_at_and_before_the_watermark_are_merged_when_they_land(work):
+    times = ["2025-06-20 10:59", "2025-06-20 11:00", "2025-06-30", "2025-06-29"]
+    for load_no, part in [(2, times[:2]), (3, times[2:])]:
+        land(work.sources.folder, "product_events", [delivery(t, extracted=t) for t in part])
+        assert_as_defined(refresh(work), work.sources.folder, "fct_org_daily_activity")
+        loads = by_key(work.staged_events(), "uuid", "load_no")
+        assert [loads[time] for time in part] == [load_no] * 2
+
+
+def test_a_load_recounts_only_the_organization_days_that_it_touches(spark, tmp_path):
+    events = [delivery(number, sender=f"org-{number % 50}") for number in range(500)]
+    work = Workspace(spark, write_sources(tmp_path, product_events=events))
+    incremental.refresh_daily_tables(work)
+    correction = [delivery(7, sender="org-8", extracted="2025-06-21"), events[9]]
+    land(work.sources.folder, "product_events", correction)
+    recounted = []
+
+    def count(mapped):
+        recounted.extend(rows_of(mapped, "org_id"))
+        return work.mart_rows_of_mapped(mapped)
+
+    follow = partial(incremental.follow_changes, work, work.tables.daily_activity, count)
+    incremental.refresh_staged_events(work, after_each_load=follow)
+    assert Counter(recounted) == {("7",): 9, ("8",): 11}
+    assert_as_defined(work.daily_activity(), work.sources.folder, "fct_org_daily_activity")
+
+
 def test_the_calendars_first_and_last_instants_are_merged(spark, tmp_path):
     events = [delivery(end, happened=end, extracted=end) for end in (datetime.min, datetime.max)]
     source_dir = write_sources(tmp_path, product_events=events)
@@ -92,7 +121,7 @@ def test_the_calendars_first_and_last_instants_are_merged(spark, tmp_path):
     assert by_key(staged, "activity_date", "load_no") == {date.min: 1, date.max: 2}
 
 
-def test_merging_in_any_order_and_twice_equals_staging_at_once(spark, tmp_path):
+def test_merging_in_any_order_and_twice_equals_staging_at_once(spark, tmp_path, no_broadcasts):
     events = messy_tables(seed=2, bursts=60)["product_events"]
     work = Workspace(spark, write_sources(tmp_path, product_events=events))
     for part in (events[0::3], events[1::3], events[2::3], events[0::2]):

@@ -3,14 +3,22 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 from time import sleep
+from unittest.mock import patch
 
 import pytest
 
 from orgpulse.catalog import jobs
+from orgpulse.plans.feed import event_feed_load
+from orgpulse.sinks.files import Folder
+from orgpulse.sinks.scratch import scratch_folder
+from orgpulse.sinks.table import FOLDERS_PER_GENERATION
+from orgpulse.sinks.warehouse import Warehouse
+from orgpulse.streaming.feed import stream_feed_load
 from orgpulse.streaming.monitors import stream_org_silence_alerts, stream_quality_monitor
 from orgpulse.streaming.runner import Pace
-from orgpulse.streaming.usage import stream_ai_acceptance
+from orgpulse.streaming.usage import stream_ai_acceptance, stream_hourly_usage
 from tests.support.compare import assert_as_defined, rows_of
 from tests.support.messy import messy_tables
 from tests.support.rows import at, delivery, land, write_sources
@@ -54,6 +62,44 @@ def test_a_stop_in_the_second_batch_loses_and_repeats_nothing(
     assert_as_defined(run(), three_files, name)
 
 
+def with_new_checkpoints(folder):
+    return patch.object(Warehouse, "stream_checkpoint", lambda _, name: f"{folder}/{name}")
+
+
+def test_the_feed_stream_may_follow_the_batch_loader_or_start_over(spark, tmp_path, target):
+    lines = messy_tables(seed=4, bursts=40)["event_feed_lines"]
+    source_dir = write_sources(tmp_path, event_feed_lines=lines[0::3])
+    event_feed_load(spark, source_dir, target_dir=target)
+    for part in (1, 2):
+        land(source_dir, "event_feed_lines", lines[part::3])
+        with with_new_checkpoints(tmp_path / str(part)):
+            summary = stream_feed_load(spark, source_dir, target_dir=target)
+        assert_as_defined(summary, source_dir, "stream_feed_load")
+    assert event_feed_load(spark, source_dir, target_dir=target).count() == len(lines)
+
+
+def test_running_totals_refuse_batches_from_another_checkpoint(spark, tmp_path, target):
+    source_dir = write_sources(tmp_path, product_events=[delivery(1)])
+    stream_quality_monitor(spark, source_dir, target_dir=target)
+    with with_new_checkpoints(tmp_path), pytest.raises(Exception, match="another checkpoint"):
+        stream_quality_monitor(spark, source_dir, target_dir=target)
+
+
+def test_scratch_tables_folders_and_file_calls_stay_flat_over_many_batches(spark, tmp_path, target):
+    source_dir, calls = write_sources(tmp_path), []
+    shared = Path(scratch_folder(spark).removeprefix("file:")).parent
+    scratch_before = set(shared.iterdir())
+    for run in range(3):
+        for number in range(FOLDERS_PER_GENERATION):
+            land(source_dir, "product_events", [delivery((run, number))])
+        with patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as has:
+            hours = stream_hourly_usage(spark, source_dir, Pace(1), target_dir=target)
+        calls.append(has.call_count)
+    assert rows_of(hours, "event_count") == [(3 * FOLDERS_PER_GENERATION,)]
+    assert set(shared.iterdir()) == scratch_before and calls[2] <= 1.1 * calls[1]
+    assert len(Warehouse(spark, target).seen_events.read().inputFiles()) == 3
+
+
 def test_an_acceptance_after_midnight_serves_suggestions_in_other_batches(spark, tmp_path, target):
     source_dir = write_sources(tmp_path)
 

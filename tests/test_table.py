@@ -2,13 +2,14 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from orgpulse.operators.keys import KeyViolation
 from orgpulse.sinks.files import Folder
-from orgpulse.sinks.scratch import materialize, scratch_folder
+from orgpulse.sinks.scratch import materialize, scratch_folder, scratch_scope
 from orgpulse.sinks.table import Table
 from orgpulse.sinks.warehouse import Warehouse
 from tests.support.compare import by_key, rows_of
@@ -103,6 +104,40 @@ def test_a_stopped_write_changes_neither_rows_nor_notes(keyed, rows):
     assert (rows_of(keyed.read()), keyed.notes()) == ([("a", SECOND)], {"step": 2, "kept": True})
 
 
+def test_a_plain_read_fails_and_does_not_mix_versions(spark, dated, rows):
+    for _ in range(2):
+        dated.replace(rows(("a", FIRST)))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(dated.path)
+
+
+def test_compaction_bounds_the_folders_and_keeps_track_of_what_was_added(dated, rows):
+    for number in range(14):
+        version = dated.version()
+        dated.append(rows((str(number), FIRST)))
+        assert rows_of(dated.read_added_since(version)) == [(str(number), FIRST)]
+    assert (dated.read().count(), len(dated.read().inputFiles())) == (14, 4)
+
+
+def test_the_latest_of_many_commits_is_found_in_few_calls(keyed):
+    commits = Path(keyed.path, "_commits")
+    commits.mkdir(parents=True)
+    for version in range(1, 8641):
+        (commits / f"{version:010d}.json").touch()
+    with patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as has:
+        assert keyed.version() == 8640 and has.call_count < 30
+        has.reset_mock()
+        assert keyed.version() == 8640 and has.call_count == 1
+
+
+def test_a_scope_removes_its_own_scratch_tables_but_not_the_kept_one(spark):
+    with scratch_scope() as keep:
+        passing = materialize(spark.range(3, numPartitions=1))
+        kept = keep(passing)
+    (file,) = passing.inputFiles()
+    assert not Path(file.removeprefix("file://")).exists() and kept.count() == 3
+
+
 def test_two_writers_cannot_both_publish_a_commit(spark, target):
     folder = Folder(spark, target)
     folder.publish_text("commit.json", "ünë")
