@@ -17,11 +17,3 @@ def tokenizers():
         return load_vocabulary(name), Tokenizer.from_file(path)
 
     return load
-
-
-@pytest.fixture
-def no_broadcasts(spark):
-    """Take the ways that joins go when no side is small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
