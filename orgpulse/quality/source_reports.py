@@ -14,12 +14,13 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     def profile(name: str, data_type: str) -> Column:
         blanks = F.count_if(F.trim(name) == "") if data_type == "string" else F.lit(0).cast("long")
+        value = _compact(F.col(name)) if data_type == "string" else F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_count"),
             blanks.alias("blank_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            F.count_distinct(value).alias("distinct_count"),
         )
 
     profiles = F.array(*(profile(name, data_type) for name, data_type in rows.dtypes))
@@ -66,3 +67,8 @@ def dq_orphan_keys(spark: SparkSession, source_dir: str, **options) -> DataFrame
         "event": work.staged_events().select("org_id_direct"),
     }
     return orphan_keys(relations, work.organizations())
+
+
+def _compact(text: Column) -> Column:
+    """A text of 64 bytes or more as its digest of 64 digits, so that none is shuffled whole."""
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))

@@ -28,6 +28,13 @@ def parse(spark):
     return lambda lines: parse_lines(source_frame(spark, "event_feed_lines", numbered(lines)))
 
 
+def test_numbers_in_text_fields_keep_their_digits(parse):
+    values = ["1.50", "1e3", "-0", "12345678.5", "1E+400", "12345678901234567890.5", "true"]
+    values += ['{"a":[1.10,"2.50",-3e-2],"q\\"4":0.0}']
+    lines = [f'{line()[:-1]}, "skipped": 1.0, "team_id": {value} }}' for value in values]
+    assert by_key(loaded_events(parse(lines)), "line_id", "team_id") == dict(enumerate(values))
+
+
 def test_each_line_gets_the_first_status_that_applies(parse):
     good = line()
     bad_times = [
