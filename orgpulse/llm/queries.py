@@ -146,3 +146,17 @@ def repeated_passages(spark: SparkSession, source_dir: str, min_bytes: int = 50)
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+QUERIES = (
+    nearest_embeddings,
+    packed_pieces,
+    archived_pages,
+    languages,
+    quality_scores,
+    near_duplicate_documents,
+    token_round_trip,
+    token_counts,
+    near_duplicate_embeddings,
+    repeated_passages,
+)
