@@ -1,6 +1,7 @@
 """Near-duplicate embeddings, found in a robust-pruned flat graph.
 
-1. Vectors that point exactly the same way are reduced to one weighted point.
+1. Vectors that point exactly the same way are reduced to one weighted point, and so are the
+   members of a huge group of near copies that provably have the same links.
 2. The points of each label are dealt into overlapping cluster shards, and each shard builds a
    graph. A point's adjacency list is the union of its lists from all its shards.
 3. Each point runs a range search in its home shard, in the shards whose border is near, and in
@@ -26,6 +27,7 @@ from orgpulse.llm.arrays import mix, offsets_of, spanning_links
 from orgpulse.llm.tasks import by_group, list_array, ship_package
 from orgpulse.llm.vectors.arrow import as_matrix, is_finite
 from orgpulse.llm.vectors.flat_graph import FlatGraph
+from orgpulse.llm.vectors.hot_groups import identity, pool_hot_groups
 from orgpulse.llm.vectors.shards import HOME, VISITOR, cluster_shards
 from orgpulse.operators.components import smallest_reachable
 from orgpulse.operators.keys import first_per_key
@@ -46,11 +48,13 @@ class GraphSearch:
 
     A task holds up to ``shard_rows`` members and about ``visitor_rows`` visitors. ``margin`` is how
     far past a border a point looks, in standard deviations of how far a link at the threshold would
-    cross it. ``audit_rows`` points are compared with all others by brute force.
+    cross it. ``audit_rows`` points are compared with all others by brute force. Tight groups of
+    ``pool_rows`` or more are pooled before the search.
     """
 
     shard_rows: int = 2048
     visitor_rows: int = 8192
+    pool_rows: int = 4096
     degree: int = 16
     beam: int = 24
     margin: float = 1.5
@@ -73,14 +77,17 @@ def duplicate_vectors(
     """
     with scratch_scope() as keep:
         rows = materialize(_directions(vectors))
+        rows = pool_hot_groups(rows, least_cosine, search.pool_rows)
+        first = F.min_by(F.struct("vec_id", "group", "vector"), "vec_id")
         points = materialize(
             rows.where(F.col("vector").isNotNull())
-            .groupBy("direction", "group", "vector")
-            .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"))
+            .groupBy("point")
+            .agg(first.alias("first"), F.count("*").alias("weight"))
+            .select("point", "first.*", "weight")
         )
         truth = _true_links_of_sample(points, least_cosine, search.audit_rows)
         for _ in range(_ATTEMPTS):
-            found = materialize(_search(points.drop("direction"), least_cosine, search))
+            found = materialize(_search(points.drop("point"), least_cosine, search))
             counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
             recall = _recall(truth, counts)
             if recall >= search.min_recall:
@@ -94,12 +101,12 @@ def duplicate_vectors(
             points.join(counts, "vec_id", "left")
             .join(smallest_reachable(forest).toDF("vec_id", "component"), "vec_id", "left")
             .select(
-                "direction",
+                "point",
                 (or_zero("links") + F.col("weight") - 1).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id"),
             )
         )
-        joined = join_spread(rows, outcomes, ["direction"], ["vec_id"], "left")
+        joined = join_spread(rows, outcomes, ["point"], ["vec_id"], "left")
         component = F.coalesce("component_id", "vec_id")
         return keep(
             joined.select(
@@ -113,7 +120,7 @@ def duplicate_vectors(
 
 
 def _directions(vectors: DataFrame) -> DataFrame:
-    """Each id with its ``group``, its unit ``vector`` if it can link, and a digest of the two."""
+    """Each id with its ``group``, its unit ``vector`` if it can link, and its ``point``."""
     given = vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("raw")
     )
@@ -121,7 +128,6 @@ def _directions(vectors: DataFrame) -> DataFrame:
     # Dividing by the largest component first keeps the squares from overflowing or vanishing.
     scaled = F.when(can_link, F.transform("raw", lambda each: each / F.col("largest")))
     length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, each: total + each * each))
-    hashes = [F.xxhash64(F.lit(seed), "group", "vector") for seed in (1, 2)]
     return (
         first_per_key(given, ["vec_id"], [F.asc_nulls_last("label"), F.asc_nulls_last("raw")])
         .withColumn("largest", F.greatest(F.array_max("raw"), -F.array_min("raw")))
@@ -132,7 +138,7 @@ def _directions(vectors: DataFrame) -> DataFrame:
             F.concat_ws(":", F.hex(F.col("label").cast("string")), F.size("raw")).alias("group"),
             F.zip_with("scaled", "lengths", lambda each, length: each / length).alias("vector"),
         )
-        .withColumn("direction", F.struct(*hashes))
+        .withColumn("point", identity("group", "vector"))
     )
 
 

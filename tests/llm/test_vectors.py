@@ -1,10 +1,13 @@
 """Top-k search and near-duplicate embeddings, against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orgpulse.llm import definitions, queries
+from orgpulse.llm.vectors import near_duplicates
 from orgpulse.llm.vectors.ball_tree import NO_ID, NO_SCORE, BallTree, Search
 from orgpulse.llm.vectors.flat_graph import FlatGraph
 from orgpulse.llm.vectors.near_duplicates import GraphSearch, RecallTooLow, duplicate_vectors
@@ -133,6 +136,22 @@ def test_large_groups_of_exact_and_near_copies(spark):
     assert sorted(row[:3] for row in found.collect()) == brute_force_links(rows, 0.93)
 
 
+def test_a_pooled_group_keeps_exactly_its_links_to_the_fringe(spark):
+    rng = np.random.default_rng(6)
+    spreads = np.repeat([0.07, 0.36, 5], [1000, 4, 200])[:, None]
+    rows = numbered(np.ones(32) + spreads * rng.normal(size=(1204, 32)))
+    searched = []
+
+    def counting(points, *settings):
+        searched.append(points.count())
+        return cluster_shards(points, *settings)
+
+    with patch.object(near_duplicates, "cluster_shards", counting):
+        found = duplicate_vectors(embeddings(spark, rows), 0.93, GraphSearch(pool_rows=500))
+    assert sorted(row[:3] for row in found.collect()) == brute_force_links(rows, 0.93)
+    assert 205 < searched[0] <= 204 + 2**4
+
+
 def test_links_of_odd_rows(spark):
     rows = [(1, [1.0, 0.0], 7), (1, [1.0, 0.0], 7), (2, [1e300, 1e299], 7), (3, [1e-300, 0.0], 7)]
     lonely = [([1.0, 0.0], 8), ([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0, 0.0], 7)]
