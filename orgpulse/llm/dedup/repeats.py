@@ -80,7 +80,8 @@ def remove_repeats(
     count = 1 + max(total // block_bytes, min(total // _SMALLEST_BLOCK, 4 * cores))
     sort = _MergeSort(Windows(min_bytes), count, hot_occurrences, whole_characters)
 
-    blocks = by_group(rows.withColumn("block", F.pmod(F.xxhash64("order"), count)), "block")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("order", "bytes"), count))
+    blocks = by_group(dealt, "block")
     announced = blocks.applyInArrow(lambda texts: sort.announce(texts), _MESSAGE)
     states = by_group(announced, "group").applyInArrow(lambda sent: sort.count(sent), _MESSAGE)
     runs = blocks.cogroup(by_group(states, "block")).applyInArrow(
