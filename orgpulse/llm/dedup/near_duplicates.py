@@ -12,6 +12,7 @@ are those that comparing all pairs of every bucket would give, but no such pairs
    their exact similarity depends on. A tile returns only the links that join classes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,7 +78,7 @@ class Similarity:
 
 
 def duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 1 << 18
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 1 << 17
 ) -> DataFrame:
     """One row per ``doc_id``: its ``class_id``, the smallest id of its class, and ``kept``.
 
@@ -98,13 +99,13 @@ def duplicate_classes(
 
         is_link = similarity.holds(F.col("size") + F.col("pivot_size"), F.col("differing"))
         classes = materialize(smallest_reachable(compared.where(is_link).select("doc_id", "pivot")))
-        bridges = _links_between_classes(members, compared, classes, similarity, tile_load)
 
         firsts = originals.select("digest", F.col("doc_id").alias("class_id"))
         copies = join_spread(signed.select("doc_id", "digest"), firsts, ["digest"], ["doc_id"])
         result = _relabel(copies, classes)
-        if not bridges.isEmpty():
-            result = _relabel(materialize(result), materialize(smallest_reachable(bridges)))
+        labelled = _relabel(members.withColumn("class_id", F.col("doc_id")), classes)
+        for merged in _further_merges(labelled, compared, similarity, tile_load):
+            result = _relabel(materialize(result), merged)
         is_first = F.col("doc_id") == F.col("class_id")
         return keep(result.select("doc_id", "class_id", is_first.alias("kept")))
 
@@ -187,17 +188,55 @@ def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("new", "class_id")).drop("new")
 
 
-def _links_between_classes(
-    members: DataFrame,
-    compared: DataFrame,
-    classes: DataFrame,
-    similarity: Similarity,
-    tile_load: int,
-) -> DataFrame:
-    """Links between the classes that share a bucket although no pivot joined them."""
-    labelled = materialize(_relabel(members.withColumn("class_id", F.col("doc_id")), classes))
+def _further_merges(
+    members: DataFrame, compared: DataFrame, similarity: Similarity, tile_load: int
+) -> Iterator[DataFrame]:
+    """Merges of the classes that share a bucket although no pivot joined them, to apply in turn.
+
+    A bucket with many texts outside its largest class is probed first, each block against one
+    other. In a large group of near copies that leaves few texts for the exhaustive comparison.
+    """
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return pa.table(list(_link_tile(tile, similarity)), names=["a", "b"])
+
+    def merges(dealt: DataFrame, partners: Column) -> DataFrame:
+        tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+        links = (
+            dealt.where(F.col("detour") <= 1 - similarity.threshold + 10 * _ROUNDING)
+            .join(compared.select("doc_id", "pivot", "size", "difference"), ["doc_id", "pivot"])
+            .withColumn("partner", F.explode(partners))
+            .withColumns(tile)
+            .select("bucket", *tile, "block", "class_id", "size", "difference")
+            .groupBy("bucket", *tile)
+            .applyInArrow(link_tile, "a long, b long")
+        )
+        return materialize(smallest_reachable(links))
+
+    block, minor, major = F.col("block"), F.col("minor"), F.col("major")
+    dealt = _deal_into_blocks(members, compared, tile_load)
+    if not dealt.where(minor > 1).isEmpty():
+        one_other = F.when(block < minor, F.array(block, minor + block % major)).when(
+            block < 2 * minor, F.sequence(block - minor, minor - 1, major)
+        )
+        yield (probed := merges(dealt.where(minor > 1), one_other))
+        remaining = _relabel(dealt.select(members.columns), probed)
+        dealt = _deal_into_blocks(remaining, compared, tile_load)
+    if not dealt.isEmpty():
+        blocks_to_meet = F.when(block < minor, minor + major).otherwise(minor)
+        yield merges(dealt, F.sequence(F.lit(0), blocks_to_meet - 1))
+
+
+def _deal_into_blocks(members: DataFrame, compared: DataFrame, tile_load: int) -> DataFrame:
+    """The members of the buckets that hold several classes, each with its ``block`` there.
+
+    A bucket has ``minor`` blocks, and then ``major`` ones for its largest class, which need not
+    meet each other. ``detour`` is how much closer to the pivot a text is than all the minor ones.
+    By the triangle inequality, its Jaccard distance from each of them is at least that.
+    """
+    members = materialize(members)
     mixed = materialize(
-        labelled.groupBy("bucket", "class_id")
+        members.groupBy("bucket", "class_id")
         .count()
         .groupBy("bucket")
         .agg(F.max_by("class_id", "count").alias("largest"), F.count("*").alias("classes"))
@@ -205,31 +244,11 @@ def _links_between_classes(
         .drop("classes")
     )
     unsettled = materialize(
-        join_salted(labelled, mixed, ["bucket"], ["doc_id"])
-        .join(compared.drop("difference"), ["doc_id", "pivot"])
-        .withColumn("is_minor", F.col("class_id") != F.col("largest"))
-    )
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return pa.table(list(_link_tile(tile, similarity)), names=["a", "b"])
-
-    return materialize(
-        _deal_into_tiles(unsettled, similarity.threshold, tile_load)
-        .join(compared.select("doc_id", "pivot", "size", "difference"), ["doc_id", "pivot"])
-        .select("bucket", "class_id", "size", "difference", "block", F.inline("tiles"))
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(link_tile, "a long, b long")
+        join_salted(members, mixed, ["bucket"], ["doc_id"]).join(
+            compared.drop("difference"), ["doc_id", "pivot"]
+        )
     )
-
-
-def _deal_into_tiles(unsettled: DataFrame, threshold: float, tile_load: int) -> DataFrame:
-    """Give each member a ``block`` of its bucket, and the ``tiles`` in which that block takes part.
-
-    The bucket's largest class has blocks of its own, which need not meet each other. Nor can those
-    of its texts have a link that are far closer to the pivot than all the other classes, because
-    the Jaccard distance obeys the triangle inequality.
-    """
-    is_minor, differing = F.col("is_minor"), F.col("differing")
+    is_minor, differing = F.col("class_id") != F.col("largest"), F.col("differing")
     distance = 2 * differing / (F.col("size") + F.col("pivot_size") + differing)
     load = F.greatest(differing, F.lit(_LEAST_LOAD))
     layouts = unsettled.groupBy("bucket").agg(
@@ -239,18 +258,11 @@ def _deal_into_tiles(unsettled: DataFrame, threshold: float, tile_load: int) ->
     )
     minor, major, hashed = F.col("minor"), F.col("major"), F.xxhash64("doc_id", "bucket")
     block = F.when(is_minor, F.pmod(hashed, minor)).otherwise(minor + F.pmod(hashed, major))
-    partners = F.sequence(F.lit(0), F.when(is_minor, minor + major).otherwise(minor) - 1)
-    tiles = F.transform(
-        partners,
-        lambda other: F.struct(
-            F.least("block", other).alias("low"), F.greatest("block", other).alias("high")
-        ),
-    )
-    return (
-        join_salted(unsettled, layouts, ["bucket"], ["doc_id"])
-        .where(distance + (1 - threshold) + 10 * _ROUNDING >= F.col("nearest_minor"))
-        .withColumn("block", block)
-        .select("bucket", "doc_id", "pivot", "class_id", "block", tiles.alias("tiles"))
+    detour = F.col("nearest_minor") - distance
+    return materialize(
+        join_salted(unsettled, layouts, ["bucket"], ["doc_id"]).select(
+            *members.columns, minor, major, block.alias("block"), detour.alias("detour")
+        )
     )
 
 
