@@ -208,6 +208,7 @@ def _further_merges(
             .withColumn("partner", F.explode(partners))
             .withColumns(tile)
             .select("bucket", *tile, "block", "class_id", "size", "difference")
+            .repartitionByRange("bucket", *tile)
             .groupBy("bucket", *tile)
             .applyInArrow(link_tile, "a long, b long")
         )
