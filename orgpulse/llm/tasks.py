@@ -18,7 +18,7 @@ from orgpulse.llm.arrays import offsets_of
 from orgpulse.operators.skew import shuffle_partitions
 from orgpulse.sinks.scratch import temporary_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 8192
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = weakref.WeakSet()
