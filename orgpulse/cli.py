@@ -31,9 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("orgpulse").setLevel(logging.INFO)
     spark = local_session(arguments.cores) if arguments.cores else cluster_session()
     if arguments.job == _UNUSED_FOLDERS:
-        for table in Warehouse(spark, arguments.target).all_tables():
-            for folder in table.unused_folders():
-                print(folder)
+        for folder in Warehouse(spark, arguments.target).unused_folders():
+            print(folder)
     else:
         _run(spark, jobs()[arguments.job], arguments)
 

@@ -24,3 +24,8 @@ def new_edition(spark: SparkSession, place: str) -> Iterator[str]:
     if folder.has(CURRENT):
         folder.rename(CURRENT, f"_before-{edition}")
     folder.rename(f"_draft-{edition}", CURRENT)
+
+
+def unused_editions(spark: SparkSession, place: str) -> list[str]:
+    """The folders of earlier editions and of stopped publications."""
+    return [f"{place}/{name}" for name in Folder(spark, place).names(hidden=True)]

@@ -14,13 +14,13 @@ class Folder:
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, child: str = ".") -> list[str]:
-        """The visible entries of a subfolder, sorted; none if it does not exist."""
+    def names(self, child: str = ".", hidden: bool = False) -> list[str]:
+        """The visible or the hidden entries of a subfolder, sorted; none if it does not exist."""
         folder = self._new_path(self._root, child)
         if not self._fs.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(("_", ".")) == hidden)
 
     def has(self, child: str) -> bool:
         return self._fs.exists(self._new_path(self._root, child))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.models.staging import EVENT_VERSION
+from orgpulse.sinks.editions import unused_editions
 from orgpulse.sinks.table import Table
 from orgpulse.sources.tables import FILE_VERSION
 
@@ -17,7 +18,7 @@ class Warehouse:
     """The tables of one target folder. A table exists once some job has written it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder.rstrip("/")
+        self._spark, self.folder = spark, folder.rstrip("/")
         self.published = f"{self.folder}/published"
 
         def table(name: str, key: Sequence[str]) -> Table:
@@ -75,6 +76,11 @@ class Warehouse:
     def all_tables(self) -> list[Table]:
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
+    def unused_folders(self) -> list[str]:
+        """What a retention job may remove; ask while no job is running."""
+        replaced = [folder for table in self.all_tables() for folder in table.unused_folders()]
+        return replaced + unused_editions(self._spark, self.published)
+
     def holding_events(self) -> list[Table]:
         """The tables that have single events with their senders."""
         remembered = [self.seen_events, self.seen_ai_events]

@@ -72,6 +72,7 @@ def test_other_tools_read_exactly_the_last_complete_edition(spark, tmp_path, tar
     files = f"{target}/published/current/fct_org_daily_activity/**/*.parquet"
     mart = duckdb.sql(f"SELECT org_id, activity_date, total_event_count FROM '{files}'")
     assert mart.fetchall() == [("a", date(2025, 6, 20), 2)]
+    assert len(Workspace(spark, source_dir, target_dir=target).tables.unused_folders()) == 2
 
 
 @pytest.fixture
@@ -119,7 +120,7 @@ def test_erasure_outlasts_a_stop_and_later_builds(spark, with_leavers, target):
     for _ in range(2):
         days = sorted(rows_of(work.daily_activity(), "activity_date", "total_event_count"))
         assert days == [(date(2025, 6, 2), 1), (date(2025, 6, 20), 1)]
-        unused = tuple(f for table in work.tables.all_tables() for f in table.unused_folders())
+        unused = tuple(work.tables.unused_folders())
         assert all(str(path).startswith(unused) for path in files_that_name(target, "gone"))
         daily_run(spark, with_leavers, target_dir=target)
 
