@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import date_of, month_start, week_start
 from orgpulse.models.daily_activity import GRAIN
-from orgpulse.models.staging import map_events
 from orgpulse.plans.incremental import follow_changes
 from orgpulse.workspace import Workspace
 
@@ -47,18 +46,14 @@ def monthly_active_users(sketches: DataFrame) -> DataFrame:
 def approx_active_users(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store a sketch per organization-day, and estimate monthly active users from those alone.
 
-    If the staged events are stored, only the dates on which they changed are sketched again.
+    If the staged events are stored, only the organization-days that changed are sketched again.
     """
     work = Workspace(spark, source_dir, **options)
-    staged, sketches = work.tables.staged_events, work.tables.user_sketches
-
-    def sketch(events: DataFrame) -> DataFrame:
-        return daily_user_sketches(map_events(events, work.users()))
-
-    if staged.exists():
-        follow_changes(staged, sketches, sketch)
+    sketches = work.tables.user_sketches
+    if work.tables.staged_events.exists():
+        follow_changes(work, sketches, daily_user_sketches)
     else:
-        sketches.replace(sketch(work.staged_events()))
+        sketches.replace(daily_user_sketches(work.mapped_events()))
     return monthly_active_users(sketches.read())
 
 

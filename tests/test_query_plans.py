@@ -49,7 +49,7 @@ def test_scorecards_read_only_the_stored_dates_in_their_window(spark, messy_sour
     work = Workspace(spark, messy_sources)
     ensure_daily_tables(work)
     since = r"PartitionFilters: .*activity_date#\d+ >= ([\d-]+)"
-    assert re.findall(since, plan_of(work.adoption())) == ["2025-05-31"] * 2
+    assert re.findall(since, plan_of(work.adoption())) == ["2025-05-31"]
     assert re.findall(since, plan_of(work.readiness())) == ["2025-04-01"]
 
 
