@@ -1,6 +1,6 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures.
 
-A text is the multiset of its lower-cased word shingles. Two texts are linked if they share a band
+A text is the weighted set of its lower-cased word shingles. Texts are linked if they share a band
 of their signatures and their exact weighted Jaccard similarity reaches the threshold. The classes
 are those that comparing all pairs of every bucket would give, but no such pairs are ever listed:
 
@@ -50,11 +50,14 @@ class Similarity:
     band_size: int = 5
 
     def holds(self, total, differing):
-        """Whether two multisets are similar, from their total size and symmetric difference."""
+        """Whether two texts are similar, from their total weight and their symmetric difference."""
         return total - differing >= (self.threshold - _ROUNDING) * (total + differing)
 
     def weighted_shingles(self, texts: pa.Array) -> WeightedSets:
-        """Each text's distinct shingles, weighted by how often they occur in it."""
+        """Each text's distinct shingles. One weighs 1, and 1 more for each doubling of its count.
+
+        With the counts themselves, a long run of filler would make unrelated texts look alike.
+        """
         shingles, counts = Words.of(pc.utf8_lower(texts)).shingles(self.shingle_words)
         offsets = offsets_of(counts)
         for own in np.split(shingles, offsets[1:-1]):
@@ -62,7 +65,8 @@ class Similarity:
         is_bound = np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        return WeightedSets(owners_of(counts)[bounds[:-1]], shingles[bounds[:-1]], np.diff(bounds))
+        weights = 1 + np.log2(np.diff(bounds)).astype(np.int64)
+        return WeightedSets(owners_of(counts)[bounds[:-1]], shingles[bounds[:-1]], weights)
 
     def buckets(self, texts: pa.Array) -> Columns:
         ranks = signatures(self.weighted_shingles(texts), len(texts), self.bands * self.band_size)
@@ -70,11 +74,11 @@ class Similarity:
         return [matrix_rows(darts.reshape(-1, self.bands, self.band_size).sum(axis=2))]
 
     def elements(self, texts: pa.Array) -> Columns:
-        """Each text as a plain set, in which every occurrence of a shingle is its own element."""
+        """Each text as a plain set, in which every unit of weight is its own element."""
         owners, keys, weights = self.weighted_shingles(texts)
-        occurrences = mix_with(np.repeat(keys, weights), ranges(0, weights))
+        units = mix_with(np.repeat(keys, weights), ranges(0, weights))
         sizes = np.bincount(np.repeat(owners, weights))
-        return [list_array(occurrences.view(np.int64), offsets_of(sizes))]
+        return [list_array(units.view(np.int64), offsets_of(sizes))]
 
 
 def duplicate_classes(

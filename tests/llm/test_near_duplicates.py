@@ -18,7 +18,8 @@ def brute_force(texts):
     bags = {}
     for doc_id, text in texts.items():
         words = (text or "").lower().split()
-        bags[doc_id] = Counter(" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        counts = Counter(" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        bags[doc_id] = Counter({shingle: count.bit_length() for shingle, count in counts.items()})
     sizes = {doc_id: bag.total() for doc_id, bag in bags.items()}
 
     def similar(a, b):
@@ -63,6 +64,11 @@ def test_threshold_is_inclusive_and_counts_repeated_shingles(spark):
     assert classes_of(duplicate_classes(documents(spark, texts))) == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
 
 
+def test_shared_filler_does_not_make_unrelated_texts_alike(spark):
+    texts = [prose(seed, 30) + " and so on" * 400 for seed in (1, 2)]
+    assert classes_of(duplicate_classes(documents(spark, texts))) == {0: 0, 1: 1}
+
+
 def test_no_link_is_lost_in_buckets_that_their_pivot_does_not_settle(spark, no_broadcasts):
     rng, template = random.Random(0), prose(0, 150)
     texts = [edited(template, 4, rng) for _ in range(60)]
