@@ -2,15 +2,17 @@
 
 Documents are dealt into blocks of bounded size, in the only shuffle of their text. Then:
 
-1. Blocks exchange four-byte fingerprints of their anchors (see ``suffix_sample``), and learn which
-   anchors occur only once in the corpus. Those cannot lie in a repeat and are not sorted.
+1. Blocks exchange fingerprints of their anchors (see ``suffix_sample``), and learn which anchors
+   occur only once in the corpus. Those cannot lie in a repeat and are not sorted.
 2. Each block sorts the suffixes at its other anchors, and sends them to the merge groups as
    front-coded runs. Copies within a block are sent once.
 3. Each group merges its runs with a loser tree. That gives a part of the sparse suffix array with
    its LCP array, from which the repeated windows are read off.
 4. The blocks get the verdicts back and cut their texts.
 
-Hashes only route and rule out. Every removal rests on a comparison of the bytes themselves.
+Both exchanges take as many levels as the number of blocks calls for (see ``exchange``). Hashes only
+route and rule out: every removal rests on a comparison of the bytes themselves. Each step depends
+only on its input, and not on the order of that, so Spark can repeat any after losing an executor.
 """
 
 from collections.abc import Sequence
@@ -22,9 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orgpulse.llm.arrays import offsets_of, run_bounds
-from orgpulse.llm.dedup.suffix_runs import front_code, merge_runs
+from orgpulse.llm.arrays import offsets_of
+from orgpulse.llm.dedup.exchange import (
+    MESSAGE,
+    Grid,
+    contents,
+    in_asked_order,
+    messages,
+    receiver_of,
+    replies,
+)
+from orgpulse.llm.dedup.suffix_runs import Run, front_code, merge_runs
 from orgpulse.llm.dedup.suffix_sample import (
+    GROUP_BYTES,
     HOT,
     PAD,
     SHARED,
@@ -34,18 +46,12 @@ from orgpulse.llm.dedup.suffix_sample import (
     Windows,
     group_of,
 )
-from orgpulse.llm.tasks import (
-    binary_array,
-    by_group,
-    carried_columns,
-    flat_bytes,
-    list_array,
-    whole_text,
-)
+from orgpulse.llm.tasks import binary_array, by_group, carried_columns, list_array, whole_text
 
 _RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-_MESSAGE = "block long, group long, size long, content binary"
-_TALLY = np.dtype([("hash", "<u4"), ("log_count", "u1")])
+_TALLY = np.dtype([("hash", "<u8"), ("log_count", "u1")])
+# The upper half of a fingerprint picks its group, so the group itself is told only the lower half.
+_SHORT_TALLY = np.dtype([("hash", "<u4"), ("log_count", "u1")])
 _SMALLEST_BLOCK = 1 << 16
 
 
@@ -56,6 +62,7 @@ def remove_repeats(
     whole_characters: bool = False,
     block_bytes: int = 4 << 20,
     hot_occurrences: int = 1 << 14,
+    max_fan: int = 512,
 ) -> DataFrame:
     """Remove each byte that lies in ``min_bytes`` bytes which a smaller ``doc_id`` also has.
 
@@ -67,7 +74,8 @@ def remove_repeats(
     A null text is empty. Rows with the same id do not count against each other, and a null id comes
     after all others. An empty table gives an empty result. A task holds one block at a time: about
     ``block_bytes`` of text, or a longer document whole. An anchor with more than
-    ``hot_occurrences`` is spread over all merge groups. Neither setting changes the result.
+    ``hot_occurrences`` is spread over all merge groups, and no merge takes more than ``max_fan``
+    runs. None of these three settings changes the result.
     """
     carried = carried_columns(docs, keep, StructType.fromDDL(_RESULT))
     rows = docs.select(
@@ -78,77 +86,145 @@ def remove_repeats(
     total = rows.agg(F.sum(F.length("bytes") + min_bytes)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     count = 1 + max(total // block_bytes, min(total // _SMALLEST_BLOCK, 4 * cores))
-    sort = _MergeSort(Windows(min_bytes), count, hot_occurrences, whole_characters)
+    windows, grid = Windows(min_bytes), Grid.covering(count, max_fan)
+    census, sort = _Census(grid, hot_occurrences), _MergeSort(grid, windows)
+    steps = _BlockSteps(census, sort, whole_characters)
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("order", "bytes"), count))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("order", "bytes"), grid.size))
     blocks = by_group(dealt, "block")
-    announced = blocks.applyInArrow(lambda texts: sort.announce(texts), _MESSAGE)
-    states = by_group(announced, "group").applyInArrow(lambda sent: sort.count(sent), _MESSAGE)
-    runs = blocks.cogroup(by_group(states, "block")).applyInArrow(
-        lambda texts, states: sort.send_runs(texts, states), _MESSAGE
+    announced = blocks.applyInArrow(lambda texts: steps.announce(texts), MESSAGE)
+    runs = blocks.cogroup(by_group(grid.ask(announced, census), "sender")).applyInArrow(
+        lambda texts, states: steps.send_runs(texts, states), MESSAGE
     )
-    verdicts = by_group(runs, "group").applyInArrow(lambda runs: sort.merge(runs), _MESSAGE)
-    return blocks.cogroup(by_group(verdicts, "block")).applyInArrow(
-        lambda texts, verdicts: sort.cut(texts, verdicts),
+    return blocks.cogroup(by_group(grid.ask(runs, sort), "sender")).applyInArrow(
+        lambda texts, verdicts: steps.cut(texts, verdicts),
         StructType([*carried, *StructType.fromDDL(_RESULT)]),
     )
 
 
+@dataclass(frozen=True)
+class _Census:
+    """Answers each fingerprint with its state, from tallies of about how often it occurs."""
+
+    grid: Grid
+    hot_occurrences: int
+
+    def send(self, sender: int, level: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        tallies = np.empty(len(hashes), _SHORT_TALLY if self.grid.is_last(level) else _TALLY)
+        tallies["hash"], tallies["log_count"] = hashes, np.round(np.log2(counts))
+        receivers, bounds = self.grid.route(sender, level, group_of(hashes, self.grid.size))
+        return messages(sender, receivers, bounds, binary_array(tallies, bounds))
+
+    def pass_on(self, received: pa.Table, level: int) -> pa.Table:
+        hashes, totals, _ = self._summed(received, _TALLY)
+        return self.send(receiver_of(received), level, hashes, totals)
+
+    def decide(self, received: pa.Table) -> pa.Table:
+        _, totals, numbers = self._summed(received, _SHORT_TALLY)
+        states = np.select([totals == 1, totals <= self.hot_occurrences], [UNIQUE, SHARED], HOT)
+        return replies(received, states.astype(np.uint8)[numbers])
+
+    def pass_back(self, received: pa.Table, answers: pa.Table) -> pa.Table:
+        *_, numbers = self._summed(received, _TALLY)
+        return replies(received, contents(in_asked_order(answers))[numbers])
+
+    @staticmethod
+    def _summed(received: pa.Table, layout: np.dtype) -> tuple[np.ndarray, ...]:
+        """The distinct hashes, their totals, and which of them each entry has."""
+        tallies = contents(received).view(layout)
+        hashes, numbers = np.unique(tallies["hash"], return_inverse=True)
+        return hashes, np.bincount(numbers, 2.0 ** tallies["log_count"]), numbers
+
+
 @dataclass(frozen=True)
 class _MergeSort:
-    """The steps of the sort. They talk in messages between one block and one merge group.
+    """Answers each suffix with how far the repeated windows around it reach.
 
-    Each step depends only on its input, so Spark can repeat any of them after losing an executor.
-    A block sorts its sample again to read the verdicts, which is cheaper than shipping positions.
-    For that it sends its anchors' states on to itself, under a negative group number.
+    Until its last level a row starts with its group, which front coding mostly leaves out. A
+    message to a negative receiver is a block's note to itself, and comes back as it is.
     """
 
+    grid: Grid
     windows: Windows
-    groups: int
-    hot_occurrences: int
+
+    def send(self, sender: int, level: int, rows: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
+        groups = rows[:, :GROUP_BYTES].copy().view(">u4").ravel().astype(np.int64)
+        receivers, bounds = self.grid.route(sender, level, groups)
+        if self.grid.is_last(level):
+            coded = front_code(rows[:, GROUP_BYTES:], doc_ids, bounds, self.windows.length)
+        else:
+            coded = front_code(rows, doc_ids, bounds, rows.shape[1])
+        return messages(sender, receivers, bounds, coded)
+
+    def pass_on(self, received: pa.Table, level: int) -> pa.Table:
+        if receiver_of(received) < 0:
+            return received.schema.empty_table()
+        merged, _, is_new = self._merged_whole(received)
+        first_docs = np.minimum.reduceat(merged.doc_ids, np.flatnonzero(is_new))
+        return self.send(receiver_of(received), level, merged.rows[is_new], first_docs)
+
+    def decide(self, received: pa.Table) -> pa.Table:
+        if receiver_of(received) < 0:
+            return received
+        merged, order = self._merged(received, self.windows.width, self.windows.length)
+        return self._verdicts(received, order, self.windows.repeated_extents(merged))
+
+    def pass_back(self, received: pa.Table, answers: pa.Table) -> pa.Table:
+        """Of equal rows, the earliest document's gets the answer; the others repeat as a whole."""
+        if receiver_of(received) < 0:
+            return received
+        merged, order, is_new = self._merged_whole(received)
+        numbers = np.cumsum(is_new) - 1
+        first_docs = np.minimum.reduceat(merged.doc_ids, np.flatnonzero(is_new))
+        is_later = merged.doc_ids > first_docs[numbers]
+        extents = _extents(in_asked_order(answers))[numbers]
+        extents[is_later] = self.windows.whole_extents(merged.rows[is_later, GROUP_BYTES:])
+        return self._verdicts(received, order, extents)
+
+    def _merged_whole(self, runs: pa.Table) -> tuple[Run, np.ndarray, np.ndarray]:
+        """Merge by all bytes, and also tell which rows differ from the one before."""
+        width = GROUP_BYTES + self.windows.width
+        merged, order = self._merged(runs, width, width)
+        return merged, order, merged.lcps < width
+
+    @staticmethod
+    def _merged(runs: pa.Table, width: int, depth: int) -> tuple[Run, np.ndarray]:
+        return merge_runs(runs["content"].to_pylist(), runs["size"].to_numpy(), width, depth)
+
+    @staticmethod
+    def _verdicts(runs: pa.Table, order: np.ndarray, merged_extents: np.ndarray) -> pa.Table:
+        extents = np.empty((len(order), 2), "<u2")
+        extents[order] = merged_extents
+        return replies(runs, extents.view("<u4").ravel())
+
+
+@dataclass(frozen=True)
+class _BlockSteps:
+    """What a block does before, between and after the two exchanges.
+
+    A block sorts its sample again to read the verdicts, which is cheaper than shipping positions.
+    For that it sends its anchors' states on to itself.
+    """
+
+    census: _Census
+    sort: _MergeSort
     whole_characters: bool
 
     def announce(self, texts: pa.Table) -> pa.Table:
-        """Tell each group its fingerprints, and about how often the block has each."""
         hashes, counts = np.unique(self._block(texts).fingerprints(), return_counts=True)
-        tallies = np.empty(len(hashes), _TALLY)
-        tallies["hash"], tallies["log_count"] = hashes, np.round(np.log2(counts))
-        groups = group_of(hashes, self.groups)
-        bounds = run_bounds(groups)
-        return _from_block(texts, groups[bounds[:-1]], bounds, binary_array(tallies, bounds))
-
-    def count(self, sent: pa.Table) -> pa.Table:
-        """Answer each fingerprint with its state."""
-        tallies = _contents(sent).view(_TALLY)
-        numbers = np.unique(tallies["hash"], return_inverse=True)[1]
-        totals = np.bincount(numbers, 2.0 ** tallies["log_count"])
-        states = np.select([totals == 1, totals <= self.hot_occurrences], [UNIQUE, SHARED], HOT)
-        return _answer(sent, states.astype(np.uint8)[numbers])
+        return self.census.send(texts["block"][0].as_py(), 0, hashes, counts)
 
     def send_runs(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        states = _contents(answers.sort_by("group"))
-        sample = SortedSample(self._block(texts), states, self.groups)
-        bounds = run_bounds(sample.groups)
-        coded = front_code(sample.rows, sample.doc_ids, bounds, self.windows.length)
-        own_group = -1 - texts["block"][0].as_py()
-        reminder = _from_block(texts, [own_group], [0, len(states)], [states.tobytes()])
-        runs = _from_block(texts, sample.groups[bounds[:-1]], bounds, coded)
-        return pa.concat_tables([reminder, runs])
-
-    def merge(self, runs: pa.Table) -> pa.Table:
-        """Answer each suffix with how far the repeated windows around it reach."""
-        if runs["group"][0].as_py() < 0:
-            return runs
-        coded, sizes = runs["content"].to_pylist(), runs["size"].to_numpy()
-        merged, order = merge_runs(coded, sizes, self.windows.width, self.windows.length)
-        extents = np.empty((len(order), 2), "<u2")
-        extents[order] = self.windows.repeated_extents(merged)
-        return _answer(runs, extents.view("<u4").ravel())
+        number, states = texts["block"][0].as_py(), contents(in_asked_order(answers))
+        sample = SortedSample(self._block(texts), states, self.sort.grid.size)
+        note = messages(number, [-1 - number], [0, len(states)], [states.tobytes()])
+        runs = self.sort.send(number, 0, sample.grouped_rows, sample.doc_ids)
+        return pa.concat_tables([note, runs])
 
     def cut(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = self._block(texts), answers.sort_by("group")
-        sample = SortedSample(block, _contents(answers[:1]), self.groups)
-        starts, ends = sample.repeated_spans(_contents(answers[1:]).view("<u2").reshape(-1, 2))
+        block, answers = self._block(texts), in_asked_order(answers)
+        sample = SortedSample(block, contents(answers[:1]), self.sort.grid.size)
+        starts, ends = sample.repeated_spans(_extents(answers[1:]))
         if self.whole_characters:
             starts, ends = _to_boundary(block.data, starts, -1), _to_boundary(block.data, ends, 1)
         starts, ends = _unite(starts, ends)
@@ -166,31 +242,11 @@ class _MergeSort:
         return pa.table(result | {"kept": binary_array(kept, kept_offsets)})
 
     def _block(self, texts: pa.Table) -> Block:
-        return Block(texts["bytes"].to_pylist(), texts["order"].to_numpy(), self.windows)
-
-
-def _from_block(
-    texts: pa.Table, groups: Sequence, bounds: Sequence, contents: Sequence
-) -> pa.Table:
-    """A block's message to each of ``groups``, which covers the entries between two bounds."""
-    return pa.table(
-        {
-            "block": pa.repeat(texts["block"][0], len(groups)),
-            "group": groups,
-            "size": np.diff(bounds),
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
-
-
-def _answer(messages: pa.Table, values: np.ndarray) -> pa.Table:
-    """The same messages with one of ``values`` in place of each of their entries."""
-    contents = binary_array(values, offsets_of(messages["size"].to_numpy()))
-    return messages.drop_columns("content").append_column("content", contents)
+        return Block(texts["bytes"].to_pylist(), texts["order"].to_numpy(), self.sort.windows)
 
 
-def _contents(messages: pa.Table) -> np.ndarray:
-    return flat_bytes(messages["content"].combine_chunks())[0]
+def _extents(verdicts: pa.Table) -> np.ndarray:
+    return contents(verdicts).view("<u2").reshape(-1, 2)
 
 
 def _to_boundary(data: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:

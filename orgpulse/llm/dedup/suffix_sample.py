@@ -27,6 +27,9 @@ UNIQUE, SHARED, HOT = range(3)
 # This byte, which UTF-8 never uses, stands between the texts.
 PAD = 0xFF
 
+# A merge group's number takes this many bytes, highest first, so that rows sort by it.
+GROUP_BYTES = 4
+
 _SEED_BYTES = 8
 _STRIDE = 1 << 16
 
@@ -85,6 +88,12 @@ class Windows:
             extents[repeats & (extents[:, 1] == 0), 1] = self.length - back
         return extents
 
+    def whole_extents(self, contexts: np.ndarray) -> np.ndarray:
+        """How far before and after each anchor any window reaches, or 0 where none fits."""
+        after, before = np.hsplit(contexts != PAD, [self.length])
+        extents = np.column_stack([before.sum(axis=1), after.sum(axis=1)])
+        return extents * (extents.sum(axis=1, keepdims=True) >= self.length)
+
 
 class Block:
     """The texts of some documents, laid end to end with padding around each."""
@@ -147,9 +156,8 @@ class SortedSample:
             hashes[alone] = hash_rows(rows[alone, : windows.length])
             return np.hstack([group_of(hashes, groups).astype(">u4")[:, None].view(np.uint8), rows])
 
-        distinct, self._row_of = _sort_distinct(grouped_rows, np.arange(len(part_places)))
-        self.groups = distinct[:, :4].copy().view(">u4").ravel().astype(np.int64)
-        self.rows = distinct[:, 4:]
+        self.grouped_rows, self._row_of = _sort_distinct(grouped_rows, np.arange(len(part_places)))
+        self.rows = self.grouped_rows[:, GROUP_BYTES:]
         self.doc_ids = _smallest_per(self._row_of, self._first_docs[self._part_context])
 
     def repeated_spans(self, extents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,8 +172,7 @@ class SortedSample:
         np.maximum.at(reached[:, 0], self._part_context[found], (back + self._part_back)[found])
         np.maximum.at(reached[:, 1], self._part_context[found], (forward - self._part_back)[found])
         # A context that an earlier document of this very block has is repeated as a whole.
-        after, before = np.hsplit(self._contexts != PAD, [self._windows.length])
-        whole = np.column_stack([before.sum(axis=1), after.sum(axis=1)])
+        whole = self._windows.whole_extents(self._contexts)
         is_later = self._doc_ids > self._first_docs[self._context_of]
         spans = np.where(is_later[:, None], whole[self._context_of], reached[self._context_of])
         found = spans[:, 1] > 0

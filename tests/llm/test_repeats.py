@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.llm import queries
 from orgpulse.llm.arrays import offsets_of
+from orgpulse.llm.dedup.exchange import Grid
 from orgpulse.llm.dedup.repeats import remove_repeats
 from orgpulse.llm.dedup.suffix_runs import front_code, loser_tree_merge, merge_runs
 from tests.llm.support import documents, prose, stored
@@ -86,6 +88,26 @@ def test_merge_reads_a_shared_prefix_once_per_run():
     assert sum(at < 40 for at in reads) == 2 * 40 * (len(runs) - 1)
 
 
+@pytest.mark.parametrize(
+    ("blocks", "max_fan", "levels"), [(1, 2, 1), (7, 7, 1), (8, 7, 2), (50, 4, 3)]
+)
+def test_every_entry_reaches_its_group_and_no_stop_hears_from_too_many(blocks, max_fan, levels):
+    grid = Grid.covering(blocks, max_fan)
+    assert grid.levels == levels and grid.size >= blocks
+    held = {block: set(range(grid.size)) for block in range(grid.size)}
+    for level in range(levels):
+        arrived, senders = defaultdict(set), Counter()
+        for sender, own in held.items():
+            groups = np.array(sorted(own))
+            receivers, bounds = grid.route(sender, level, groups)
+            senders.update(receivers)
+            for receiver, part in zip(receivers, np.split(groups, bounds[1:-1]), strict=True):
+                arrived[receiver].update(part)
+        assert max(senders.values()) <= max_fan
+        held = arrived
+    assert held == {group: {group} for group in range(grid.size)}
+
+
 @pytest.mark.parametrize(
     ("length", "options"),
     [
@@ -94,6 +116,9 @@ def test_merge_reads_a_shared_prefix_once_per_run():
         (50, {"block_bytes": 3000, "hot_occurrences": 6}),
         (17, {"block_bytes": 3000, "hot_occurrences": 40}),
         (101, {"block_bytes": 3000, "hot_occurrences": 3}),
+        (50, {"block_bytes": 1500, "max_fan": 3}),
+        (50, {"block_bytes": 3000, "hot_occurrences": 6, "max_fan": 4}),
+        (17, {"block_bytes": 3000, "hot_occurrences": 40, "max_fan": 4}),
     ],
 )
 def test_equals_brute_force(spark, length, options):
@@ -128,6 +153,8 @@ def test_whole_characters_leave_valid_text(spark):
 def test_tables_without_any_window(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert remove_repeats(documents(spark, ["short"])).collect() == [(0, 5, [], b"short")]
+    levelled = remove_repeats(documents(spark, ["short", None]), block_bytes=30, max_fan=2)
+    assert sorted(levelled.collect()) == [(0, 5, [], b"short"), (1, 0, [], b"")]
 
 
 def test_query(spark, sample_sources):
