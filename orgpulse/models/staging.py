@@ -9,6 +9,7 @@ from orgpulse.functions import events as rules
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import date_of, moment
 from orgpulse.operators.keys import differences, first_per_key, side_by_side
+from orgpulse.operators.skew import join_spread
 from orgpulse.periods import end_of
 
 EVENT_VERSION = ("uuid", "event", "distinct_id", "timestamp")
@@ -93,10 +94,9 @@ def with_org(
 ) -> DataFrame:
     """Add the organization of each row's ``distinct_id``: the one it names, else its user's.
 
-    System and null senders are the busiest and need no lookup, so they are salted: they join on a
-    key that matches nobody and varies with the column ``spread_by``. A hot user is left to
-    adaptive skew splitting, which applies because no later step reuses this key's partitioning.
-    Spark broadcasts the users instead if their size allows.
+    System and null senders are the busiest and need no lookup, so they join on a key that matches
+    nobody and varies with the column ``spread_by``. Spark broadcasts the users if their size
+    allows; otherwise the busiest users are found in a first pass, and salted by that column.
     """
     sender = F.col("distinct_id")
     people = users.where(~rules.is_system_sender(F.col("user_id"))).select(
@@ -105,7 +105,7 @@ def with_org(
     nobody = F.concat(F.lit(rules.SYSTEM_PREFIX), F.xxhash64(spread_by).cast("string"))
     lookup = F.when(~rules.is_system_sender(sender), sender).otherwise(nobody)
     return (
-        rows.join(people, lookup == F.col("_user"), "left")
+        join_spread(rows.withColumn("_user", lookup), people, ["_user"], [spread_by], "left")
         .withColumn(output, F.coalesce(rules.direct_org(sender), "_users_org"))
         .drop("_user", "_users_org")
     )

@@ -62,6 +62,15 @@ def test_a_flood_from_a_system_or_nobody_is_spread_over_the_join(foreign_spark,
     assert sum(rows_per_task) == 8000 and max(rows_per_task) < 2000
 
 
+def test_a_flood_from_one_user_is_spread_over_the_join(foreign_spark):
+    events = foreign_spark.range(8000).withColumn("distinct_id", F.lit("u"))
+    users = frame(foreign_spark, "user_id string, organization_id string", [("u", "a")])
+    mapped = with_org(events, users, "id").select("org_id", F.spark_partition_id().alias("task"))
+    tasks = by_key(mapped.groupBy("task", "org_id").count(), "task", "org_id", "count")
+    orgs, rows_per_task = zip(*tasks.values(), strict=True)
+    assert set(orgs) == {"a"} and sum(rows_per_task) == 8000 and max(rows_per_task) < 3500
+
+
 @pytest.mark.parametrize(
     "name",
     [
