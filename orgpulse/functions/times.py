@@ -43,9 +43,10 @@ def month_boundaries(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def time_slot(timestamp: ColumnOrName, length: timedelta) -> Column:
-    """The number of the slot that holds ``timestamp``, for slots of whole minutes."""
+    """The number of the slot that holds ``timestamp``, for slots of whole seconds."""
     hours = F.unix_date(date_of(timestamp)).cast("long") * 24 + F.hour(timestamp)
-    return F.floor((hours * 60 + F.minute(timestamp)) / (length // timedelta(minutes=1)))
+    seconds = (hours * 60 + F.minute(timestamp)) * 60 + F.second(timestamp)
+    return F.floor(seconds / (length // timedelta(seconds=1)))
 
 
 def date_series(first: ColumnOrName, last: ColumnOrName, step_days: int = 1) -> Column:

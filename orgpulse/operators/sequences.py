@@ -4,7 +4,8 @@ None sorts a key's whole history in one task. Events are handled per key and slo
 what spans slots works on one row per slot, so it is bounded by the calendar and not by volume.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,35 +83,68 @@ def session_transitions(events: DataFrame, key: str, gap: timedelta) -> DataFram
 
 
 def funnel_depth(
-    events: DataFrame, key: Sequence[str], steps: Sequence[str], limit: timedelta
+    events: DataFrame,
+    key: Sequence[str],
+    steps: Sequence[str],
+    limit: timedelta,
+    tick: timedelta = timedelta(seconds=1),
 ) -> DataFrame:
     """The ``depth`` of each key that has the first step: how many steps it once got through.
 
     ``steps`` are distinct event names. They must happen in order, at strictly increasing times,
-    within ``limit`` of the first. Each event carries forward the latest start of an attempt
-    that leads to it. Events near a slot's end also join the next slot, whose attempts they may
-    have started.
+    within ``limit`` of the first. The events of each ``tick`` are first reduced to a few stretches
+    of steps, so no flood fills a task; the tick does not change the result. Each stretch then
+    carries forward the latest start of an attempt that leads to it. Those near a slot's end also
+    join the next slot, whose attempts they may have started.
     """
-    step, at, started = F.col("step"), F.col("timestamp"), F.col("started")
-    length = limit * _LIMITS_PER_FUNNEL_SLOT
-    slots = F.sequence(time_slot(at, length), time_slot(at + interval(limit), length))
-    attempts = (
+    step, started, now = F.col("step"), F.col("started"), F.col("tick")
+    tick = min(tick, limit)
+    reach = math.ceil(limit / tick)
+    length = reach * _LIMITS_PER_FUNNEL_SLOT
+    slots = F.sequence(F.floor(now / length), F.floor((now + reach) / length))
+    attempts = _stretches(events, key, steps, tick).withColumn("slot", F.explode(slots))
+    in_slot = Window.partitionBy(*key, "slot").orderBy(now)
+    earlier_ticks = in_slot.rangeBetween(Window.unboundedPreceding, -1)
+    for number in range(2, len(steps) + 1):
+        latest_start = F.max(F.when(step == number - 1, started)).over(earlier_ticks)
+        attempts = attempts.withColumn(
+            "started", F.when(F.col("first_step") == number, latest_start).otherwise(started)
+        )
+    in_time = attempts.where(F.col("reached") - started <= interval(limit))
+    return in_time.groupBy(*key).agg(F.max(step).alias("depth"))
+
+
+def _stretches(
+    events: DataFrame, key: Sequence[str], steps: Sequence[str], tick: timedelta
+) -> DataFrame:
+    """The longest ways from a ``first_step`` to a ``step`` within each tick of each key.
+
+    Each has the earliest time that it is ``reached``, and if it begins at the funnel's own first
+    step, the latest time that it is ``started``.
+    """
+    step, at = F.col("step"), F.col("timestamp")
+    taken = (
         events.where(F.col("event").isin(*steps) & at.isNotNull())
         .withColumn("step", F.array_position(F.lit(list(steps)), F.col("event")))
         .select(*key, at, step)
         .distinct()
-        .withColumn("slot", F.explode(slots))
-        .withColumn("started", F.when(step == 1, at))
+        .withColumn("tick", time_slot(at, tick))
+        .withColumns({"first_step": step, "started": F.when(step == 1, at)})
     )
     # Later steps sort first at equal times, so a step never builds on a simultaneous one.
-    so_far = Window.partitionBy(*key, "slot").orderBy(at, step.desc())
+    so_far = Window.partitionBy(*key, "tick").orderBy(at, step.desc())
+
+    def handed_on(name: str, best: Callable[[Column], Column], number: int) -> Column:
+        before = best(F.when(step == number - 1, F.col(name))).over(so_far)
+        return F.coalesce(F.when(step == number, before), name)
+
     for number in range(2, len(steps) + 1):
-        latest_start = F.max(F.when(step == number - 1, started)).over(so_far)
-        attempts = attempts.withColumn(
-            "started", F.when(step == number, latest_start).otherwise(started)
-        )
-    in_time = attempts.where(at - started <= interval(limit))
-    return in_time.groupBy(*key).agg(F.max(step).alias("depth"))
+        first_step = handed_on("first_step", F.min, number)
+        started = handed_on("started", F.max, number)
+        taken = taken.withColumns({"first_step": first_step, "started": started})
+    return taken.groupBy(*key, "tick", "first_step", "step").agg(
+        F.max("started").alias("started"), F.min(at).alias("reached")
+    )
 
 
 def with_followed_within(

@@ -71,7 +71,8 @@ def test_a_flood_at_one_instant_keeps_its_order_across_ranges(spark):
     assert len(found.inputFiles()) > 1
 
 
-def test_funnel_depth_is_that_of_the_best_attempt(events):
+@pytest.mark.parametrize("tick", [timedelta(seconds=1), LIMIT * 0.4, LIMIT * 2])
+def test_funnel_depth_is_that_of_the_best_attempt(events, tick):
     def depth(history, attempt):
         wanted = "abc-"[len(attempt)]
         options = [event for event in history if event.event == wanted]
@@ -81,11 +82,27 @@ def test_funnel_depth_is_that_of_the_best_attempt(events):
         return max((depth(history, [*attempt, e]) for e in options), default=len(attempt))
 
     depths = {key: depth(history, []) for key, history in HISTORIES.items()}
-    found = sequences.funnel_depth(events, ["key"], ["a", "b", "c"], LIMIT)
+    found = sequences.funnel_depth(events, ["key"], ["a", "b", "c"], LIMIT, tick)
     assert set(depths.values()) == {0, 1, 2, 3}
     assert by_key(found, "key", "depth") == {key: n for key, n in depths.items() if n}
 
 
+def test_a_funnel_is_followed_through_floods_of_events(spark):
+    def flood(key, names, after):
+        """The named steps in turn, one every microsecond for a fiftieth of a second."""
+        name = F.lit(list(names))[F.col("id") % len(names)]
+        micros = F.col("id") + after // timedelta(microseconds=1)
+        time = F.timestamp_micros(micros).cast("timestamp_ntz")
+        return spark.range(20_000).select(F.lit(key), name, time).toDF("key", "event", "timestamp")
+
+    last_start = timedelta(microseconds=19_998)
+    events = flood("in time", "ab", timedelta(0)).union(flood("late", "ab", timedelta(0)))
+    events = events.union(flood("in time", "cb", last_start + LIMIT))
+    events = events.union(flood("late", "bc", last_start + LIMIT))
+    found = sequences.funnel_depth(events, ["key"], ["a", "b", "c"], LIMIT)
+    assert by_key(found, "key", "depth") == {"in time": 3, "late": 2}
+
+
 def test_followers_count_from_the_same_instant_through_the_limit(events):
     def is_followed(event):
         delays = [e.timestamp - event.timestamp for e in HISTORIES[event.key] if e.event == "b"]
