@@ -259,6 +259,82 @@ def test_time_to_value_ignores_days_before_creation(report):
     assert rows_of(steps) == [("a", date(2025, 5, 1), 0, 30, None, 2)]
 
 
+def test_cohorts_go_by_complete_weeks_and_by_ai_use_in_the_first(report):
+    sent = events("u", "06-02", name="ai_x:y") + events("u", "06-22")
+    sent += events("v", "06-08") + events("v", "06-09", name="ai_x:y")
+    sent += events("w", "02-02", "06-03", "06-30") + events("org-a", "05-05")
+    users = [user(name, "a") for name in "uvw"]
+    cohorts = report("user_retention_cohorts", product_events=sent, product_users=users)
+    groups = set(rows_of(cohorts, "cohort_week", "used_ai_first_week", "cohort_size"))
+    assert groups == {(date(2025, 6, 2), False, 2), (date(2025, 6, 2), True, 1)}
+    in_order = rows_of(cohorts.orderBy("used_ai_first_week", "week_number"), "retention")
+    assert [share for (share,) in in_order] == [1, 0.5, 0, 0] + [1, 0, 1, 0]
+
+
+def test_revised_rules_drop_old_days_and_systems_and_take_the_real_tenure(report):
+    may = [f"05-{day:02d}" for day in range(19, 31)]
+    created = {"a": "2024-05-31", "b": "2024-06-01"}
+    sent = events("u", *may, *june(16)) + events("org-b", "06-20") + events("org-c", "05-30")
+    revised = report(
+        "readiness_rule_sensitivity",
+        product_events=sent,
+        product_users=[user("u", "a"), user("idle", "b")],
+        product_orgs=[organization(org, created_at=at(day)) for org, day in created.items()],
+    )
+    assert sorted(rows_of(revised)) == [
+        ("a", *decimals("93.6", "85.8"), 13, *decimals("84.8", "82.7"), "Medium"),
+        ("b", *decimals("77.8", "80.2"), 12, *decimals("67.3", "72.8"), "High"),
+        ("c", *decimals("67.3", "76.6"), None, *decimals("67.3", "72.8"), "High"),
+    ]
+
+
+def test_headroom_is_measured_against_all_who_pay_in_the_segment(report):
+    features = {"low": "xy", "high": "xy", "free": "xy", "growing": "x"}
+    paid = {"low": 100, "growing": 200, "idle": 400, "high": 900, "free": 0}
+    sent = [
+        event
+        for org, used in features.items()
+        for feature in used
+        for event in events(f"org-{org}", "06-20", name=f"ai_{feature}:used")
+    ]
+    accounts = [account(org, org, arr) for org, arr in paid.items()]
+    accounts.append(account("apart", "apart", 5000, segment__c="other"))
+    targets = report("ai_expansion_targets", product_events=sent, crm_accounts=accounts)
+    found = by_key(targets, "org_id", "segment_median_arr", "arr_headroom")
+    assert found == {"low": (300, 200), "high": (300, 0)}
+
+
+def test_tier_moves_between_two_windows_that_share_a_day(report):
+    days = {"rising": ["05-10", "06-10"], "edge": ["05-31"], "gone": ["05-01"], "new": ["06-30"]}
+    days["outside"] = ["04-30", "07-01"]
+    sent = [e for org, own in days.items() for e in events(f"org-{org}", *own, name="ai_x:used")]
+    moves = report(
+        "adoption_tier_moves",
+        product_events=sent + events("org-rising", "06-11", name="ai_y:used"),
+        crm_accounts=[account("1", "rising", 70), account("2", "gone", -9)],
+    )
+    assert sorted(rows_of(moves)) == [
+        ("Growing", "Adopter", 1, 70, 3.0),
+        ("Growing", "Growing", 1, 0, 0.0),
+        ("Growing", "None", 1, 0, None),
+        ("None", "Growing", 1, 0, None),
+    ]
+
+
+def test_risk_is_held_against_the_next_months_revenue(report):
+    before = {"up": 100, "down": 200, "zero": 400, "gone": 800, "same": 50, "new": 9, "old": 9}
+    seen = dict.fromkeys(before, "05-31") | {"same": "03-02", "new": "06-01", "old": "03-01"}
+    after = [account(org, org, arr) for org, arr in {"up": 130, "down": 150, "zero": -5}.items()]
+    deletion = change(9, account("gone", "gone", 800), deleted=True)
+    outcomes = report(
+        "risk_versus_arr_outcome",
+        product_events=[event for org, day in seen.items() for event in events(f"org-{org}", day)],
+        crm_accounts=[account(org, org, arr) for org, arr in before.items()],
+        account_updates=[*map(change, count(), after), deletion],
+    )
+    assert rows_of(outcomes) == [("High", 5, 2, 1, 1, 1550, 330, 330 / 1550)]
+
+
 def test_the_adoption_scorecard_takes_over_an_older_layout(spark, report, target):
     layout = "org_id string, ai_event_count long, legacy_score int"
     Warehouse(spark, target).adoption.replace(frame(spark, layout, [("a", 5, 1), ("old", 6, 1)]))
