@@ -3,7 +3,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from pathlib import Path
 from time import sleep
 from unittest.mock import patch
 
@@ -12,7 +11,6 @@ import pytest
 from orgpulse.catalog import jobs
 from orgpulse.plans.feed import event_feed_load
 from orgpulse.sinks.files import Folder
-from orgpulse.sinks.scratch import scratch_folder
 from orgpulse.sinks.table import FOLDERS_PER_GENERATION
 from orgpulse.sinks.warehouse import Warehouse
 from orgpulse.streaming.feed import stream_feed_load
@@ -85,10 +83,20 @@ def test_running_totals_refuse_batches_from_another_checkpoint(spark, tmp_path,
         stream_quality_monitor(spark, source_dir, target_dir=target)
 
 
-def test_scratch_tables_folders_and_file_calls_stay_flat_over_many_batches(spark, tmp_path, target):
+@pytest.fixture
+def own_scratch(spark, tmp_path):
+    """A scratch folder to which no other session on this machine writes."""
+    before, folder = spark.conf.get("spark.checkpoint.dir", None), tmp_path / "scratch"
+    settings = spark._jsparkSession.sessionState().conf()
+    settings.setConfString("spark.checkpoint.dir", str(folder))
+    yield folder
+    settings.setConfString("spark.checkpoint.dir", before or "")
+
+
+def test_scratch_tables_folders_and_file_calls_stay_flat_over_many_batches(
+    spark, tmp_path, target, own_scratch
+):
     source_dir, calls = write_sources(tmp_path), []
-    shared = Path(scratch_folder(spark).removeprefix("file:")).parent
-    scratch_before = set(shared.iterdir())
     for run in range(3):
         for number in range(FOLDERS_PER_GENERATION):
             land(source_dir, "product_events", [delivery((run, number))])
@@ -96,7 +104,7 @@ def test_scratch_tables_folders_and_file_calls_stay_flat_over_many_batches(spark
             hours = stream_hourly_usage(spark, source_dir, Pace(1), target_dir=target)
         calls.append(has.call_count)
     assert rows_of(hours, "event_count") == [(3 * FOLDERS_PER_GENERATION,)]
-    assert set(shared.iterdir()) == scratch_before and calls[2] <= 1.1 * calls[1]
+    assert list(own_scratch.iterdir()) == [] and calls[2] <= 1.1 * calls[1]
     assert len(Warehouse(spark, target).seen_events.read().inputFiles()) == 3
 
 
