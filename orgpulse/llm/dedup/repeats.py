@@ -62,7 +62,7 @@ def remove_repeats(
     whole_characters: bool = False,
     block_bytes: int = 4 << 20,
     hot_occurrences: int = 1 << 14,
-    max_fan: int = 512,
+    max_fan: int = 1 << 15,
 ) -> DataFrame:
     """Remove each byte that lies in ``min_bytes`` bytes which a smaller ``doc_id`` also has.
 
@@ -75,7 +75,8 @@ def remove_repeats(
     after all others. An empty table gives an empty result. A task holds one block at a time: about
     ``block_bytes`` of text, or a longer document whole. An anchor with more than
     ``hot_occurrences`` is spread over all merge groups, and no merge takes more than ``max_fan``
-    runs. None of these three settings changes the result.
+    runs. None of these three settings changes the result. A second level of merging about doubles
+    the shuffle, so by default it comes only beyond 128 GiB of text, where runs get too short.
     """
     carried = carried_columns(docs, keep, StructType.fromDDL(_RESULT))
     rows = docs.select(
