@@ -47,6 +47,7 @@ from orgpulse.llm.dedup.suffix_sample import (
     group_of,
 )
 from orgpulse.llm.tasks import binary_array, by_group, carried_columns, list_array, whole_text
+from orgpulse.sinks.scratch import materialize
 
 _RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 _TALLY = np.dtype([("hash", "<u8"), ("log_count", "u1")])
@@ -73,34 +74,63 @@ def remove_repeats(
 
     A null text is empty. Rows with the same id do not count against each other, and a null id comes
     after all others. An empty table gives an empty result. A task holds one block at a time: about
-    ``block_bytes`` of text, or a longer document whole. An anchor with more than
-    ``hot_occurrences`` is spread over all merge groups, and no merge takes more than ``max_fan``
-    runs. None of these three settings changes the result. A second level of merging about doubles
-    the shuffle, so by default it comes only beyond 128 GiB of text, where runs get too short.
+    ``block_bytes`` of text however often a row repeats, or a longer document whole. An anchor with
+    more than ``hot_occurrences`` is spread over all merge groups, and no merge takes more than
+    ``max_fan`` runs. None of these three settings changes the result. A second level of merging
+    about doubles the shuffle, so by default it comes only beyond 128 GiB of text, where runs get
+    too short.
     """
-    carried = carried_columns(docs, keep, StructType.fromDDL(_RESULT))
+    added = StructType.fromDDL(_RESULT)
+    carried = carried_columns(docs, keep, added)
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("order"),
         whole_text().cast("binary").alias("bytes"),
-        *(F.col(f"`{name}`").alias(f"carried_{name}") for name in carried.names),
+        *(F.col(f"`{name}`").alias(f"carried_{n}") for n, name in enumerate(carried.names)),
     )
-    total = rows.agg(F.sum(F.length("bytes") + min_bytes)).first()[0] or 0
+    lots, total = _in_lots(rows, min_bytes, block_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     count = 1 + max(total // block_bytes, min(total // _SMALLEST_BLOCK, 4 * cores))
     windows, grid = Windows(min_bytes), Grid.covering(count, max_fan)
     census, sort = _Census(grid, hot_occurrences), _MergeSort(grid, windows)
     steps = _BlockSteps(census, sort, whole_characters)
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("order", "bytes"), grid.size))
-    blocks = by_group(dealt, "block")
+    dealt = lots.withColumn("block", F.pmod(F.xxhash64("order", "bytes", "lot"), grid.size))
+    blocks = by_group(dealt.drop("lot"), "block")
     announced = blocks.applyInArrow(lambda texts: steps.announce(texts), MESSAGE)
     runs = blocks.cogroup(by_group(grid.ask(announced, census), "sender")).applyInArrow(
         lambda texts, states: steps.send_runs(texts, states), MESSAGE
     )
-    return blocks.cogroup(by_group(grid.ask(runs, sort), "sender")).applyInArrow(
+    cut = blocks.cogroup(by_group(grid.ask(runs, sort), "sender")).applyInArrow(
         lambda texts, verdicts: steps.cut(texts, verdicts),
-        StructType([*carried, *StructType.fromDDL(_RESULT)]),
+        StructType([*lots.drop("order", "bytes", "lot").schema, *added]),
     )
+    each_copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return cut.withColumn("copies", each_copy).drop("copies").toDF(*carried.names, *added.names)
+
+
+def _in_lots(rows: DataFrame, padding: int, block_bytes: int) -> tuple[DataFrame, int]:
+    """Rows that each stand for some ``copies`` of themselves, and the padded size of all copies.
+
+    Equal rows would all be dealt into one block. So where the rows of one id outweigh a block, they
+    are counted before the shuffle and sent once for each ``lot``, a block's worth of copies.
+    """
+    size = F.length("bytes") + padding
+    per_id = rows.groupBy("order").agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
+    crowded_id = F.when((F.col("rows") > 1) & (F.col("size") > block_bytes), F.col("order"))
+    sizes = materialize(per_id.groupBy(crowded_id.alias("order")).agg(F.sum("size").alias("size")))
+    total, crowded = sizes.agg(F.sum("size"), F.count("order")).first()
+    alone = rows.withColumns({"copies": F.lit(1).cast("long"), "lot": F.lit(0).cast("long")})
+    if not crowded:
+        return alone, total or 0
+    per_lot = F.ceil(block_bytes / size)
+    counted = materialize(
+        rows.join(sizes, "order", "semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, per_lot)))
+        .withColumn("copies", F.least(F.col("copies") - F.col("lot"), per_lot))
+    )
+    return alone.join(sizes, "order", "anti").unionByName(counted), total
 
 
 @dataclass(frozen=True)
@@ -237,7 +267,7 @@ class _BlockSteps:
         origins = np.repeat(block.starts[:-1], np.diff(bounds))
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         carried = texts.drop_columns(["order", "bytes", "block"])
-        result = {name.removeprefix("carried_"): carried[name] for name in carried.column_names}
+        result = {name: carried[name] for name in carried.column_names}
         kept_offsets = offsets_of(block.sizes) - offsets_of(ends - starts)[bounds]
         result |= {"n_bytes": block.sizes, "spans": list_array(spans, bounds)}
         return pa.table(result | {"kept": binary_array(kept, kept_offsets)})

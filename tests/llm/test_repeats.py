@@ -143,6 +143,18 @@ def test_edges_of_the_rule_and_odd_rows(spark):
     assert [spans for _, _, spans, _ in found[:8]] == [[], [(1, 51)], [], [], [], [], [], []]
 
 
+@pytest.mark.parametrize("hot_id", [75, None])
+def test_a_row_that_repeats_very_often_is_spread_over_the_tasks(spark, hot_id, no_broadcasts):
+    texts = patchwork(5)
+    rows = [*enumerate(texts), *[(hot_id, texts[3] + prose(9, 40) + texts[140])] * 301]
+    docs = documents(spark, rows).withColumns({n: F.lit(n) for n in ("copies", "lot", "a.b")})
+    result = remove_repeats(docs, keep=["doc_id", "copies", "lot", "a.b"], block_bytes=6000)
+    found = result.withColumn("task", F.spark_partition_id()).collect()
+    assert {row[1:4] for row in found} == {("copies", "lot", "a.b")}
+    assert sorted(((row.doc_id, *row[4:7]) for row in found), key=id_order) == brute_force(rows, 50)
+    assert max(Counter(row.task for row in found if row.doc_id == hot_id).values()) < 120
+
+
 def test_whole_characters_leave_valid_text(spark):
     passage = prose(1, 30)
     docs = documents(spark, [f"©{passage}è", f"1é{passage}é2"])
