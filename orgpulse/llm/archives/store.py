@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.llm.archives.records import content_key, record_bytes
-from orgpulse.operators.skew import join_spread
+from orgpulse.llm.archives.records import content_key, header_value, record_bytes, warc_headers
+from orgpulse.operators.skew import join_spread, possible_matches
 from orgpulse.sinks.files import Folder
-from orgpulse.sinks.scratch import freeing_shuffles
+from orgpulse.sinks.scratch import freeing_shuffles, materialize, scratch_scope
 
 _SCHEMAS = {
     "payloads": "content_key binary, payload binary",
@@ -24,30 +24,40 @@ class ContentArchive:
     folder: str
 
     def add(self, records: DataFrame) -> None:
-        """Store records, given in parts. A payload that is there already is not stored again.
+        """Store records, given in parts. What is there already is not stored again.
 
         Each new payload is checked against its key. Payloads are written before heads, so a stopped
-        run never leaves a record without its payload. One run at a time may add to an archive.
+        run never leaves a record without its payload, and can simply be repeated: a record is kept
+        as often as any single addition held it. One run at a time may add to an archive.
         """
         payloads = records.where("holds_payload").select("content_key", "payload")
         new = payloads.dropDuplicates(["content_key"]).join(
             self._read("payloads").select("content_key"), "content_key", "anti"
         )
         self._append("payloads", new.withColumn("payload", _verified_payload()))
-        self._append("heads", records.select("content_key", "head", "holds_payload"))
+        with scratch_scope():
+            heads = records.select("content_key", "head", "holds_payload")
+            if self._has("heads"):
+                heads = materialize(heads)
+                heads = heads.exceptAll(possible_matches(self._read("heads"), heads, ["head"]))
+            self._append("heads", heads)
 
     def restore(self) -> DataFrame:
         """Every ``record`` byte for byte, with the ``payload`` it holds or revisits.
 
-        Reading fails if a payload is missing or no longer matches its digest.
+        Reading fails if a payload is missing or no longer matches its digest. A revisit from a WARC
+        file has an empty payload unless the archive holds exactly one under the digest it names.
         """
-        heads, payloads = self._read("heads"), self._read("payloads")
+        heads, payloads = _follow_revisits(self._read("heads")), self._read("payloads")
         joined = join_spread(heads, payloads, ["content_key"], ["head"], "left")
         verified = joined.withColumn("payload", _verified_payload())
         return verified.select(record_bytes().alias("record"), "payload")
 
+    def _has(self, table: str) -> bool:
+        return Folder(self.spark, self.folder).has(table)
+
     def _read(self, table: str) -> DataFrame:
-        if not Folder(self.spark, self.folder).has(table):
+        if not self._has(table):
             return self.spark.createDataFrame([], _SCHEMAS[table]).limit(0)
         return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.folder}/{table}")
 
@@ -56,6 +66,33 @@ class ContentArchive:
             rows.write.parquet(f"{self.folder}/{table}", mode="append", compression="zstd")
 
 
+def _follow_revisits(heads: DataFrame) -> DataFrame:
+    """Give the revisits that came without their payload the key of the one that they name.
+
+    This is done on reading, since the original may be added after its revisits.
+    """
+    headers = warc_headers("head")
+    is_revisit = F.lower(header_value(headers, "WARC-Type")).eqNullSafe("revisit")
+    is_bare = F.col("holds_payload") & (F.col("content_key") == content_key(F.lit(b"")))
+    named = heads.withColumn("digest", F.lower(header_value(headers, "WARC-Payload-Digest")))
+    revisits = named.where(is_bare & is_revisit)
+    if revisits.isEmpty():
+        return heads
+    originals = materialize(
+        possible_matches(named.where(~is_revisit), revisits, ["digest"])
+        .groupBy("digest")
+        .agg(F.min("content_key").alias("original"), F.max("content_key").alias("rival"))
+        .where(F.col("original") == F.col("rival"))
+        .drop("rival")
+    )
+    followed = join_spread(revisits, originals, ["digest"], ["head"], "left").select(
+        F.coalesce("original", "content_key").alias("content_key"),
+        "head",
+        F.lit(False).alias("holds_payload"),
+    )
+    return heads.where(~(is_bare & is_revisit)).unionByName(followed)
+
+
 def _verified_payload() -> Column:
     complaint = F.concat(F.lit("no payload matches the digest "), F.hex("content_key"))
     is_intact = content_key("payload") == F.col("content_key")

@@ -82,6 +82,36 @@ def test_a_hot_payload_is_stored_once_across_additions(spark, target, no_broadca
     assert restored == {b"hot": 1798, b"0": 1, b"1000": 1}
 
 
+def test_repeating_or_completing_an_addition_doubles_nothing(spark, target):
+    records, archive = records_of(spark, PAGES), ContentArchive(spark, target)
+    for added in (records_of(spark, PAGES[-1:]), records, records):
+        archive.add(added)
+    assert whole(archive.restore()) == whole(records.select(record_bytes().alias("record")))
+
+
+def test_revisits_from_files_find_originals_that_are_added_later(spark, tmp_path, no_broadcasts):
+    records = records_of(spark, PAGES[:3])
+    archive = ContentArchive(spark, str(tmp_path / "archive"))
+    for holds, payloads in ((False, [b""] * 2), (True, [TRICKY.encode()] * 3)):
+        part = records.where(F.col("holds_payload") == holds).select(record_bytes().alias("record"))
+        write_warc_files(part, str(tmp_path / f"files-{holds}"))
+        archive.add(split_records(read_warc_files(spark, str(tmp_path / f"files-{holds}"))))
+        assert [row.payload for row in archive.restore().collect()] == payloads
+    assert whole(archive.restore()) == whole(records.select(record_bytes().alias("record")))
+
+
+def test_a_digest_that_two_payloads_claim_is_not_followed(spark, target):
+    # The digest is deliberately false, made up for the test.
+    def claiming(kind, block):
+        return foreign_record(f"a/b\r\nWARC-Type: {kind}\r\nWARC-Payload-Digest: sha1:A", block)
+
+    blocks = {claiming("resource", b"one"): b"one", claiming("resource", b"two"): b"two"}
+    blocks[claiming("revisit", b"")] = b""
+    archive = ContentArchive(spark, target)
+    archive.add(split_records(spark.createDataFrame([(each,) for each in blocks], "record binary")))
+    assert dict(archive.restore().collect()) == blocks
+
+
 def test_a_payload_that_does_not_match_its_digest_is_refused(spark, tmp_path):
     # The payload is deliberately corrupted for the test.
     forged = records_of(spark, [(1, "", "true")]).withColumn("payload", F.lit(b"false"))
