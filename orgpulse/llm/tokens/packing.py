@@ -6,6 +6,7 @@ bounded by the sequence length however large the corpus. Each piece then finds i
 plan from its number among the pieces of its length.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -19,6 +20,7 @@ from orgpulse.operators.skew import shuffle_partitions
 from orgpulse.sinks.scratch import materialize
 
 _PIECES_PER_LOT = 256
+_UNHASHABLE = r"\b(map<|variant\b(?!:))"
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -50,7 +52,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Its other
     columns are carried along, unless they have the name of a result. Repeated rows and rows with a
     null id each get a place of their own. Which of two equally long pieces takes a place follows
-    from their ids and the number of shuffle partitions. An empty table gives an empty result.
+    from their content and the number of shuffle partitions, and never from the order of the rows,
+    so a repeated task decides the same. An empty table gives an empty result.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
     histogram = dict(stored.groupBy("length").count().collect())
@@ -169,6 +172,8 @@ def _number_within_length(
         .count()
         .select("length", "lot", (up_to_lot - F.col("count")).alias("earlier"))
     )
-    in_lot = Window.partitionBy("length", "lot").orderBy("piece.doc_id", "piece.start")
+    hashable = (name for name, kind in pieces.dtypes if not re.search(_UNHASHABLE, kind))
+    content = F.xxhash64(*(F.col("piece")[name] for name in hashable))
+    in_lot = Window.partitionBy("length", "lot").orderBy("piece.doc_id", "piece.start", content)
     number = F.col("earlier") + F.row_number().over(in_lot) - 1
     return dealt.join(earlier, ["length", "lot"]).select("piece", "length", number.alias("number"))

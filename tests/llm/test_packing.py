@@ -92,6 +92,17 @@ def test_hot_length_repeated_rows_null_ids_and_clashing_columns(spark, no_broadc
     assert {(piece.number, piece.piece) for piece in placed} == {("mine", "mine")}
 
 
+def test_pieces_under_one_id_get_the_same_places_in_any_order_of_the_rows(spark):
+    rows = [(doc_id, [token, 5]) for doc_id in (None, 3) for token in range(20)]
+
+    def places(ordered):
+        pieces = cut_pieces(encoded(spark, ordered).coalesce(1), 8, end_id=1)
+        placed = place_pieces(pieces.withColumn("tags", F.create_map("start", "length")), 8)
+        return {(p.doc_id, bytes(p.ids)): (p.sequence_id, p.offset) for p in placed.collect()}
+
+    assert places(rows) == places(rows[::-1])
+
+
 def test_empty_table_and_oversized_pieces(spark):
     assert place_pieces(cut_pieces(encoded(spark, []), 8, 1), 8).isEmpty()
     with pytest.raises(ValueError, match="length"):
