@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orgpulse.llm.arrays import mix, mix_with, offsets_of, owners_of
 from orgpulse.llm.tasks import Columns, list_array, map_values, whole_text
 from orgpulse.llm.words import Words
+from orgpulse.operators.keys import first_per_key
 
 # Buckets for words, and as many again for pairs of shapes.
 _BUCKETS = 512
@@ -54,7 +55,8 @@ class NeighbourVote:
         """Learn from at most ``max_examples`` documents, drawn by id, that have a ``quality``.
 
         That bound, with ``dimensions``, is also the size of what is broadcast. Labels other than 0
-        and 1 are ignored, and several labels of one document are averaged.
+        and 1 are ignored, and several labels of one document are averaged. Of several texts under
+        one id, the one whose terms sort first is the example, whatever the order of the rows.
         """
         labelled = labels.where(F.col("quality").isin(0, 1)).join(docs, "doc_id", "semi")
         drawn = (
@@ -66,7 +68,8 @@ class NeighbourVote:
         texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         schema = "terms array<short>, counts array<int>"
         bags = map_values(texts, whole_text(), _sparse_counts, schema, ["doc_id", "label"], 1024)
-        examples = bags.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+        one_each = first_per_key(bags, ["doc_id"], [F.col("terms"), F.col("counts")])
+        examples = one_each.toArrow().sort_by("doc_id")
 
         terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
         rarity = 1 + np.log((1 + len(examples)) / (1 + np.bincount(terms, minlength=_TERMS)))

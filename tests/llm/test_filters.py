@@ -128,6 +128,14 @@ def test_tied_neighbours_all_vote_and_the_sample_is_bounded(spark):
     assert score_quality(docs, NeighbourVote.fit(docs, labels.limit(0))).first().score == 0
 
 
+def test_texts_under_one_id_teach_the_same_in_any_order_of_the_rows(spark):
+    rows = [(1, prose(1, 60)), (1, junk(1)), (2, prose(2, 60))]
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int")
+    tables = (documents(spark, ordered).coalesce(1) for ordered in (rows, rows[::-1]))
+    first, second = (NeighbourVote.fit(docs, labels) for docs in tables)
+    assert (first.vectors == second.vectors).all()
+
+
 def test_quality_query_on_held_out_labels_that_it_never_reads(spark, sample_sources, tmp_path):
     result = sorted(queries.quality_scores(spark, sample_sources).collect())
     truth = {row["doc_id"]: row["quality"] for row in stored(sample_sources, "labels")}
