@@ -114,8 +114,18 @@ def duplicate_classes(
         return keep(result.select("doc_id", "class_id", is_first.alias("kept")))
 
 
-def _digest() -> Column:
-    return F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One whole row for each of the ``duplicate_classes``: that of its smallest id.
+
+    Of several texts under that id, the one stays by which the id was classed.
+    """
+    firsts = duplicate_classes(docs, similarity).where("kept").select("doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
+    return first_per_key(rows, ["doc_id"], [_digest(whole_text("row.text"))]).select("row.*")
+
+
+def _digest(text: Column | str = "text") -> Column:
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.llm import queries
 from orgpulse.llm.dedup.darts import WeightedSets, signatures
-from orgpulse.llm.dedup.near_duplicates import Similarity, duplicate_classes
+from orgpulse.llm.dedup.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from tests.llm.support import documents, prose, smallest_linked, stored
 
 
@@ -96,6 +96,15 @@ def test_odd_rows(spark):
     assert classes_of(found) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 7, 9: 9}
 
 
+def test_no_copy_survives_under_an_id_that_has_another_text_too(spark):
+    texts = [prose(seed, 20) for seed in range(20)]
+    rows = [*enumerate(texts, 100), *((number // 2, text) for number, text in enumerate(texts))]
+    docs = documents(spark, rows).withColumns({n: F.lit(n) for n in ("row", "_rank", "kept")})
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row.text for row in kept.collect()) == sorted(texts)
+
+
 def test_empty_table(spark):
     assert duplicate_classes(documents(spark, [])).isEmpty()
 
