@@ -1,26 +1,6 @@
 """The command line: ``python -m orgpulse.llm QUERY --source FOLDER --output FOLDER``."""
 
-import argparse
-import inspect
-
-from orgpulse.llm import queries
-from orgpulse.session import cluster_session, local_session
-
-
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="orgpulse.llm", description="Training-data operators.")
-    commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in queries.QUERIES:
-        summary = inspect.getdoc(query).splitlines()[0]
-        command = commands.add_parser(query.__name__, help=summary, description=summary)
-        command.add_argument("--source", required=True, help="folder of the source tables")
-        command.add_argument("--output", required=True, help="new folder for the result")
-        command.add_argument("--cores", type=int, help="run on this machine, with so many cores")
-        command.set_defaults(query=query)
-    arguments = parser.parse_args(argv)
-    spark = local_session(arguments.cores) if arguments.cores else cluster_session()
-    arguments.query(spark, arguments.source).write.parquet(arguments.output)
-
+from orgpulse.llm.cli import main
 
 if __name__ == "__main__":
     main()

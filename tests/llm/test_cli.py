@@ -1,6 +1,6 @@
 """The command line of the corpus queries."""
 
-from orgpulse.llm.__main__ import main
+from orgpulse.llm.cli import main
 from tests.llm.support import stored
 
 
