@@ -4,12 +4,18 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return documents again, with the columns that they were given. A row without a
 ``doc_id`` cannot be traced and goes in the first stage; repeated rows become one in the third. An
 empty table passes through as an empty table.
+
+Run it with ``python corpus_pipeline.py --source FOLDER --output FOLDER``.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.llm.dedup.near_duplicates import duplicate_classes
+from orgpulse.llm import cli
+from orgpulse.llm.dedup.near_duplicates import drop_near_duplicates
 from orgpulse.llm.dedup.repeats import remove_repeats
 from orgpulse.llm.filters.language import document_evidence, identify_languages
 from orgpulse.llm.filters.quality import NeighbourVote, score_quality
@@ -24,7 +30,6 @@ from orgpulse.llm.queries import (
 )
 from orgpulse.llm.tokens.encoding import encode
 from orgpulse.llm.tokens.packing import assemble_sequences, cut_pieces, place_pieces
-from orgpulse.operators.keys import first_per_key
 from orgpulse.sinks.scratch import materialize, scratch_scope
 
 
@@ -44,8 +49,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of exact and near copies, keep the document with the smallest id."""
-    firsts = duplicate_classes(docs).where("kept").select("doc_id")
-    return first_per_key(docs.join(firsts, "doc_id", "semi"), ["doc_id"], [F.col("text")])
+    return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +77,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each result written as Parquet and read by the next."""
-    rows = read_table(spark, sf_dir, "documents")
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    cli.add_options(parser, run)
+    cli.write_result(parser.parse_args(argv))
+
+
+def _result_of(
+    stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str
+) -> DataFrame:
+    """What the last of ``stages`` writes. Its input is then freed, so copies do not pile up."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
     with scratch_scope() as keep:
-        for _, stage in STAGES[:-1]:
-            rows = materialize(stage(spark, rows, sf_dir))
-        return keep(STAGES[-1][1](spark, rows, sf_dir))
+        return keep(stage(spark, _result_of(earlier, spark, sf_dir), sf_dir))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -87,3 +104,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows.select("text", "others.*").select(*(f"`{name}`" for name in like.columns))
+
+
+if __name__ == "__main__":
+    main()
