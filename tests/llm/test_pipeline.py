@@ -1,5 +1,8 @@
 """The corpus pipeline on a made-up corpus in which every stage has something to decide."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
@@ -56,5 +59,20 @@ def test_sequences_decode_to_the_cleaned_corpus(spark, corpus, tokenizers):
     assert sorted(texts) == [*CLEAN.items(), (401, QUOTING[401].replace(PASSAGE, ""))]
 
 
-def test_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
+def test_a_stage_finds_no_table_left_but_its_own_input(spark, corpus, monkeypatch):
+    inputs, left = [], []
+
+    def passing_on(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        left.append([path.exists() for path in inputs[1:]])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", passing_on)] * 4)
+    result = corpus_pipeline.run(spark, corpus)
+    assert result.count() == read_table(spark, corpus, "documents").count()
+    assert left == [[], [True], [False, True], [False, False, True]]
+
+
+def test_command_line_on_an_empty_corpus(spark, tmp_path, target):
+    corpus_pipeline.main(["--source", write_corpus(spark, tmp_path, []), "--output", target])
+    assert spark.read.parquet(target).isEmpty()
