@@ -11,6 +11,8 @@ from orgpulse.sinks.scratch import freeing_shuffles
 
 _ROWS_PER_WAY = 128
 _BITMAP_WORDS = 1 << 21
+# Up to so many keys, the bitmap of ``possible_matches`` lets about 3% of the other rows through.
+BITMAP_KEYS = 2 * _BITMAP_WORDS
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

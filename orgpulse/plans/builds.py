@@ -26,6 +26,7 @@ def build_staged_events(work: Workspace, **notes) -> None:
     files = work.sources.files("product_events")
     progress = {
         "load_no": 1,
+        "built_in": work.tables.staged_events.version() + 1,
         "watermark": newest_extraction(files.rows).isoformat(),
         "feed_version": work.tables.feed_events.version(),
     }

@@ -20,9 +20,10 @@ from orgpulse.models.staging import (
     stage_events,
 )
 from orgpulse.operators.keys import join_null_safe
-from orgpulse.operators.skew import fits_broadcast, possible_matches
+from orgpulse.operators.skew import BITMAP_KEYS, fits_broadcast, possible_matches
 from orgpulse.periods import days_before, each_day, end_of
 from orgpulse.plans.builds import input_versions, newest_extraction, refresh_dimensions
+from orgpulse.sinks.event_dates import EventDates
 from orgpulse.sinks.scratch import materialize
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
@@ -77,16 +78,20 @@ def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> Change |
 def _stored_rivals(staged: Table, arriving: DataFrame) -> DataFrame:
     """The stored rows of the arriving uuids.
 
-    A correction may come from any date, so the whole table is searched, but in one column and
-    where it lies. Whole rows are read only from the dates where that finds something.
+    A correction may come from any date, so the history is searched, but where it lies: its uuid
+    column for a load whose ids or bitmap can be broadcast, and the bucketed ``EventDates`` for a
+    larger one. Whole rows are read only from the dates where that finds something.
     """
+    is_small = fits_broadcast(arriving)
 
     def matching(stored: DataFrame) -> DataFrame:
-        if not fits_broadcast(arriving):
+        if not is_small:
             stored = possible_matches(stored, arriving, ["uuid"])
         return stored.join(arriving, "uuid", "semi")
 
-    return matching(staged.read(staged.dates_of(matching(staged.read()))))
+    if is_small or arriving.count() <= BITMAP_KEYS:
+        return matching(staged.read(staged.dates_of(matching(staged.read()))))
+    return matching(staged.read(EventDates(staged).of(arriving)))
 
 
 def split_into_loads(

@@ -22,6 +22,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(folder))
         return sorted(name for name in names if name.startswith(("_", ".")) == hidden)
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same in any working folder."""
+        return self._fs.makeQualified(self._root).toString()
+
     def has(self, child: str) -> bool:
         return self._fs.exists(self._new_path(self._root, child))
 

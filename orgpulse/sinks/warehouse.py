@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.models.staging import EVENT_VERSION
 from orgpulse.sinks.editions import unused_editions
+from orgpulse.sinks.event_dates import EventDates
 from orgpulse.sinks.table import Table
 from orgpulse.sources.tables import FILE_VERSION
 
@@ -79,6 +80,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """What a retention job may remove; ask while no job is running."""
         replaced = [folder for table in self.all_tables() for folder in table.unused_folders()]
+        replaced += EventDates(self.staged_events).unused_folders()
         return replaced + unused_editions(self._spark, self.published)
 
     def holding_events(self) -> list[Table]:
