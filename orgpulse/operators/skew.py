@@ -21,9 +21,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark knows ``table`` to be within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return _estimated_size(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def size_in_tasks(table: DataFrame) -> float:
+    """Spark's estimate of the size of ``table``, as a multiple of what one task may read."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_size(table) / settings.filesMaxPartitionBytes()
 
 
 def join_spread(
@@ -59,11 +64,46 @@ def possible_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> D
     out less as it fills, and little beyond a few hundred million keys.
     """
     hashed = F.xxhash64(*key)
-    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    return join_bitmap(rows, hashed, bitmap_of(table, hashed), "semi")
+
+
+def without_matches(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], together: Sequence[str] = ()
+) -> DataFrame:
+    """An anti join that shuffles only the rows which a bitmap of ``table`` cannot rule out.
+
+    Those of them that stay are gathered again by the columns ``together``.
+    """
+    keys, hashed = table.select(*key), F.xxhash64(*key)
+    if fits_broadcast(keys):
+        return rows.join(keys, list(key), "anti").select(rows.columns)
+    bitmap = bitmap_of(keys, hashed)
+    cleared = join_bitmap(rows, hashed, bitmap, "semi").join(keys, list(key), "anti")
+    if together:
+        cleared = cleared.hint("rebalance", *together)
+    return join_bitmap(rows, hashed, bitmap, "anti").unionByName(cleared)
+
+
+def bitmap_of(table: DataFrame, hashed: Column) -> DataFrame:
+    """The non-zero words of a bitmap of fixed size, with a bit set for each row's hash."""
+    word, flag = _place_in_bitmap(hashed)
+    return table.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+
+
+def join_bitmap(rows: DataFrame, hashed: Column, bitmap: DataFrame, how: str) -> DataFrame:
+    """The rows whose bit is set (``semi``) or is not (``anti``), found without a shuffle."""
+    word, flag = _place_in_bitmap(hashed)
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(flag) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
+def _place_in_bitmap(hashed: Column) -> tuple[Column, Column]:
+    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+    return word, F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+
+def _estimated_size(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _ways_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:

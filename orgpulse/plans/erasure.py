@@ -11,7 +11,7 @@ from orgpulse.models.daily_activity import GRAIN
 from orgpulse.models.staging import map_events
 from orgpulse.operators.keys import join_null_safe
 from orgpulse.operators.skew import possible_matches
-from orgpulse.plans import incremental
+from orgpulse.plans import builds, incremental
 from orgpulse.sinks.scratch import materialize, scratch_scope
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
@@ -36,10 +36,12 @@ def erase_deleted_users(work: Workspace) -> DataFrame:
     with scratch_scope():
         incremental.refresh_daily_tables(work)
         _record_erasures(work)
+        change = _staged_losses(work)
         _erase_from(tables.user_directory, lambda rows: work.without_erased_users(rows, "id"))
         for table in tables.holding_events():
             _erase_from(table, work.without_erased_events)
-        incremental.refresh_daily_tables(work)
+        builds.refresh_dimensions(work)
+        incremental.refresh_daily_activity(work, change)
     for table in tables.all_tables():
         table.remove_own_unused_folders()
     return tables.erasure_receipts.read()
@@ -79,6 +81,21 @@ def _record_erasures(work: Workspace) -> None:
     work.tables.erasure_receipts.append(named.fillna(0, _COUNTS))
 
 
+def _staged_losses(work: Workspace) -> incremental.Change:
+    """One event of each sender and day that staging is about to lose.
+
+    They tell the mart what to recount, which spares it a comparison of all events.
+    """
+    staged = work.tables.staged_events
+    senders = work.tables.erasure_receipts.read().select(F.col("user_id").alias("distinct_id"))
+    by_sender, by_uuid = (
+        possible_matches(staged.read(), keys, keys.columns).join(keys, keys.columns, "semi")
+        for keys in (senders, work.tables.erased_events.read())
+    )
+    lost = by_sender.unionByName(by_uuid).dropDuplicates(["distinct_id", "activity_date"])
+    return incremental.Change(materialize(lost), staged.version())
+
+
 def _erase_from(table: Table, keep: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrite the table, or only its dates that hold something to erase, if there is any."""
     if not table.exists():

@@ -1,6 +1,8 @@
 """Spark session settings. Results do not depend on them; only speed does."""
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,14 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         .config(map=SETTINGS | LOCAL_SETTINGS | sizing | (settings or {}))
         .getOrCreate()
     )
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give one of the session's settings another value within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

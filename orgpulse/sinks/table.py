@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orgpulse.operators.keys import join_null_safe, require_key
+from orgpulse.operators.skew import size_in_tasks
+from orgpulse.session import setting
 from orgpulse.sinks.files import Folder, OwnFolder
 from orgpulse.sinks.scratch import materialize
 
@@ -39,6 +41,8 @@ _NULL_DATE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_IN = "_added_in"
 FOLDERS_PER_GENERATION = 6
 _REMEMBERED_WRITES = 16
+# By default, Spark gives a task no more files than this to read, however small they are.
+_FILES_PER_TASK = 32
 
 logger = logging.getLogger(__name__)
 
@@ -132,15 +136,23 @@ class Table:
         dates: Dates | None = None,
         notes: dict | None = None,
         check_key: bool = False,
+        staying: DataFrame | None = None,
     ) -> None:
         """Drop the stored rows of ``dates``, by default all stored rows, and add ``rows``.
 
         ``notes`` are recorded on top of the earlier ones. With ``check_key``, the new files are
-        tested first, and a repeated or null key leaves the table as it was.
+        tested first, and a repeated or null key leaves the table as it was. ``staying`` are
+        stored rows of those dates that are to be kept. They lie by date already, so a large table
+        copies them from file to file, without a shuffle.
         """
-        base, schema = self._latest(), rows.schema.json()
+        base, added = self._latest(), []
         version = base.version + 1
-        added = self.write_uncommitted(rows, version)
+        if staying is not None and self._is_worth_copying(dates):
+            added = self._copy_uncommitted(staying, version)
+        elif staying is not None:
+            rows = staying.unionByName(rows)
+        schema = rows.schema.json()
+        added += self.write_uncommitted(rows, version)
         if check_key:
             require_key(self._scan(schema, added), self.key, self.name)
         kept = [] if dates is None else [f for f in base.folders if _date_of_folder(f) not in dates]
@@ -174,7 +186,7 @@ class Table:
         base = self._latest()
         chosen = [f for f in base.folders if dates is None or _date_of_folder(f) in dates]
         rows = self._scan(base.schema, chosen)
-        self.replace(keep(rows).select(rows.columns), dates)
+        self.replace(rows.limit(0), dates, staying=keep(rows).select(rows.columns))
 
     def remove_own_unused_folders(self) -> None:
         """Remove what this very object has lately written and since replaced, and nothing else."""
@@ -205,10 +217,7 @@ class Table:
 
     def write_uncommitted(self, rows: DataFrame, version: int, generation: int = 0) -> list[str]:
         """Write ``rows`` to new folders and name them. No reader sees them until a commit does."""
-        made = OwnFolder(self.spark, self._data.path, f"write=v{version}-g{generation}-")
-        self._own_writes.append(made)
-        self.arranged(rows).write.parquet(made.path, partitionBy=self.partition_by)
-        return self._leaves(made.name)
+        return self._write(self.arranged(rows), version, generation)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` dealt out so that a small date gets one file and a large one many tasks."""
@@ -217,6 +226,26 @@ class Table:
         by_date = rows.hint("rebalance", self.partition_by)
         return by_date.sortWithinPartitions(self.partition_by, *self.cluster_by)
 
+    def _is_worth_copying(self, dates: Dates | None) -> bool:
+        """Dates are dealt out anew if they are sorted, scattered over small files, or cheap."""
+        if not dates or self.cluster_by or size_in_tasks(self.read()) <= 1:
+            return False
+        stored = self.read(dates)
+        most_files = FOLDERS_PER_GENERATION * len(dates) + _FILES_PER_TASK * size_in_tasks(stored)
+        return len(stored.inputFiles()) <= most_files
+
+    def _copy_uncommitted(self, rows: DataFrame, version: int) -> list[str]:
+        # With a file open for each date that it reads, a task need not sort its rows by date.
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", _FILES_PER_TASK + 1):
+            return self._write(rows, version, generation=0)
+
+    def _write(self, rows: DataFrame, version: int, generation: int) -> list[str]:
+        made = OwnFolder(self.spark, self._data.path, f"write=v{version}-g{generation}-")
+        self._own_writes.append(made)
+        # Most of the bytes are ids in hexadecimal, which Snappy cannot shorten.
+        rows.write.parquet(made.path, partitionBy=self.partition_by, compression="zstd")
+        return self._leaves(made.name)
+
     def _publish(self, commit: Commit) -> None:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         logger.info("%s v%d has %d folders", self.name, commit.version, len(commit.folders))

@@ -11,6 +11,7 @@ from orgpulse.models import accounts, change_logs, staging
 from orgpulse.models import daily_activity as mart
 from orgpulse.models.adoption import adoption_scorecard, ai_usage, score_adoption
 from orgpulse.models.readiness import org_health, readiness_scorecard
+from orgpulse.operators.skew import without_matches
 from orgpulse.periods import (
     DEFAULT_HISTORY_START,
     DEFAULT_TODAY,
@@ -71,15 +72,16 @@ class Workspace:
     def without_erased_users(self, rows: DataFrame, id_column: str) -> DataFrame:
         if not self.tables.erasure_receipts.exists():
             return rows
-        erased = self.tables.erasure_receipts.read().select(F.col("user_id").alias("_erased"))
-        return rows.join(erased, F.col(id_column) == F.col("_erased"), "anti")
+        erased = self.tables.erasure_receipts.read().select(F.col("user_id").alias(id_column))
+        return without_matches(rows, erased, [id_column], self._date_columns(rows))
 
     def without_erased_events(self, deliveries: DataFrame) -> DataFrame:
         """Drop what erased users sent, and every other version of the events that were theirs."""
         if not self.tables.erasure_receipts.exists():
             return deliveries
-        remaining = deliveries.join(self.tables.erased_events.read(), "uuid", "anti")
-        return self.without_erased_users(remaining, "distinct_id")
+        remaining = self.without_erased_users(deliveries, "distinct_id")
+        erased = self.tables.erased_events.read()
+        return without_matches(remaining, erased, ["uuid"], self._date_columns(deliveries))
 
     def user_directory(self) -> DataFrame:
         """The user directory, with the changes and erasures that have been applied so far."""
@@ -159,6 +161,10 @@ class Workspace:
         health = org_health(org_days.where(mart.dated_since(self.today, window_days)), self.users())
         return readiness_scorecard(self.with_context(health), self.today)
 
+    def _date_columns(self, rows: DataFrame) -> list[str]:
+        """The column by which events are stored, if ``rows`` have it."""
+        return [name for name in rows.columns if name == self.tables.staged_events.partition_by]
+
     def _merged_or_source(self, merged: Table, source: str) -> DataFrame:
         if merged.exists():
             return change_logs.current_rows(merged.read())
