@@ -9,6 +9,7 @@ from orgpulse.functions import events as rules
 from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import date_of, moment
 from orgpulse.operators.keys import differences, first_per_key, side_by_side
+from orgpulse.operators.repeated_keys import settle_repeats
 from orgpulse.operators.skew import join_spread
 from orgpulse.periods import end_of
 
@@ -60,7 +61,7 @@ def stage_events(deliveries: DataFrame) -> DataFrame:
 
     Soft deletes go first, so an event whose newest delivery is flagged keeps an older one.
     """
-    return classify(first_per_key(live_deliveries(deliveries), ["uuid"], delivery_precedence()))
+    return classify(_winners(live_deliveries(deliveries), delivery_precedence()))
 
 
 def stage_with_properties(deliveries: DataFrame, wanted_names: Column) -> DataFrame:
@@ -71,7 +72,11 @@ def stage_with_properties(deliveries: DataFrame, wanted_names: Column) -> DataFr
     """
     slim = deliveries.withColumn("properties", F.when(wanted_names, F.col("properties")))
     order = [*delivery_precedence(), F.asc_nulls_last("properties")]
-    return classify(first_per_key(live_deliveries(slim, "properties"), ["uuid"], order))
+    return classify(_winners(live_deliveries(slim, "properties"), order))
+
+
+def _winners(live: DataFrame, order: list[Column]) -> DataFrame:
+    return settle_repeats(live, ["uuid"], lambda rivals: first_per_key(rivals, ["uuid"], order))
 
 
 def stage_users(directory: DataFrame) -> DataFrame:

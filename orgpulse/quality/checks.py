@@ -1,4 +1,4 @@
-"""Declarative checks, all evaluated in a single pass over a model."""
+"""Declarative checks, all evaluated together over a model."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import or_zero
+from orgpulse.operators.repeated_keys import settle_repeats
 
 REPORT_COLUMNS = ("model", "check_name", "column_name", "failures", "passed")
 
@@ -24,11 +25,15 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class Suite:
-    """The checks of one model: that ``key`` is unique, and the rules for its rows."""
+    """The checks of one model: that ``key`` is unique, and the rules for its rows.
+
+    A model that ``is_cheap_to_reread`` has its key tested by hash first, which shuffles less.
+    """
 
     model: str
     key: Sequence[str]
     row_checks: Sequence[RowCheck]
+    is_cheap_to_reread: bool = False
 
 
 def rule(name: str, column: str, must_hold: Column) -> RowCheck:
@@ -57,10 +62,7 @@ def evaluate(suite: Suite, rows: DataFrame) -> DataFrame:
     null in a single-column key, but is in a combination.
     """
     counters = [f"failures_{index}" for index in range(len(suite.row_checks))]
-    per_key = rows.groupBy(*suite.key).agg(
-        F.count("*").alias("copies"),
-        *(F.count_if(c.violation).alias(name) for c, name in zip(suite.row_checks, counters)),
-    )
+    per_key = _counts_per_key(suite, rows, counters)
     is_repeated, key_check = F.col("copies") > 1, "unique_combination"
     if len(suite.key) == 1:
         is_repeated, key_check = is_repeated & F.col(suite.key[0]).isNotNull(), "unique"
@@ -105,6 +107,23 @@ def failing_rows(suite: Suite, rows: DataFrame) -> DataFrame:
     )
 
 
+def _counts_per_key(suite: Suite, rows: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Each key's ``copies``, and its failures of the row checks under the names ``counters``."""
+    violations = {name: check.violation for name, check in zip(counters, suite.row_checks)}
+
+    def counted(rows: DataFrame) -> DataFrame:
+        failures = (F.count_if(fails).alias(name) for name, fails in violations.items())
+        return rows.groupBy(*suite.key).agg(F.count("*").alias("copies"), *failures)
+
+    def alone(rows: DataFrame) -> DataFrame:
+        failures = (or_zero(fails.cast("long")).alias(name) for name, fails in violations.items())
+        return rows.select(*suite.key, F.lit(1).alias("copies"), *failures)
+
+    if suite.is_cheap_to_reread:
+        return settle_repeats(rows, suite.key, counted, alone)
+    return counted(rows)
+
+
 def _label(suite: Suite, check_name: str, column: str) -> Column:
     return F.struct(
         F.lit(suite.model).alias("model"),

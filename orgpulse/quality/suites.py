@@ -30,7 +30,7 @@ def staged_events_suite() -> Suite:
         accepted_values("event_source", [SYSTEM_LEVEL, USER_LEVEL]),
         accepted_values("event_category", CATEGORIES),
     ]
-    return Suite("stg_product_events", ["uuid"], checks)
+    return Suite("stg_product_events", ["uuid"], checks, is_cheap_to_reread=True)
 
 
 def users_suite() -> Suite:

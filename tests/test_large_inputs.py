@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from orgpulse.operators import skew
 from orgpulse.plans import builds, erasure
+from orgpulse.quality import checks, suites
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
-from tests.support.compare import assert_same, result_of, rows_of
+from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
+from tests.support.messy import messy_tables
 from tests.support.rows import change, delivery, user, write_sources
 
+SHUFFLE_BY_UUID = "hashpartitioning(uuid"
+
 
 @pytest.fixture(scope="module")
 def tight_spark(spark):
@@ -26,6 +30,11 @@ def tight_spark(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def sources(tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("large"), **messy_tables(seed=4, bursts=60))
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -68,3 +77,20 @@ def test_erasure_neither_compares_nor_deals_out_what_stays(tight_spark, tmp_path
     assert rows_of(work.tables.raw_events.read(), "uuid") == [("3",)]
     days = rows_of(work.daily_activity(), "activity_date", "total_event_count")
     assert days == [(date(2025, 6, 20), 1)]
+
+
+def test_staged_events_are_read_without_a_shuffle(tight_spark, sources, crowded_bitmaps):
+    staged = Workspace(tight_spark, sources).staged_events()
+    assert "hashpartitioning" not in plan_of(staged)
+    assert_as_defined(staged.drop("_airbyte_extracted_at"), sources, "stg_product_events")
+
+
+def test_the_key_check_by_hash_finds_the_same_failures(spark, tight_spark, sources, target):
+    staged = Workspace(spark, sources).staged_events()
+    nameless = staged.limit(3).withColumn("uuid", F.lit(None))
+    staged.union(staged.limit(5)).union(nameless).write.parquet(target)
+    suite = suites.staged_events_suite()
+    plain, hashed = (checks.evaluate(suite, s.read.parquet(target)) for s in (spark, tight_spark))
+    assert SHUFFLE_BY_UUID not in plan_of(hashed)
+    assert_same(result_of(hashed), result_of(plain))
+    assert rows_of(hashed.where("column_name = 'uuid'"), "failures") == [(5,), (3,)]
