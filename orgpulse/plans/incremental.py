@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orgpulse.functions.events import EXTRACTED_AT
+from orgpulse.functions.events import EXTRACTED_AT, SYSTEM_PREFIX
 from orgpulse.functions.times import moment
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.models.staging import (
@@ -20,7 +20,13 @@ from orgpulse.models.staging import (
     stage_events,
 )
 from orgpulse.operators.keys import join_null_safe
-from orgpulse.operators.skew import BITMAP_KEYS, fits_broadcast, possible_matches
+from orgpulse.operators.skew import (
+    BITMAP_KEYS,
+    bitmap_of,
+    fits_broadcast,
+    join_bitmap,
+    possible_matches,
+)
 from orgpulse.periods import days_before, each_day, end_of
 from orgpulse.plans.builds import input_versions, newest_extraction, refresh_dimensions
 from orgpulse.sinks.event_dates import EventDates
@@ -163,11 +169,23 @@ def follow_changes(
         return
     touched = materialize(_touched_days(work, seen, change).select(*GRAIN).distinct())
     dates = target.dates_of(touched)
-    events = join_null_safe(map_events(staged.read(dates), work.users()), touched, GRAIN, "semi")
+    candidates = _possibly_within(staged.read(dates), touched, work.users())
+    events = join_null_safe(map_events(candidates, work.users()), touched, GRAIN, "semi")
     others = join_null_safe(target.read(dates), touched, GRAIN, "anti")
     target.replace(count(events).unionByName(others), dates, current, check_key=True)
 
 
+def _possibly_within(events: DataFrame, days: DataFrame, users: DataFrame) -> DataFrame:
+    """Spare the user join the shuffle of most events outside the organization-days ``days``."""
+    if fits_broadcast(users):
+        return events
+    members = users.select(F.col("organization_id").alias("org_id"), "user_id").join(days, "org_id")
+    systems = days.select(F.concat(F.lit(SYSTEM_PREFIX), "org_id"), "activity_date")
+    senders = members.select(F.col("user_id").alias("distinct_id"), "activity_date").union(systems)
+    hashed = F.xxhash64(*senders.columns)
+    return join_bitmap(events, hashed, materialize(bitmap_of(senders, hashed)), "semi")
+
+
 def _touched_days(work: Workspace, seen: dict, change: Change | None) -> DataFrame:
     """The events that have changed or moved since the ``seen`` versions, under both owners."""
     staged, users = work.tables.staged_events, work.tables.users

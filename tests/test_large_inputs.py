@@ -8,13 +8,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orgpulse.operators import skew
-from orgpulse.plans import builds, erasure
+from orgpulse.plans import builds, erasure, incremental
 from orgpulse.quality import checks, suites
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
 from tests.support.messy import messy_tables
-from tests.support.rows import change, delivery, user, write_sources
+from tests.support.rows import change, delivery, land, user, write_sources
 
 SHUFFLE_BY_UUID = "hashpartitioning(uuid"
 
@@ -94,3 +94,17 @@ def test_the_key_check_by_hash_finds_the_same_failures(spark, tight_spark, sourc
     assert SHUFFLE_BY_UUID not in plan_of(hashed)
     assert_same(result_of(hashed), result_of(plain))
     assert rows_of(hashed.where("column_name = 'uuid'"), "failures") == [(5,), (3,)]
+
+
+def test_a_load_looks_up_only_the_senders_of_the_days_it_touches(tight_spark, tmp_path):
+    users = [user(f"u{number}", str(number)) for number in range(20)]
+    events = [delivery(number, sender=f"u{number}", happened=None) for number in range(20)]
+    events += [delivery("system", sender="org-7", happened=None), delivery("dated", sender="u7")]
+    source_dir = write_sources(tmp_path, product_events=events, product_users=users)
+    work = Workspace(tight_spark, source_dir)
+    incremental.refresh_daily_tables(work)
+    land(source_dir, "product_events", [delivery("late", sender="u7", happened=None)])
+    with patch.object(incremental, "map_events", wraps=incremental.map_events) as mapping:
+        incremental.refresh_daily_tables(work)
+    assert sorted(rows_of(mapping.call_args.args[0], "uuid")) == [("7",), ("late",), ("system",)]
+    assert_as_defined(work.daily_activity(), source_dir, "fct_org_daily_activity")
