@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orgpulse.operators import skew
-from orgpulse.plans import builds, erasure, incremental
+from orgpulse.plans import builds, erasure, incremental, publishing
 from orgpulse.quality import checks, suites
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
@@ -108,3 +108,11 @@ def test_a_load_looks_up_only_the_senders_of_the_days_it_touches(tight_spark, tm
         incremental.refresh_daily_tables(work)
     assert sorted(rows_of(mapping.call_args.args[0], "uuid")) == [("7",), ("late",), ("system",)]
     assert_as_defined(work.daily_activity(), source_dir, "fct_org_daily_activity")
+
+
+def test_an_edition_stages_the_events_once(tight_spark, sources, target, plans_written):
+    publishing.dashboard_publish(tight_spark, sources, target_dir=target)
+    assert sum(SHUFFLE_BY_UUID in plan for plan in plans_written("")) == 1
+    for name in ("fct_customer_ai_adoption_30d", "fct_reference_readiness_30d"):
+        published = tight_spark.read.parquet(f"{target}/published/current/{name}")
+        assert_as_defined(published, sources, name)
