@@ -26,6 +26,7 @@ from orgpulse.operators.skew import (
     fits_broadcast,
     join_bitmap,
     possible_matches,
+    without_matches,
 )
 from orgpulse.periods import days_before, each_day, end_of
 from orgpulse.plans.builds import input_versions, newest_extraction, refresh_dimensions
@@ -74,9 +75,10 @@ def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> Change |
         .where(F.col("wins") == is_new)
         .drop("wins")
     )
-    dates = staged.dates_of(changed.where(~is_new))
-    staying = staged.read(dates).join(changed.where(~is_new), "uuid", "anti")
-    staged.replace(staying.unionByName(changed.where(is_new)), dates, notes)
+    beaten = changed.where(~is_new)
+    dates = staged.dates_of(beaten)
+    staying = without_matches(staged.read(dates), beaten, ["uuid"], [staged.partition_by])
+    staged.replace(changed.where(is_new), dates, notes, staying=staying)
     staged.compact()
     return Change(changed, version)
 

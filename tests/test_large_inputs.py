@@ -116,3 +116,14 @@ def test_an_edition_stages_the_events_once(tight_spark, sources, target, plans_w
     for name in ("fct_customer_ai_adoption_30d", "fct_reference_readiness_30d"):
         published = tight_spark.read.parquet(f"{target}/published/current/{name}")
         assert_as_defined(published, sources, name)
+
+
+def test_a_correction_does_not_deal_out_the_rest_of_its_date(tight_spark, tmp_path, plans_written):
+    source_dir = write_sources(tmp_path, product_events=[delivery(number) for number in range(9)])
+    work = Workspace(tight_spark, source_dir)
+    builds.build_staged_events(work)
+    land(source_dir, "product_events", [delivery(4, happened=None, extracted="2025-06-21")])
+    incremental.refresh_staged_events(work)
+    assert plans_written("stg_product_events/_data/write=v2")[0].splitlines()[1] == "+- Union"
+    staged = work.staged_events().drop("_airbyte_extracted_at", "load_no")
+    assert_as_defined(staged, source_dir, "stg_product_events")
