@@ -13,6 +13,7 @@ from orgpulse.models.daily_activity import GRAIN, dated_since
 from orgpulse.models.staging import stage_users, with_org
 from orgpulse.operators.sequences import count_by_change
 from orgpulse.periods import RECENT_DAYS
+from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
 
 
@@ -50,7 +51,8 @@ def restatement(staged: DataFrame, old_users: DataFrame, new_users: DataFrame) -
     sender_days = staged.groupBy("distinct_id", "activity_date").agg(F.count("*").alias("events"))
     is_old, is_new = F.col("side") == 0, F.col("side") == 1
     return (
-        sender_days.transform(with_org, old_users, "activity_date", "old_org")
+        materialize(sender_days)
+        .transform(with_org, old_users, "activity_date", "old_org")
         .transform(with_org, new_users, "activity_date", "new_org")
         .select("*", F.posexplode(F.array("old_org", "new_org")).alias("side", "org_id"))
         .where(F.col("org_id").isNotNull())

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from orgpulse.catalog import jobs
 from orgpulse.operators import skew
 from orgpulse.plans import builds, erasure, incremental, publishing
 from orgpulse.quality import checks, suites
@@ -127,3 +128,9 @@ def test_a_correction_does_not_deal_out_the_rest_of_its_date(tight_spark, tmp_pa
     assert plans_written("stg_product_events/_data/write=v2")[0].splitlines()[1] == "+- Union"
     staged = work.staged_events().drop("_airbyte_extracted_at", "load_no")
     assert_as_defined(staged, source_dir, "stg_product_events")
+
+
+def test_both_directories_are_joined_to_stored_counts_and_not_to_events(tight_spark, sources):
+    restated = jobs()["org_daily_restatement"](tight_spark, sources)
+    assert not any("product_events" in file for file in restated.inputFiles())
+    assert_as_defined(restated, sources, "org_daily_restatement")
