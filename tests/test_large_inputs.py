@@ -134,3 +134,12 @@ def test_both_directories_are_joined_to_stored_counts_and_not_to_events(tight_sp
     restated = jobs()["org_daily_restatement"](tight_spark, sources)
     assert not any("product_events" in file for file in restated.inputFiles())
     assert_as_defined(restated, sources, "org_daily_restatement")
+
+
+def test_the_first_load_is_shuffled_only_by_date(tight_spark, tmp_path, plans_written):
+    events = [delivery(1), delivery(2), delivery(2, sender="org-b", extracted="2025-06-21")]
+    source_dir = write_sources(tmp_path, product_events=events)
+    staged = incremental.stg_events_incremental(tight_spark, source_dir)
+    (plan,) = plans_written("stg_product_events")
+    assert plan.count("hashpartitioning") == plan.count("hashpartitioning(activity_date") == 1
+    assert_as_defined(staged, source_dir, "stg_events_incremental")
