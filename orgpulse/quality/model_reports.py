@@ -11,7 +11,7 @@ from orgpulse.periods import days_before
 from orgpulse.quality import suites
 from orgpulse.quality.checks import REPORT_COLUMNS, evaluate, evaluate_all, failing_rows
 from orgpulse.reports.advocacy import reference_tiers
-from orgpulse.workspace import Workspace
+from orgpulse.workspace import ReportWorkspace, Workspace
 
 
 def dq_staging_report(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -57,7 +57,7 @@ def dq_failing_rows(spark: SparkSession, source_dir: str, **options) -> DataFram
     It covers the models in which dirty input can break a row check: the staged events, the core
     mart and the adoption scorecard.
     """
-    work = Workspace(spark, source_dir, **options)
+    work = ReportWorkspace(spark, source_dir, **options)
     failures = [
         failing_rows(suites.staged_events_suite(), work.staged_events()),
         failing_rows(suites.daily_activity_suite(work.today), work.org_days()),

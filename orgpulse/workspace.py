@@ -1,6 +1,7 @@
 """What every job starts from: the sources, the stored tables and the date of the run."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,3 +170,14 @@ class Workspace:
         if merged.exists():
             return change_logs.current_rows(merged.read())
         return self.sources.read(source)
+
+
+class ReportWorkspace(Workspace):
+    """For a job that reads several models and changes no events: all share one staging."""
+
+    def staged_events(self) -> DataFrame:
+        return self._staged_events
+
+    @cached_property
+    def _staged_events(self) -> DataFrame:
+        return super().staged_events()

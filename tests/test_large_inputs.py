@@ -143,3 +143,17 @@ def test_the_first_load_is_shuffled_only_by_date(tight_spark, tmp_path, plans_wr
     (plan,) = plans_written("stg_product_events")
     assert plan.count("hashpartitioning") == plan.count("hashpartitioning(activity_date") == 1
     assert_as_defined(staged, source_dir, "stg_events_incremental")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dq_failing_rows",
+    ],
+)
+def test_deliveries_compete_once_per_report(spark, tight_spark, sources, plans_written, name):
+    report = jobs()[name](tight_spark, sources)
+    assert SHUFFLE_BY_UUID not in plan_of(report)
+    (contest,) = (plan for plan in plans_written("") if SHUFFLE_BY_UUID in plan)
+    assert contest.count(SHUFFLE_BY_UUID) == 1 and "organization_id" not in contest
+    assert_same(result_of(report), result_of(jobs()[name](spark, sources)))
