@@ -157,3 +157,16 @@ def test_deliveries_compete_once_per_report(spark, tight_spark, sources, plans_w
     (contest,) = (plan for plan in plans_written("") if SHUFFLE_BY_UUID in plan)
     assert contest.count(SHUFFLE_BY_UUID) == 1 and "organization_id" not in contest
     assert_same(result_of(report), result_of(jobs()[name](spark, sources)))
+
+
+def test_a_backfill_picks_its_dates_before_any_shuffle(tight_spark, tmp_path, plans_written):
+    source_dir = write_sources(tmp_path, product_events=[delivery(1), delivery(2)])
+    work = Workspace(tight_spark, source_dir)
+    builds.build_daily_activity(work)
+    land(source_dir, "product_events", [delivery(2, happened="2025-06-21", extracted="2025-06-22")])
+    mart = incremental.org_daily_backfill(
+        tight_spark, source_dir, date(2025, 6, 20), date(2025, 6, 21), target_dir=work.tables.folder
+    )
+    (plan,) = plans_written("fct_org_daily_activity/_data/write=v2")
+    assert SHUFFLE_BY_UUID not in plan
+    assert_as_defined(mart, source_dir, "fct_org_daily_activity")
