@@ -150,6 +150,7 @@ def test_the_first_load_is_shuffled_only_by_date(tight_spark, tmp_path, plans_wr
     [
         "dq_failing_rows",
         "dq_scorecard_report",
+        "reference_shortlist",
     ],
 )
 def test_deliveries_compete_once_per_report(spark, tight_spark, sources, plans_written, name):
