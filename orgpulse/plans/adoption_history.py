@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import first_match
@@ -12,6 +12,7 @@ from orgpulse.models import staging
 from orgpulse.models.adoption import adoption_scorecard, ai_usage, score_adoption
 from orgpulse.models.daily_activity import dated_since
 from orgpulse.operators.keys import first_per_key
+from orgpulse.operators.repeated_keys import settle_repeats
 from orgpulse.periods import RECENT_DAYS, days_before, run_time
 from orgpulse.sinks.scratch import materialize
 from orgpulse.workspace import Workspace
@@ -22,23 +23,26 @@ WEEKLY_RUNS = 5
 def recent_events_as_known(deliveries: DataFrame, run_days: Sequence[date]) -> DataFrame:
     """For each ``run_day``, in ascending order, the recent staged events that a run then saw.
 
-    The raw events are read once for all runs. Of the deliveries that became known before the
+    The raw events are staged once for all runs. Of the deliveries that became known before the
     same run only the best matters, and it holds until a later run learns of another.
     """
     known_from, run_day = F.col("known_from"), F.col("run_day")
     first_run = first_match([(staging.extracted_by(day), day) for day in run_days], None)
     known = staging.live_deliveries(deliveries).where(staging.extracted_by(run_days[-1]))
-    versions = first_per_key(
-        known.withColumn("known_from", first_run),
-        ["uuid", "known_from"],
-        staging.delivery_precedence(),
-    )
     counts_or_replaces = dated_since(run_days[0], RECENT_DAYS) | (known_from > run_days[0])
     replaced_on = F.lead(known_from).over(Window.partitionBy("uuid").orderBy(known_from))
+    last_run = F.lit(run_days[-1])
+
+    def holding(versions: DataFrame, through: Column = last_run) -> DataFrame:
+        relevant = staging.classify(versions).where(counts_or_replaces)
+        return relevant.withColumn("known_through", through)
+
+    def in_succession(rivals: DataFrame) -> DataFrame:
+        versions = first_per_key(rivals, ["uuid", "known_from"], staging.delivery_precedence())
+        return holding(versions, F.coalesce(F.date_sub(replaced_on, 1), last_run))
+
     return (
-        staging.classify(versions)
-        .where(counts_or_replaces)
-        .withColumn("known_through", F.coalesce(F.date_sub(replaced_on, 1), F.lit(run_days[-1])))
+        settle_repeats(known.withColumn("known_from", first_run), ["uuid"], in_succession, holding)
         .withColumn("run_day", F.explode(F.lit(list(run_days))))
         .where(run_day.between(known_from, F.col("known_through")))
         .where(F.col("activity_date") >= F.date_sub(run_day, RECENT_DAYS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.catalog import jobs
 from orgpulse.operators import skew
-from orgpulse.plans import builds, erasure, incremental, publishing
+from orgpulse.plans import adoption_history, builds, erasure, incremental, publishing
 from orgpulse.quality import checks, suites
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
@@ -172,3 +172,13 @@ def test_a_backfill_picks_its_dates_before_any_shuffle(tight_spark, tmp_path, pl
     (plan,) = plans_written("fct_org_daily_activity/_data/write=v2")
     assert SHUFFLE_BY_UUID not in plan
     assert_as_defined(mart, source_dir, "fct_org_daily_activity")
+
+
+def test_past_runs_settle_the_versions_of_events_once(spark, tight_spark, sources, crowded_bitmaps):
+    run_days = [date(2025, 6, 2), date(2025, 6, 16), date(2025, 6, 30)]
+    small, large = (
+        adoption_history.recent_events_as_known(Workspace(session, sources).deliveries(), run_days)
+        for session in (spark, tight_spark)
+    )
+    assert "hashpartitioning" not in plan_of(large) and not small.isEmpty()
+    assert_same(result_of(large), result_of(small))
