@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from orgpulse.catalog import jobs
 from orgpulse.operators import skew
-from orgpulse.plans import adoption_history, builds, erasure, incremental, publishing
+from orgpulse.plans import adoption_history, builds, erasure, incremental, publishing, runs
 from orgpulse.quality import checks, suites
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
 from tests.support.messy import messy_tables
 from tests.support.rows import change, delivery, land, user, write_sources
+from tests.support.stops import stopping
 
 SHUFFLE_BY_UUID = "hashpartitioning(uuid"
 
@@ -184,3 +185,14 @@ def test_past_runs_settle_the_versions_of_events_once(spark, tight_spark, source
     )
     assert "hashpartitioning" not in plan_of(large) and not small.isEmpty()
     assert_same(result_of(large), result_of(small))
+
+
+def test_a_resumed_build_has_shuffled_whole_events_once(tight_spark, tmp_path, plans_written):
+    source_dir = write_sources(tmp_path, product_events=[delivery(1), delivery(2), delivery(2)])
+    work = Workspace(tight_spark, source_dir)
+    with stopping("fct_org_daily_activity", version=1):
+        runs.full_build(work)
+    runs.full_build(work)
+    (plan,) = plans_written("stg_product_events")
+    assert plan.count("hashpartitioning") == 1
+    assert_as_defined(work.daily_activity(), source_dir, "fct_org_daily_activity")
