@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import exact_ratio, sum_if
 from orgpulse.functions.events import CATEGORIES, OTHER, in_category
+from orgpulse.operators.repeated_keys import spread_crowds
+from orgpulse.operators.skew import gather
 from orgpulse.periods import days_before
 
 GRAIN = ("org_id", "activity_date")
@@ -66,10 +68,14 @@ def daily_measures(mapped: DataFrame) -> DataFrame:
     Events are first counted per name and, separately, per sender. That spreads a busy day over
     many tasks and turns the distinct counts and the top event into plain aggregates.
     """
-    per_name = [*GRAIN, "event_category", "event"]
-    per_sender = [*GRAIN, "distinct_id"]
-    tallies = mapped.groupingSets([per_name, per_sender], *per_name, "distinct_id").agg(
-        F.count("*").alias("events")
+    # Unlike grouping sets, this needs no shuffle where the events lie by organization-day.
+    per_name = F.col("per_name")
+    name = [F.when(per_name, F.col(part)).alias(part) for part in ("event_category", "event")]
+    sender = F.when(~per_name, F.col("distinct_id")).alias("distinct_id")
+    tallies = (
+        mapped.withColumn("per_name", F.explode(F.lit([True, False])))
+        .groupBy(*GRAIN, *name, sender)
+        .agg(F.count("*").alias("events"))
     )
     # A name's tally has a category and no sender; a sender's tally has nothing but the sender.
     count_columns = {category: f"{short}_events" for category, short in CATEGORIES.items()}
@@ -92,6 +98,15 @@ def daily_measures(mapped: DataFrame) -> DataFrame:
     ).select(*GRAIN, *MEASURES)
 
 
+def gathered_measures(mapped: DataFrame) -> DataFrame:
+    """``daily_measures`` in a single shuffle for all but the busiest days, for a further pass."""
+
+    def in_one_task(events: DataFrame) -> DataFrame:
+        return daily_measures(gather(events, GRAIN, ["distinct_id", "event"]))
+
+    return spread_crowds(mapped, GRAIN, in_one_task, daily_measures)
+
+
 def daily_counts(mapped: DataFrame) -> DataFrame:
     """Only the basic counts of each organization-day. Spark skips those that go unused."""
     counts = mapped.groupBy(*GRAIN).agg(

@@ -1,8 +1,8 @@
-"""Work per key on large tables in which many keys occur only once."""
+"""Work per key on large tables, done in the way that suits how often each key occurs."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.operators.skew import bitmap_of, join_bitmap, size_in_tasks
@@ -10,6 +10,8 @@ from orgpulse.sinks.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
+_CROWD = 1 << 15
+
 
 def settle_repeats(
     rows: DataFrame, key: Sequence[str], settle: Step, alone: Step = lambda rows: rows
@@ -25,7 +27,25 @@ def settle_repeats(
     if size_in_tasks(rows) <= 1:
         return settle(rows)
     hashed = F.xxhash64(*key)
-    repeated = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") > 1)
-    bitmap = materialize(bitmap_of(repeated, F.col("hash")))
+    bitmap = _more_frequent_than(1, rows, hashed)
     settled = materialize(settle(join_bitmap(rows, hashed, bitmap, "semi")))
     return alone(join_bitmap(rows, hashed, bitmap, "anti")).unionByName(settled)
+
+
+def spread_crowds(rows: DataFrame, key: Sequence[str], whole: Step, spread: Step) -> DataFrame:
+    """A step that treats each key by itself, given in two forms with the same result.
+
+    ``whole`` is the cheaper, but puts all rows of a key into one task. So a first pass over
+    ``rows`` finds the crowded keys, and those are left to ``spread``.
+    """
+    hashed = F.xxhash64(*key)
+    bitmap = _more_frequent_than(_CROWD, rows, hashed)
+    if bitmap.isEmpty():
+        return whole(rows)
+    crowds = spread(join_bitmap(rows, hashed, bitmap, "semi"))
+    return whole(join_bitmap(rows, hashed, bitmap, "anti")).unionByName(crowds)
+
+
+def _more_frequent_than(times: int, rows: DataFrame, hashed: Column) -> DataFrame:
+    frequent = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") > times)
+    return materialize(bitmap_of(frequent, F.col("hash")))

@@ -31,6 +31,17 @@ def size_in_tasks(table: DataFrame) -> float:
     return _estimated_size(table) / settings.filesMaxPartitionBytes()
 
 
+def gather(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Bring each key's rows into one task. They travel as sorted runs, which compress well.
+
+    The number of partitions is fixed, as their compressed size says little of the memory they need.
+    """
+    runs = rows.sortWithinPartitions(*key, *order)
+    # Spark drops a sort that only leads to a join or an aggregate, unless a generator follows it.
+    runs = runs.withColumn("_run", F.explode(F.lit([0]))).drop("_run")
+    return runs.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def join_spread(
     rows: DataFrame, table: DataFrame, key: Sequence[str], by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import sum_if
 from orgpulse.models.daily_activity import GRAIN, dated_through
-from orgpulse.models.staging import map_events
 from orgpulse.operators.keys import require_key
 from orgpulse.periods import RECENT_DAYS
 from orgpulse.reports.advocacy import reference_tiers
@@ -28,7 +27,7 @@ def dashboard_publish(spark: SparkSession, source_dir: str, **options) -> DataFr
 
 def publish_edition(work: Workspace, staged: DataFrame) -> None:
     """Build all four tables in full from the same staged events, so that they agree."""
-    tables, mapped = work.tables, map_events(staged, work.users())
+    tables, usage = work.tables, work.usage(staged)
     with new_edition(work.spark, tables.published) as draft:
 
         def written(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -36,10 +35,10 @@ def publish_edition(work: Workspace, staged: DataFrame) -> None:
             return work.spark.read.schema(rows.schema).parquet(f"{draft}/{name}")
 
         layout = tables.daily_activity
-        arranged = layout.arranged(work.mart_rows_of_mapped(mapped))
+        arranged = layout.arranged(work.mart_rows_of_usage(usage))
         mart = written(layout.name, arranged, layout.partition_by)
         require_key(mart, GRAIN, f"the published {layout.name}")
-        adoption = written(tables.adoption.name, work.adoption_of(mapped))
+        adoption = written(tables.adoption.name, work.adoption_of(usage))
         readiness = written(tables.readiness.name, work.readiness_of(mart))
         written(OVERVIEW, customer_overview(work, mart, adoption, readiness))
 

@@ -12,7 +12,7 @@ from orgpulse.models import accounts, change_logs, staging
 from orgpulse.models import daily_activity as mart
 from orgpulse.models.adoption import adoption_scorecard, ai_usage, score_adoption
 from orgpulse.models.readiness import org_health, readiness_scorecard
-from orgpulse.operators.skew import without_matches
+from orgpulse.operators.skew import fits_broadcast, without_matches
 from orgpulse.periods import (
     DEFAULT_HISTORY_START,
     DEFAULT_TODAY,
@@ -20,7 +20,7 @@ from orgpulse.periods import (
     RECENT_DAYS,
     run_time,
 )
-from orgpulse.sinks.scratch import scratch_folder
+from orgpulse.sinks.scratch import materialize, scratch_folder
 from orgpulse.sinks.table import Table
 from orgpulse.sinks.warehouse import Warehouse
 from orgpulse.sources.tables import SourceFiles, Sources
@@ -115,9 +115,24 @@ class Workspace:
         """The mapped events that people sent."""
         return self.mapped_events().where(is_user_level())
 
+    def usage(self, staged: DataFrame) -> DataFrame:
+        """The given staged events, mapped and cut down to what the marts count.
+
+        Where looking up the users takes a shuffle, that is done once, into a scratch table.
+        """
+        counted = [*mart.GRAIN, "distinct_id", "event", "event_category", "ai_feature_category"]
+        users = self.users()
+        usage = staging.map_events(staged, users).select(*counted)
+        return usage if fits_broadcast(users) else materialize(usage)
+
     def mart_rows(self, staged: DataFrame) -> DataFrame:
         """The core mart's rows for the given staged events."""
-        return self.mart_rows_of_mapped(staging.map_events(staged, self.users()))
+        return self.mart_rows_of_usage(self.usage(staged))
+
+    def mart_rows_of_usage(self, usage: DataFrame) -> DataFrame:
+        if fits_broadcast(self.users()):
+            return self.mart_rows_of_mapped(usage)
+        return self.with_context(mart.gathered_measures(usage)).select(*mart.MART_COLUMNS)
 
     def mart_rows_of_mapped(self, mapped: DataFrame) -> DataFrame:
         return self.with_context(mart.daily_measures(mapped)).select(*mart.MART_COLUMNS)

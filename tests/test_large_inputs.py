@@ -1,5 +1,6 @@
 """Large inputs give the same rows as small ones, and are not shuffled more than they must be."""
 
+import re
 from datetime import date
 from unittest.mock import patch
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orgpulse.catalog import jobs
-from orgpulse.operators import skew
+from orgpulse.operators import repeated_keys, skew
 from orgpulse.plans import adoption_history, builds, erasure, incremental, publishing, runs
 from orgpulse.quality import checks, suites
 from orgpulse.sinks.table import Table
@@ -197,3 +198,17 @@ def test_a_resumed_build_has_shuffled_whole_events_once(tight_spark, tmp_path, p
     (plan,) = plans_written("stg_product_events")
     assert plan.count("hashpartitioning") == 1
     assert_as_defined(work.daily_activity(), source_dir, "fct_org_daily_activity")
+
+
+def test_an_edition_looks_up_users_and_gathers_days_once(tight_spark, sources, plans_written):
+    publishing.dashboard_publish(tight_spark, sources)
+    assert sum("_users_org" in plan for plan in plans_written("")) == 1
+    (plan,) = plans_written("fct_org_daily_activity")
+    assert len(re.findall(r"hashpartitioning\(org_id#\d+, activity_date", plan)) == 1
+
+
+def test_crowded_and_quiet_days_make_up_the_mart(tight_spark, sources, monkeypatch):
+    monkeypatch.setattr(repeated_keys, "_CROWD", 3)
+    mart = Workspace(tight_spark, sources).daily_activity()
+    assert "LeftSemi" in plan_of(mart) and "LeftAnti" in plan_of(mart)
+    assert_as_defined(mart, sources, "fct_org_daily_activity")
