@@ -45,10 +45,14 @@ def live_deliveries(deliveries: DataFrame, *extra: str) -> DataFrame:
 
 def classify(events: DataFrame) -> DataFrame:
     """Add each event's date, directly named organization, source and category."""
+    return with_labels(events.withColumn("activity_date", date_of("timestamp")))
+
+
+def with_labels(events: DataFrame) -> DataFrame:
+    """Add, or work out anew, the texts that follow from an event's sender and name."""
     sender = F.col("distinct_id")
     return events.withColumns(
         {
-            "activity_date": date_of("timestamp"),
             "org_id_direct": rules.direct_org(sender),
             "event_source": rules.event_source(sender),
             "event_category": rules.event_category(F.col("event")),

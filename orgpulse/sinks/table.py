@@ -58,7 +58,11 @@ class Commit:
 
 
 class Table:
-    """A stored table, optionally partitioned by a date column and sorted within each date."""
+    """A stored table, optionally partitioned by a date column and sorted within each date.
+
+    ``derive`` works out the columns that follow from the others. It is applied after the shuffle
+    by date, which then need not carry them.
+    """
 
     def __init__(
         self,
@@ -67,10 +71,12 @@ class Table:
         key: Sequence[str],
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark, self.path, self.key = spark, path, key
         self.partition_by, self.cluster_by = partition_by, cluster_by
         self.name = path.rsplit("/", 1)[-1]
+        self._derive = derive
         self._known_version = 0
         self._own_writes: deque[OwnFolder] = deque(maxlen=_REMEMBERED_WRITES)
         # Commit files and written folders never change, so neither is read or listed twice.
@@ -224,7 +230,7 @@ class Table:
         if not self.partition_by:
             return rows
         by_date = rows.hint("rebalance", self.partition_by)
-        return by_date.sortWithinPartitions(self.partition_by, *self.cluster_by)
+        return self._derive(by_date.sortWithinPartitions(self.partition_by, *self.cluster_by))
 
     def _is_worth_copying(self, dates: Dates | None) -> bool:
         """Dates are dealt out anew if they are sorted, scattered over small files, or cheap."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from orgpulse.models.daily_activity import GRAIN
-from orgpulse.models.staging import EVENT_VERSION
+from orgpulse.models.staging import EVENT_VERSION, with_labels
 from orgpulse.sinks.editions import unused_editions
 from orgpulse.sinks.event_dates import EventDates
 from orgpulse.sinks.table import Table
@@ -25,11 +25,11 @@ class Warehouse:
         def table(name: str, key: Sequence[str]) -> Table:
             return Table(spark, f"{self.folder}/{name}", key)
 
-        def by_date(name: str, key: Sequence[str], *cluster_by: str) -> Table:
-            return Table(spark, f"{self.folder}/{name}", key, "activity_date", cluster_by)
+        def by_date(name: str, key: Sequence[str], *cluster_by: str, **more) -> Table:
+            return Table(spark, f"{self.folder}/{name}", key, "activity_date", cluster_by, **more)
 
         # The models.
-        self.staged_events = by_date("stg_product_events", ["uuid"])
+        self.staged_events = by_date("stg_product_events", ["uuid"], derive=with_labels)
         self.users = table("stg_users", ["user_id"])
         self.organizations = table("dim_organizations", ["organization_id"])
         self.daily_activity = by_date("fct_org_daily_activity", GRAIN, "org_id")

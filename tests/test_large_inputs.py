@@ -212,3 +212,13 @@ def test_crowded_and_quiet_days_make_up_the_mart(tight_spark, sources, monkeypat
     mart = Workspace(tight_spark, sources).daily_activity()
     assert "LeftSemi" in plan_of(mart) and "LeftAnti" in plan_of(mart)
     assert_as_defined(mart, sources, "fct_org_daily_activity")
+
+
+def test_a_load_is_labelled_after_its_shuffle_by_date(tight_spark, tmp_path, plans_written):
+    source_dir = write_sources(tmp_path, product_events=[delivery(1), delivery(2, sender="u")])
+    staged = incremental.stg_events_incremental(tight_spark, source_dir)
+    (plan,) = plans_written("stg_product_events")
+    after, shuffled = plan.split("hashpartitioning(activity_date")
+    for label in ("org_id_direct", "event_source", "event_category"):
+        assert label in after and label not in shuffled
+    assert_as_defined(staged, source_dir, "stg_events_incremental")
