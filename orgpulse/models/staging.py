@@ -10,8 +10,9 @@ from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import date_of, moment
 from orgpulse.operators.keys import differences, first_per_key, side_by_side
 from orgpulse.operators.repeated_keys import settle_repeats
-from orgpulse.operators.skew import join_spread
+from orgpulse.operators.skew import bitmap_of, join_bitmap, join_spread, size_in_tasks
 from orgpulse.periods import end_of
+from orgpulse.sinks.scratch import materialize
 
 EVENT_VERSION = ("uuid", "event", "distinct_id", "timestamp")
 STAGED_COLUMNS = (
@@ -68,6 +69,20 @@ def stage_events(deliveries: DataFrame) -> DataFrame:
     return classify(_winners(live_deliveries(deliveries), delivery_precedence()))
 
 
+def stage_dates(deliveries: DataFrame, first: date, last: date) -> DataFrame:
+    """The staged events that are dated from ``first`` through ``last``.
+
+    A correction can move an event into or out of the range, so all deliveries of an event compete
+    if any lies within it. In a large input, a bitmap rules out most other events beforehand.
+    """
+    in_range = date_of("timestamp").between(first, last)
+    if size_in_tasks(deliveries) > 1:
+        hashed = F.xxhash64("uuid")
+        bitmap = materialize(bitmap_of(deliveries.where(in_range), hashed))
+        deliveries = join_bitmap(deliveries, hashed, bitmap, "semi")
+    return stage_events(deliveries).where(in_range)
+
+
 def stage_with_properties(deliveries: DataFrame, wanted_names: Column) -> DataFrame:
     """The staged events, with the JSON ``properties`` of those whose name meets ``wanted_names``.
 

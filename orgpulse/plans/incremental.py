@@ -17,6 +17,7 @@ from orgpulse.models.staging import (
     delivery_precedence,
     map_events,
     moved_users,
+    stage_dates,
     stage_events,
 )
 from orgpulse.operators.keys import join_null_safe
@@ -262,6 +263,7 @@ def org_daily_backfill(
     if work.tables.staged_events.exists():
         refresh_staged_events(work)
 
-    rows = work.mart_rows(work.staged_events().where(F.col("activity_date").between(first, last)))
+    staged = work.tables.staged_events.read_or(lambda: stage_dates(work.deliveries(), first, last))
+    rows = work.mart_rows(staged.where(F.col("activity_date").between(first, last)))
     mart.replace(rows, {day.isoformat() for day in each_day(first, last)}, check_key=True)
     return mart.read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orgpulse.catalog import jobs
+from orgpulse.models import staging
 from orgpulse.operators import repeated_keys, skew
 from orgpulse.plans import adoption_history, builds, erasure, incremental, publishing, runs
 from orgpulse.quality import checks, suites
@@ -222,3 +223,21 @@ def test_a_load_is_labelled_after_its_shuffle_by_date(tight_spark, tmp_path, pla
     for label in ("org_id_direct", "event_source", "event_category"):
         assert label in after and label not in shuffled
     assert_as_defined(staged, source_dir, "stg_events_incremental")
+
+
+def test_a_backfill_settles_only_the_events_that_touch_its_range(tight_spark, tmp_path):
+    day, before, later = date(2025, 6, 20), "2025-06-01", "2025-06-22"
+    events = [delivery("leaves"), *(delivery(name, happened=before) for name in ("enters", "old"))]
+    source_dir = write_sources(tmp_path, product_events=events)
+    work = Workspace(tight_spark, source_dir)
+    builds.build_daily_activity(work)
+    leaves = delivery("leaves", happened=None, extracted=later)
+    enters = delivery("enters", sender="org-b", extracted=later)
+    land(source_dir, "product_events", [leaves, enters])
+    with patch.object(staging, "settle_repeats", wraps=staging.settle_repeats) as settling:
+        mart = incremental.org_daily_backfill(
+            tight_spark, source_dir, day, day, target_dir=work.tables.folder
+        )
+    assert set(rows_of(settling.call_args.args[0], "uuid")) == {("enters",), ("leaves",)}
+    days = sorted(rows_of(mart, "org_id", "activity_date", "total_event_count"))
+    assert days == [("a", date(2025, 6, 1), 2), ("b", day, 1)]
