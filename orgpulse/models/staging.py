@@ -10,7 +10,13 @@ from orgpulse.functions.events import EXTRACTED_AT
 from orgpulse.functions.times import date_of, moment
 from orgpulse.operators.keys import differences, first_per_key, side_by_side
 from orgpulse.operators.repeated_keys import settle_repeats
-from orgpulse.operators.skew import bitmap_of, join_bitmap, join_spread, size_in_tasks
+from orgpulse.operators.skew import (
+    bitmap_of,
+    fits_broadcast,
+    join_bitmap,
+    join_gathered,
+    size_in_tasks,
+)
 from orgpulse.periods import end_of
 from orgpulse.sinks.scratch import materialize
 
@@ -118,20 +124,17 @@ def with_org(
 ) -> DataFrame:
     """Add the organization of each row's ``distinct_id``: the one it names, else its user's.
 
-    System and null senders are the busiest and need no lookup, so they join on a key that matches
-    nobody and varies with the column ``spread_by``. Spark broadcasts the users if their size
-    allows; otherwise the busiest users are found in a first pass, and salted by that column.
+    Spark broadcasts the users if their size allows. Otherwise a first pass finds the senders that
+    would overfill a task, be they users, systems or null, and salts them by ``spread_by``.
     """
-    sender = F.col("distinct_id")
     people = users.where(~rules.is_system_sender(F.col("user_id"))).select(
-        F.col("user_id").alias("_user"), F.col("organization_id").alias("_users_org")
+        F.col("user_id").alias("distinct_id"), F.col("organization_id").alias("_users_org")
     )
-    nobody = F.concat(F.lit(rules.SYSTEM_PREFIX), F.xxhash64(spread_by).cast("string"))
-    lookup = F.when(~rules.is_system_sender(sender), sender).otherwise(nobody)
     return (
-        join_spread(rows.withColumn("_user", lookup), people, ["_user"], [spread_by], "left")
-        .withColumn(output, F.coalesce(rules.direct_org(sender), "_users_org"))
-        .drop("_user", "_users_org")
+        join_gathered(rows, people, ["distinct_id"], [spread_by], "left")
+        .select(*rows.columns, "_users_org")
+        .withColumn(output, F.coalesce(rules.direct_org(F.col("distinct_id")), "_users_org"))
+        .drop("_users_org")
     )
 
 
@@ -140,21 +143,20 @@ def map_events(staged: DataFrame, users: DataFrame, *extra: str) -> DataFrame:
 
     ``extra`` names further columns to keep.
     """
-    is_ai = rules.in_category(rules.AI)
-    return (
-        with_org(staged, users)
-        .where(F.col("org_id").isNotNull())
-        .select(
-            "uuid",
-            "org_id",
-            "event",
-            "distinct_id",
-            "timestamp",
-            "activity_date",
-            "event_source",
-            "event_category",
-            is_ai.cast("int").alias("is_ai_event"),
-            F.when(is_ai, rules.feature_of(F.col("event"))).alias("ai_feature_category"),
-            *extra,
-        )
+    is_ai, events = rules.in_category(rules.AI), with_org(staged, users)
+    if not fits_broadcast(users):
+        # Worked out anew after the join, the labels stay out of its shuffle.
+        events = with_labels(events)
+    return events.where(F.col("org_id").isNotNull()).select(
+        "uuid",
+        "org_id",
+        "event",
+        "distinct_id",
+        "timestamp",
+        "activity_date",
+        "event_source",
+        "event_category",
+        is_ai.cast("int").alias("is_ai_event"),
+        F.when(is_ai, rules.feature_of(F.col("event"))).alias("ai_feature_category"),
+        *extra,
     )

@@ -3,13 +3,14 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.functions.basics import first_match
 from orgpulse.sinks.scratch import freeing_shuffles
 
 _ROWS_PER_WAY = 128
+_WAYS_PER_PARTITION = 16
 _BITMAP_WORDS = 1 << 21
 # Up to so many keys, the bitmap of ``possible_matches`` lets about 3% of the other rows through.
 BITMAP_KEYS = 2 * _BITMAP_WORDS
@@ -60,12 +61,22 @@ def join_salted(
     columns ``by``, and their rows of ``table`` are repeated for each salt. Any other key can fill
     half of an average partition at most. Finding the busiest keys takes a pass over ``rows``.
     """
-    ways = _ways_per_key(rows, key)
-    if ways is None:
+    rows, table, key = _salted(rows, table, key, by, _ways_per_key(rows, key))
+    return rows.join(table, key, how).drop("_salt")
+
+
+def join_gathered(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_spread`` for ``rows`` whose long keys recur, and so are best shuffled in runs.
+
+    Only keys that would fill half of an average partition are salted. If there are none, the
+    result lies by ``key``, and further work per key needs no shuffle of its own.
+    """
+    if fits_broadcast(table):
         return rows.join(table, list(key), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*by), ways))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    rows, table, key = _salted(rows, table, key, by, _ways_by_share(rows, key))
+    return gather(rows, key).join(table, key, how).drop("_salt")
 
 
 def possible_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -117,16 +128,54 @@ def _estimated_size(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], by: Sequence[str], ways: Column | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its key, with a ``_salt`` if any key is split into ``ways``."""
+    if ways is None:
+        return rows, table, list(key)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*by), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
+    return salted, repeated, [*key, "_salt"]
+
+
 def _ways_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """Into how many parts each row's key is split, or None if no key needs it."""
     partitions = shuffle_partitions(rows.sparkSession)
-    hashed = f"xxhash64(`{'`, `'.join(key)}`)"
-    counts = rows.groupBy(F.expr(hashed)).count().where(F.col("count") > _ROWS_PER_WAY)
-    with freeing_shuffles(rows.sparkSession):
-        busiest = counts.orderBy(F.desc("count")).take(2 * partitions)
-    hashes_by_ways = defaultdict(list)
-    for key_hash, count in busiest:
-        ways = min(1 << (count // _ROWS_PER_WAY).bit_length(), partitions)
+    counts = rows.groupBy(F.expr(_hash_of(key))).count().where(F.col("count") > _ROWS_PER_WAY)
+    ways = {
+        key_hash: min(1 << (count // _ROWS_PER_WAY).bit_length(), partitions)
+        for key_hash, count in _largest(counts, 2 * partitions)
+    }
+    return _ways_column(key, ways)
+
+
+def _ways_by_share(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """As ``_ways_per_key``, but by each key's share of all rows."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.select(F.expr(_hash_of(key)).alias("hash")).rollup("hash").count()
+    busiest = dict(_largest(counts.where(F.col("count") > _ROWS_PER_WAY), 2 * partitions + 1))
+    average = busiest.pop(None, 0) / partitions
+    ways = {
+        key_hash: 1 << int(_WAYS_PER_PARTITION * count / average).bit_length()
+        for key_hash, count in busiest.items()
+        if count > average / 2
+    }
+    return _ways_column(key, ways)
+
+
+def _largest(counts: DataFrame, most: int) -> list[Row]:
+    with freeing_shuffles(counts.sparkSession):
+        return counts.orderBy(F.desc("count")).take(most)
+
+
+def _ways_column(key: Sequence[str], ways_by_hash: dict[int, int]) -> Column | None:
+    hashed, hashes_by_ways = _hash_of(key), defaultdict(list)
+    for key_hash, ways in ways_by_hash.items():
         hashes_by_ways[ways].append(f"{key_hash}L")
     cases = [(F.expr(f"{hashed} IN ({', '.join(keys)})"), n) for n, keys in hashes_by_ways.items()]
     return first_match(cases, 1) if cases else None
+
+
+def _hash_of(key: Sequence[str]) -> str:
+    return f"xxhash64(`{'`, `'.join(key)}`)"

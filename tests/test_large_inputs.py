@@ -241,3 +241,24 @@ def test_a_backfill_settles_only_the_events_that_touch_its_range(tight_spark, tm
     assert set(rows_of(settling.call_args.args[0], "uuid")) == {("enters",), ("leaves",)}
     days = sorted(rows_of(mart, "org_id", "activity_date", "total_event_count"))
     assert days == [("a", date(2025, 6, 1), 2), ("b", day, 1)]
+
+
+def test_events_meet_their_users_in_sorted_runs_without_labels(tight_spark, tmp_path):
+    senders = ["u", "unknown", "org-b", None, "u"]
+    events = [delivery(number, sender=sender) for number, sender in enumerate(senders)]
+    users = [user("u", "a"), user("org-b", "c")]
+    source_dir = write_sources(tmp_path, product_events=events, product_users=users)
+    mapped = jobs()["event_org_mapping"](tight_spark, source_dir)
+    _, shuffled = plan_of(mapped).split("hashpartitioning", 1)
+    assert "Sort [distinct_id" in shuffled and "event_category" not in shuffled
+    assert_as_defined(mapped, source_dir, "event_org_mapping")
+
+
+@pytest.mark.parametrize("hot_rows", [0, 3000])
+def test_a_gathered_join_salts_only_keys_with_a_large_share(tight_spark, hot_rows):
+    key = F.when(F.col("id") < hot_rows, F.col("id") % 2).otherwise(F.col("id") % 20)
+    rows = tight_spark.range(4000).withColumn("key", F.nullif(key, F.lit(1)))
+    table = tight_spark.range(30).select((F.col("id") % 15).alias("key"), F.col("id").alias("tag"))
+    joined = skew.join_gathered(rows, table, ["key"], ["id"], "left")
+    assert ("_salt" in plan_of(joined)) == bool(hot_rows)
+    assert_same(result_of(joined), result_of(rows.join(table, "key", "left")))
