@@ -70,7 +70,7 @@ def _store(rows: DataFrame, owner: _Owner) -> DataFrame:
     if owner is not None:
         owner.append(folder)
     with freeing_shuffles(spark):
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.parquet(f"{folder.path}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

@@ -158,7 +158,8 @@ class Workspace:
         AI events and all events are counted from the same rows. Totals from the stored mart would
         be cheaper, but it may be a load or a move of users behind.
         """
-        return self.adoption_of(self.mapped_events())
+        recent = self.staged_events().where(mart.dated_since(self.today, RECENT_DAYS))
+        return self.adoption_of(staging.map_events(recent, self.users()))
 
     def adoption_of(self, mapped: DataFrame) -> DataFrame:
         usage = ai_usage(mapped.where(mart.dated_since(self.today, RECENT_DAYS)))

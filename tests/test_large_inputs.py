@@ -262,3 +262,21 @@ def test_a_gathered_join_salts_only_keys_with_a_large_share(tight_spark, hot_row
     joined = skew.join_gathered(rows, table, ["key"], ["id"], "left")
     assert ("_salt" in plan_of(joined)) == bool(hot_rows)
     assert_same(result_of(joined), result_of(rows.join(table, "key", "left")))
+
+
+def test_a_resumed_scorecard_looks_only_at_recent_senders(tight_spark, tmp_path):
+    events = [delivery("recent", "ai_reply:accepted"), delivery("old", happened="2025-03-01")]
+    source_dir = write_sources(tmp_path, product_events=events)
+    work = Workspace(tight_spark, source_dir)
+    with stopping("fct_org_daily_activity", version=1, committed=True):
+        runs.full_build(work)
+    with patch.object(staging, "with_org", wraps=staging.with_org) as lookup:
+        runs.full_build(work)
+    assert [rows_of(call.args[0], "uuid") for call in lookup.call_args_list] == [[("recent",)]]
+    assert_as_defined(work.tables.adoption.read(), source_dir, "fct_customer_ai_adoption_30d")
+
+
+def test_scratch_tables_are_compressed_as_the_stored_ones(tight_spark, sources):
+    work = Workspace(tight_spark, sources)
+    files = work.usage(work.staged_events()).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
