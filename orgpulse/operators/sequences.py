@@ -1,18 +1,20 @@
 """Operators over each key's events in time order: sessions, funnels and as-of lookups.
 
-None sorts a key's whole history in one task. Events are handled per key and slot of time, and
+None sorts a busy key's whole history in one task. Its events are handled per slot of time, and
 what spans slots works on one row per slot, so it is bounded by the calendar and not by volume.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgpulse.functions.times import interval, time_slot
 from orgpulse.operators.ranking import with_range
+from orgpulse.operators.repeated_keys import spread_crowds
 from orgpulse.sinks.scratch import materialize
 
 # A funnel's slot is this many time limits long, so one event in this many is handled twice.
@@ -57,12 +59,29 @@ def session_transitions(events: DataFrame, key: str, gap: timedelta) -> DataFram
     """One ``(event, next_event)`` row per named event; ``next_event`` is null at a session's end.
 
     Events go by ``timestamp``, then ``uuid``. Nameless events keep a session alive but are
-    otherwise skipped. A stuck clock can put any number of events into one slot, so slots are
-    also cut wherever a range of that order ends.
+    otherwise skipped. Keys with few events take one shuffle, or none if ``events`` lie by key.
     """
-    order = [key, "timestamp", "uuid"]
+    timed = events.select(key, "timestamp", "uuid", "event").where(F.col("timestamp").isNotNull())
+    whole = partial(_transitions_by_key, key=key, gap=gap)
+    return spread_crowds(timed, [key], whole, partial(_transitions_by_slot, key=key, gap=gap))
+
+
+def _transitions_by_key(events: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    at, name, session = F.col("timestamp"), F.col("event"), F.col("session")
+    in_order = Window.partitionBy(key).orderBy(at, "uuid")
+    continues = F.lead(session).over(in_order) == session
+    return (
+        events.withColumn("after_pause", at - F.lag(at).over(in_order) > interval(gap))
+        .withColumn("session", F.count_if("after_pause").over(in_order))
+        .where(name.isNotNull())
+        .select(name, F.when(continues, F.lead(name).over(in_order)).alias("next_event"))
+    )
+
+
+def _transitions_by_slot(events: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """A stuck clock can put any number of events into one slot, so slots also end with a range."""
     slotted = (
-        with_range(with_slot(events.select(*order, "event"), gap), order)
+        with_range(with_slot(events, gap), [key, "timestamp", "uuid"])
         .withColumn("slot", F.col("slot") * _MOST_RANGES + F.col("_range"))
         .repartition(key, "slot")
     )

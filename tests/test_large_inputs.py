@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from orgpulse.catalog import jobs
 from orgpulse.models import staging
-from orgpulse.operators import repeated_keys, skew
+from orgpulse.operators import repeated_keys, sequences, skew
 from orgpulse.plans import adoption_history, builds, erasure, incremental, publishing, runs
 from orgpulse.quality import checks, suites
+from orgpulse.reports import journeys
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
@@ -280,3 +281,13 @@ def test_scratch_tables_are_compressed_as_the_stored_ones(tight_spark, sources):
     work = Workspace(tight_spark, sources)
     files = work.usage(work.staged_events()).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_paths_are_followed_where_the_user_join_leaves_the_events(tight_spark, tmp_path):
+    events = [delivery(number, name, "u") for number, name in enumerate(["a", None, "b"])]
+    source_dir = write_sources(tmp_path, product_events=events, product_users=[user("u", "a")])
+    sent = Workspace(tight_spark, source_dir).user_events()
+    steps = sequences.session_transitions(sent, "distinct_id", journeys.SESSION_GAP)
+    after_join, _ = plan_of(steps).split("SortMergeJoin")
+    assert "Exchange" not in after_join
+    assert sorted(rows_of(steps)) == [("a", "b"), ("b", None)]

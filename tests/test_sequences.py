@@ -9,7 +9,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from orgpulse.operators import sequences
+from orgpulse.operators import repeated_keys, sequences
 from tests.support.compare import by_key, rows_of
 from tests.support.rows import frame
 
@@ -61,6 +61,13 @@ def test_transitions_cross_slots_but_not_sessions(events):
     assert Counter(rows_of(sequences.session_transitions(events, "key", LIMIT))) == expected
 
 
+@pytest.mark.parametrize("crowd", [0, 15])
+def test_crowded_keys_have_the_same_transitions(events, monkeypatch, crowd):
+    expected = Counter(rows_of(sequences.session_transitions(events, "key", LIMIT)))
+    monkeypatch.setattr(repeated_keys, "_CROWD", crowd)
+    assert Counter(rows_of(sequences.session_transitions(events, "key", LIMIT))) == expected
+
+
 def test_a_flood_at_one_instant_keeps_its_order_across_ranges(spark):
     rng = random.Random(6)
     names = rng.choices(["a", "b", "c", None], k=60_000)
