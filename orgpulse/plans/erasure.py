@@ -35,11 +35,14 @@ def erase_deleted_users(work: Workspace) -> DataFrame:
     tables = work.tables
     with scratch_scope():
         incremental.refresh_daily_tables(work)
-        _record_erasures(work)
-        change = _staged_losses(work)
-        _erase_from(tables.user_directory, lambda rows: work.without_erased_users(rows, "id"))
-        for table in tables.holding_events():
-            _erase_from(table, work.without_erased_events)
+        erased = senders = _newly_deleted(work)
+        if tables.erasure_receipts.exists():
+            senders = erased.union(tables.erasure_receipts.read().select("user_id"))
+        sent = materialize(_matching(work.staged_events(), senders))
+        lost = _staged_losses(work, sent)
+        change = incremental.Change(lost, tables.staged_events.version(), gone=senders)
+        _record_erasures(work, erased, work.without_erased_users(sent, "distinct_id"))
+        _erase_everywhere(work, senders, lost)
         builds.refresh_dimensions(work)
         incremental.refresh_daily_activity(work, change)
     for table in tables.all_tables():
@@ -47,19 +50,25 @@ def erase_deleted_users(work: Workspace) -> DataFrame:
     return tables.erasure_receipts.read()
 
 
-def _record_erasures(work: Workspace) -> None:
+def _newly_deleted(work: Workspace) -> DataFrame:
+    """As ``distinct_id``, the deleted users who have no receipt yet."""
     newest = newest_states(work.without_erased_users(work.sources.read("user_updates"), "id"))
     deleted = newest.where(F.col("is_deleted") & ~is_system_sender(F.col("id")))
-    erased = materialize(deleted.select(F.col("id").alias("distinct_id")))
+    return materialize(deleted.select(F.col("id").alias("distinct_id")))
 
-    def theirs(events: DataFrame) -> DataFrame:
-        return possible_matches(events, erased, ["distinct_id"]).join(erased, "distinct_id", "semi")
+
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return possible_matches(rows, keys, keys.columns).join(keys, keys.columns, "semi")
+
+
+def _record_erasures(work: Workspace, erased: DataFrame, staged: DataFrame) -> None:
+    """Store a receipt for each of the ``erased`` users, and the ids of their ``staged`` events."""
 
     def counted(events: DataFrame, name: str, *per: str) -> DataFrame:
         return events.groupBy("distinct_id", *per).agg(F.count("*").alias(name))
 
-    staged = materialize(theirs(work.staged_events()))
-    days = counted(map_events(staged, work.users()), "events", *GRAIN)
+    raw = _matching(work.deliveries(), erased)
+    days = materialize(counted(map_events(staged, work.users()), "events", *GRAIN))
     losses = days.groupBy(*GRAIN).agg(F.sum("events").alias("lost"))
     losses = join_null_safe(losses, work.org_days().select(*GRAIN, "total_event_count"), GRAIN)
     mart_rows = (
@@ -72,7 +81,7 @@ def _record_erasures(work: Workspace) -> None:
     )
     receipts = (
         erased.join(work.users().toDF("distinct_id", "org_id"), "distinct_id", "left")
-        .join(counted(theirs(work.deliveries()), "raw_rows"), "distinct_id", "left")
+        .join(counted(raw, "raw_rows"), "distinct_id", "left")
         .join(counted(staged, "staged_events"), "distinct_id", "left")
         .join(mart_rows, "distinct_id", "left")
     )
@@ -81,27 +90,40 @@ def _record_erasures(work: Workspace) -> None:
     work.tables.erasure_receipts.append(named.fillna(0, _COUNTS))
 
 
-def _staged_losses(work: Workspace) -> incremental.Change:
-    """One event of each sender and day that staging is about to lose.
+def _staged_losses(work: Workspace, sent: DataFrame) -> DataFrame:
+    """The events that staging is about to lose: those ``sent`` by erased users, or erased before.
 
-    They tell the mart what to recount, which spares it a comparison of all events.
+    They tell which dates to rewrite and what to recount, which spares a comparison of all events.
+    Staging has one row per uuid, so the ids that this run is yet to record would find no others.
     """
-    staged = work.tables.staged_events
-    senders = work.tables.erasure_receipts.read().select(F.col("user_id").alias("distinct_id"))
-    by_sender, by_uuid = (
-        possible_matches(staged.read(), keys, keys.columns).join(keys, keys.columns, "semi")
-        for keys in (senders, work.tables.erased_events.read())
-    )
-    lost = by_sender.unionByName(by_uuid).dropDuplicates(["distinct_id", "activity_date"])
-    return incremental.Change(materialize(lost), staged.version())
-
-
-def _erase_from(table: Table, keep: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite the table, or only its dates that hold something to erase, if there is any."""
-    if not table.exists():
-        return
-    day = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("all")
-    before = dict(table.read().groupBy(day).count().collect())
-    after = dict(keep(table.read()).groupBy(day).count().collect())
-    if dates := {each for each, count in before.items() if after.get(each) != count}:
-        table.keep_only(keep, dates if table.partition_by else None)
+    earlier = work.tables.erased_events
+    if not earlier.exists():
+        return sent
+    return sent.unionByName(materialize(_matching(work.staged_events(), earlier.read())))
+
+
+def _erase_everywhere(work: Workspace, senders: DataFrame, staged_losses: DataFrame) -> None:
+    directory, uuids = work.tables.user_directory, work.tables.erased_events.read()
+    if directory.exists():
+        listed = _matching(directory.read(), senders.toDF("id"))
+        _erase_from(directory, lambda rows: work.without_erased_users(rows, "id"), [listed])
+    for table in work.tables.holding_events():
+        if table is work.tables.staged_events:
+            _erase_from(table, work.without_erased_events, [staged_losses])
+        elif table.exists():
+            losses = [_matching(table.read(), keys) for keys in (senders, uuids)]
+            _erase_from(table, work.without_erased_events, losses)
+
+
+def _erase_from(
+    table: Table, keep: Callable[[DataFrame], DataFrame], losses: list[DataFrame]
+) -> None:
+    """Rewrite the table, or only its dates that hold any of ``losses``, which ``keep`` drops.
+
+    A table without dates is rewritten whole, so the search ends at the first row to erase.
+    """
+    if not table.partition_by:
+        if not all(rows.isEmpty() for rows in losses):
+            table.keep_only(keep)
+    elif dates := {day for rows in losses for day in table.dates_of(rows)}:
+        table.keep_only(keep, dates)

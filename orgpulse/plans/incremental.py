@@ -47,10 +47,14 @@ class Load(NamedTuple):
 
 
 class Change(NamedTuple):
-    """The staged events that came or went since a version of their table."""
+    """The staged events that came or went since a version of their table.
+
+    ``gone`` may list, as ``distinct_id``, senders who have no staged event left.
+    """
 
     events: DataFrame
     since_version: int
+    gone: DataFrame | None = None
 
 
 def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> Change | None:
@@ -201,9 +205,13 @@ def _touched_days(work: Workspace, seen: dict, change: Change | None) -> DataFra
     if seen["users_version"] == users.version():
         return map_events(events, work.users())
     former = users.read(version=seen["users_version"])
-    moved = materialize(moved_users(former, users.read()))
-    theirs = possible_matches(staged.read(), moved, ["distinct_id"]).join(moved, "distinct_id")
-    events = events.unionByName(theirs)
+    moved = moved_users(former, users.read())
+    if change and change.gone is not None:
+        moved = moved.join(change.gone, "distinct_id", "anti")
+    moved = materialize(moved)
+    if not moved.isEmpty():
+        theirs = possible_matches(staged.read(), moved, ["distinct_id"]).join(moved, "distinct_id")
+        events = events.unionByName(theirs)
     return map_events(events, former).unionByName(map_events(events, users.read()))
 
 

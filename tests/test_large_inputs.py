@@ -19,6 +19,7 @@ from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
 from tests.support.messy import messy_tables
 from tests.support.rows import change, delivery, land, user, write_sources
+from tests.support.scans import counting_scans
 from tests.support.stops import stopping
 
 SHUFFLE_BY_UUID = "hashpartitioning(uuid"
@@ -291,3 +292,19 @@ def test_paths_are_followed_where_the_user_join_leaves_the_events(tight_spark, t
     after_join, _ = plan_of(steps).split("SortMergeJoin")
     assert "Exchange" not in after_join
     assert sorted(rows_of(steps)) == [("a", "b"), ("b", None)]
+
+
+def test_erasure_searches_the_staged_events_once(spark, tmp_path):
+    # The user ids are made up for the test.
+    events = [delivery(1, sender="gone"), delivery(2, sender="stays"), delivery(3, sender=None)]
+    users = [user("gone", "a"), user("stays", "a")]
+    updates = [change(1, users[0], deleted=True)]
+    tables = {"product_events": events * 2, "product_users": users, "user_updates": updates * 2}
+    work = Workspace(spark, write_sources(tmp_path, **tables))
+    builds.copy_raw_events(work)
+    builds.ensure_daily_tables(work)
+    with counting_scans() as scans_of:
+        assert rows_of(erasure.erase_deleted_users(work)) == [("gone", "a", 2, 1, 1, 0)]
+    assert sorted(rows_of(work.staged_events(), "uuid")) == [("2",), ("3",)]
+    # To search, rewrite and recount; and to count, find a first row and rewrite.
+    assert (scans_of("stg_product_events"), scans_of("raw_events")) == (3, 3)

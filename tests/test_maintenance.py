@@ -15,12 +15,26 @@ from orgpulse.plans.account_history import account_history
 from orgpulse.plans.catch_up import warehouse_catch_up
 from orgpulse.plans.directories import users_merge
 from orgpulse.plans.erasure import erase_deleted_users, user_erasure
-from orgpulse.plans.incremental import org_daily_incremental, stg_events_incremental
+from orgpulse.plans.incremental import (
+    merge_deliveries,
+    org_daily_incremental,
+    stg_events_incremental,
+)
 from orgpulse.plans.runs import daily_run, weekly_run
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
 from tests.support.merged import merged_sources
-from tests.support.rows import account, at, change, delivery, frame, land, user, write_sources
+from tests.support.rows import (
+    account,
+    at,
+    change,
+    delivery,
+    frame,
+    land,
+    source_frame,
+    user,
+    write_sources,
+)
 from tests.support.stops import stopping
 
 
@@ -125,6 +139,35 @@ def test_erasure_outlasts_a_stop_and_later_builds(spark, with_leavers, target):
         daily_run(spark, with_leavers, target_dir=target)
 
 
+def test_a_later_erasure_finds_erased_events_under_other_senders(spark, with_leavers, target):
+    work = Workspace(spark, with_leavers, target_dir=target)
+    raw, staged, seen = work.tables.raw_events, work.tables.staged_events, work.tables.seen_events
+    builds.copy_raw_events(work)
+    erase_deleted_users(work)
+    back = source_frame(spark, "product_events", [delivery("alone", None, None, None)] * 2)
+    raw.replace(raw.read().unionByName(back))
+    merge_deliveries(staged, back)
+    seen.append(staged.read())
+    assert sorted(rows_of(erase_deleted_users(work))) == RECEIPTS
+    for table in (raw, staged, seen):
+        assert sorted(rows_of(table.read(), "uuid")) == [("corrected away",), ("system",)]
+    assert staged.dates_changed_since(staged.version() - 1) == seen.dates_changed_since(1) == {None}
+
+
+def test_a_second_erasure_finishes_the_first_and_counts_only_its_own(spark, with_leavers, target):
+    work = Workspace(spark, with_leavers, target_dir=target)
+    builds.copy_raw_events(work)
+    with stopping("erasure_receipts", version=1, committed=True):
+        erase_deleted_users(work)
+    land(with_leavers, "user_updates", [change(10, user("stays", None), deleted=True)])
+    for _ in range(2):
+        assert sorted(rows_of(erase_deleted_users(work))) == [*RECEIPTS, ("stays", "a", 1, 1, 1, 1)]
+        assert rows_of(work.daily_activity(), "activity_date") == [(date(2025, 6, 2),)]
+        for table in (work.tables.raw_events, work.tables.staged_events):
+            assert rows_of(table.read(), "uuid") == [("system",)] and table.version() == 2
+    assert len(rows_of(work.tables.erased_events.read())) == 3
+
+
 def test_a_late_change_turns_an_idle_one_into_a_version(spark, tmp_path, target):
     def update(number, day, arr, **more):
         return change(number, account("k", "a", arr), f"2025-06-{day}", **more)
