@@ -15,6 +15,7 @@ from orgpulse.models.daily_activity import GRAIN
 from orgpulse.models.staging import (
     STAGED_COLUMNS,
     delivery_precedence,
+    live_deliveries,
     map_events,
     moved_users,
     stage_dates,
@@ -27,6 +28,7 @@ from orgpulse.operators.skew import (
     fits_broadcast,
     join_bitmap,
     possible_matches,
+    size_in_tasks,
     without_matches,
 )
 from orgpulse.periods import days_before, each_day, end_of
@@ -65,14 +67,14 @@ def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> Change |
     """
     version = staged.version()
     notes["load_no"] = staged.notes().get("load_no", 0) + 1
-    arriving = stage_events(deliveries).withColumn("load_no", F.lit(notes["load_no"]))
+    load_no = F.lit(notes["load_no"])
     if not version:
-        staged.replace(arriving, notes=notes)
+        staged.replace(stage_events(deliveries).withColumn("load_no", load_no), notes=notes)
         return None
 
-    arriving = materialize(arriving)
+    arriving = _stage_load(deliveries).withColumn("load_no", load_no)
     contest = Window.partitionBy("uuid").orderBy(*delivery_precedence(), "load_no")
-    is_new = F.col("load_no") == notes["load_no"]
+    is_new = F.col("load_no") == load_no
     changed = materialize(
         _stored_rivals(staged, arriving)
         .unionByName(arriving)
@@ -88,6 +90,23 @@ def merge_deliveries(staged: Table, deliveries: DataFrame, **notes) -> Change |
     return Change(changed, version)
 
 
+def _stage_load(deliveries: DataFrame) -> DataFrame:
+    """A load's staged events in scratch tables, from a single pass over its source.
+
+    Staging makes several passes over a large input, and Spark takes a load to be as large as all
+    the files that it is picked from. So such a load is stored first, which tells its true size.
+    If it is large even then, staging leaves it cheap to reread, and it needs no second copy.
+    """
+
+    def is_large(rows: DataFrame) -> bool:
+        return size_in_tasks(live_deliveries(rows)) > 1
+
+    if is_large(deliveries):
+        deliveries = materialize(live_deliveries(deliveries, "_airbyte_meta"))
+    events = stage_events(deliveries)
+    return events if is_large(deliveries) else materialize(events)
+
+
 def _stored_rivals(staged: Table, arriving: DataFrame) -> DataFrame:
     """The stored rows of the arriving uuids.
 

@@ -308,3 +308,19 @@ def test_erasure_searches_the_staged_events_once(spark, tmp_path):
     assert sorted(rows_of(work.staged_events(), "uuid")) == [("2",), ("3",)]
     # To search, rewrite and recount; and to count, find a first row and rewrite.
     assert (scans_of("stg_product_events"), scans_of("raw_events")) == (3, 3)
+
+
+def test_each_later_load_reads_the_source_once(tight_spark, tmp_path):
+    events = [delivery(name) for name in ("moved", "flagged later")]
+    events += [delivery("moved", sender="org-b", happened=None, extracted="2025-06-28")] * 2
+    events += [
+        delivery("flagged later", extracted="2025-06-29", flagged=True),
+        delivery("nameless", event=None, extracted="2025-06-30"),
+        delivery("unsent", sender=None, extracted="2025-06-30"),
+    ]
+    source_dir = write_sources(tmp_path, product_events=events)
+    with counting_scans() as scans_of:
+        mart = incremental.org_daily_incremental(tight_spark, source_dir)
+    assert_as_defined(mart, source_dir, "fct_org_daily_activity")
+    # To find the newest extraction, to stage the first load, and once for each of the others.
+    assert scans_of("product_events.parquet") == 1 + 3 + 3
