@@ -213,7 +213,10 @@ def _possibly_within(events: DataFrame, days: DataFrame, users: DataFrame) -> Da
 
 
 def _touched_days(work: Workspace, seen: dict, change: Change | None) -> DataFrame:
-    """The events that have changed or moved since the ``seen`` versions, under both owners."""
+    """The events that have changed or moved since the ``seen`` versions, under both owners.
+
+    Only their organization-days are of use: a moved user's events come as one row per date.
+    """
     staged, users = work.tables.staged_events, work.tables.users
     if change and change.since_version == seen["source_version"]:
         events = change.events
@@ -229,11 +232,20 @@ def _touched_days(work: Workspace, seen: dict, change: Change | None) -> DataFra
         moved = moved.join(change.gone, "distinct_id", "anti")
     moved = materialize(moved)
     if not moved.isEmpty():
-        theirs = possible_matches(staged.read(), moved, ["distinct_id"]).join(moved, "distinct_id")
-        events = events.unionByName(theirs)
+        events = events.unionByName(_active_days(staged, moved), allowMissingColumns=True)
     return map_events(events, former).unionByName(map_events(events, users.read()))
 
 
+def _active_days(staged: Table, senders: DataFrame) -> DataFrame:
+    """One row for each of the ``senders`` and each date on which they have a staged event.
+
+    The rows are stored, or every lookup of their organizations would search the history anew.
+    """
+    candidates = possible_matches(staged.read(), senders, ["distinct_id"])
+    days = candidates.select("distinct_id", "activity_date").distinct()
+    return materialize(days.join(senders, "distinct_id"))
+
+
 def refresh_daily_activity(work: Workspace, change: Change | None = None) -> None:
     """Recount the mart wherever the stored staged events or users have changed."""
     follow_changes(work, work.tables.daily_activity, work.mart_rows_of_mapped, change)

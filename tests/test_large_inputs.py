@@ -12,11 +12,13 @@ from orgpulse.catalog import jobs
 from orgpulse.models import staging
 from orgpulse.operators import repeated_keys, sequences, skew
 from orgpulse.plans import adoption_history, builds, erasure, incremental, publishing, runs
+from orgpulse.plans.directories import merge_user_changes
 from orgpulse.quality import checks, suites
 from orgpulse.reports import journeys
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
+from tests.support.merged import merged_sources
 from tests.support.messy import messy_tables
 from tests.support.rows import change, delivery, land, user, write_sources
 from tests.support.scans import counting_scans
@@ -324,3 +326,24 @@ def test_each_later_load_reads_the_source_once(tight_spark, tmp_path):
     assert_as_defined(mart, source_dir, "fct_org_daily_activity")
     # To find the newest extraction, to stage the first load, and once for each of the others.
     assert scans_of("product_events.parquet") == 1 + 3 + 3
+
+
+def test_the_history_of_moved_users_is_searched_once(spark, tight_spark, tmp_path, target):
+    # The user ids are made up for the test.
+    senders = ["moves", "moves", "leaves", "joins", "stays", "org-a", None]
+    events = [delivery(number, sender=sender) for number, sender in enumerate(senders)]
+    events += [delivery("undated", event=None, sender="moves", happened=None)] * 2
+    users = [user("moves", "a"), user("leaves", "c"), user("stays", "a")]
+    updates = [change(1, user("moves", "b")), change(2, user("joins", "d"))] * 2
+    updates += [change(3, users[1], deleted=True), change(4, user("idle", None))]
+    tables = {"product_events": events, "product_users": users, "user_updates": updates}
+    source_dir = write_sources(tmp_path, **tables)
+    builds.ensure_daily_tables(Workspace(spark, source_dir, target_dir=target))
+    work = Workspace(tight_spark, source_dir, target_dir=target)
+    merge_user_changes(work)
+    with counting_scans() as scans_of:
+        incremental.refresh_daily_tables(work)
+    merged = merged_sources(source_dir, tmp_path / "merged", ["product_users"])
+    assert_as_defined(work.daily_activity(), merged, "fct_org_daily_activity")
+    # To find their days; and on those, to find busy senders and to recount.
+    assert scans_of("stg_product_events") == 3
