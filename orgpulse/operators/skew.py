Rewrite each event table in one pass when erasing users

Symptom: user_erasure scanned the raw and the staged events twice each, with all their columns, to rewrite them.
Evidence: The erased event ids were too many to broadcast, so each anti join ran as two scans behind a bitmap: 7.8 of 35.2 million rows read over 2 million events, though nearly all those rows go with their sender anyway.
Fix: When the ids are too many, the pass that counts for the receipts also finds the few erased events that have a version by another sender, and the rewrites join only those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1614 -> 1500 s, shuffle 4.42 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 6.64 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5791 -> 4862 s, shuffle 29.66 -> 27.92 GB, spill 0.98 -> 0.98 GB, read 73.49 -> 43.42 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1854 -> 1422 s, shuffle 4.39 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 6.52 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -89,6 +89,17 @@ def possible_matches(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> D
     return join_bitmap(rows, hashed, bitmap_of(table, hashed), "semi")
 
 
+def possible_matches_of_any(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """In one pass, the ``possible_matches`` of any of ``tables``, each keyed by all its columns."""
+    marked = rows.withColumn("_found", F.lit(False))
+    found = (F.col("_found") | F.col("_bits").isNotNull()).alias("_found")
+    for table in tables:
+        hashed = F.xxhash64(*table.columns)
+        probed = join_bitmap(marked, hashed, bitmap_of(table, hashed), "left")
+        marked = probed.select(*rows.columns, found)
+    return marked.where("_found").drop("_found")
+
+
 def without_matches(
     rows: DataFrame, table: DataFrame, key: Sequence[str], together: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Erasing deleted users from the stored tables, with a receipt for each."""
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from orgpulse.models.change_logs import newest_states
 from orgpulse.models.daily_activity import GRAIN
 from orgpulse.models.staging import map_events
 from orgpulse.operators.keys import join_null_safe
-from orgpulse.operators.skew import possible_matches
+from orgpulse.operators.skew import fits_broadcast, possible_matches, possible_matches_of_any
 from orgpulse.plans import builds, incremental
 from orgpulse.sinks.scratch import materialize, scratch_scope
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 
 _COUNTS = ["raw_rows", "staged_events", "mart_rows_affected", "mart_rows_removed"]
+_IDS = ["uuid", "distinct_id"]
 
 
 def user_erasure(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -41,8 +43,18 @@ def erase_deleted_users(work: Workspace) -> DataFrame:
         sent = materialize(_matching(work.staged_events(), senders))
         lost = _staged_losses(work, sent)
         change = incremental.Change(lost, tables.staged_events.version(), gone=senders)
-        _record_erasures(work, erased, work.without_erased_users(sent, "distinct_id"))
-        _erase_everywhere(work, senders, lost)
+        theirs = work.without_erased_users(sent, "distinct_id")
+        # Both must go by the earlier erasures alone, so they come before the new ids are stored.
+        deliveries, remains = work.deliveries(), _earlier_remains(work)
+        tables.erased_events.append(theirs.select("uuid"))
+        uuids = tables.erased_events.read()
+        if fits_broadcast(uuids):
+            raw = _matching(deliveries, erased)
+        else:
+            raw = _raw_traces(deliveries, erased, theirs)
+            uuids = _stray_events([lost, raw.join(theirs, "uuid", "semi"), *remains], senders)
+        _record_erasures(work, erased, theirs, raw)
+        _erase_everywhere(work, senders, lost, uuids)
         builds.refresh_dimensions(work)
         incremental.refresh_daily_activity(work, change)
     for table in tables.all_tables():
@@ -61,13 +73,24 @@ def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return possible_matches(rows, keys, keys.columns).join(keys, keys.columns, "semi")
 
 
-def _record_erasures(work: Workspace, erased: DataFrame, staged: DataFrame) -> None:
-    """Store a receipt for each of the ``erased`` users, and the ids of their ``staged`` events."""
+def _raw_traces(deliveries: DataFrame, erased: DataFrame, staged: DataFrame) -> DataFrame:
+    """The ids of all deliveries by ``erased`` users or of their ``staged`` events, and a few more.
+
+    So a single search serves both the receipts and the rewrite.
+    """
+    keys = [erased, staged.select("uuid")]
+    return materialize(possible_matches_of_any(deliveries.select(_IDS), keys))
+
+
+def _record_erasures(work: Workspace, erased: DataFrame, staged: DataFrame, raw: DataFrame) -> None:
+    """Store a receipt for each of the ``erased`` users, given their ``staged`` events.
+
+    ``raw`` holds all their deliveries, and may hold others.
+    """
 
     def counted(events: DataFrame, name: str, *per: str) -> DataFrame:
         return events.groupBy("distinct_id", *per).agg(F.count("*").alias(name))
 
-    raw = _matching(work.deliveries(), erased)
     days = materialize(counted(map_events(staged, work.users()), "events", *GRAIN))
     losses = days.groupBy(*GRAIN).agg(F.sum("events").alias("lost"))
     losses = join_null_safe(losses, work.org_days().select(*GRAIN, "total_event_count"), GRAIN)
@@ -85,7 +108,6 @@ def _record_erasures(work: Workspace, erased: DataFrame, staged: DataFrame) -> N
         .join(counted(staged, "staged_events"), "distinct_id", "left")
         .join(mart_rows, "distinct_id", "left")
     )
-    work.tables.erased_events.append(staged.select("uuid"))
     named = receipts.withColumnRenamed("distinct_id", "user_id")
     work.tables.erasure_receipts.append(named.fillna(0, _COUNTS))
 
@@ -102,17 +124,46 @@ def _staged_losses(work: Workspace, sent: DataFrame) -> DataFrame:
     return sent.unionByName(materialize(_matching(work.staged_events(), earlier.read())))
 
 
-def _erase_everywhere(work: Workspace, senders: DataFrame, staged_losses: DataFrame) -> None:
-    directory, uuids = work.tables.user_directory, work.tables.erased_events.read()
+def _stray_events(losses: list[DataFrame], senders: DataFrame) -> DataFrame:
+    """The uuids of those ``losses`` that do not go with one of the erased ``senders`` anyway.
+
+    Unlike all erased ids, these are mostly few enough to be broadcast, and a table is then
+    rewritten in one pass instead of two.
+    """
+    ids = reduce(DataFrame.unionByName, (rows.select(_IDS) for rows in losses))
+    return materialize(ids.join(senders, "distinct_id", "anti").select("uuid").distinct())
+
+
+def _earlier_remains(work: Workspace) -> list[DataFrame]:
+    """The raw rows of events erased before, which the deliveries hide but a stop may have left."""
+    earlier = work.tables.erased_events
+    if not earlier.exists():
+        return []
+    return [_matching(table.read(), earlier.read()) for table in _delivery_tables(work)]
+
+
+def _delivery_tables(work: Workspace) -> list[Table]:
+    """The stored tables whose rows count among the deliveries."""
+    tables = work.tables
+    copy = [tables.raw_events] if tables.copied_files.exists() else []
+    return [table for table in (*copy, tables.feed_events) if table.exists()]
+
+
+def _erase_everywhere(
+    work: Workspace, senders: DataFrame, staged_losses: DataFrame, uuids: DataFrame
+) -> None:
+    """``uuids`` cover what staging and the deliveries lose beyond the rows of ``senders``."""
+    directory = work.tables.user_directory
     if directory.exists():
         listed = _matching(directory.read(), senders.toDF("id"))
         _erase_from(directory, lambda rows: work.without_erased_users(rows, "id"), [listed])
     for table in work.tables.holding_events():
         if table is work.tables.staged_events:
-            _erase_from(table, work.without_erased_events, [staged_losses])
+            _erase_from(table, partial(work.without_erased_events, uuids=uuids), [staged_losses])
         elif table.exists():
-            losses = [_matching(table.read(), keys) for keys in (senders, uuids)]
-            _erase_from(table, work.without_erased_events, losses)
+            ids = uuids if table in _delivery_tables(work) else work.tables.erased_events.read()
+            losses = [_matching(table.read(), keys) for keys in (senders, ids)]
+            _erase_from(table, partial(work.without_erased_events, uuids=ids), losses)
 
 
 def _erase_from(

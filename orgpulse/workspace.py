@@ -76,12 +76,17 @@ class Workspace:
         erased = self.tables.erasure_receipts.read().select(F.col("user_id").alias(id_column))
         return without_matches(rows, erased, [id_column], self._date_columns(rows))
 
-    def without_erased_events(self, deliveries: DataFrame) -> DataFrame:
-        """Drop what erased users sent, and every other version of the events that were theirs."""
+    def without_erased_events(
+        self, deliveries: DataFrame, uuids: DataFrame | None = None
+    ) -> DataFrame:
+        """Drop what erased users sent, and every other version of the events that were theirs.
+
+        ``uuids`` may narrow those events down to the ones that have a version by another sender.
+        """
         if not self.tables.erasure_receipts.exists():
             return deliveries
         remaining = self.without_erased_users(deliveries, "distinct_id")
-        erased = self.tables.erased_events.read()
+        erased = self.tables.erased_events.read() if uuids is None else uuids
         return without_matches(remaining, erased, ["uuid"], self._date_columns(deliveries))
 
     def user_directory(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from hashlib import sha256
 from unittest.mock import patch
 
 import pytest
@@ -15,6 +16,7 @@ from orgpulse.plans import adoption_history, builds, erasure, incremental, publi
 from orgpulse.plans.directories import merge_user_changes
 from orgpulse.quality import checks, suites
 from orgpulse.reports import journeys
+from orgpulse.session import setting
 from orgpulse.sinks.table import Table
 from orgpulse.workspace import Workspace
 from tests.support.compare import assert_as_defined, assert_same, result_of, rows_of
@@ -347,3 +349,33 @@ def test_the_history_of_moved_users_is_searched_once(spark, tight_spark, tmp_pat
     assert_as_defined(work.daily_activity(), merged, "fct_org_daily_activity")
     # To find their days; and on those, to find busy senders and to recount.
     assert scans_of("stg_product_events") == 3
+
+
+def test_one_pass_keeps_the_matches_of_several_tables_once_each(tight_spark, crowded_bitmaps):
+    keys = {name: F.nullif(F.col("id") % size, F.lit(3)) for name, size in (("a", 400), ("b", 70))}
+    rows = tight_spark.range(900).withColumns(keys)
+    tables = [rows.select(name).where(f"{name} < 9 or {name} is null") for name in keys]
+    found = skew.possible_matches_of_any(rows, [*tables, rows.select("id").limit(0)])
+    assert_same(result_of(found.where("a < 9 or b < 9")), result_of(rows.where("a < 9 or b < 9")))
+    assert found.count() < rows.count() / 2
+
+
+def test_erasing_many_events_rewrites_each_table_in_one_pass(spark, tmp_path):
+    # The user and event ids are made up for the test.
+    ids = [sha256(bytes(number)).hexdigest() for number in range(2000)]
+    events = [delivery(uuid, sender="gone") for uuid in ids]
+    events += [delivery(uuid, sender=sender) for uuid, sender in (("a", "stays"), ("b", None))]
+    for uuid, sender in zip(ids, ("stays", None)):
+        events += [delivery(uuid, sender=sender, happened=None, extracted="2025-06-19")] * 2
+    users = [user("gone", "a"), user("stays", "a")]
+    updates = [change(1, users[0], deleted=True)]
+    tables = {"product_events": events, "product_users": users, "user_updates": updates}
+    work = Workspace(spark, write_sources(tmp_path, **tables))
+    builds.copy_raw_events(work)
+    builds.ensure_daily_tables(work)
+    too_low_for_all_ids = setting(spark, "spark.sql.autoBroadcastJoinThreshold", "16k")
+    with too_low_for_all_ids, counting_scans() as scans_of:
+        assert rows_of(erasure.erase_deleted_users(work)) == [("gone", "a", 2000, 2000, 1, 0)]
+    for table in (work.tables.raw_events, work.tables.staged_events):
+        assert sorted(rows_of(table.read(), "uuid")) == [("a",), ("b",)]
+    assert (scans_of("stg_product_events"), scans_of("raw_events")) == (3, 3)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orgpulse.models.change_logs import overlapping_versions
-from orgpulse.plans import builds, feed, publishing
+from orgpulse.plans import builds, erasure, feed, publishing
 from orgpulse.plans.account_history import account_history
 from orgpulse.plans.catch_up import warehouse_catch_up
 from orgpulse.plans.directories import users_merge
@@ -168,6 +168,17 @@ def test_a_second_erasure_finishes_the_first_and_counts_only_its_own(spark, with
     assert len(rows_of(work.tables.erased_events.read())) == 3
 
 
+def test_a_large_erasure_removes_what_a_stopped_one_left(spark, with_leavers, target):
+    work = Workspace(spark, with_leavers, target_dir=target)
+    builds.copy_raw_events(work)
+    with patch.object(erasure, "fits_broadcast", return_value=False):
+        with stopping("erasure_receipts", version=1, committed=True):
+            erase_deleted_users(work)
+        assert sorted(rows_of(erase_deleted_users(work))) == RECEIPTS
+    for table in (work.tables.raw_events, work.tables.staged_events):
+        assert sorted(rows_of(table.read(), "uuid")) == [("corrected away",), ("system",)]
+
+
 def test_a_late_change_turns_an_idle_one_into_a_version(spark, tmp_path, target):
     def update(number, day, arr, **more):
         return change(number, account("k", "a", arr), f"2025-06-{day}", **more)
